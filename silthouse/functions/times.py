@@ -11,14 +11,14 @@ ZONE_FREE = "timestamp_ntz"
 WATERMARK_FLOOR = datetime(1900, 1, 1)
 
 
-def utc_now() -> datetime:
-    """The present in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+def as_utc(time: datetime) -> datetime:
+    """A time without a zone, which always means UTC. One that has a zone is converted."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def instant(value: datetime | None) -> Column:
+def instant(time: datetime | None) -> Column:
     """A time literal. ``F.lit(datetime)`` would shift it by the machine's zone."""
-    return F.lit(None if value is None else value.isoformat(" ")).cast(ZONE_FREE)
+    return F.lit(None if time is None else as_utc(time).isoformat(" ")).cast(ZONE_FREE)
 
 
 def month_start(time: str) -> Column:

@@ -24,7 +24,7 @@ SNAPSHOT_TIME = datetime(2025, 10, 10, 2)
 
 
 def add_duration_flag(tracks: DataFrame) -> DataFrame:
-    """Tracks of up to 150 seconds are ``low``; those from 300 on, or of unknown length, ``high``."""
+    """Up to 150 seconds is ``low``; from 300 on, or an unknown length, is ``high``."""
     return tracks.withColumn("duration_flag", level("duration_sec", low_up_to=150, high_from=300))
 
 
@@ -79,7 +79,7 @@ def new_warehouse(
     archives_in: str | None = None,
     in_catalog: bool = False,
 ) -> Warehouse:
-    """An empty warehouse in the shared folder, optionally with a data folder's archives as bronze."""
+    """An empty warehouse in the shared folder; a data folder's archives can serve as bronze."""
     root = new_scratch_folder(spark, "warehouse")
     archived = tables if archives_in else ()
     bronze = {t.name: table_path(spark, archives_in, ARCHIVES[t.name]).path for t in archived}

@@ -18,7 +18,8 @@ def fit_probability(training: DataFrame, features: str, label: str) -> Column:
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     examples = training.select(
-        array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.col(features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=30, tol=1e-4).fit(examples)
     terms = [F.col(features)[index] * float(w) for index, w in enumerate(model.coefficients)]

@@ -1,8 +1,8 @@
 """Apply scripts of keyed inserts and partial updates as set operations, not one by one.
 
 A script has the table's columns and three more: ``edit_id``, unique, gives the order; ``edit_kind``
-is ``insert`` or ``update``; ``set_columns`` lists the columns that an update sets. A key's edits are
-reduced before the shuffle, so it does not matter how many one key has.
+is ``insert`` or ``update``; ``set_columns`` lists the columns that an update sets. A key's edits
+are reduced before the shuffle, so it does not matter how many one key has.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.operators.merge import INSERT, UPDATE
+from silthouse.operators.star import join_dimension
 
 EDIT_ID, EDIT_KIND, SET_COLUMNS = "edit_id", "edit_kind", "set_columns"
 INSERTED = "inserted"
@@ -38,8 +39,10 @@ def judge_inserts(table: DataFrame, edits: DataFrame, keys: Sequence[str]) -> Da
         .when(F.col("_first"), INSERTED)
         .otherwise("repeated_key")
     )
+    key = F.struct(*keys).alias("_key")
+    stored = table.select(key, F.lit(True).alias("_exists"))
     return (
-        inserts.join(table.select(*keys, F.lit(True).alias("_exists")), list(keys), "left")
+        join_dimension(inserts.select(EDIT_ID, *table.columns, key), stored, "_key")
         .join(firsts.select(EDIT_ID, F.lit(True).alias("_first")), EDIT_ID, "left")
         .select(EDIT_ID, *table.columns, outcome.alias("outcome"))
     )

@@ -33,8 +33,8 @@ def pending_count(
 
 
 def changed_since(rows: DataFrame, watermark: str, time: datetime) -> DataFrame:
-    """The rows changed strictly after a time, newest first."""
-    return rows.where(in_window(watermark, time)).orderBy(F.desc(watermark))
+    """The rows changed strictly after a time, newest first and then by their first column."""
+    return rows.where(in_window(watermark, time)).orderBy(F.desc(watermark), rows.columns[0])
 
 
 def above_greatest_key(rows: DataFrame, landed: DataFrame, key: str) -> DataFrame:

@@ -22,7 +22,7 @@ SETTLED_SHARE = 0.02
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank as ``node`` and ``score``. Dead ends pass their score to all nodes evenly."""
+    """Weighted PageRank as ``node`` and ``score``. Dead ends share their score among all."""
     with shared_folder(links.sparkSession).draft() as scratch:
         links = materialize(links, scratch)
         ends = links.selectExpr("src AS node", "weight AS out").union(links.selectExpr("dst", "0"))

@@ -1,4 +1,4 @@
-"""Type 2 history: every version of a key, each valid from its start up to, not including, its end."""
+"""Type 2 history: every version of a key, valid from its start until just before its end."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -17,22 +17,27 @@ START = "active_start_date_time"
 END = "active_end_date_time"
 VALIDITY = (IS_CURRENT, START, END)
 
+PREVIOUS, CHANGED = "_previous", "_changed"
+
 
 def with_previous(
-    log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str], order: Sequence[str] = ()
+    log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """Line up each row of a change log with the one before it.
+    """Line up each row of a log that has one per key and time with the row before it.
 
-    Of a key's rows at one time, the greatest in ``order`` is kept. That happens before the shuffle,
-    so copies never pile up in a task. Adds ``previous``, a struct of the earlier row's tracked
-    columns, and ``changed``, which is true for a first row and for one that differs from it.
+    Adds ``_previous``, a struct of the earlier row's tracked columns, and ``_changed``, which is
+    true for a key's first row and for one that differs from the earlier.
     """
     content = F.struct(*[F.expr(comparable(log.schema[name])).alias(name) for name in tracked])
-    return (
-        latest_per_key(log, [*keys, at], order)
-        .withColumn("previous", F.lag(content).over(Window.partitionBy(*keys).orderBy(at)))
-        .withColumn("changed", ~content.eqNullSafe(F.col("previous")))
-    )
+    lined_up = log.withColumn(PREVIOUS, F.lag(content).over(Window.partitionBy(*keys).orderBy(at)))
+    return lined_up.withColumn(CHANGED, ~content.eqNullSafe(F.col(PREVIOUS)))
+
+
+def transitions(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]) -> DataFrame:
+    """The rows that change a tracked column of a known key; old values are in ``_previous``."""
+    once = latest_per_key(log.select(*keys, at, *tracked), [*keys, at])
+    lined_up = with_previous(once, keys, at, tracked)
+    return lined_up.where(F.col(CHANGED) & F.isnotnull(PREVIOUS)).drop(CHANGED)
 
 
 def build_history(
@@ -44,13 +49,24 @@ def build_history(
 ) -> DataFrame:
     """Turn a whole change log into history in one pass.
 
+    Of a key's rows at one time, the greatest in ``order`` counts. The others are dropped before the
+    shuffle, so copies never pile up in a task.
+    """
+    return versions_from(latest_per_key(log, [*keys, at], order), keys, at, tracked)
+
+
+def versions_from(
+    log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str] | None = None
+) -> DataFrame:
+    """The history of a log that has one row per key and time.
+
     A row opens a version, starting at its ``at`` column, if it is its key's first or differs from
     the previous one in a tracked column. By default all other columns are tracked.
     """
     if tracked is None:
         tracked = [name for name in log.columns if name not in (*keys, at)]
-    changes = with_previous(log, keys, at, tracked, order).where("changed")
-    return with_validity(changes.drop("previous", "changed"), keys, at).drop(at)
+    changes = with_previous(log, keys, at, tracked).where(CHANGED)
+    return with_validity(changes.drop(PREVIOUS, CHANGED), keys, at).drop(at)
 
 
 def with_validity(changes: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
@@ -59,6 +75,12 @@ def with_validity(changes: DataFrame, keys: Sequence[str], at: str) -> DataFrame
     return changes.withColumns({IS_CURRENT: end.isNull(), START: F.col(at), END: end})
 
 
+def with_prehistory(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a version of nulls, with a null start, for the time before each key's first."""
+    unknown = history.groupBy(*keys).agg(F.min(START).alias(END))
+    return history.unionByName(unknown, allowMissingColumns=True)
+
+
 def open_versions(rows: DataFrame, start: Column) -> DataFrame:
     """Make each row a current version."""
     return rows.withColumns({IS_CURRENT: F.lit(True), START: start, END: instant(None)})
@@ -135,18 +157,17 @@ def column_changes(
     """An audit trail: one row per key, time and changed column, with both values as text."""
     entries = [
         F.when(
-            ~F.col(name).eqNullSafe(F.col("previous")[name]),
+            ~F.col(name).eqNullSafe(F.col(PREVIOUS)[name]),
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.col("previous")[name].cast("string").alias("old_value"),
+                F.col(PREVIOUS)[name].cast("string").alias("old_value"),
                 F.col(name).cast("string").alias("new_value"),
             ),
         )
         for name in tracked
     ]
     return (
-        with_previous(log.select(*keys, at, *tracked), keys, at, tracked)
-        .where("changed AND previous IS NOT NULL")
+        transitions(log, keys, at, tracked)
         .select(*keys, F.col(at).alias("changed_at"), F.inline(F.array(*entries)))
         .where("column_name IS NOT NULL")
     )

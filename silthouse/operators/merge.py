@@ -43,40 +43,51 @@ def upsert_changes(
     keys: Sequence[str],
     order: Sequence[str] = (),
     only_newer: bool = False,
+) -> DataFrame:
+    """Classify each key of a batch, of whose rows the greatest in ``order`` counts.
+
+    With ``only_newer``, a row that is less than the stored one in ``order`` changes nothing, which
+    makes the table independent of the order in which batches come.
+    """
+    return classify(stored, latest_per_key(batch, keys, order), keys, order if only_newer else ())
+
+
+def classify(
+    stored: DataFrame | None,
+    rows: DataFrame,
+    keys: Sequence[str],
+    not_below: Sequence[str] = (),
     previous: str | None = None,
 ) -> DataFrame:
-    """Classify each key of a batch as ``insert``, ``update`` or ``unchanged``.
+    """Mark rows with distinct keys as ``insert``, ``update`` or ``unchanged``.
+
+    A row is an update if it differs from the stored one in any of its own columns. Columns that
+    only the table has, such as audit stamps, are not compared.
 
-    Of a key's rows in the batch, the greatest in ``order`` counts. It is an update if it differs
-    from the stored row in any column of the batch; columns that only the table has, such as audit
-    stamps, are not compared. With ``only_newer`` it must not be less than the stored row in
-    ``order`` either, which makes the result independent of the order in which batches come.
-    ``previous`` names a struct column to add with the stored values, null for an insert.
+    Args:
+        not_below: Columns in which an update must be at least as great as the stored row.
+        previous: The name of a struct column to add with the stored values, null for an insert.
     """
-    winners = latest_per_key(batch, keys, order)
-    values = [field for field in batch.schema if field.name not in keys]
+    values = [field for field in rows.schema if field.name not in keys]
     if stored is None:
         blank = {previous: F.lit(None).cast(StructType(values))} if previous else {}
-        return marked(winners.withColumns(blank), INSERT)
-    stored = with_missing_columns(stored, batch.schema).withColumn("_stored", F.lit(True))
+        return marked(rows.withColumns(blank), INSERT)
+    stored = with_missing_columns(stored, rows.schema).withColumn("_stored", F.lit(True))
     kept = same_values("old", "new", values)
-    if only_newer:
-        old, new = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("old", "new"))
+    if not_below:
+        old, new = (F.struct(*[f"{side}.{name}" for name in not_below]) for side in ("old", "new"))
         kept |= new < old
     change = F.when(F.col("old._stored").isNull(), INSERT).when(kept, UNCHANGED).otherwise(UPDATE)
     added = [change.alias(CHANGE)]
     if previous:
         replaced = F.struct(*[f"old.{quoted(field.name)}" for field in values])
         added.append(F.when(F.col("old._stored"), replaced).alias(previous))
-    return join_on_keys(stored, winners, keys, "right").select("new.*", *added)
+    return join_on_keys(stored, rows, keys, "right").select("new.*", *added)
 
 
-def insert_only_changes(
-    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
-    """One insert for each key of the batch that is not stored yet."""
-    winners = latest_per_key(batch, keys, order)
-    return marked(winners if stored is None else without_keys_of(winners, stored, keys), INSERT)
+def new_keys_only(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows with distinct keys, an insert for each whose key is not stored yet."""
+    return marked(rows if stored is None else without_keys_of(rows, stored, keys), INSERT)
 
 
 def compare_states(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,23 +116,28 @@ def compare_states(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def narrow_to_batch(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    greatest: int | None = None,
+    max_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Leave out stored rows that no row of the batch can match, before they are shuffled.
 
-    Batch keys above the greatest stored one are new, so with rising ids only corrections and
-    redeliveries need looking up. Their range is pushed down to the files. If there are at most
-    ``max_keys`` of them, their hashes are also broadcast as a filter; otherwise the caller's join
-    shuffles the whole range.
+    ``greatest`` is the top stored value of the first key column, if that is an integer. Batch keys
+    above it are new, so with rising ids only corrections and redeliveries need looking up, and
+    their range is pushed down to the files. If at most ``max_keys`` keys are left, their hashes are
+    also broadcast as a filter; otherwise the caller's join shuffles the whole range.
     """
     lead = F.col(keys[0])
-    greatest = stored.agg(F.max(lead)).scalar()
-    wanted = batch.where(lead.isNull() | (lead <= greatest))
-    bounds = F.min(lead).cast("string"), F.max(lead).cast("string")
-    count, low, high = wanted.agg(F.count("*"), *bounds).first()
-    low, high = (F.lit(bound).cast(stored.schema[keys[0]].dataType) for bound in (low, high))
-    in_range = stored.where(lead.isNull() | lead.between(low, high))
+    digest = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
+    wanted = batch if greatest is None else batch.where(lead.isNull() | (lead <= greatest))
+    count, low, high = wanted.agg(F.count_distinct(digest), F.min(lead), F.max(lead)).first()
+    if not count:
+        return stored.limit(0)
+    if greatest is not None:
+        stored = stored.where(lead.isNull() | lead.between(F.lit(low), F.lit(high)))
     if count > max_keys:
-        return in_range
-    hashes = batch.where(lead.isNull() | (lead <= high)).select(F.xxhash64(*keys).alias("_hash"))
-    return in_range.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        return stored
+    digests = wanted.select(digest.alias("_digest")).distinct()
+    return stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")

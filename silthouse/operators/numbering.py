@@ -1,8 +1,7 @@
-"""Gapless, reproducible numbering without sorting the rows in one task.
+"""Reproducible numbering without sorting the rows in one task.
 
-Rows are cut into blocks. Only the block sizes are summed in sequence; every block then numbers its
-own rows from its offset. The numbers follow from the rows' values alone, so a task that is run
-again, or a rebuild of the whole table, hands out the same ones.
+Rows are cut into blocks, and every block numbers its own rows. The numbers follow from the rows'
+values alone, so a task that is run again, or a rebuild of the whole table, hands out the same ones.
 """
 
 from collections.abc import Sequence
@@ -10,69 +9,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silthouse.operators.skew import ordered_block
+
 # Part of the numbering: another value gives other surrogate keys.
 HASH_BLOCKS = 4096
 
-BLOCKS_PER_TASK = 4
-
 
-def number_by_hash(
-    rows: DataFrame, load: str, keys: Sequence[str], name: str, after: int = 0
-) -> DataFrame:
-    """Number rows from ``after + 1``, load by load. A load must hold each key once.
+def number_load(rows: DataFrame, keys: Sequence[str], name: str, rows_before: int) -> DataFrame:
+    """Put a surrogate key before the rows of one load, in a single pass. Keys must be distinct.
 
-    Within a load the order is fixed but arbitrary, which suits keys of any type and spread.
+    Hash blocks take turns at the numbers, which leaves gaps but needs no counting. The numbers lie
+    above all that the ``rows_before`` rows of earlier loads can have got.
     """
-    blocked = rows.withColumn("_block", _hash_block(keys))
-    return _number_blocks(blocked, [], [load, "_block"], keys, name, after).drop("_block")
+    return rows.select(_taking_turns(keys, F.lit(rows_before)).alias(name), "*")
 
 
-def number_in_key_order(
-    rows: DataFrame, load: str, key: str, name: str, after: int = 0
-) -> DataFrame:
-    """Number rows from ``after + 1``, load by load, and within a load by rising integer key.
+def number_loads(rows: DataFrame, load: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Give the rows of many loads at once the keys that ``number_load`` gives them one by one."""
+    one_row_per_load = F.broadcast(_offsets(rows, [], [load]))
+    counted = rows.join(one_row_per_load, load)
+    return counted.select(_taking_turns(keys, F.col("_offset"), load).alias(name), rows["*"])
 
-    Blocks are cut at quantiles of the key. They decide how the work is spread, never the result.
-    """
-    blocks = BLOCKS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
-    shares = [cut / blocks for cut in range(1, blocks)]
-    cuts = rows.agg(F.percentile_approx(key, shares, 10 * blocks)).first()[0]
-    blocked = rows.withColumn("_block", F.expr(_binary_search(key, sorted(set(cuts or [])))))
-    return _number_blocks(blocked, [], [load, "_block"], [key], name, after).drop("_block")
+
+def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> DataFrame:
+    """Number rows from 1 without gaps, load by load, and within a load by rising key."""
+    blocked = rows.withColumn("_block", ordered_block(rows, [load, key]))
+    return _number_blocks(blocked, [], ["_block"], [load, key], name).drop("_block")
 
 
 def rank_within(rows: DataFrame, group: str, count: str, key: str, name: str) -> DataFrame:
     """Number each non-null group's rows from 1 by a falling count; ties get a fixed order."""
-    blocked = rows.withColumns({"_tier": -F.col(count), "_block": _hash_block([key])})
-    return _number_blocks(blocked, [group], ["_tier", "_block"], [key], name).drop("_tier", "_block")
+    blocks = {"_tier": -F.col(count), "_block": _hash_block([key])}
+    return _number_blocks(rows.withColumns(blocks), [group], [*blocks], [key], name).drop(*blocks)
 
 
 def _hash_block(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(HASH_BLOCKS))
 
 
-def _binary_search(column: str, cuts: Sequence[int], first: int = 0) -> str:
-    """SQL for how many of the sorted cuts lie below the column's value."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    above = _binary_search(column, cuts[middle + 1 :], first + middle + 1)
-    return f"if({column} > {cuts[middle]}, {above}, {_binary_search(column, cuts[:middle], first)})"
+def _taking_turns(keys: Sequence[str], rows_before: Column, *load: str) -> Column:
+    block = _hash_block(keys)
+    turn = F.row_number().over(Window.partitionBy(block, *load).orderBy(*keys))
+    return (rows_before.cast("long") + turn - 1) * HASH_BLOCKS + block + 1
+
+
+def _offsets(rows: DataFrame, groups: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """Each block with the number of rows in its group's earlier blocks."""
+    sizes = rows.groupBy(*groups, *blocks).agg(F.count("*").alias("_size"))
+    # This window sees one row per block, however many rows the blocks hold.
+    offset = F.sum("_size").over(Window.partitionBy(*groups).orderBy(*blocks)) - F.col("_size")
+    return sizes.select(*groups, *blocks, offset.alias("_offset"))
 
 
 def _number_blocks(
-    rows: DataFrame,
-    groups: Sequence[str],
-    blocks: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    after: int = 0,
+    rows: DataFrame, groups: Sequence[str], blocks: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     block = [*groups, *blocks]
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size"))
-    # This window sees one row per block, however many rows the blocks hold.
-    blocks_so_far = Window.partitionBy(*groups).orderBy(*blocks)
-    offset = F.sum("_size").over(blocks_so_far) - F.col("_size") + after
-    offsets = sizes.select(*block, offset.alias("_offset"))
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(*order))
-    return rows.join(offsets, block).select(number.alias(name), rows["*"])
+    return rows.join(_offsets(rows, groups, blocks), block).select(number.alias(name), rows["*"])

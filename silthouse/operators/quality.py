@@ -13,6 +13,7 @@ from silthouse.operators.calendar import days_covering
 from silthouse.operators.extract import as_time, greatest_watermark
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.merge import ABSENT, INSERT, UNCHANGED, compare_states
+from silthouse.operators.star import join_dimension
 from silthouse.session import concurrently, materialize
 
 
@@ -72,7 +73,8 @@ def flag_broken_keys(child: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     rows, broken = child, {}
     for key, unknown in zip(keys, concurrently(child.sparkSession, unknown_values, keys)):
         flag = f"_{key.column}_unknown"
-        rows = rows.join(unknown.withColumn(flag, F.lit(True)), key.column, "left")
+        flagged = unknown.withColumn(flag, F.lit(True))
+        rows = join_dimension(rows, flagged, key.column, unjoined=child)
         broken[key.column] = F.col(key.column).isNull() | F.col(flag)
     return rows.select(*child.columns, names_where(broken).alias("broken_columns"))
 
@@ -94,7 +96,8 @@ def load_inventory(bronze: DataFrame, keys: Sequence[str], watermark: str) -> Da
 
 def delivery_classes(bronze: DataFrame, keys: Sequence[str], watermark: str) -> DataFrame:
     """One row per load: how its keys' watermarks compare with the greatest that they had before."""
-    earlier = Window.partitionBy(*keys).orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, -1)
+    by_load = Window.partitionBy(*keys).orderBy(LOADED_AT)
+    earlier = by_load.rowsBetween(Window.unboundedPreceding, -1)
     return (
         bronze.groupBy(LOADED_AT, *keys)
         .agg(F.count("*").alias("copies"), F.max(watermark).alias("mark"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from silthouse.operators.latest import top_per_group
 from silthouse.operators.numbering import rank_within
+from silthouse.operators.star import join_dimension
 from silthouse.session import materialize
 
 # Overall popularity counts for as much as this many of a user's own items.
@@ -32,7 +33,7 @@ def recommend(used: DataFrame, categories: DataFrame, count: int = 10) -> DataFr
     used = materialize(used.select("user", "item").distinct())
     charts = materialize(_charts(used, categories))
     in_charts = (
-        used.join(charts.select("item", "chart"), "item")
+        join_dimension(used, charts.select("item", "chart"), "item", "inner")
         .groupBy("user", "chart")
         .agg(F.count("*").alias("own"))
     )

@@ -1,7 +1,7 @@
 """Sequences of events per key: sessions, and moves from one event to the next.
 
-Events are first cut into time slots. Only one summary row per slot is then ordered within its key,
-so a key with a large share of all events never fills a task.
+Events are first cut into short stretches of time. Only one row per stretch is then ordered within
+its key, so a key with a large share of all events never fills a task.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from silthouse.functions.times import time_slot
 from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE
+from silthouse.operators.skew import ordered_block
 
 SESSION_START, SESSION_END = "session_start", "session_end"
 EVENTS, TOTAL = "events", "total"
@@ -76,34 +77,30 @@ def session_changes(
 
 
 def move_counts(
-    events: DataFrame,
-    key: str,
-    time: str,
-    tie_order: Sequence[str],
-    state: str,
-    slot_minutes: int = 360,
+    events: DataFrame, key: str, order: Sequence[str], state: str, unjoined: DataFrame | None = None
 ) -> DataFrame:
     """Count, over all keys, how often an event in one state is directly followed by another state.
 
-    Returns ``src``, ``dst`` and ``weight``. Events with a null key, time or state are left out.
+    Returns ``src``, ``dst`` and ``weight``. Events with a null in any column used are left out.
+    ``unjoined`` are the events before any join, from which the stretches are cheaper to cut.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *tie_order)
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
     steps = (
-        events.dropna(subset=[key, time, state])
-        .withColumn("_slot", time_slot(time, slot_minutes))
+        events.dropna(subset=[key, *order, state])
+        .withColumn("_block", ordered_block(events if unjoined is None else unjoined, order))
         .select(
             key,
-            "_slot",
-            F.first(state).over(in_slot.rowsBetween(Window.unboundedPreceding, 0)).alias("opener"),
+            "_block",
+            F.first(state).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("opener"),
             F.col(state).alias("src"),
-            F.lead(state).over(in_slot).alias("dst"),
+            F.lead(state).over(in_block).alias("dst"),
         )
     )
-    next_opener = F.lead("opener").over(Window.partitionBy(key).orderBy("_slot"))
-    across_slots = steps.where("dst IS NULL").select("src", next_opener.alias("dst"))
+    next_opener = F.lead("opener").over(Window.partitionBy(key).orderBy("_block"))
+    across_blocks = steps.where("dst IS NULL").select("src", next_opener.alias("dst"))
     return (
         steps.select("src", "dst")
-        .union(across_slots)
+        .union(across_blocks)
         .where("src != dst")
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))

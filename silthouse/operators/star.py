@@ -1,17 +1,17 @@
-"""Joins from a fact table to its dimensions.
-
-No side is hinted. Spark broadcasts a dimension whose size allows it, and otherwise splits the
-partitions of hot keys. It can do either best for a dimension that is read from storage, so pass a
-derived one through ``materialize`` first.
-"""
+"""Joins from a fact table to its dimensions. ``skew`` keeps hot keys from holding them up."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silthouse.operators.history import END, START, valid_at
+from silthouse.functions.comparison import quoted
+from silthouse.operators.history import END, START, valid_at, with_prehistory
+from silthouse.operators.skew import SALT, salted
+
+_COLUMN_EQUALITY = re.compile(r"\s*(\w+\.\w+)\s*=\s*(\w+\.\w+)\s*")
 
 
 @dataclass(frozen=True)
@@ -25,28 +25,72 @@ class ViewPart:
 
 
 def star_view(spark: SparkSession, parts: Sequence[ViewPart]) -> DataFrame:
-    """Left-join each part, in order, to the first one. A condition may use any earlier alias."""
+    """Left-join each part, in order, to the first one. A condition may use any earlier alias.
+
+    Hot keys are spread for conditions of the form ``base.column = part.column``. For any other,
+    that is left to Spark's adaptive execution.
+    """
 
     def read(part: ViewPart) -> DataFrame:
         rows = spark.table(part.table) if isinstance(part.table, str) else part.table
         return rows.alias(part.alias)
 
-    view = read(parts[0])
+    view = base = read(parts[0])
     for part in parts[1:]:
         if not part.condition:
             raise ValueError(f"{part.alias} needs a join condition")
-        view = view.join(read(part), F.expr(part.condition), "left")
+        dimension, same_salt = read(part), F.lit(True)
+        keys = _COLUMN_EQUALITY.fullmatch(part.condition)
+        if keys and keys[1].startswith(f"{parts[0].alias}."):
+            dimension, same_salt = salted(base, dimension, *keys.groups())
+        view = view.join(dimension, F.expr(part.condition) & same_salt, "left").drop(SALT)
     return view.selectExpr(*[column for part in parts for column in part.columns])
 
 
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    also: Column | None = None,
+    unjoined: DataFrame | None = None,
+) -> DataFrame:
+    """The facts' columns followed by the dimension's, joined on a column that both have.
+
+    Args:
+        also: A further condition, in which the sides are ``fact`` and ``dimension``.
+        unjoined: The facts before earlier joins or shuffles, where hot keys are cheaper to find.
+    """
+    added = [f"dimension.{quoted(name)}" for name in dimension.columns if name != key]
+    counted = (facts if unjoined is None else unjoined).alias("fact")
+    fact_key, dimension_key = f"fact.{quoted(key)}", f"dimension.{quoted(key)}"
+    dimension, same_salt = salted(counted, dimension.alias("dimension"), fact_key, dimension_key)
+    matches = (F.col(fact_key) == F.col(dimension_key)) & same_salt
+    joined = facts.alias("fact").join(dimension, matches if also is None else matches & also, how)
+    return joined.select("fact.*", *added)
+
+
 def join_as_of(
-    facts: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str]
+    facts: DataFrame, versions: DataFrame, key: str, time: str, unjoined: DataFrame | None = None
 ) -> DataFrame:
-    """Add columns from the version of each fact's key that was valid at the fact's time.
+    """Add the columns of the version of each fact's key that was valid at the fact's time.
 
     It is an equi-join on the key with the period as a residual test. Every fact is kept, once.
     """
-    versions = history.select(key, START, END, *columns).alias("version")
-    matches = (F.col(f"fact.{key}") == F.col(f"version.{key}")) & valid_at(F.col(f"fact.{time}"))
-    joined = facts.alias("fact").join(versions, matches, "left")
-    return joined.select("fact.*", *[f"version.{name}" for name in columns])
+    valid_then = valid_at(F.col(f"fact.{quoted(time)}"))
+    return join_dimension(facts, versions, key, "left", valid_then, unjoined).drop(START, END)
+
+
+def join_histories(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Add a parent's columns to a child's versions, cutting these wherever the parent changed.
+
+    Facts can then reach both in one as-of join, and are shuffled once less.
+    """
+    theirs = {START: "_parent_start", END: "_parent_end"}
+    overlap = F.expr(f"(_parent_start < {END} AND {START} < _parent_end) IS NOT FALSE")
+    periods = with_prehistory(parent, [key]).withColumnsRenamed(theirs)
+    return (
+        join_dimension(child, periods, key, also=overlap)
+        .withColumns({START: F.greatest(START, theirs[START]), END: F.least(END, theirs[END])})
+        .drop(*theirs.values())
+    )

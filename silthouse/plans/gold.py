@@ -4,16 +4,15 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silthouse.config import INGESTED_AT, LOADED_AT, key_list
 from silthouse.functions.times import instant
 from silthouse.operators import history
 from silthouse.operators.merge import INSERT, UPDATE, marked, without_keys_of
-from silthouse.operators.numbering import number_by_hash
+from silthouse.operators.numbering import number_load
 from silthouse.plans.silver import load_log, state_at
-from silthouse.session import materialize
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Receipt, Table
 
@@ -29,42 +28,37 @@ def load_gold(
     keys: str | Sequence[str],
     run_time: datetime | None = None,
     tracked: Sequence[str] | None = None,
-) -> Receipt | None:
+) -> None:
     """Open a version for each silver row that is newer than gold, and expire the one it replaces.
 
-    Gold itself notes the last silver increment that it holds, so only later files are read, and
-    nothing is written if they hold no change. Opening and expiring are one write: no stop can leave
-    a key with two open versions.
+    Gold itself notes how much of silver it holds, so only later files are read, and nothing is
+    written if they hold no change. Opening and expiring are one write: no stop can leave a key with
+    two open versions. A missing gold table is created from silver's schema.
 
     Args:
         keys: The business key, as a list or as comma-separated text.
-        run_time: Take silver as it stood at this time, and start the new versions then. By default
-            all of silver is taken, and each version starts when silver took its row.
+        run_time: Take only the state that silver had at this time, and start the versions then. By
+            default every silver load is taken in turn, and its versions start at the load's time.
         tracked: If given, rows that equal their open version in these columns are passed over.
     """
     if not silver.exists():
-        return None
-    keys, head = key_list(keys), gold.head()
-    source = state_at(silver, run_time) if run_time else silver.head()
-    taken = head.notes.get("silver_increment", 0)
-    if head.number and not _has_changes(silver, taken, source.number):
-        return None
-    start = instant(run_time) if run_time else F.col(INGESTED_AT)
-    opened = history.open_versions(silver.read_changed(taken, source), start)
-    stored = gold.read_for(opened, keys)
-    with gold.folder.draft() as scratch:
-        if tracked and stored is not None:
-            current = history.current_versions(stored)
-            opened = materialize(without_keys_of(opened, current, [*keys, *tracked]), scratch)
-        # Surrogate keys have no gaps, so the greatest one given so far is the number of rows.
-        numbered = number_by_hash(opened, history.START, keys, gold.keys[0], head.live_rows)
-        changes = marked(numbered, INSERT)
-        if stored is not None:
-            expired = marked(history.expire_superseded(stored, opened, keys), UPDATE)
-            changes = changes.unionByName(expired, allowMissingColumns=True)
-        return gold.apply(
-            changes, silver_increment=source.number, loaded_at=source.notes.get(LOADED_AT)
+        return
+    last = state_at(silver, run_time) if run_time else silver.head()
+    taken, is_newer = _resume_point(silver, gold)
+    unseen = takewhile(lambda receipt: receipt.number > taken, silver.receipts())
+    states = [r for r in unseen if r.number <= last.number and (r.inserted or r.updated)][::-1]
+    if (run_time and states) or not (states or gold.exists()):
+        states = [last]
+    for state in states:
+        rows = silver.read_changed(taken, state).where(is_newer)
+        opened = history.open_versions(rows, instant(run_time) if run_time else F.col(INGESTED_AT))
+        gold.apply(
+            _version_changes(opened, gold, key_list(keys), tracked),
+            silver_table=state.table_id,
+            silver_increment=state.number,
+            loaded_at=state.notes.get(LOADED_AT),
         )
+        taken = state.number
 
 
 def repair_gold(gold: Table, keys: str | Sequence[str]) -> Receipt:
@@ -78,6 +72,7 @@ def repair_gold(gold: Table, keys: str | Sequence[str]) -> Receipt:
 def version_log(silver: Table, gold: Table) -> DataFrame:
     """One row per silver load: the versions opened and expired, and gold's size afterwards."""
     writes = gold.read_receipts(f"{LOADED_AT} TIMESTAMP_NTZ").where("inserted > 0")
+    # This window sees one row per load.
     so_far = Window.orderBy(LOADED_AT)
     return (
         load_log(silver)
@@ -93,6 +88,29 @@ def version_log(silver: Table, gold: Table) -> DataFrame:
     )
 
 
-def _has_changes(silver: Table, after: int, up_to: int) -> bool:
-    newer = takewhile(lambda receipt: receipt.number > after, silver.receipts())
-    return any(r.inserted or r.updated for r in newer if r.number <= up_to)
+def _resume_point(silver: Table, gold: Table) -> tuple[int, Column]:
+    """The last silver increment that gold holds, and a test for the later rows that it lacks.
+
+    Gold notes the increment, which is exact even if load times repeat. If it was filled in another
+    way, as by a rebuild or a migration, its greatest ``ingested_at`` decides instead.
+    """
+    head = gold.head()
+    if head.notes.get("silver_table") == silver.head().table_id:
+        return head.notes["silver_increment"], F.lit(True)
+    if not head.live_rows:
+        return 0, F.lit(True)
+    newest = gold.read().agg(F.max(INGESTED_AT)).first()[0]
+    return state_at(silver, newest).number, F.col(INGESTED_AT) > instant(newest)
+
+
+def _version_changes(
+    opened: DataFrame, gold: Table, keys: Sequence[str], tracked: Sequence[str] | None
+) -> DataFrame:
+    stored = gold.read_for(opened, keys)
+    if tracked and stored is not None:
+        opened = without_keys_of(opened, history.current_versions(stored), [*keys, *tracked])
+    inserts = marked(number_load(opened, keys, gold.keys[0], gold.head().live_rows), INSERT)
+    if stored is None:
+        return inserts
+    updates = marked(history.expire_superseded(stored, opened, keys), UPDATE)
+    return inserts.unionByName(updates, allowMissingColumns=True)

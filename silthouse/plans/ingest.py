@@ -5,7 +5,7 @@ or, if the source has moved on, lands a wider window, whose repeated rows silver
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def land_window(
     until: datetime | None = None,
     archive: DataFrame | None = None,
 ) -> Landing:
-    """Land the rows between the stored and the source's watermark as one batch, whole or not at all.
+    """Land the rows past the stored watermark as one batch, whole or not at all.
 
     The upper bound is fixed before the copy, so rows that change meanwhile wait for the next run.
     If the table has a look-back, the window starts that much earlier, and rows that bronze or the

@@ -4,27 +4,29 @@ The result equals what the incremental loads built, surrogate keys included, and
 from it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silthouse.config import INGESTED_AT, LOADED_AT, TableSpec, WriteMode
 from silthouse.operators import conform, history
-from silthouse.operators.latest import top_per_group
+from silthouse.operators.latest import latest_per_key, top_per_group
 from silthouse.operators.merge import INSERT, marked
-from silthouse.operators.numbering import number_by_hash
+from silthouse.operators.numbering import number_loads
 from silthouse.operators.star import join_as_of
 from silthouse.plans.silver import clean, stamp, unmatched
 from silthouse.session import concurrently, materialize
-from silthouse.sources.bronze import has_files
+from silthouse.sources.bronze import LOAD_TIME_ONLY, LandedFiles, has_files, list_landed, with_file
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Table
-from silthouse.streaming.files import Position, checkpoint_of
-from silthouse.streaming.loads import FileGroup, drain_file_groups
+from silthouse.streaming.files import Position, checkpoint_of, drain
+from silthouse.streaming.loads import arrivals
+
+Dimensions = Mapping[str, DataFrame | None]
 
 
 def rebuild_table(
@@ -32,48 +34,61 @@ def rebuild_table(
     bronze: Folder,
     silver: Table,
     gold: Table,
-    dimensions: Mapping[str, DataFrame | None],
+    dimensions: Dimensions,
     scratch: Folder,
-) -> DataFrame | None:
-    """Write silver and gold from all of a table's bronze files. Neither may exist yet.
+) -> None:
+    """Write whichever of a table's silver and gold is missing, from all its bronze files.
 
-    Returns every row that silver ever held, with its validity, as written to ``scratch``; None if
-    bronze is empty. ``dimensions`` are those results for the tables that the lookups name.
+    The files are taken through silver's own stream, which so learns that it has seen them.
+    ``dimensions`` holds the ``past_versions`` of the tables that the lookups name.
     """
-    if silver.exists() or gold.exists():
-        raise FileExistsError(f"{spec.name} still has silver or gold tables; rebuild elsewhere")
-    versions = None
-
-    def rebuild(groups: list[FileGroup], position: Position) -> None:
-        nonlocal versions
-        landed = _read_conformed(silver.spark, groups)
-        versions = materialize(_silver_versions(spec, landed, dimensions), scratch)
-        loaded_at = max(group.last_load for group in groups).isoformat()
-        progress = {
-            "position": position.end_of_batch(),
-            "bronze_schema": landed.drop(LOADED_AT).schema.jsonValue(),
-        }
-        writes = [(silver, history.current_versions(versions).drop(*history.VALIDITY), progress)]
-        if spec.history:
-            writes.append((gold, _gold_versions(spec, versions, gold), {"silver_increment": 1}))
-        concurrently(
-            silver.spark,
-            lambda write: write[0].apply(marked(write[1], INSERT), loaded_at=loaded_at, **write[2]),
-            writes,
+
+    def rebuild(unseen: DataFrame, position: Position) -> None:
+        files = list_landed(unseen)
+        if not files.row_counts:
+            return
+        landed = _read_conformed(bronze, files)
+        versions = _silver_versions(spec, landed, dimensions, scratch)
+        if spec.history and not gold.exists():
+            _write_gold(spec, versions, gold)
+            versions = versions if spec.tracked else gold.read().drop(*gold.keys)
+        silver.apply(
+            marked(history.current_versions(versions).drop(*history.VALIDITY), INSERT),
+            position=position.end_of_batch(),
+            loaded_at=max(files.row_counts).isoformat(),
+            bronze_schema=landed.drop(LOADED_AT).schema.jsonValue(),
         )
 
-    if has_files(bronze):
-        drain_file_groups({spec.name: bronze}, checkpoint_of(silver), rebuild)
-    return versions
+    if has_files(bronze) and not silver.exists():
+        drain(arrivals({spec.name: bronze}), checkpoint_of(silver), rebuild)
+    elif spec.history and not gold.exists():
+        versions = past_versions(spec, bronze, dimensions, scratch)
+        if versions is not None:
+            _write_gold(spec, versions, gold)
+
+
+def past_versions(
+    spec: TableSpec, bronze: Folder, dimensions: Dimensions, scratch: Folder
+) -> DataFrame | None:
+    """Every row that a silver table ever held, with its validity; None if nothing has landed."""
+    if not has_files(bronze):
+        return None
+    times = bronze.spark.read.schema(LOAD_TIME_ONLY).parquet(bronze.path, recursiveFileLookup=True)
+    files = list_landed(with_file(times))
+    if not files.row_counts:
+        return None
+    return _silver_versions(spec, _read_conformed(bronze, files), dimensions, scratch)
 
 
-def _read_conformed(spark: SparkSession, groups: Sequence[FileGroup]) -> DataFrame:
+def _read_conformed(bronze: Folder, landed: LandedFiles) -> DataFrame:
     """All files, in the types that each column had when it first came. One scan per schema."""
-    groups = sorted(groups, key=lambda group: group.first_load)
-    schemas = concurrently(spark, lambda group: group.read(spark).schema, groups)
+    spark, groups = bronze.spark, [files for _, files in sorted(landed.files.items())]
+    schemas = concurrently(
+        spark, lambda files: spark.read.parquet(*files, mergeSchema=True).schema, groups
+    )
     known, parts = StructType(), []
     for schema, run in groupby(zip(schemas, groups), key=lambda pair: pair[0]):
-        rows = spark.read.schema(schema).parquet(*[file for _, g in run for file in g.files])
+        rows = spark.read.schema(schema).parquet(*[file for _, files in run for file in files])
         known = conform.widened(known, schema)
         if conform.drifted_fields(rows, known):
             rows = conform.rescue(rows, known).drop(conform.RESCUED_COLUMNS, conform.RESCUED_DATA)
@@ -82,19 +97,22 @@ def _read_conformed(spark: SparkSession, groups: Sequence[FileGroup]) -> DataFra
 
 
 def _silver_versions(
-    spec: TableSpec, landed: DataFrame, dimensions: Mapping[str, DataFrame | None]
+    spec: TableSpec, landed: DataFrame, dimensions: Dimensions, scratch: Folder
 ) -> DataFrame:
-    rows = clean(spec, landed)
+    rows = cleaned = clean(spec, landed)
+    if spec.mode is not WriteMode.APPEND:
+        rows = latest_per_key(rows, [*spec.keys, LOADED_AT], spec.order)
     for lookup in spec.lookups:
         dimension = dimensions[lookup.table]
         if dimension is None:
             rows = unmatched(rows, lookup)
         else:
-            rows = join_as_of(rows, dimension, lookup.on, LOADED_AT, [lookup.column])
+            periods = dimension.select(lookup.on, lookup.column, history.START, history.END)
+            rows = join_as_of(rows, materialize(periods, scratch), lookup.on, LOADED_AT, cleaned)
     if spec.mode is WriteMode.APPEND:
         versions = history.open_versions(rows, F.col(LOADED_AT)).drop(LOADED_AT)
     else:
-        versions = history.build_history(rows, spec.keys, LOADED_AT, order=spec.order)
+        versions = history.versions_from(rows, spec.keys, LOADED_AT)
     if spec.mode is WriteMode.INSERT_IF_ABSENT:
         first = top_per_group(versions, spec.keys, [F.col(history.START)], 1, "_rank")
         versions = history.open_versions(first.drop("_rank"), F.col(history.START))
@@ -102,9 +120,8 @@ def _silver_versions(
     return stamped.select(*stamped.drop(*history.VALIDITY).columns, *history.VALIDITY)
 
 
-def _gold_versions(spec: TableSpec, versions: DataFrame, gold: Table) -> DataFrame:
+def _write_gold(spec: TableSpec, versions: DataFrame, gold: Table) -> None:
     if spec.tracked:
-        lined_up = history.with_previous(versions, spec.keys, INGESTED_AT, spec.tracked)
-        changes = lined_up.where("changed").drop("previous", "changed")
-        versions = history.with_validity(changes, spec.keys, INGESTED_AT)
-    return number_by_hash(versions, history.START, spec.keys, gold.keys[0])
+        log = versions.drop(*history.VALIDITY).withColumn(LOADED_AT, F.col(INGESTED_AT))
+        versions = history.versions_from(log, spec.keys, LOADED_AT, spec.tracked)
+    gold.apply(marked(number_loads(versions, history.START, spec.keys, gold.keys[0]), INSERT))

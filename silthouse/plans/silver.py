@@ -12,11 +12,12 @@ from silthouse.functions.comparison import quoted
 from silthouse.functions.hashing import joined_hash
 from silthouse.functions.times import instant
 from silthouse.operators import conform
-from silthouse.operators.merge import CHANGE, INSERT, insert_only_changes, marked, upsert_changes
+from silthouse.operators.latest import latest_per_key
+from silthouse.operators.merge import CHANGE, INSERT, classify, marked, new_keys_only
+from silthouse.operators.star import join_dimension
 from silthouse.sources.bronze import has_files
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Receipt, Table
-from silthouse.streaming.files import checkpoint_of
 from silthouse.streaming.loads import Load, drain_loads
 
 
@@ -25,22 +26,29 @@ def load_silver(
     bronze: Folder,
     silver: Table,
     dimensions: Mapping[str, Table] | None = None,
-    after_load: Callable[[], object] = lambda: None,
+    before_load: Callable[[datetime], object] = lambda loaded_at: None,
+    after_load: Callable[[datetime], object] = lambda loaded_at: None,
 ) -> None:
     """Merge the bronze files not seen before into silver, load by load, and stop.
 
     Each load is one write that also notes its place in the stream. A rerun, or a restart after a
     stop at any point, therefore applies every load exactly once. ``dimensions`` are the silver
-    tables that the lookups name; they must have been loaded first.
+    tables that the lookups name; they must hold a load by the time that ``before_load`` returns.
     """
 
     def merge(load: Load) -> None:
-        if not load.position.reached_by(silver):
-            _merge_load(spec, load, silver, dimensions or {})
-        after_load()
+        newest = silver.head().notes.get(LOADED_AT, "")
+        if spec.mode is not WriteMode.APPEND and load.loaded_at.isoformat() < newest:
+            raise ValueError(
+                f"{spec.name}: the load of {load.loaded_at} came after that of {newest}; "
+                "rebuild the table to put it in its place"
+            )
+        before_load(load.loaded_at)
+        _merge_load(spec, load, silver, dimensions or {})
+        after_load(load.loaded_at)
 
     if has_files(bronze):
-        drain_loads({spec.name: bronze}, checkpoint_of(silver), merge)
+        drain_loads({spec.name: bronze}, silver, merge)
 
 
 def state_at(silver: Table, time: datetime) -> Receipt:
@@ -68,7 +76,8 @@ def load_log(silver: Table) -> DataFrame:
 
 
 def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Apply the table's cleaning rules."""
+    """Apply the table's cleaning rules. Rescued data, also another tool's, stays out of silver."""
+    rows = rows.drop(conform.RESCUED_COLUMNS, conform.RESCUED_DATA, f"_{conform.RESCUED_DATA}")
     for rule in spec.rules:
         rows = rows.transform(rule)
     return rows
@@ -89,27 +98,34 @@ def unmatched(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 def _merge_load(spec: TableSpec, load: Load, silver: Table, dimensions: Mapping[str, Table]):
     landed = _conformed(spec, load, silver)
-    rows = clean(spec, landed)
+    rows = cleaned = clean(spec, landed)
+    if spec.mode is not WriteMode.APPEND:
+        rows = latest_per_key(rows, spec.keys, spec.order)
     for lookup in spec.lookups:
-        rows = _enriched(rows, lookup, dimensions[lookup.table], load.loaded_at)
+        dimension = dimensions[lookup.table]
+        if dimension.exists():
+            as_it_stood = dimension.read(state_at(dimension, load.loaded_at))
+            values = as_it_stood.select(lookup.on, lookup.column)
+            rows = join_dimension(rows, values, lookup.on, unjoined=cleaned)
+        else:
+            rows = unmatched(rows, lookup)
     if spec.mode is WriteMode.APPEND:
         changes = marked(rows, INSERT)
     else:
-        detect = upsert_changes if spec.mode is WriteMode.UPSERT else insert_only_changes
-        changes = detect(silver.read_for(rows), rows, spec.keys, spec.order)
+        detect = classify if spec.mode is WriteMode.UPSERT else new_keys_only
+        changes = detect(silver.read_for(cleaned), rows, spec.keys)
     silver.apply(
         stamp(spec, changes, instant(load.loaded_at)),
         position=load.position,
         loaded_at=load.loaded_at.isoformat(),
-        rows_read=load.group.row_count,
+        rows_read=load.row_count,
         bronze_schema=landed.schema.jsonValue(),
     )
 
 
 def _conformed(spec: TableSpec, load: Load, silver: Table) -> DataFrame:
     """A load in the schema kept from earlier loads, followed by any columns that are new."""
-    rows = load.read(silver.spark)
-    noted = silver.head().notes.get("bronze_schema")
+    rows, noted = load.rows, silver.head().notes.get("bronze_schema")
     if noted is None:
         return rows
     schema = conform.widened(StructType.fromJson(noted), rows.schema)
@@ -121,11 +137,3 @@ def _conformed(spec: TableSpec, load: Load, silver: Table) -> DataFrame:
             )
             side_table.apply(marked(failures, INSERT), position=load.position)
     return conform.with_missing_columns(rows, schema).select(*map(quoted, schema.names))
-
-
-def _enriched(rows: DataFrame, lookup: Lookup, dimension: Table, time: datetime) -> DataFrame:
-    """Look a column up in the dimension as it stood then, even if it has been loaded further."""
-    if not dimension.exists():
-        return unmatched(rows, lookup)
-    values = dimension.read(state_at(dimension, time)).select(lookup.on, lookup.column)
-    return rows.join(values, lookup.on, "left").select(*map(quoted, rows.columns), lookup.column)

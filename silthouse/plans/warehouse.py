@@ -1,16 +1,18 @@
-"""The warehouse: a list of tables, a storage location, and the jobs that keep its layers current."""
+"""The warehouse: a list of tables, a location, and the jobs that keep its layers current."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from functools import partial
 from graphlib import TopologicalSorter
+from operator import call
 
 from pyspark.sql import SparkSession
 
 from silthouse.config import TableSpec
-from silthouse.functions.times import utc_now
 from silthouse.plans.gold import history_table, load_gold
 from silthouse.plans.ingest import Landing, ingest_table
-from silthouse.plans.rebuild import rebuild_table
+from silthouse.plans.progress import Progress
+from silthouse.plans.rebuild import Dimensions, past_versions, rebuild_table
 from silthouse.plans.silver import load_silver
 from silthouse.session import concurrently, shared_folder
 from silthouse.sources.catalog import create_namespace
@@ -41,13 +43,10 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = Folder(spark, location)
-        self.tables = {spec.name: spec for spec in tables}
+        self.tables = _dimensions_first(tables)
         self.catalog = catalog
         self.bronze_paths = dict(bronze_paths or {})
         self.watermarks = WatermarkStore(self.root / "watermarks")
-        unknown = {lookup.table for spec in tables for lookup in spec.lookups} - set(self.tables)
-        if unknown:
-            raise ValueError(f"lookups name tables that are not listed: {sorted(unknown)}")
 
     def bronze(self, name: str) -> Folder:
         return Folder(self.spark, self.bronze_paths.get(name, f"{self.root.path}/bronze/{name}"))
@@ -85,7 +84,7 @@ class Warehouse:
 
         A table that fails keeps its watermark and fails the run, after the others have landed.
         """
-        run_time = run_time or utc_now()
+        run_time = run_time or datetime.now(UTC)
 
         def ingest(spec: TableSpec) -> Landing:
             source, bronze = sources[spec.name], self.bronze(spec.name)
@@ -94,60 +93,93 @@ class Warehouse:
         return concurrently(self.spark, ingest, self.tables.values())
 
     def refresh(self, with_gold: bool = True) -> None:
-        """Merge the unseen bronze loads into silver, dimensions before the tables that use them.
+        """Merge the unseen bronze loads into silver, and take each of them on into gold.
 
-        Gold follows each finished silver load, so even a backlog leaves every version in history.
+        A load reaches a table only after the tables that it looks values up in, and reaches gold
+        only after silver has finished it. Apart from that, all tables and layers run side by side.
         """
+        progress = {name: Progress(name) for name in self.tables}
 
-        def refresh(spec: TableSpec) -> None:
+        def silver(spec: TableSpec) -> None:
             dimensions = {lookup.table: self.silver(lookup.table) for lookup in spec.lookups}
-            then = (lambda: self._load_gold(spec)) if with_gold else (lambda: None)
-            load_silver(spec, self.bronze(spec.name), self.silver(spec.name), dimensions, then)
-            then()
-            self._register(spec)
-
-        for independent in self._in_lookup_order():
-            concurrently(self.spark, refresh, independent)
+            with progress[spec.name] as own:
+                load_silver(
+                    spec,
+                    self.bronze(spec.name),
+                    self.silver(spec.name),
+                    dimensions,
+                    before_load=lambda time: [progress[name].wait_for(time) for name in dimensions],
+                    after_load=own.reach,
+                )
+            self._register(self.silver(spec.name))
+
+        def gold(spec: TableSpec) -> None:
+            for _ in progress[spec.name].advances():
+                self._load_gold(spec)
+            self._register(self.gold(spec.name))
+
+        jobs = [partial(silver, spec) for spec in self.tables.values()]
+        jobs += [partial(gold, spec) for spec in self._versioned() if with_gold]
+        concurrently(self.spark, call, jobs)
 
     def catch_up_gold(self, run_time: datetime | None = None) -> None:
         """Take silver's present state into gold, for gold that runs on a schedule of its own."""
 
         def catch_up(spec: TableSpec) -> None:
             self._load_gold(spec, run_time)
-            self._register(spec)
+            self._register(self.gold(spec.name))
 
-        concurrently(self.spark, catch_up, self.tables.values())
+        concurrently(self.spark, catch_up, self._versioned())
 
     def rebuild(self) -> None:
-        """Restore lost silver and gold tables from bronze."""
-        versions = {}
-        with shared_folder(self.spark).draft() as scratch:
+        """Restore lost silver and gold tables from bronze. Tables that exist are left alone."""
+
+        def dimensions(spec: TableSpec, scratch: Folder) -> Dimensions:
+            specs = [self.tables[lookup.table] for lookup in spec.lookups]
+            return {
+                t.name: past_versions(t, self.bronze(t.name), dimensions(t, scratch), scratch)
+                for t in specs
+            }
+
+        def rebuild(spec: TableSpec) -> None:
+            layers = self.silver(spec.name), self.gold(spec.name)
+            with shared_folder(self.spark).draft() as scratch:
+                looked_up = dimensions(spec, scratch)
+                rebuild_table(spec, self.bronze(spec.name), *layers, looked_up, scratch)
+            for table in layers:
+                self._register(table)
+
+        concurrently(self.spark, rebuild, self.tables.values())
+
+    def compact(self) -> None:
+        """Fold away the superseded rows of every table, ahead of the point where loads would."""
+
+        def compact(table: Table) -> None:
+            if table.head().superseded_rows:
+                table.compact()
+                self._register(table)
 
-            def rebuild(spec: TableSpec) -> None:
-                layers = self.bronze(spec.name), self.silver(spec.name), self.gold(spec.name)
-                versions[spec.name] = rebuild_table(spec, *layers, versions, scratch)
-                self._register(spec)
+        tables = [layer(name) for layer in (self.silver, self.gold) for name in self.tables]
+        concurrently(self.spark, compact, tables)
 
-            for independent in self._in_lookup_order():
-                concurrently(self.spark, rebuild, independent)
+    def _versioned(self) -> list[TableSpec]:
+        return [spec for spec in self.tables.values() if spec.history]
 
     def _load_gold(self, spec: TableSpec, run_time: datetime | None = None) -> None:
-        if spec.history:
-            silver, gold = self.silver(spec.name), self.gold(spec.name)
-            load_gold(silver, gold, spec.keys, run_time, spec.tracked)
-
-    def _register(self, spec: TableSpec) -> None:
-        for table in (self.silver(spec.name), self.gold(spec.name)):
-            if self.catalog and table.exists():
-                layer = table.folder.parent
-                create_namespace(f"{self.catalog}_{layer.name}", layer)
-                table.register(f"{self.catalog}_{layer.name}.{spec.name}")
-
-    def _in_lookup_order(self) -> Iterator[list[TableSpec]]:
-        order = TopologicalSorter()
-        for spec in self.tables.values():
-            order.add(spec.name, *[lookup.table for lookup in spec.lookups])
-        order.prepare()
-        while ready := order.get_ready():
-            yield [self.tables[name] for name in ready]
-            order.done(*ready)
+        load_gold(self.silver(spec.name), self.gold(spec.name), spec.keys, run_time, spec.tracked)
+
+    def _register(self, table: Table) -> None:
+        if self.catalog and table.exists():
+            namespace = f"{self.catalog}_{table.folder.parent.name}"
+            create_namespace(namespace, table.folder.parent)
+            table.register(f"{namespace}.{table.folder.name}")
+
+
+def _dimensions_first(tables: Sequence[TableSpec]) -> dict[str, TableSpec]:
+    """The tables by name, each after those that it looks values up in."""
+    by_name = {spec.name: spec for spec in tables}
+    needs = {spec.name: [lookup.table for lookup in spec.lookups] for spec in tables}
+    names = list(TopologicalSorter(needs).static_order())
+    if unknown := set(names) - set(by_name):
+        raise ValueError(f"lookups name tables that are not listed: {sorted(unknown)}")
+    return {name: by_name[name] for name in names}

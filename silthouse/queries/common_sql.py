@@ -27,7 +27,8 @@ CLEANED_VALUES = VALUES | {
 VALIDITY = "is_current, active_start_date_time, active_end_date_time"
 
 DURATION_FLAG = """
-    CASE WHEN duration_sec <= 150 THEN 'low' WHEN duration_sec < 300 THEN 'medium' ELSE 'high' END"""
+    CASE WHEN duration_sec <= 150 THEN 'low' WHEN duration_sec < 300 THEN 'medium'
+        ELSE 'high' END"""
 
 
 def upper(column: str) -> str:

@@ -1,6 +1,7 @@
 """Loads of the archived extracts, through silver, into Type 2 history."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ def gold_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each play, so that corrections stay traceable."""
-    return _loaded_gold(spark, data_dir, music.PLAYS, dimensions=[music.TRACKS])
+    return _loaded_gold(spark, data_dir, music.PLAYS, [replace(music.TRACKS, history=False)])
 
 
 def history_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

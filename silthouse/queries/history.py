@@ -13,7 +13,7 @@ from silthouse.operators import history
 from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY, build_history
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.numbering import number_in_key_order
-from silthouse.operators.star import join_as_of
+from silthouse.operators.star import join_as_of, join_dimension, join_histories
 from silthouse.plans.silver import clean
 from silthouse.session import concurrently, materialize
 
@@ -40,7 +40,9 @@ def current_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.orderBy(F.desc(START), "user_id").drop(IS_CURRENT, END)
 
 
-def users_as_of_date(spark: SparkSession, data_dir: str, day: date = date(2025, 10, 7)) -> DataFrame:
+def users_as_of_date(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 10, 7)
+) -> DataFrame:
     """The user versions that were valid at any time on a date."""
     return history.versions_on(user_history(spark, data_dir), day)
 
@@ -68,7 +70,7 @@ def history_metrics(
 
 
 def validity_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscription periods that are inverted, never closed, overlapping or followed by a gap."""
+    """The subscription periods that are inverted, never closed, overlapping or before a gap."""
     users = read_archive(spark, data_dir, music.USERS).where("start_date IS NOT NULL")
     stated = users.select("user_id", "start_date", "end_date", LOADED_AT)
     periods = latest_per_key(stated, ["user_id", "start_date"], [LOADED_AT])
@@ -90,14 +92,13 @@ def point_in_time_star(spark: SparkSession, data_dir: str) -> DataFrame:
         music.TRACKS: ["artist_id"],
         music.ARTISTS: ["genre"],
     }
-
-    def versions(spec: TableSpec) -> DataFrame:
-        log = read_archive(spark, data_dir, spec).select(*spec.keys, *wanted[spec], LOADED_AT)
-        return materialize(build_history(log, spec.keys, LOADED_AT))
-
-    plays = read_table(spark, data_dir, "fact_stream")
-    for spec, dimension in zip(wanted, concurrently(spark, versions, wanted)):
-        plays = join_as_of(plays, dimension, spec.keys[0], "stream_timestamp", wanted[spec])
+    users, tracks, artists = concurrently(
+        spark, lambda spec: _periods(spark, data_dir, spec, wanted[spec]), wanted
+    )
+    tracks = materialize(join_histories(tracks, artists, "artist_id"))
+    played = read_table(spark, data_dir, "fact_stream")
+    plays = join_as_of(played, users, "user_id", "stream_timestamp")
+    plays = join_as_of(plays, tracks, "track_id", "stream_timestamp", unjoined=played)
     return plays.withColumnRenamed("country", "user_country").select(
         "stream_id", "stream_timestamp", "subscription_type", "user_country", "artist_id", "genre"
     )
@@ -111,16 +112,13 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between subscription plans in each month, and how many users made them."""
-    log = read_archive(spark, data_dir, music.USERS).select(
-        "user_id", LOADED_AT, F.col("subscription_type").alias("to_plan")
-    )
+    log = read_archive(spark, data_dir, music.USERS)
     return (
-        history.with_previous(log, ["user_id"], LOADED_AT, ["to_plan"])
-        .where("changed AND previous IS NOT NULL")
+        history.transitions(log, ["user_id"], LOADED_AT, ["subscription_type"])
         .groupBy(
             month_start(LOADED_AT).alias("month_start"),
-            F.col("previous.to_plan").alias("from_plan"),
-            "to_plan",
+            F.col(history.PREVIOUS)["subscription_type"].alias("from_plan"),
+            F.col("subscription_type").alias("to_plan"),
         )
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"))
     )
@@ -139,28 +137,22 @@ def daily_plan_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_artist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays whose stamped artist is no longer their track's, after a move or a late track."""
-    tracks = read_archive(spark, data_dir, music.TRACKS).select("track_id", "artist_id", LOADED_AT)
-    in_time = Window.partitionBy("track_id").orderBy(START)
-    to_the_end = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stamped = F.struct(F.col("artist_id").alias("stamped_artist_id"), START, END)
-    before_first = F.struct(
-        F.lit(None).alias("stamped_artist_id"), F.lit(None).alias(START), F.col(START).alias(END)
-    )
-    periods = F.array(stamped, F.when(F.row_number().over(in_time) == 1, before_first))
+    credits = _periods(spark, data_dir, music.TRACKS, ["artist_id"])
+    newest_first = Window.partitionBy("track_id").orderBy(F.desc(START))
     outdated = (
-        build_history(tracks, ["track_id"], LOADED_AT)
-        .select(
-            "track_id",
-            F.last("artist_id").over(to_the_end).alias("current_artist_id"),
-            periods.alias("periods"),
-        )
-        .select("track_id", F.inline("periods"), "current_artist_id")
-        .where(f"{END} IS NOT NULL AND NOT stamped_artist_id <=> current_artist_id")
-    )
-    plays = read_archive(spark, data_dir, music.PLAYS).select("stream_id", "track_id", LOADED_AT)
-    return (
-        latest_per_key(plays, ["stream_id"], [LOADED_AT])
-        .join(materialize(outdated), "track_id")
-        .where(f"({START} IS NULL OR {START} <= {LOADED_AT}) AND {LOADED_AT} < {END}")
-        .select("stream_id", "track_id", "stamped_artist_id", "current_artist_id")
+        history.with_prehistory(credits, ["track_id"])
+        .withColumn("current_artist_id", F.first("artist_id").over(newest_first))
+        .withColumnRenamed("artist_id", "stamped_artist_id")
+        .where("NOT stamped_artist_id <=> current_artist_id")
     )
+    landed = read_archive(spark, data_dir, music.PLAYS).select("stream_id", "track_id", LOADED_AT)
+    plays = latest_per_key(landed, ["stream_id"], [LOADED_AT])
+    loaded_then = F.expr(f"({START} IS NULL OR {START} <= {LOADED_AT}) AND {LOADED_AT} < {END}")
+    stale = join_dimension(plays, materialize(outdated), "track_id", "inner", loaded_then, landed)
+    return stale.select("stream_id", "track_id", "stamped_artist_id", "current_artist_id")
+
+
+def _periods(spark: SparkSession, data_dir: str, spec: TableSpec, columns: list[str]) -> DataFrame:
+    """When each key held which values of some columns, written out so that Spark knows the size."""
+    log = read_archive(spark, data_dir, spec).select(*spec.keys, *columns, LOADED_AT)
+    return materialize(build_history(log, spec.keys, LOADED_AT).drop(IS_CURRENT))

@@ -33,8 +33,8 @@ def seed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = warehouse.watermarks
     store.seed([music.PLAYS])
     pending = {
-        spec.name: extract.pending_count(sources[spec.name], spec.watermark, store.fetch(spec).value)
-        for spec in music.TABLES
+        name: extract.pending_count(sources[name], spec.watermark, store.fetch(spec).value)
+        for name, spec in warehouse.tables.items()
     }
     stored = store.read()
     return stored.join(stacked(pending), "table_name").select(*stored.columns, "pending_rows")

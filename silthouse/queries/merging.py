@@ -13,7 +13,7 @@ from silthouse.functions.hashing import unambiguous_hash
 from silthouse.functions.times import instant
 from silthouse.music import read_archive, read_table
 from silthouse.operators import edits
-from silthouse.operators.history import with_previous
+from silthouse.operators.history import CHANGED, with_previous
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.merge import CHANGE, INSERT, compare_states, marked, upsert_changes
 from silthouse.plans.silver import clean
@@ -42,7 +42,8 @@ def unambiguous_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = read_archive(spark, data_dir, music.USERS).select(
         "user_id", LOADED_AT, unambiguous_hash(USER_CONTENT).alias("row_hash")
     )
-    return with_previous(hashed, ["user_id"], LOADED_AT, ["row_hash"]).drop("previous")
+    lined_up = with_previous(hashed.distinct(), ["user_id"], LOADED_AT, ["row_hash"])
+    return lined_up.select(*hashed.columns, F.col(CHANGED).alias("changed"))
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def upsert_out_of_order(
     table = Table(new_scratch_folder(spark, "plays"), music.PLAYS.keys)
     is_late, order = F.col(LOADED_AT) >= instant(split_at), [music.PLAYS.watermark, LOADED_AT]
     for batch in (plays.where(is_late), plays.where(~is_late)):
-        table.apply(upsert_changes(table.read_for(batch), batch, table.keys, order, only_newer=True))
+        stored = table.read_for(batch)
+        table.apply(upsert_changes(stored, batch, table.keys, order, only_newer=True))
     return table.read()
 
 

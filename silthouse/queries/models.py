@@ -12,6 +12,7 @@ from silthouse.music import read_archive, read_table
 from silthouse.operators.classify import fit_probability
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.recommend import recommend
+from silthouse.queries.reports import track_genres
 from silthouse.session import materialize
 
 RECENT_DAYS = 14
@@ -29,10 +30,8 @@ def track_recommendations(
         .selectExpr("user_id AS user", "track_id AS item")
         .dropna()
     )
-    genres = (
-        read_table(spark, data_dir, "dim_track")
-        .join(read_table(spark, data_dir, "dim_artist"), "artist_id")
-        .selectExpr("track_id AS item", "lower(trim(genre)) AS category")
+    genres = track_genres(spark, data_dir).selectExpr(
+        "track_id AS item", "lower(trim(genre)) AS category"
     )
     return recommend(played, genres).toDF("user_id", "list_position", "track_id", "score")
 
@@ -48,7 +47,8 @@ def cancellation_risk(
     outcomes = read_table(spark, data_dir, "dim_user").selectExpr(
         "user_id", "end_date IS NOT NULL AS cancelled"
     )
-    subscribers = materialize(subscriber_features(spark, data_dir, cut_off).join(outcomes, "user_id"))
+    features = subscriber_features(spark, data_dir, cut_off)
+    subscribers = materialize(features.join(outcomes, "user_id"))
     is_held_out = F.col("user_id") % HELD_OUT_ONE_IN == 0
     risk = fit_probability(subscribers.where(~is_held_out), "features", "cancelled")
     return subscribers.where(is_held_out).select("user_id", "cancelled", risk.alias("risk"))
@@ -59,7 +59,8 @@ def subscriber_features(spark: SparkSession, data_dir: str, cut_off: datetime) -
 
     def known(spec: TableSpec, *columns: str) -> DataFrame:
         loaded = read_archive(spark, data_dir, spec).where(F.col(LOADED_AT) <= instant(cut_off))
-        return latest_per_key(loaded.select(*spec.keys, *columns, LOADED_AT), spec.keys, [LOADED_AT])
+        rows = loaded.select(*spec.keys, *columns, LOADED_AT)
+        return latest_per_key(rows, spec.keys, [LOADED_AT])
 
     def days_since(column: str) -> Column:
         return F.greatest(F.datediff(F.lit(cut_off.date()), F.col(column).cast("date")), F.lit(0))

@@ -85,7 +85,8 @@ MISSED_ROWS_AUDIT = for_tables(
     FROM (SELECT {key} AS id, row({values}) AS content, {watermark} AS mark FROM {table}) s
     FULL JOIN (SELECT {key} AS id, row({values}) AS content FROM {last_loaded}) b ON s.id = b.id
     WHERE s.content IS DISTINCT FROM b.content
-        AND (mark IS NULL OR mark <= (SELECT coalesce(max({watermark}), {floor}) FROM {archive}))""",
+        AND (mark IS NULL
+            OR mark <= (SELECT coalesce(max({watermark}), {floor}) FROM {archive}))""",
     VERSIONED,
 )
 

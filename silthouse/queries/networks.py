@@ -7,13 +7,15 @@ from silthouse import music
 from silthouse.music import read_archive, read_table
 from silthouse.operators import graph
 from silthouse.operators.sessions import move_counts
+from silthouse.operators.star import join_dimension
 
 
 def artist_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between artists, weighted by how often a listener played one right after the other."""
     artists = read_table(spark, data_dir, "dim_track").select("track_id", "artist_id")
-    plays = read_table(spark, data_dir, "fact_stream").join(artists, "track_id")
-    return move_counts(plays, "user_id", "stream_timestamp", ["stream_id"], "artist_id")
+    plays = read_table(spark, data_dir, "fact_stream")
+    credited = join_dimension(plays, artists, "track_id", "inner")
+    return move_counts(credited, "user_id", ["stream_timestamp", "stream_id"], "artist_id", plays)
 
 
 def artist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:

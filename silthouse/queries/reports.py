@@ -1,7 +1,7 @@
 """Listening and subscription reports.
 
-Plays are summed by the key that they are joined on before the join. A hit track or a very active
-account then reaches the join as one row per group, not as all of its plays.
+Where the report allows it, plays are summed by the key that they are joined on before the join. A
+hit track or a very active account then reaches the join as a few rows, not as all of its plays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from silthouse.functions.times import month_start
 from silthouse.music import add_duration_flag, read_table
 from silthouse.operators.latest import top_per_group
+from silthouse.operators.star import join_dimension
 from silthouse.session import materialize
 
 SECONDS_PER_HOUR = 3600
@@ -35,7 +36,7 @@ def most_active_users(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 
 
 def most_popular_artists(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The most played artists with their number of tracks, played or not. Namesakes count as one."""
+    """The most played artists with their tracks, played or not. Namesakes count as one."""
     artist = ["artist_name", "genre", "country"]
     plays = read_table(spark, data_dir, "fact_stream").groupBy("track_id").count()
     return (
@@ -79,17 +80,20 @@ def activity_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's genre, which is its artist's, written out so that Spark knows its size."""
+    tracks = read_table(spark, data_dir, "dim_track").select("track_id", "artist_id")
+    artists = read_table(spark, data_dir, "dim_artist").select("artist_id", "genre")
+    return materialize(join_dimension(tracks, artists, "artist_id", "inner").drop("artist_id"))
+
+
 def monthly_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, distinct listeners and hours per calendar month and genre. No play is dropped."""
-    genres = (
-        read_table(spark, data_dir, "dim_track")
-        .join(read_table(spark, data_dir, "dim_artist"), "artist_id")
-        .select("track_id", "genre")
-    )
+    plays = read_table(spark, data_dir, "fact_stream")
+    months = read_table(spark, data_dir, "dim_date").select("date_key", "cal_year", "cal_month")
+    dated = join_dimension(plays, months, "date_key")
     return (
-        read_table(spark, data_dir, "fact_stream")
-        .join(read_table(spark, data_dir, "dim_date"), "date_key", "left")
-        .join(materialize(genres), "track_id", "left")
+        join_dimension(dated, track_genres(spark, data_dir), "track_id", unjoined=plays)
         .groupBy("cal_year", "cal_month", "genre")
         .agg(
             F.count("*").alias("plays"),
@@ -102,10 +106,10 @@ def monthly_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_track_chart(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The most played tracks in each listener country and month."""
     tracks = read_table(spark, data_dir, "dim_track").select("track_id", "track_name")
+    countries = read_table(spark, data_dir, "dim_user").select("user_id", "country")
+    plays = read_table(spark, data_dir, "fact_stream").where("stream_timestamp IS NOT NULL")
     counts = (
-        read_table(spark, data_dir, "fact_stream")
-        .where("stream_timestamp IS NOT NULL")
-        .join(read_table(spark, data_dir, "dim_user"), "user_id")
+        join_dimension(plays, countries, "user_id", "inner")
         .groupBy("country", month_start("stream_timestamp").alias("month_start"), "track_id")
         .agg(F.count("*").alias("plays"))
         .join(tracks, "track_id")

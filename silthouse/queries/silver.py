@@ -28,7 +28,7 @@ def silver_artist_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_track_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current tracks after all loads: lengths bucketed, names without hyphens, fingerprinted."""
+    """The current tracks after all loads: lengths bucketed, hyphens gone, fingerprinted."""
     return loaded_silver(spark, data_dir, music.TRACKS)
 
 

@@ -11,7 +11,7 @@ from silthouse.operators.latest import latest_per_key
 from silthouse.operators.quality import stacked
 from silthouse.operators.star import ViewPart, star_view
 from silthouse.plans.silver import clean
-from silthouse.session import concurrently, new_scratch_folder
+from silthouse.session import concurrently, materialize, new_scratch_folder
 from silthouse.sources.catalog import create_namespace, register_folder
 from silthouse.sources.snapshots import write_snapshot
 from silthouse.sources.statistics import analyze_table, stored_statistics
@@ -42,17 +42,26 @@ def business_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snowflake_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a reporting table of each play with all four dimensions, the artist through the track."""
+    """Write a reporting table of each play with all four dimensions.
+
+    Artists are joined to the tracks rather than to the plays, which saves a shuffle of the plays.
+    """
 
     def part(table: str, alias: str, columns: list[str], condition: str | None = None) -> ViewPart:
         return ViewPart(read_table(spark, data_dir, table), alias, columns, condition)
 
+    tracks = star_view(
+        spark,
+        [
+            part("dim_track", "t", ["track_id", "track_name", "album_name"]),
+            part("dim_artist", "a", ["artist_name", "genre"], "t.artist_id = a.artist_id"),
+        ],
+    )
     user_columns = ["user_name", "u.country AS user_country", "subscription_type"]
     parts = [
         part("fact_stream", "p", ["stream_id", "listen_duration", "device_type"]),
         part("dim_user", "u", user_columns, "p.user_id = u.user_id"),
-        part("dim_track", "t", ["track_name", "album_name"], "p.track_id = t.track_id"),
-        part("dim_artist", "a", ["artist_name", "genre"], "t.artist_id = a.artist_id"),
+        ViewPart(materialize(tracks), "t", tracks.columns[1:], "p.track_id = t.track_id"),
         part("dim_date", "d", ["cal_date", "weekday"], "p.date_key = d.date_key"),
     ]
     marts = new_scratch_folder(spark, "marts")
@@ -63,7 +72,7 @@ def snowflake_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless date dimension that covers every release date and play date."""
     releases = read_table(spark, data_dir, "dim_track").select(F.col("release_date").alias("day"))
-    plays = read_table(spark, data_dir, "fact_stream").select(F.col("stream_timestamp").cast("date"))
+    plays = read_table(spark, data_dir, "fact_stream").selectExpr("date(stream_timestamp)")
     return describe_days(days_covering(releases.union(plays), "day"), "day")
 
 

@@ -62,7 +62,8 @@ def onboard_new_table(
     sources = {USER_EVENTS.name: FrameSource(read_table(spark, data_dir, USER_EVENTS.name))}
     warehouse.run(sources, run_time=first_run, until=first_run)
     warehouse.run(sources, run_time=music.SNAPSHOT_TIME)
-    gold = warehouse.gold(USER_EVENTS.name).read_or_empty(f"event_type STRING, {IS_CURRENT} BOOLEAN")
+    needed = f"event_type STRING, {IS_CURRENT} BOOLEAN"
+    gold = warehouse.gold(USER_EVENTS.name).read_or_empty(needed)
     return gold.groupBy("event_type").agg(
         F.count_if(IS_CURRENT).alias("current_versions"),
         F.count_if(~F.col(IS_CURRENT)).alias("expired_versions"),

@@ -1,12 +1,29 @@
 """Bronze: raw extracts as append-only Parquet, one folder per table and one below it per batch."""
 
 from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silthouse.config import LOADED_AT
 from silthouse.sources.folders import Folder
 
+LOAD_TIME_ONLY = f"{LOADED_AT} TIMESTAMP_NTZ"
+
+
+class LandedFiles(NamedTuple):
+    """File names by the first and last load that they hold, and the rows of each load."""
+
+    files: dict[tuple[datetime, datetime], list[str]]
+    row_counts: dict[datetime, int]
+
+    def mixed_files(self, since: datetime) -> list[str]:
+        """The files that hold several loads, not all of them before a time."""
+        spans = [(first, last) for first, last in self.files if first != last and last >= since]
+        return [file for span in spans for file in self.files[span]]
+
 
 def batch_folder(bronze: Folder, table: str, watermark: datetime, entry: int) -> Folder:
     """Where an extract lands: ``<table>_<yyyyMMddHHmmss>/<microseconds>-<watermark entry>``.
@@ -31,3 +48,28 @@ def has_files(bronze: Folder) -> bool:
 def read_bronze(bronze: Folder) -> DataFrame:
     """Every landed row. Columns that older batches lack are null."""
     return bronze.spark.read.parquet(bronze.path, mergeSchema=True, recursiveFileLookup=True)
+
+
+def with_file(rows: DataFrame) -> DataFrame:
+    """Of rows read from bronze, just the file and the load time."""
+    return rows.select(F.col("_metadata.file_path").alias("file"), LOADED_AT)
+
+
+def list_landed(rows: DataFrame) -> LandedFiles:
+    """Sum up the result of ``with_file``. One line per file and one per load are fetched."""
+    lines = (
+        rows.groupBy("file", LOADED_AT)
+        .count()
+        .withColumn("time", F.col(LOADED_AT))
+        .groupingSets([["file"], [LOADED_AT]], "file", LOADED_AT)
+        .agg(F.min("time"), F.max("time"), F.sum("count"))
+    )
+    landed = LandedFiles({}, {})
+    for file, time, first, last, count in lines.collect():
+        if file:
+            landed.files.setdefault((first, last), []).append(unquote(file))
+        elif time:
+            landed.row_counts[time] = count
+        else:
+            raise ValueError(f"{count} landed rows have no {LOADED_AT}")
+    return landed

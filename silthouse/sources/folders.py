@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def partition_value(self) -> str:
+        """The value in a name of the form ``column=value``."""
+        return unquote(self.name.partition("=")[2])
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self.path.rpartition("/")[0])

@@ -22,7 +22,7 @@ def write_snapshot(
     """Write rows as the folder's next version and read them back.
 
     Writing again makes a new version rather than overwriting, so a job may read the table that it
-    replaces, and no reader sees a row twice. The catalog table ``name`` is moved to the new version.
+    replaces, and no reader sees a row twice. The catalog table ``name`` follows the version.
     """
     version = write_version(rows, folder, partition_by, codec)
     if name:

@@ -50,5 +50,5 @@ def stored_statistics(spark: SparkSession, name: str) -> DataFrame:
         F.col("info.distinct_count").cast("long").alias("distinct_count"),
         F.col("info.min").alias("min_value"),
         F.col("info.max").alias("max_value"),
-        F.when(has_text, F.col("info.max_len").cast("long")).alias("max_length"),
+        F.when(has_text, F.col("info.max_col_len").cast("long")).alias("max_length"),
     )

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silthouse.functions.times import instant
+from silthouse.functions.times import as_utc, instant
 from silthouse.operators.extract import as_time, greatest_watermark, in_window
 
 
@@ -87,4 +87,4 @@ class JdbcSource:
 
 def _jdbc_time(time: datetime) -> str:
     """A time in JDBC's escape syntax, which every database's connector translates."""
-    return f"{{ts '{time.isoformat(' ')}'}}"
+    return f"{{ts '{as_utc(time).isoformat(' ')}'}}"

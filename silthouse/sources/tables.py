@@ -15,11 +15,12 @@ has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from silthouse.functions.comparison import quoted, same_values
 from silthouse.operators.conform import widened
@@ -38,18 +39,26 @@ from silthouse.sources.folders import Folder
 INCREMENT = "_increment"
 RECEIPT = "receipt.json"
 CARRIED = "carried"
+_HOLDING, _SUPERSEDING = (CARRIED, INSERT, UPDATE), (UPDATE, DELETE)
 _PARTITIONS = StructType().add(INCREMENT, "integer").add(CHANGE, "string")
 
 # Below this size, shuffling a table or resolving its old rows is cheaper than any job to avoid it.
-SMALL_TABLE_ROWS = 2_000_000
+SMALL_TABLE_ROWS = 500_000
 # A table is compacted once this share of the rows in its files is no longer live.
 MAX_SUPERSEDED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What an increment did, and the state in which it left the table."""
+    """What an increment did, and the state in which it left the table.
 
+    Attributes:
+        base: The oldest increment that still holds live rows.
+        superseded_rows: The rows from ``base`` on that are no longer live.
+        greatest: The top value ever written to each integer column.
+    """
+
+    table_id: str = field(default_factory=lambda: uuid4().hex)
     number: int = 0
     base: int = 1
     inserted: int = 0
@@ -58,9 +67,31 @@ class Receipt:
     unchanged: int = 0
     live_rows: int = 0
     superseded_rows: int = 0
+    greatest: dict[str, int] = field(default_factory=dict)
     schema: dict = field(default_factory=StructType().jsonValue)
     notes: dict = field(default_factory=dict)
 
+    def followed_by(self, schema: StructType, tally: dict, notes: dict) -> Receipt:
+        """The receipt of the next increment, from what was observed while writing it."""
+        inserted, updated, deleted = tally[INSERT], tally[UPDATE], tally[DELETE]
+        greatest = dict(self.greatest)
+        for name in schema.names:
+            if (top := tally.get(f"max {name}")) is not None:
+                greatest[name] = max(top, greatest.get(name, top))
+        return replace(
+            self,
+            number=self.number + 1,
+            inserted=inserted,
+            updated=updated,
+            deleted=deleted,
+            unchanged=tally[UNCHANGED],
+            live_rows=self.live_rows + inserted - deleted,
+            superseded_rows=self.superseded_rows + updated + deleted,
+            greatest=greatest,
+            schema=widened(schema, StructType.fromJson(self.schema)).jsonValue(),
+            notes=self.notes | notes,
+        )
+
 
 class Table:
     """A table that changes by increments. Without keys it can only be appended to."""
@@ -69,15 +100,26 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.keys = tuple(keys)
-
-    def receipts(self) -> Iterator[Receipt]:
-        """All receipts, newest first."""
-        for increment in reversed(self.folder.glob(f"{INCREMENT}=*")):
-            yield Receipt(**increment.read_json(RECEIPT))
+        self._known_head = Receipt()
 
     def head(self) -> Receipt:
         """The newest receipt, or a blank one with number 0 if the table does not exist."""
-        return next(self.receipts(), Receipt())
+        head = self._known_head
+        number = head.number
+        if not number and (increments := self.folder.glob(f"{INCREMENT}=*")):
+            number = int(increments[-1].partition_value)
+        while self._increment(number + 1).exists():
+            number += 1
+        if number > head.number:
+            head = self._known_head = self._receipt(number)
+        return head
+
+    def receipts(self) -> Iterator[Receipt]:
+        """All receipts that are still kept, newest first."""
+        number = self.head().number
+        while self._increment(number).exists():
+            yield self._receipt(number)
+            number -= 1
 
     def exists(self) -> bool:
         return self.head().number > 0
@@ -89,7 +131,7 @@ class Table:
     def read_with_origin(self, receipt: Receipt | None = None) -> DataFrame:
         """The live rows, each with the increment that wrote it and the kind of that change."""
         receipt = receipt or self.head()
-        return self._live_rows(receipt, receipt.base, (CARRIED, INSERT, UPDATE))
+        return self._live(self._scan(receipt, receipt.base, _HOLDING), receipt, receipt.base)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The live rows, or no rows of a schema given as DDL if nothing was ever written."""
@@ -97,23 +139,27 @@ class Table:
 
     def read_changed(self, after: int, receipt: Receipt) -> DataFrame:
         """The live rows inserted or updated after an increment. Older files are not opened."""
-        return self._live_rows(receipt, after + 1, (INSERT, UPDATE)).drop(*_PARTITIONS.names)
+        if after < receipt.number and not self._increment(after + 1).exists():
+            raise FileNotFoundError(f"{self._increment(after + 1).path} is no longer kept")
+        written = self._scan(receipt, after + 1, (INSERT, UPDATE))
+        return self._live(written, receipt, after + 1).drop(*_PARTITIONS.names)
 
     def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame | None:
         """At least the live rows that share a key with the batch; None if there is no table."""
         head = self.head()
         if not head.number:
             return None
-        if head.live_rows <= SMALL_TABLE_ROWS:
-            return self.read(head)
-        return narrow_to_batch(self.read(head), batch, keys or self.keys)
+        rows, keys = self._scan(head, head.base, _HOLDING), keys or self.keys
+        if head.live_rows > SMALL_TABLE_ROWS:
+            rows = narrow_to_batch(rows, batch, keys, head.greatest.get(keys[0]))
+        return self._live(rows, head, head.base).drop(*_PARTITIONS.names)
 
     def read_receipts(self, notes: str) -> DataFrame:
         """The table's load log: one row per increment, with the notes that a DDL text names."""
         counts = "inserted LONG, updated LONG, deleted LONG, unchanged LONG, live_rows LONG"
         files = [file.path for file in self.folder.glob(f"{INCREMENT}=*/{RECEIPT}")]
-        receipts = self.spark.read.schema(f"number INT, {counts}, notes STRUCT<{notes}>").json(files)
-        return receipts.select("*", "notes.*").drop("notes")
+        reader = self.spark.read.schema(f"number INT, {counts}, notes STRUCT<{notes}>")
+        return reader.json(files).select("*", "notes.*").drop("notes")
 
     def apply(self, changes: DataFrame, **notes) -> Receipt:
         """Publish a change set as the next increment, creating or widening the table as needed.
@@ -134,7 +180,8 @@ class Table:
         """
         rows = self.read()
         rows = rows.repartitionByRange(*self.keys) if self.keys else rows.hint("rebalance")
-        return self._publish(marked(rows, CARRIED), {}, rebase=True)
+        carried = marked(rows, CARRIED).sortWithinPartitions(CHANGE, *self.keys)
+        return self._publish(carried, {}, rebase=True)
 
     def register(self, name: str) -> None:
         """Give SQL readers the live rows as the view ``name``, over the table ``<name>_log``."""
@@ -145,73 +192,61 @@ class Table:
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, self.keys))
         not_superseded = f"""
             LEFT ANTI JOIN {log} new ON {same_key} AND new.{INCREMENT} > old.{INCREMENT}
-                AND new.{in_use} AND new.{CHANGE} IN ('{UPDATE}', '{DELETE}')"""
+                AND new.{in_use} AND new.{CHANGE} IN {_SUPERSEDING}"""
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {name} AS
             SELECT {", ".join(map(quoted, schema.names))}
             FROM {log} old {not_superseded if head.superseded_rows else ""}
             WHERE {in_use} AND {CHANGE} != '{DELETE}'""")
 
-    def _live_rows(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> DataFrame:
+    def _increment(self, number: int) -> Folder:
+        return self.folder / f"{INCREMENT}={number:08d}"
+
+    def _receipt(self, number: int) -> Receipt:
+        return Receipt(**self._increment(number).read_json(RECEIPT))
+
+    def _partitions(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> list[str]:
+        return [
+            partition.path
+            for partition in self.folder.glob(f"{INCREMENT}=*/{CHANGE}=*")
+            if first <= int(partition.parent.partition_value) <= receipt.number
+            and partition.partition_value in kinds
+        ]
+
+    def _scan(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(receipt.schema)
         if not schema:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        partitions = [
-            partition
-            for partition in self.folder.glob(f"{INCREMENT}=*/{CHANGE}=*")
-            if first <= int(_value(partition.parent)) <= receipt.number
-        ]
-        holding = [partition for partition in partitions if _value(partition) in kinds]
-        superseding = [
-            partition
-            for partition in partitions
-            if _value(partition) in (UPDATE, DELETE) and int(_value(partition.parent)) > first
-        ]
-        rows = self._scan(holding, schema)
-        if holding and superseding:
-            same_key = same_values("old", "new", [schema[key] for key in self.keys])
-            later = F.col(f"new.{INCREMENT}") > F.col(f"old.{INCREMENT}")
-            newer = self._scan(superseding, schema).alias("new")
-            rows = rows.alias("old").join(newer, same_key & later, "left_anti")
-        return rows
-
-    def _scan(self, partitions: Sequence[Folder], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(widened(schema, _PARTITIONS))
         reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*[partition.path for partition in partitions])
+        return reader.parquet(*self._partitions(receipt, first, kinds))
+
+    def _live(self, rows: DataFrame, receipt: Receipt, first: int) -> DataFrame:
+        if not self._partitions(receipt, first + 1, _SUPERSEDING):
+            return rows
+        newer = self._scan(receipt, first + 1, _SUPERSEDING)
+        same_key = same_values("old", "new", [newer.schema[key] for key in self.keys])
+        later = F.expr(f"new.{INCREMENT} > old.{INCREMENT}")
+        return rows.alias("old").join(newer.alias("new"), same_key & later, "left_anti")
 
     def _publish(self, changes: DataFrame, notes: dict, rebase: bool = False) -> Receipt:
         head, tally = self.head(), Observation()
-        kinds = (INSERT, UPDATE, DELETE, UNCHANGED)
-        counts = [F.expr(f"count_if({CHANGE} = '{kind}')").alias(kind) for kind in kinds]
+        schema = StructType([column for column in changes.schema if column.name != CHANGE])
         with self.folder.draft() as draft:
-            (
-                changes.observe(tally, *counts)
-                .where(F.col(CHANGE) != UNCHANGED)
-                .sortWithinPartitions(CHANGE, *self.keys)
-                .write.partitionBy(CHANGE)
-                .parquet(draft.path)
-            )
-            counted = tally.get
-            inserted, updated, deleted, unchanged = (counted[kind] for kind in kinds)
-            receipt = Receipt(
-                number=head.number + 1,
-                base=head.number + 1 if rebase else head.base,
-                inserted=inserted,
-                updated=updated,
-                deleted=deleted,
-                unchanged=unchanged,
-                live_rows=head.live_rows + inserted - deleted,
-                superseded_rows=0 if rebase else head.superseded_rows + updated + deleted,
-                schema=widened(
-                    changes.drop(CHANGE).schema, StructType.fromJson(head.schema)
-                ).jsonValue(),
-                notes=head.notes | notes,
-            )
+            written = changes.observe(tally, *_measures(schema)).where(f"{CHANGE} != '{UNCHANGED}'")
+            written.write.partitionBy(CHANGE).parquet(draft.path)
+            receipt = head.followed_by(schema, tally.get, notes)
+            if rebase:
+                receipt = replace(receipt, base=receipt.number, superseded_rows=0)
             draft.write_json(RECEIPT, asdict(receipt))
-            draft.publish_as(self.folder / f"{INCREMENT}={receipt.number:08d}")
+            draft.publish_as(self._increment(receipt.number))
         return receipt
 
 
-def _value(partition: Folder) -> str:
-    return partition.name.partition("=")[2]
+def _measures(schema: StructType) -> list[Column]:
+    kinds = (INSERT, UPDATE, DELETE, UNCHANGED)
+    integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+    return [
+        *[F.expr(f"count_if({CHANGE} = '{kind}') AS {quoted(kind)}") for kind in kinds],
+        *[F.expr(f"max({quoted(name)}) AS {quoted('max ' + name)}") for name in integers],
+    ]

@@ -25,14 +25,18 @@ class Position(NamedTuple):
         """The place after every step of this batch."""
         return self._replace(step=sys.maxsize)
 
+    def steps_reached_by(self, table: Table) -> int:
+        """How many steps of this batch the table holds. Only the last batch can be replayed."""
+        stream, batch, step = table.head().notes.get("position", (None, None, None))
+        return step + 1 if (stream, batch) == (self.stream, self.batch) else 0
+
     def reached_by(self, table: Table) -> bool:
         """Whether the table already holds what the stream delivers here."""
-        noted = table.head().notes.get("position")
-        return noted is not None and noted[0] == self.stream and tuple(noted) >= self
+        return self.step < self.steps_reached_by(table)
 
 
 def checkpoint_of(table: Table) -> Folder:
-    """A stream's progress lies inside the table that it feeds, so both are kept or lost together."""
+    """A stream's progress lies inside the table that it feeds, and is kept or lost with it."""
     return table.folder / "_checkpoint"
 
 

@@ -5,129 +5,101 @@ is then read from its own files with its own schema. So a backlog is applied in
 separate runs would have applied it, and a column that was added or retyped never stops the stream.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.config import LOADED_AT
-from silthouse.functions.times import WATERMARK_FLOOR
+from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.session import shared_folder
-from silthouse.sources.bronze import has_files
+from silthouse.sources.bronze import (
+    LOAD_TIME_ONLY,
+    LandedFiles,
+    has_files,
+    list_landed,
+    read_bronze,
+    with_file,
+)
 from silthouse.sources.folders import Folder
-from silthouse.streaming.files import Position, drain, file_stream
+from silthouse.sources.tables import Table
+from silthouse.streaming.files import Position, checkpoint_of, drain, file_stream
 
 
-class FileGroup(NamedTuple):
-    """The names of a source's files that span the same loads."""
+class Load(NamedTuple):
+    """The unseen rows of one source that share a ``loaded_at``, without that column."""
 
     source: str
-    first_load: datetime
-    last_load: datetime
+    loaded_at: datetime
+    rows: DataFrame
     row_count: int
-    files: Sequence[str]
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(*self.files, mergeSchema=True, recursiveFileLookup=True)
-        return rows if self.row_count else rows.limit(0)
-
-
-@dataclass(frozen=True)
-class Load:
-    """The unseen rows of one source that share a ``loaded_at``."""
-
-    group: FileGroup
     position: Position
+    last_of_its_time: bool
 
-    @property
-    def loaded_at(self) -> datetime:
-        return self.group.first_load
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The source columns of the load."""
-        return self.group.read(spark).drop(LOADED_AT)
-
-
-def drain_loads(
-    sources: Mapping[str, Folder], checkpoint: Folder, handle: Callable[[Load], None]
-) -> None:
-    """Hand over every unseen load, oldest first, and at equal times in the order of the sources."""
-    names = list(sources)
-
-    def handle_groups(groups: list[FileGroup], position: Position) -> None:
-        with shared_folder(checkpoint.spark).draft() as scratch:
-            loads = _one_group_per_load(groups, scratch)
-            loads.sort(key=lambda group: (group.first_load, names.index(group.source)))
-            for step, group in enumerate(loads):
-                handle(Load(group, position._replace(step=step)))
 
-    drain_file_groups(sources, checkpoint, handle_groups)
+def drain_loads(sources: Mapping[str, Folder], table: Table, take: Callable[[Load], None]) -> None:
+    """Hand over each load that a table lacks, oldest first, at equal times in the sources' order.
 
-
-def drain_file_groups(
-    sources: Mapping[str, Folder],
-    checkpoint: Folder,
-    handle: Callable[[list[FileGroup], Position], None],
-) -> None:
-    """Hand over the names of all unseen files at once.
-
-    A source whose first files hold a schema but no rows gives one empty group, so that the tables
-    made from it come to exist.
+    ``take`` must note the load's position in its write to the table. A source whose first files
+    hold a schema but no rows gives one empty load, so that the table comes to exist.
     """
 
-    def handle_batch(batch: DataFrame, position: Position) -> None:
-        groups = _file_groups(batch)
-        for name in sources.keys() - {group.source for group in groups}:
-            if position.batch == 0 and has_files(sources[name]):
-                files = [sources[name].path]
-                groups.append(FileGroup(name, WATERMARK_FLOOR, WATERMARK_FLOOR, 0, files))
-        handle(groups, position)
-
+    def take_batch(batch: DataFrame, position: Position) -> None:
+        landed = {name: list_landed(batch.where(F.col("source") == name)) for name in sources}
+        for name, folder in sources.items():
+            if position.batch == 0 and not landed[name].row_counts and has_files(folder):
+                landed[name].row_counts[WATERMARK_FLOOR] = 0
+        in_order = sorted(
+            ((time, name) for name in sources for time in landed[name].row_counts),
+            key=lambda load: load[0],
+        )
+        done = position.steps_reached_by(table)
+        with shared_folder(table.spark).draft() as scratch:
+            readers = {}
+            for name, folder in sources.items():
+                times = [time for time, source in in_order[done:] if source == name]
+                readers[name] = _read_loads(folder, landed[name], times, scratch / name)
+            for step, (time, name) in enumerate(in_order[done:], done):
+                rows, count = next(readers[name]).drop(LOADED_AT), landed[name].row_counts[time]
+                is_last = all(later != time for later, _ in in_order[step + 1 :])
+                take(Load(name, time, rows, count, position._replace(step=step), is_last))
+
+    drain(arrivals(sources), checkpoint_of(table), take_batch)
+
+
+def arrivals(sources: Mapping[str, Folder]) -> DataFrame:
+    """A stream with the source, the file and the load time of every landed row."""
     streams = [
-        _origins(file_stream(folder, f"{LOADED_AT} TIMESTAMP_NTZ"), name)
+        with_file(file_stream(folder, LOAD_TIME_ONLY)).withColumn("source", F.lit(name))
         for name, folder in sources.items()
     ]
-    drain(reduce(DataFrame.union, streams), checkpoint, handle_batch)
-
-
-def write_by_load(rows: DataFrame, folder: Folder) -> None:
-    """Write rows so that no file holds more than one load."""
-    label = F.regexp_replace(F.col(LOADED_AT).cast("string"), "[^0-9]", "")
-    rows.withColumn("_load", label).write.partitionBy("_load").parquet(folder.path)
-
-
-def _origins(rows: DataFrame, source: str) -> DataFrame:
-    file = F.col("_metadata.file_path")
-    time = F.coalesce(LOADED_AT, F.raise_error(F.concat(F.lit(f"no {LOADED_AT} in "), file)))
-    return rows.select(F.lit(source).alias("source"), file.alias("file"), time.alias(LOADED_AT))
-
-
-def _file_groups(origins: DataFrame) -> list[FileGroup]:
-    files = origins.groupBy("source", "file").agg(
-        F.min(LOADED_AT).alias("first_load"),
-        F.max(LOADED_AT).alias("last_load"),
-        F.count("*").alias("row_count"),
-    )
-    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    groups = files.groupBy("source", "first_load", "last_load").agg(
-        F.sum("row_count"), F.collect_list(path)
-    )
-    return [FileGroup(*group) for group in groups.collect()]
-
-
-def _one_group_per_load(groups: list[FileGroup], scratch: Folder) -> list[FileGroup]:
-    """Where files mix loads, as archives do, one pass splits a copy of them."""
-    spark = scratch.spark
-    mixed = {group.source for group in groups if group.first_load != group.last_load}
-    loads = [group for group in groups if group.source not in mixed]
-    for source in mixed:
-        files = [file for group in groups if group.source == source for file in group.files]
-        rows = spark.read.parquet(*files, mergeSchema=True)
-        write_by_load(rows, scratch / source)
-        copy = spark.read.schema(rows.schema).parquet((scratch / source).path)
-        loads += _file_groups(_origins(copy, source))
-    return loads
+    return reduce(DataFrame.union, streams)
+
+
+def _read_loads(
+    bronze: Folder, landed: LandedFiles, times: Sequence[datetime], scratch: Folder
+) -> Iterator[DataFrame]:
+    """The rows of each load in turn.
+
+    Files that mix loads, as archives do, would be scanned for each of them. Instead, one pass
+    splits a copy of those files by load.
+    """
+    spark, split = bronze.spark, {}
+    if mixed := landed.mixed_files(since=times[0]):
+        rows = spark.read.parquet(*mixed, mergeSchema=True)
+        pending = rows.where(F.col(LOADED_AT) >= instant(times[0]))
+        pending.write.partitionBy(LOADED_AT).parquet(scratch.path)
+        folders = scratch.glob(f"{LOADED_AT}=*")
+        split = {datetime.fromisoformat(f.partition_value): f.path for f in folders}
+    for time in times:
+        own = landed.files.get((time, time), [])
+        if own:
+            paths = [*own, split[time]] if time in split else own
+            yield spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        elif time in split:
+            yield spark.read.schema(rows.schema).parquet(split[time])
+        else:
+            yield read_bronze(bronze).limit(0)

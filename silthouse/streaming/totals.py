@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE, join_on_keys, upsert_changes
+from silthouse.operators.latest import latest_per_key
+from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE, classify, join_on_keys
 from silthouse.operators.sessions import EVENTS, TOTAL
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Table
-from silthouse.streaming.files import checkpoint_of
 from silthouse.streaming.loads import Load, drain_loads
 
 _REPLACED = "replaced"
@@ -21,23 +21,23 @@ def keep_corrected_totals(
     """Maintain the count and the sum of a measure per group, over each key's last-loaded row.
 
     A side table holds what every key contributes now and what that replaced. Each load's share of
-    it is netted per group, so only the totals that move are written. Both tables note their place in
-    the stream, and a repeated load counts once even if a stop fell between the two writes.
+    it is netted per group, so only the totals that move are written. Both tables note their place
+    in the stream, and a repeated load counts once even if a stop fell between the two writes.
     """
     contributions, totals = Table(folder / "contributions", keys), Table(folder / "totals", [group])
 
     def take(load: Load) -> None:
         if not load.position.reached_by(contributions):
-            rows = load.read(folder.spark).select(*keys, group, measure)
-            changes = upsert_changes(contributions.read_for(rows), rows, keys, previous=_REPLACED)
+            rows = load.rows.select(*keys, group, measure)
+            stored, once = contributions.read_for(rows), latest_per_key(rows, keys)
+            changes = classify(stored, once, keys, previous=_REPLACED)
             contributions.apply(changes, position=load.position)
         head, counted = contributions.head(), totals.head().notes.get("counted_increment", 0)
-        if counted < head.number:
-            moves = _net_moves(contributions.read_changed(counted, head), group, measure)
-            changes = _moved_totals(totals.read_for(moves), moves, group)
-            totals.apply(changes, counted_increment=head.number)
+        moves = _net_moves(contributions.read_changed(counted, head), group, measure)
+        changes = _moved_totals(totals.read_for(moves), moves, group)
+        totals.apply(changes, position=load.position, counted_increment=head.number)
 
-    drain_loads({"rows": bronze}, checkpoint_of(contributions), take)
+    drain_loads({"rows": bronze}, totals, take)
     return totals
 
 
