@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.operators.merge import join_on_keys
+from silthouse.operators.star import join_dimension
 from silthouse.session import materialize, materialize_measured, shared_folder
 from silthouse.sources.folders import Folder
 
@@ -132,8 +133,8 @@ def _move_nodes(links: DataFrame, scratch: Folder) -> tuple[DataFrame, bool]:
 def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Add ``best``: the community, a neighbour's or its own, where a node adds most modularity."""
     volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-    offers = join_on_keys(members, volumes, ["group"], "inner").selectExpr(
-        "node AS dst", "new.group AS offer", "volume"
+    offers = join_dimension(members, volumes, "group").selectExpr(
+        "node AS dst", "group AS offer", "volume"
     )
     staying = members.selectExpr("node AS src", "node AS dst", "0 AS weight")
     is_own = F.col("offer") == F.col("group")
@@ -153,10 +154,12 @@ def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links with both ends replaced by their groups."""
-    for end in ("src", "dst"):
-        joined = links.join(groups.withColumnRenamed("node", end), end)
-        links = joined.drop(end).withColumnRenamed("group", end)
-    return links
+    rest = links.drop("src", "dst").columns
+    contracted = links
+    for end, other in (("src", "dst"), ("dst", "src")):
+        targets = groups.withColumnsRenamed({"node": end, "group": f"{end}_group"})
+        contracted = join_dimension(contracted, targets, end, unjoined=links.select(other, end))
+    return contracted.selectExpr("src_group AS src", "dst_group AS dst", *rest)
 
 
 def _named_groups(merges: list[DataFrame], scratch: Folder) -> DataFrame:
@@ -169,5 +172,5 @@ def _named_groups(merges: list[DataFrame], scratch: Folder) -> DataFrame:
         )
     groups = materialize(groups, scratch)
     names = groups.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    named = join_on_keys(groups, names, ["group"], "inner")
+    named = join_dimension(groups, names, "group")
     return materialize(named.selectExpr("node", "name AS group", "size"))

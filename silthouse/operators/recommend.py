@@ -74,14 +74,11 @@ def _charts(used: DataFrame, categories: DataFrame) -> DataFrame:
     )
     sizes = entries.groupBy("chart").agg(F.sum("users").alias("chart_users"))
     all_users = sizes.where(F.col("chart") == _EVERYTHING).select("chart_users").scalar()
-    return (
-        rank_within(entries, "chart", "users", "item", "rank")
-        .join(sizes, "chart")
-        .select(
-            "chart",
-            "rank",
-            "item",
-            (F.col("users") / F.col("chart_users")).alias("share"),
-            (F.col("users") / all_users).alias("overall_share"),
-        )
+    ranked = rank_within(entries, "chart", "users", "item", "rank")
+    return join_dimension(ranked, sizes, "chart", unjoined=entries).select(
+        "chart",
+        "rank",
+        "item",
+        (F.col("users") / F.col("chart_users")).alias("share"),
+        (F.col("users") / all_users).alias("overall_share"),
     )

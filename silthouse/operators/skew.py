@@ -14,6 +14,7 @@ SHARES_PER_PARTITION = 16
 MAX_SHARES = 8192
 # With this many buckets to a share, repeating the hot ones adds at most a sixteenth to a dimension.
 BUCKETS_PER_SHARE = 32
+ROWS_PER_CUT = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -54,22 +55,25 @@ def salted(
     return dimension.withColumn(SALT, numbers), same_salt
 
 
-def ordered_block(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A block number that rises with the ``order`` columns and cuts the rows into small shares.
+def ordered_block(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> Column:
+    """A number below ``blocks`` that rises with the ``order`` columns and cuts the rows evenly.
 
-    The cuts are the rows with the least hashes, which fall evenly however the values are spread.
-    They decide only how work is divided, never a result.
+    The cuts are estimated, as for a range partitioning. They decide only how work is divided, never
+    a result.
     """
-    shares, value = _share_count(rows), F.struct(*order)
-    picked = rows.orderBy(F.xxhash64(*order)).limit(shares).agg(F.collect_list(value).alias("cuts"))
+    blocks, value = blocks or _share_count(rows), F.struct(*order)
+    fraction = min(1.0, ROWS_PER_CUT * blocks / max(rows.count(), 1))
+    drawn = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(value)).alias("drawn"))
+    evenly = f"transform(sequence(1, {blocks - 1}), n -> drawn[int(n / {blocks} * size(drawn))])"
+    picked = drawn.select(F.when(F.size("drawn") > 0, F.expr(evenly)).alias("cuts"))
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     text = picked.select(F.to_json("cuts", exact_times)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(text), picked.schema["cuts"].dataType, exact_times))
+    cuts = F.from_json(F.lit(text or "[]"), picked.schema["cuts"].dataType, exact_times)
 
     def binary_search(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) < value, passed + step).otherwise(passed)
 
-    steps = [2**power for power in reversed(range(shares.bit_length()))]
+    steps = [2**power for power in reversed(range((blocks - 1).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), binary_search)
 
 

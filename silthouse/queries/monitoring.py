@@ -16,8 +16,7 @@ from silthouse.operators.history import IS_CURRENT
 from silthouse.operators.quality import ForeignKey, stacked
 from silthouse.plans.quarantine import quarantine_orphans
 from silthouse.queries.history import user_history
-from silthouse.session import new_scratch_folder
-from silthouse.sources.catalog import create_namespace
+from silthouse.sources.catalog import new_scratch_namespace
 
 
 def row_counts_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +114,7 @@ def quarantine_orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         ForeignKey(column, read_table(spark, data_dir, parent))
         for column, parent in music.FOREIGN_KEYS["fact_stream"].items()
     ]
-    checked = new_scratch_folder(spark, "checked")
-    create_namespace(checked.name, checked)
+    checked = new_scratch_namespace(spark, "checked")
     accepted, quarantined = f"{checked.name}.plays", f"{checked.name}.quarantined_plays"
     plays = read_table(spark, data_dir, "fact_stream")
     quarantine_orphans(plays, keys, checked / "plays", accepted, quarantined)

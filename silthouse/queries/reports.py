@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from silthouse.functions.times import month_start
 from silthouse.music import add_duration_flag, read_table
 from silthouse.operators.latest import top_per_group
+from silthouse.operators.quantiles import integer_quantiles
 from silthouse.operators.star import join_dimension
 from silthouse.session import materialize
 
 SECONDS_PER_HOUR = 3600
 # 2^13 registers per sketch: a standard error of 1.1%, and near-exact counts for small audiences.
 SKETCH_PRECISION = 13
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
+PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
 
 def most_active_users(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -164,15 +164,7 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_listen_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of listening time for each kind of device."""
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("listen_duration", list(shares.values()), QUANTILE_ACCURACY)
-    return (
-        read_table(spark, data_dir, "fact_stream")
-        .where("listen_duration IS NOT NULL")
-        .groupBy("device_type")
-        .agg(
-            F.count("*").alias("plays"),
-            *[quantiles[index].alias(name) for index, name in enumerate(shares)],
-        )
-    )
+    """The median and upper percentiles of listening time for each kind of device."""
+    plays = read_table(spark, data_dir, "fact_stream")
+    quantiles = integer_quantiles(plays, "device_type", "listen_duration", PERCENTILES)
+    return quantiles.withColumnRenamed("count", "plays")

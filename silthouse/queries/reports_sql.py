@@ -60,3 +60,13 @@ EXACT_ARTIST_LISTENERS = """
     JOIN dim_track USING (track_id)
     WHERE user_id IS NOT NULL AND stream_timestamp IS NOT NULL AND artist_id IS NOT NULL
     GROUP BY GROUPING SETS ((artist_id, month_start), (artist_id))"""
+
+APPROX_LISTEN_QUANTILES = """
+    WITH ranked AS (
+        SELECT *, count(*) OVER (PARTITION BY device_type) AS plays,
+            100 * row_number() OVER (PARTITION BY device_type ORDER BY listen_duration) AS reached
+        FROM fact_stream WHERE listen_duration IS NOT NULL)
+    SELECT device_type, plays, min(listen_duration) FILTER (reached >= 50 * plays) AS p50,
+        min(listen_duration) FILTER (reached >= 90 * plays) AS p90,
+        min(listen_duration) FILTER (reached >= 99 * plays) AS p99
+    FROM ranked GROUP BY device_type, plays"""

@@ -12,9 +12,10 @@ from silthouse.operators.quality import stacked
 from silthouse.operators.star import ViewPart, star_view
 from silthouse.plans.silver import clean
 from silthouse.session import concurrently, materialize, new_scratch_folder
-from silthouse.sources.catalog import create_namespace, register_folder
-from silthouse.sources.snapshots import write_snapshot
-from silthouse.sources.statistics import analyze_table, stored_statistics
+from silthouse.sources.catalog import new_scratch_namespace, register_folder
+from silthouse.sources.folders import Folder
+from silthouse.sources.snapshots import cluster_table, write_snapshot
+from silthouse.sources.statistics import analyze_tables, stored_statistics
 
 
 def business_view_parts(silver: str) -> list[ViewPart]:
@@ -30,8 +31,7 @@ def business_view_parts(silver: str) -> list[ViewPart]:
 
 def business_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last archived state of plays, users and tracks, and build the view over it."""
-    silver = new_scratch_folder(spark, "silver")
-    create_namespace(silver.name, silver)
+    silver = new_scratch_namespace(spark, "silver")
 
     def publish(spec: TableSpec) -> None:
         current = latest_per_key(read_archive(spark, data_dir, spec), spec.keys, [LOADED_AT])
@@ -64,8 +64,7 @@ def snowflake_view(spark: SparkSession, data_dir: str) -> DataFrame:
         ViewPart(materialize(tracks), "t", tracks.columns[1:], "p.track_id = t.track_id"),
         part("dim_date", "d", ["cal_date", "weekday"], "p.date_key = d.date_key"),
     ]
-    marts = new_scratch_folder(spark, "marts")
-    create_namespace(marts.name, marts)
+    marts = new_scratch_namespace(spark, "marts")
     return write_snapshot(star_view(spark, parts), marts / "wide_plays", f"{marts.name}.wide_plays")
 
 
@@ -97,13 +96,26 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str, codec: str = "sna
     )
 
 
+def z_ordered_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the plays out so that a filter on the user, or on the track, skips most of the data."""
+    namespace = _registered(spark, data_dir, ["fact_stream"])
+    plays = f"{namespace.name}.fact_stream"
+    cluster_table(plays, ["user_id", "track_id"], namespace / "fact_stream", z_order=True)
+    return spark.table(plays)
+
+
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyze the user and play tables, and report the statistics that the catalog then holds."""
-    namespace, reports = new_scratch_folder(spark, "source"), {}
-    create_namespace(namespace.name, namespace)
-    for table in ("dim_user", "fact_stream"):
-        name, schema = f"{namespace.name}.{table}", read_table(spark, data_dir, table).schema
-        register_folder(name, table_path(spark, data_dir, table), schema)
-        analyze_table(spark, name)
-        reports[table] = stored_statistics(spark, name)
-    return stacked(reports)
+    tables = ["dim_user", "fact_stream"]
+    namespace = _registered(spark, data_dir, tables).name
+    analyze_tables(spark, [f"{namespace}.{table}" for table in tables])
+    return stacked({table: stored_statistics(spark, f"{namespace}.{table}") for table in tables})
+
+
+def _registered(spark: SparkSession, data_dir: str, tables: list[str]) -> Folder:
+    """A new namespace with external tables over some of a data folder's files."""
+    namespace = new_scratch_namespace(spark, "source")
+    for table in tables:
+        schema = read_table(spark, data_dir, table).schema
+        register_folder(f"{namespace.name}.{table}", table_path(spark, data_dir, table), schema)
+    return namespace

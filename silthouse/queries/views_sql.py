@@ -30,3 +30,5 @@ PARTITIONED_FACT_WRITE = """
         count(*) AS row_count, sum(listen_duration)::BIGINT AS listen_seconds,
         min(stream_timestamp) AS first_play, max(stream_timestamp) AS last_play
     FROM fact_stream GROUP BY ALL"""
+
+Z_ORDERED_PLAYS = "SELECT * FROM fact_stream"

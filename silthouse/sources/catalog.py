@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from silthouse.functions.comparison import quoted
+from silthouse.session import new_scratch_folder
 from silthouse.sources.folders import Folder
 
 
@@ -19,6 +20,13 @@ def create_namespace(name: str, folder: Folder) -> None:
     folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(folder.uri)}")
 
 
+def new_scratch_namespace(spark: SparkSession, label: str) -> Folder:
+    """A new folder in the shared one, with a database of the folder's name over it."""
+    folder = new_scratch_folder(spark, label)
+    create_namespace(folder.name, folder)
+    return folder
+
+
 def register_folder(
     name: str, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:

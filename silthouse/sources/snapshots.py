@@ -3,13 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silthouse.operators.skew import ordered_block
 from silthouse.sources.catalog import register_folder, sql_text
 from silthouse.sources.folders import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Filters skip whole files, so even a small table is given a few.
+MIN_CLUSTERED_FILES = 8
+Z_ORDER_BITS = 10
 
 
 def write_snapshot(
@@ -43,27 +47,44 @@ def write_version(
 
 
 def cluster_table(
-    name: str, columns: Sequence[str], folder: Folder, file_bytes: int = TARGET_FILE_BYTES
+    name: str,
+    columns: Sequence[str],
+    folder: Folder,
+    z_order: bool = False,
+    file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """Rewrite an unpartitioned Parquet table into few files, sorted so that filters skip data.
 
     The files go to a new version in ``folder``, and the table's location is then switched in one
     step. A value too common for one file runs on into the next ones instead of filling one task.
+
+    Args:
+        z_order: Give the columns equal weight, for filters on any one of them. By default the rows
+            are sorted by one column after the other, which serves the first best.
     """
     spark = folder.spark
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         raise ValueError(f"{name} is partitioned; write it again with write_snapshot instead")
     table = spark.table(name)
     files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
-    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
-    wanted = max(1, min(math.ceil((size or 0) / file_bytes), count - 1))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    clustered = (
-        table.withColumn("_place", place)
-        .repartitionByRange(wanted, *columns, "_place")
-        .drop("_place")
-        .sortWithinPartitions(*columns)
-    )
-    version = write_version(clustered, folder)
+    size = files.agg(F.zeroifnull(F.sum("file_size"))).first()[0]
+    wanted = max(MIN_CLUSTERED_FILES, math.ceil(size / file_bytes))
+    keyed = table.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    if z_order:
+        keyed, columns = keyed.withColumn("_z", _z_value(table, columns)), ["_z", *columns]
+    clustered = keyed.repartitionByRange(wanted, *columns, "_origin").sortWithinPartitions(*columns)
+    version = write_version(clustered.drop("_origin", "_z"), folder)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(version.uri)}")
     spark.catalog.refreshTable(name)
+
+
+def _z_value(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Interleave the bits of the columns' ranks, which unlike their values are evenly spread."""
+    width = len(columns)
+    bits = min(Z_ORDER_BITS, 63 // width)
+    spaced_out = [int(("0" * (width - 1)).join(f"{rank:b}"), 2) for rank in range(2**bits)]
+    lanes = F.lit(spaced_out).cast("array<long>")
+    return sum(
+        F.shiftleft(lanes[ordered_block(rows, [column], 2**bits)], lane)
+        for lane, column in enumerate(reversed(columns))
+    )

@@ -1,5 +1,6 @@
 """Column statistics, kept in the catalog where Spark's optimizer finds them."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from silthouse.functions.comparison import quoted
+from silthouse.session import concurrently
 
 # Spark's default of 5% is loose for a report; this costs 2 kB of state per column.
 DISTINCT_COUNT_ERROR = 0.025
 _ERROR_SETTING = "spark.sql.statistics.ndv.maxError"
 
 
-def analyze_table(spark: SparkSession, name: str) -> None:
-    """Compute the statistics of all columns in one scan and store them with the table."""
+def analyze_tables(spark: SparkSession, names: Iterable[str]) -> None:
+    """Compute the statistics of all columns, in one scan per table, and store them with it."""
+    statements = [f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS" for name in names]
     before = spark.conf.get(_ERROR_SETTING)
     spark.conf.set(_ERROR_SETTING, str(DISTINCT_COUNT_ERROR))
     try:
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        concurrently(spark, lambda statement: spark.sql(statement), statements)
     finally:
         spark.conf.set(_ERROR_SETTING, before)
 

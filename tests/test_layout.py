@@ -47,6 +47,20 @@ def test_clustering_sorts_into_fewer_files_and_splits_a_hot_value(spark, folder)
     assert all(earlier <= later for earlier, later in pairwise(in_file_order))
 
 
+def test_z_order_narrows_the_range_of_both_columns_in_each_file(spark, folder):
+    grid = spark.range(40_000).selectExpr("id % 200 AS x", "id DIV 200 AS y")
+    write_snapshot(grid.repartition(20), folder, "grid")
+    size = sum(file.stat().st_size for file in data_files(folder))
+
+    cluster_table("grid", ["x", "y"], folder, z_order=True, file_bytes=size // 16 + 1)
+
+    assert bag(spark.table("grid")) == bag(grid)
+    files = [pq.read_table(file).to_pydict() for file in data_files(folder / "v00000002")]
+    for column in "xy":
+        covered = sum(max(file[column]) - min(file[column]) + 1 for file in files)
+        assert covered / len(files) < 200 / 2
+
+
 def test_every_row_is_either_accepted_or_quarantined(spark, folder):
     rows = frame(spark, "a INT, b INT", (1, 1), (1, 1), (1, 2), (None, 2))
     keys = [ForeignKey(name, frame(spark, f"{name} INT", (1,), (1,), (None,))) for name in "ab"]
