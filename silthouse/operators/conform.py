@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ByteType,
     DataType,
     DateType,
+    IntegerType,
     IntegralType,
+    LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -17,6 +21,8 @@ from silthouse.functions.comparison import names_where, quoted
 RESCUED_COLUMNS = "rescued_columns"
 RESCUED_DATA = "rescued_data"
 
+_INTEGERS = [ByteType(), ShortType(), IntegerType(), LongType()]
+
 # The text forms that count as a value of a type. Spark's casts alone would also take a bare year
 # for a date, or quietly drop a zone offset.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -30,22 +36,28 @@ _TEXT_FORMS = {
 
 def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns that the rows lack, as nulls."""
-    missing = [field for field in schema if field.name not in rows.columns]
+    found = _types(rows.schema)
+    missing = [field for field in schema if field.name.lower() not in found]
     if not missing:
         return rows
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
 
 
 def widened(known: StructType, arriving: StructType) -> StructType:
-    """The known schema followed by the columns that are new to it."""
-    return StructType([*known, *(field for field in arriving if field.name not in known.names)])
+    """The known schema, with integers as wide as they now come, and then the new columns."""
+    old, new = _types(known), _types(arriving)
+    kept = [
+        StructField(field.name, _wider(field.dataType, new.get(field.name.lower())))
+        for field in known
+    ]
+    return StructType([*kept, *(field for field in arriving if field.name.lower() not in old)])
 
 
 def drifted_fields(rows: DataFrame, schema: StructType) -> list[StructField]:
     """The schema's fields that the rows hold in another type."""
-    found = dict(rows.dtypes)
-    expected = [field for field in schema if field.name in found]
-    return [field for field in expected if found[field.name] != field.dataType.simpleString()]
+    found = {name: kind.simpleString() for name, kind in _types(rows.schema).items()}
+    present = [field for field in schema if field.name.lower() in found]
+    return [f for f in present if found[f.name.lower()] != f.dataType.simpleString()]
 
 
 def rescue(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -56,8 +68,8 @@ def rescue(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     typed, failed, originals = {}, {}, []
     for field in drifted_fields(rows, schema):
-        value = F.col(quoted(field.name))
-        typed[field.name] = _strict_cast(value, rows.schema[field.name].dataType, field.dataType)
+        value, found = F.col(quoted(field.name)), _types(rows.schema)[field.name.lower()]
+        typed[field.name] = _strict_cast(value, found, field.dataType)
         failed[field.name] = value.isNotNull() & typed[field.name].isNull()
         originals.append(F.when(failed[field.name], value).alias(field.name))
     names = names_where(failed)
@@ -67,6 +79,17 @@ def rescue(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _types(schema: StructType) -> dict[str, DataType]:
+    """Types by lower-case name, since Spark ignores the case of column names."""
+    return {field.name.lower(): field.dataType for field in schema}
+
+
+def _wider(known: DataType, arriving: DataType | None) -> DataType:
+    if known in _INTEGERS and arriving in _INTEGERS:
+        return max(known, arriving, key=_INTEGERS.index)
+    return known
+
+
 def _strict_cast(value: Column, source: DataType, target: DataType) -> Column:
     if not isinstance(source, StringType):
         cast = value.try_cast(target)

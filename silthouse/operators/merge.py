@@ -4,11 +4,11 @@ The operators return a *change set*: rows with a ``_change`` column that says ho
 In keys and in values alike, null equals null and nothing else.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from silthouse.functions.comparison import names_where, quoted, same_values
 from silthouse.operators.conform import with_missing_columns
@@ -115,29 +115,27 @@ def compare_states(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def narrow_to_batch(
-    stored: DataFrame,
+def batch_filter(
     batch: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[StructField],
     greatest: int | None = None,
     max_keys: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """Leave out stored rows that no row of the batch can match, before they are shuffled.
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves out stored rows which no row of the batch can match.
 
     ``greatest`` is the top stored value of the first key column, if that is an integer. Batch keys
     above it are new, so with rising ids only corrections and redeliveries need looking up, and
     their range is pushed down to the files. If at most ``max_keys`` keys are left, their hashes are
-    also broadcast as a filter; otherwise the caller's join shuffles the whole range.
+    broadcast and the stored rows are not shuffled at all; beyond that, they are shuffled once.
     """
-    lead = F.col(keys[0])
-    digest = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
+    lead = F.col(keys[0].name)
+    digest = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in keys])
     wanted = batch if greatest is None else batch.where(lead.isNull() | (lead <= greatest))
     count, low, high = wanted.agg(F.count_distinct(digest), F.min(lead), F.max(lead)).first()
     if not count:
-        return stored.limit(0)
-    if greatest is not None:
-        stored = stored.where(lead.isNull() | lead.between(F.lit(low), F.lit(high)))
-    if count > max_keys:
-        return stored
+        return lambda stored: stored.limit(0)
+    in_range = F.lit(True) if greatest is None else lead.isNull() | lead.between(low, high)
     digests = wanted.select(digest.alias("_digest")).distinct()
-    return stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    if count <= max_keys:
+        digests = F.broadcast(digests)
+    return lambda stored: stored.where(in_range).join(digests, digest == F.col("_digest"), "semi")

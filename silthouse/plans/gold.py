@@ -45,11 +45,10 @@ def load_gold(
         return
     last = state_at(silver, run_time) if run_time else silver.head()
     taken, is_newer = _resume_point(silver, gold)
-    unseen = takewhile(lambda receipt: receipt.number > taken, silver.receipts())
-    states = [r for r in unseen if r.number <= last.number and (r.inserted or r.updated)][::-1]
-    if (run_time and states) or not (states or gold.exists()):
-        states = [last]
-    for state in states:
+    changed = _changing_increments(silver, taken, last.number)
+    if gold.exists() and not changed:
+        return
+    for state in [last] if run_time or not changed else changed:
         rows = silver.read_changed(taken, state).where(is_newer)
         opened = history.open_versions(rows, instant(run_time) if run_time else F.col(INGESTED_AT))
         gold.apply(
@@ -88,6 +87,12 @@ def version_log(silver: Table, gold: Table) -> DataFrame:
     )
 
 
+def _changing_increments(silver: Table, after: int, up_to: int) -> list[Receipt]:
+    """The receipts, oldest first, of the increments in a range that inserted or updated rows."""
+    newer = takewhile(lambda receipt: receipt.number > after, silver.receipts())
+    return [r for r in newer if r.number <= up_to and (r.inserted or r.updated)][::-1]
+
+
 def _resume_point(silver: Table, gold: Table) -> tuple[int, Column]:
     """The last silver increment that gold holds, and a test for the later rows that it lacks.
 

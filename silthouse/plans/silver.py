@@ -77,7 +77,7 @@ def load_log(silver: Table) -> DataFrame:
 
 def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Apply the table's cleaning rules. Rescued data, also another tool's, stays out of silver."""
-    rows = rows.drop(conform.RESCUED_COLUMNS, conform.RESCUED_DATA, f"_{conform.RESCUED_DATA}")
+    rows = rows.drop(conform.RESCUED_COLUMNS, conform.RESCUED_DATA, "_rescued_data")
     for rule in spec.rules:
         rows = rows.transform(rule)
     return rows
@@ -96,7 +96,9 @@ def unmatched(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.withColumn(lookup.column, F.lit(None).cast(lookup.data_type))
 
 
-def _merge_load(spec: TableSpec, load: Load, silver: Table, dimensions: Mapping[str, Table]):
+def _merge_load(
+    spec: TableSpec, load: Load, silver: Table, dimensions: Mapping[str, Table]
+) -> None:
     landed = _conformed(spec, load, silver)
     rows = cleaned = clean(spec, landed)
     if spec.mode is not WriteMode.APPEND:

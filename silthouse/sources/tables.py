@@ -14,7 +14,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -30,8 +30,8 @@ from silthouse.operators.merge import (
     INSERT,
     UNCHANGED,
     UPDATE,
+    batch_filter,
     marked,
-    narrow_to_batch,
 )
 from silthouse.sources.catalog import register_folder
 from silthouse.sources.folders import Folder
@@ -131,28 +131,31 @@ class Table:
     def read_with_origin(self, receipt: Receipt | None = None) -> DataFrame:
         """The live rows, each with the increment that wrote it and the kind of that change."""
         receipt = receipt or self.head()
-        return self._live(self._scan(receipt, receipt.base, _HOLDING), receipt, receipt.base)
+        return self._live(receipt, receipt.base, _HOLDING)
 
-    def read_or_empty(self, schema: str) -> DataFrame:
-        """The live rows, or no rows of a schema given as DDL if nothing was ever written."""
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The live rows, or no rows of the given schema if nothing was ever written."""
         return self.read() if self.exists() else self.spark.read.schema(schema).parquet()
 
     def read_changed(self, after: int, receipt: Receipt) -> DataFrame:
         """The live rows inserted or updated after an increment. Older files are not opened."""
         if after < receipt.number and not self._increment(after + 1).exists():
             raise FileNotFoundError(f"{self._increment(after + 1).path} is no longer kept")
-        written = self._scan(receipt, after + 1, (INSERT, UPDATE))
-        return self._live(written, receipt, after + 1).drop(*_PARTITIONS.names)
+        return self._live(receipt, after + 1, (INSERT, UPDATE)).drop(*_PARTITIONS.names)
 
     def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame | None:
-        """At least the live rows that share a key with the batch; None if there is no table."""
+        """At least the live rows that share a key with the batch; None if there is no table.
+
+        ``keys`` may name other columns than the table's key, as long as no update changes them.
+        """
         head = self.head()
         if not head.number:
             return None
-        rows, keys = self._scan(head, head.base, _HOLDING), keys or self.keys
-        if head.live_rows > SMALL_TABLE_ROWS:
-            rows = narrow_to_batch(rows, batch, keys, head.greatest.get(keys[0]))
-        return self._live(rows, head, head.base).drop(*_PARTITIONS.names)
+        if head.live_rows <= SMALL_TABLE_ROWS:
+            return self.read(head)
+        fields = [StructType.fromJson(head.schema)[key] for key in keys or self.keys]
+        narrowed = batch_filter(batch, fields, head.greatest.get(fields[0].name))
+        return self._live(head, head.base, _HOLDING, narrowed).drop(*_PARTITIONS.names)
 
     def read_receipts(self, notes: str) -> DataFrame:
         """The table's load log: one row per increment, with the notes that a DDL text names."""
@@ -221,10 +224,17 @@ class Table:
         reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*self._partitions(receipt, first, kinds))
 
-    def _live(self, rows: DataFrame, receipt: Receipt, first: int) -> DataFrame:
+    def _live(
+        self,
+        receipt: Receipt,
+        first: int,
+        kinds: Sequence[str],
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = narrowed(self._scan(receipt, first, kinds))
         if not self._partitions(receipt, first + 1, _SUPERSEDING):
             return rows
-        newer = self._scan(receipt, first + 1, _SUPERSEDING)
+        newer = narrowed(self._scan(receipt, first + 1, _SUPERSEDING))
         same_key = same_values("old", "new", [newer.schema[key] for key in self.keys])
         later = F.expr(f"new.{INCREMENT} > old.{INCREMENT}")
         return rows.alias("old").join(newer.alias("new"), same_key & later, "left_anti")

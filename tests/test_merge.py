@@ -4,14 +4,14 @@ import pytest
 
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.merge import (
+    batch_filter,
     compare_states,
-    narrow_to_batch,
     new_keys_only,
     upsert_changes,
 )
 from silthouse.session import concurrently
 from silthouse.sources.tables import Table
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, executed_plan, frame, settings
 
 PAIR = "id BIGINT, value STRING"
 
@@ -81,16 +81,14 @@ def test_comparing_states_names_the_columns_that_differ(spark):
     )
 
 
-@pytest.mark.parametrize(
-    ("greatest", "max_keys", "kept"),
-    [
-        (9, 100, [None, 3, 6]),
-        (9, 2, [None, 3, 4, 5, 6]),
-        (None, 100, [None, 3, 6]),
-        (None, 2, [None, *range(10)]),
-    ],
-)
-def test_narrowing_keeps_every_match_with_or_without_a_broadcast(spark, greatest, max_keys, kept):
+@pytest.mark.parametrize("greatest", [9, None])
+@pytest.mark.parametrize(("max_keys", "is_broadcast"), [(100, True), (2, False)])
+def test_narrowing_keeps_just_the_matches_and_broadcasts_only_few_keys(
+    spark, greatest, max_keys, is_broadcast
+):
     stored = frame(spark, "id BIGINT", (None,), *zip(range(10)))
     batch = frame(spark, "id INT", (None,), (3,), (3,), (6,), (50,))
-    assert bag(narrow_to_batch(stored, batch, ["id"], greatest, max_keys)) == bag(zip(kept))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = stored.transform(batch_filter(batch, stored.schema.fields, greatest, max_keys))
+        assert_rows(narrowed, (None,), (3,), (6,))
+        assert ("Broadcast" in executed_plan(narrowed)) == is_broadcast

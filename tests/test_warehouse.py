@@ -131,6 +131,13 @@ def test_added_dropped_and_retyped_columns_never_stop_a_load(spark, folder, ware
     assert bag(versions(rebuilt, "size", "label")) == bag(versions(warehouse, "size", "label"))
 
 
+def test_keys_may_outgrow_their_type_and_names_may_change_case(warehouse):
+    land(warehouse.bronze("items"), day(1), SCHEMA.replace("BIGINT", "INT"), (1, "a", day(1)))
+    land(warehouse.bronze("items"), day(2), SCHEMA.upper(), (1, "a", day(1)), (2**40, "b", day(1)))
+    warehouse.refresh()
+    assert_rows(versions(warehouse, "name"), (1, "A", day(1), None), (2**40, "B", day(2), None))
+
+
 def test_facts_wait_for_a_dimension_that_failed(spark, folder):
     warehouse = Warehouse(spark, folder.path, [SALES, replace(ITEMS, rules=(upper_case("typo"),))])
     land(warehouse.bronze("items"), day(1), SCHEMA, (1, "a", day(1)))
