@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -12,11 +13,13 @@ from silthouse import music
 from silthouse.plans.ingest import Landing
 from silthouse.plans.warehouse import Warehouse
 from silthouse.session import build_session
-from silthouse.sources.systems import FrameSource, JdbcSource, Source
+from silthouse.sources.systems import JdbcSource, Source
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("silthouse").setLevel(logging.INFO)
     spark = spark or build_session()
     warehouse = Warehouse(spark, args.location, music.TABLES, args.catalog)
     match args.job:
@@ -62,8 +65,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, Source]:
     if args.data_dir:
-        names = [spec.name for spec in music.TABLES]
-        return {name: FrameSource(music.read_table(spark, args.data_dir, name)) for name in names}
+        return music.sources_in(spark, args.data_dir)
     options = json.loads(args.jdbc.read_text())
     url = options.pop("url")
     return {

@@ -15,6 +15,7 @@ from silthouse.functions.cleaning import level, replace_pattern, upper_case
 from silthouse.plans.warehouse import Warehouse
 from silthouse.session import new_scratch_folder
 from silthouse.sources.folders import Folder
+from silthouse.sources.systems import ParquetSource
 
 # The subscription plans on sale.
 PLANS = ("Free", "Premium", "Family")
@@ -73,6 +74,13 @@ def read_archive(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return read_table(spark, data_dir, ARCHIVES[spec.name])
 
 
+def sources_in(
+    spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = TABLES
+) -> dict[str, ParquetSource]:
+    """A data folder's tables as sources to ingest from."""
+    return {spec.name: ParquetSource(table_path(spark, data_dir, spec.name)) for spec in tables}
+
+
 def new_warehouse(
     spark: SparkSession,
     tables: Sequence[TableSpec],

@@ -27,22 +27,24 @@ class ViewPart:
 def star_view(spark: SparkSession, parts: Sequence[ViewPart]) -> DataFrame:
     """Left-join each part, in order, to the first one. A condition may use any earlier alias.
 
-    Hot keys are spread for conditions of the form ``base.column = part.column``. For any other,
-    that is left to Spark's adaptive execution.
+    Hot keys are spread where a condition equates a column of the first part with one of its own.
+    For any other, that is left to Spark's adaptive execution.
     """
 
     def read(part: ViewPart) -> DataFrame:
         rows = spark.table(part.table) if isinstance(part.table, str) else part.table
         return rows.alias(part.alias)
 
-    view = base = read(parts[0])
-    for part in parts[1:]:
+    first, *others = parts
+    view = base = read(first)
+    for part in others:
         if not part.condition:
             raise ValueError(f"{part.alias} needs a join condition")
         dimension, same_salt = read(part), F.lit(True)
-        keys = _COLUMN_EQUALITY.fullmatch(part.condition)
-        if keys and keys[1].startswith(f"{parts[0].alias}."):
-            dimension, same_salt = salted(base, dimension, *keys.groups())
+        if equality := _COLUMN_EQUALITY.fullmatch(part.condition):
+            keys = {column.partition(".")[0]: column for column in equality.groups()}
+            if keys.keys() == {first.alias, part.alias}:
+                dimension, same_salt = salted(base, dimension, keys[first.alias], keys[part.alias])
         view = view.join(dimension, F.expr(part.condition) & same_salt, "left").drop(SALT)
     return view.selectExpr(*[column for part in parts for column in part.columns])
 

@@ -14,7 +14,7 @@ from silthouse.config import LOADED_AT, TableSpec
 from silthouse.functions.times import instant
 from silthouse.operators.conform import with_missing_columns
 from silthouse.operators.extract import in_window, not_landed
-from silthouse.sources.bronze import batch_folder, has_files, read_bronze
+from silthouse.sources.bronze import batch_folder, batch_watermark, has_files, read_bronze
 from silthouse.sources.folders import Folder
 from silthouse.sources.systems import Source
 from silthouse.sources.watermarks import WatermarkStore
@@ -60,11 +60,9 @@ def land_window(
     batch = batch_folder(bronze, spec.name, max(old, new), entry)
     if not batch.exists():
         rows = source.window(spec.watermark, start, new)
-        if spec.lookback:
-            for landed in (archive, read_bronze(bronze) if has_files(bronze) else None):
-                if landed is not None:
-                    recent = landed.where(in_window(spec.watermark, start, old))
-                    rows = not_landed(rows, with_missing_columns(recent, rows.schema))
+        for landed in _landed_since(start, bronze, archive) if spec.lookback else ():
+            recent = landed.where(in_window(spec.watermark, start, old))
+            rows = not_landed(rows, with_missing_columns(recent, rows.schema))
         if not _publish(rows.withColumn(LOADED_AT, instant(run_time)), bronze, batch):
             return Landing(spec.name, old, new)
     return Landing(spec.name, old, new, batch)
@@ -86,6 +84,15 @@ def ingest_table(
     return landing
 
 
+def _landed_since(start: datetime, bronze: Folder, archive: DataFrame | None) -> list[DataFrame]:
+    """Where rows past a watermark may have landed. Older batches are ruled out by their names."""
+    places = [] if archive is None else [archive]
+    if has_files(bronze):
+        is_older = batch_watermark() <= instant(start)
+        places.append(read_bronze(bronze).where(~is_older.eqNullSafe(True)))
+    return places
+
+
 def _publish(rows: DataFrame, bronze: Folder, batch: Folder) -> bool:
     """Write rows as a batch unless there are none."""
     written = Observation()

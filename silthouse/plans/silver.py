@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from silthouse.config import HASH_DIFF, INGESTED_AT, LOADED_AT, Lookup, TableSpec, WriteMode
 from silthouse.functions.comparison import quoted
 from silthouse.functions.hashing import joined_hash
-from silthouse.functions.times import instant
+from silthouse.functions.times import as_utc, instant
 from silthouse.operators import conform
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.merge import CHANGE, INSERT, classify, marked, new_keys_only
@@ -37,8 +37,8 @@ def load_silver(
     """
 
     def merge(load: Load) -> None:
-        newest = silver.head().notes.get(LOADED_AT, "")
-        if spec.mode is not WriteMode.APPEND and load.loaded_at.isoformat() < newest:
+        newest = load_time(silver.head())
+        if spec.mode is WriteMode.UPSERT and load.loaded_at < newest:
             raise ValueError(
                 f"{spec.name}: the load of {load.loaded_at} came after that of {newest}; "
                 "rebuild the table to put it in its place"
@@ -51,9 +51,15 @@ def load_silver(
         drain_loads({spec.name: bronze}, silver, merge)
 
 
+def load_time(receipt: Receipt) -> datetime:
+    """The time of the last load that silver had taken at a receipt."""
+    noted = receipt.notes.get(LOADED_AT)
+    return datetime.fromisoformat(noted) if noted else datetime.min
+
+
 def state_at(silver: Table, time: datetime) -> Receipt:
     """The receipt of the last load up to a time, or that of an empty table if there was none."""
-    earlier = (r for r in silver.receipts() if r.notes.get(LOADED_AT, "") <= time.isoformat())
+    earlier = (r for r in silver.receipts() if load_time(r) <= as_utc(time))
     return next(earlier, None) or Receipt(schema=silver.head().schema)
 
 

@@ -9,11 +9,12 @@ from operator import call
 from pyspark.sql import SparkSession
 
 from silthouse.config import TableSpec
+from silthouse.functions.times import as_utc
 from silthouse.plans.gold import history_table, load_gold
 from silthouse.plans.ingest import Landing, ingest_table
 from silthouse.plans.progress import Progress
 from silthouse.plans.rebuild import Dimensions, past_versions, rebuild_table
-from silthouse.plans.silver import load_silver
+from silthouse.plans.silver import load_silver, load_time
 from silthouse.session import concurrently, shared_folder
 from silthouse.sources.catalog import create_namespace
 from silthouse.sources.folders import Folder
@@ -84,9 +85,11 @@ class Warehouse:
 
         A table that fails keeps its watermark and fails the run, after the others have landed.
         """
-        run_time = run_time or datetime.now(UTC)
+        run_time = as_utc(run_time or datetime.now(UTC))
 
         def ingest(spec: TableSpec) -> Landing:
+            if run_time < load_time(self.silver(spec.name).head()):
+                raise ValueError(f"{spec.name} already holds a load from after {run_time}")
             source, bronze = sources[spec.name], self.bronze(spec.name)
             return ingest_table(spec, source, self.watermarks, bronze, run_time, until)
 

@@ -17,7 +17,7 @@ from silthouse.plans.ingest import Landing, ingest_table
 from silthouse.plans.warehouse import Warehouse
 from silthouse.session import concurrently
 from silthouse.sources.bronze import read_bronze
-from silthouse.sources.systems import FrameSource
+from silthouse.sources.systems import FrameSource, ParquetSource
 
 TRACK_FEED_TYPES = "duration_sec INT, release_date DATE, updated_at TIMESTAMP_NTZ"
 
@@ -46,7 +46,7 @@ def ingest_source_to_bronze(
     """Land what each source table has gained since its last archived extract, and report it."""
     warehouse = new_warehouse(spark, music.TABLES)
     resume_after(warehouse, {t.name: read_archive(spark, data_dir, t) for t in music.TABLES})
-    sources = {t.name: FrameSource(read_table(spark, data_dir, t.name)) for t in music.TABLES}
+    sources = music.sources_in(spark, data_dir)
 
     def report(landing: Landing) -> DataFrame:
         stored = warehouse.watermarks.fetch(warehouse.tables[landing.table]).value
@@ -69,15 +69,14 @@ def lookback_extract(
 ) -> DataFrame:
     """Land the new plays together with late ones that earlier extracts missed, marking those."""
     spec = replace(music.PLAYS, lookback=lookback, lookups=())
-    plays, archive = read_table(spark, data_dir, spec.name), read_archive(spark, data_dir, spec)
+    plays = ParquetSource(music.table_path(spark, data_dir, spec.name))
+    archive = read_archive(spark, data_dir, spec)
     warehouse = new_warehouse(spark, [spec])
     resume_after(warehouse, {spec.name: archive})
     bronze = warehouse.bronze(spec.name)
-    landing = ingest_table(
-        spec, FrameSource(plays), warehouse.watermarks, bronze, run_time, archive=archive
-    )
+    landing = ingest_table(spec, plays, warehouse.watermarks, bronze, run_time, archive=archive)
     is_late = ~extract.in_window(spec.watermark, landing.old_watermark)
-    return _landed_rows(landing, plays).withColumn("is_late", is_late)
+    return _landed_rows(landing, plays.rows).withColumn("is_late", is_late)
 
 
 def changed_users_since(

@@ -22,7 +22,6 @@ from silthouse.queries.silver import loaded_silver
 from silthouse.session import new_scratch_folder
 from silthouse.sources.bronze import read_bronze
 from silthouse.sources.snapshots import write_snapshot
-from silthouse.sources.systems import FrameSource
 from silthouse.sources.tables import INCREMENT, Table
 
 USER_CONTENT = ("user_name", "country", "subscription_type", "start_date", "end_date")
@@ -91,10 +90,10 @@ def full_reload_after_reset(
     before = silver.apply(marked(archived.withColumnRenamed(LOADED_AT, INGESTED_AT), INSERT))
 
     warehouse.watermarks.seed([spec])
-    source = read_table(spark, data_dir, spec.name)
-    (landing,) = warehouse.run({spec.name: FrameSource(source)}, run_time)
+    (landing,) = warehouse.run(music.sources_in(spark, data_dir, [spec]), run_time)
 
-    extracted = read_bronze(landing.batch) if landing.batch else source.limit(0)
+    extracted = read_bronze(landing.batch) if landing.batch else archive.limit(0)
+    merged = silver.receipt(before.number + 1) if landing.batch else before
     rewritten = F.col(INCREMENT) > before.number
     outcome = (
         F.when(rewritten & (F.col(CHANGE) == INSERT), "inserted")
@@ -103,9 +102,9 @@ def full_reload_after_reset(
         .otherwise("not_extracted")
     )
     return (
-        silver.read_with_origin()
+        silver.read_with_origin(merged)
         .join(extracted.select("stream_id", F.lit(True).alias("extracted")), "stream_id", "left")
-        .select(*source.columns, INGESTED_AT, outcome.alias("outcome"))
+        .select(*archive.drop(LOADED_AT).columns, INGESTED_AT, outcome.alias("outcome"))
     )
 
 

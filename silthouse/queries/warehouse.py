@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from silthouse import music
 from silthouse.config import TableSpec
 from silthouse.functions.times import instant
-from silthouse.music import new_warehouse, read_table
+from silthouse.music import new_warehouse
 from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY
 from silthouse.operators.quality import stacked
 from silthouse.plans.warehouse import Warehouse
 from silthouse.sources.bronze import has_files, read_bronze
-from silthouse.sources.systems import FrameSource
 
 USER_EVENTS = TableSpec("events", "user_id", "ts", tie_order=("event_id", "event_type"))
 
@@ -23,7 +22,7 @@ def warehouse_initial_load(
 ) -> DataFrame:
     """Carry all five source tables into an empty warehouse, and count each layer's rows."""
     warehouse = new_warehouse(spark, music.TABLES, in_catalog=True)
-    sources = {name: FrameSource(read_table(spark, data_dir, name)) for name in warehouse.tables}
+    sources = music.sources_in(spark, data_dir)
     warehouse.run(sources, run_time)
 
     def layer_counts(spec: TableSpec) -> DataFrame:
@@ -59,7 +58,7 @@ def onboard_new_table(
 ) -> DataFrame:
     """Take in a table of another shape by its spec alone, in two runs; count versions per state."""
     warehouse = new_warehouse(spark, [USER_EVENTS])
-    sources = {USER_EVENTS.name: FrameSource(read_table(spark, data_dir, USER_EVENTS.name))}
+    sources = music.sources_in(spark, data_dir, [USER_EVENTS])
     warehouse.run(sources, run_time=first_run, until=first_run)
     warehouse.run(sources, run_time=music.SNAPSHOT_TIME)
     needed = f"event_type STRING, {IS_CURRENT} BOOLEAN"

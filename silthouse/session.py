@@ -78,4 +78,7 @@ def concurrently(
     """Run independent Spark jobs side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_TABLES) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    failures = [future.exception() for future in running if future.exception()]
+    for other in failures[1:]:
+        failures[0].add_note(f"Another job failed as well: {other}")
     return [future.result() for future in running]

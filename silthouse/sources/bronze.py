@@ -37,7 +37,7 @@ def batch_folder(bronze: Folder, table: str, watermark: datetime, entry: int) ->
 def batch_watermark() -> Column:
     """For rows read from bronze, the watermark that names their batch, at full precision."""
     name = F.regexp_extract("_metadata.file_path", r"_(\d{14}/\d{6})-\d+/[^/]+$", 1)
-    return F.to_timestamp_ntz(name, F.lit("yyyyMMddHHmmss/SSSSSS"))
+    return F.to_timestamp_ntz(F.nullif(name, F.lit("")), F.lit("yyyyMMddHHmmss/SSSSSS"))
 
 
 def has_files(bronze: Folder) -> bool:

@@ -3,13 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silthouse.functions.times import as_utc, instant
+from silthouse.functions.times import WATERMARK_FLOOR, as_utc, instant
 from silthouse.operators.extract import as_time, greatest_watermark, in_window
+from silthouse.sources.folders import Folder
+
+_FILE = "_metadata.file_path"
 
 
 class Source(Protocol):
@@ -22,11 +26,11 @@ class Source(Protocol):
         """All columns of the rows with ``old < column <= new``."""
 
 
-@dataclass(frozen=True)
 class FrameSource:
-    """Anything that Spark can read: files, or a catalog table."""
+    """Anything that Spark can read, such as a catalog table."""
 
-    rows: DataFrame
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
 
     def high_watermark(self, column: str, until: datetime | None = None) -> datetime:
         rows = self.rows.where(as_time(column) <= instant(until)) if until else self.rows
@@ -36,6 +40,31 @@ class FrameSource:
         return self.rows.where(in_window(column, old, new))
 
 
+class ParquetSource(FrameSource):
+    """The Parquet files at a path, as they are now. An extract skips those with no new row.
+
+    Spark cannot skip by the statistics of a zone-free time. So the one pass over the watermark
+    column, which every extract needs anyway, also notes each file's greatest value.
+    """
+
+    def __init__(self, path: Folder):
+        super().__init__(path.spark.read.parquet(path.path))
+        self._tops_by_file = cache(self._scan_tops)
+
+    def high_watermark(self, column: str, until: datetime | None = None) -> datetime:
+        if until:
+            return super().high_watermark(column, until)
+        return max(self._tops_by_file(column).values(), default=WATERMARK_FLOOR)
+
+    def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
+        rows, tops = super().window(column, old, new), self._tops_by_file(column)
+        needed = [file for file, top in tops.items() if top > old]
+        return rows if len(needed) == len(tops) else rows.where(F.col(_FILE).isin(needed))
+
+    def _scan_tops(self, column: str) -> dict[str, datetime]:
+        return dict(self.rows.groupBy(F.col(_FILE)).agg(greatest_watermark(column)).collect())
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A table in a relational database. Aggregates and the window are evaluated there.

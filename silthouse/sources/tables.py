@@ -14,6 +14,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -36,6 +37,8 @@ from silthouse.operators.merge import (
 from silthouse.sources.catalog import register_folder
 from silthouse.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 INCREMENT = "_increment"
 RECEIPT = "receipt.json"
 CARRIED = "carried"
@@ -71,6 +74,12 @@ class Receipt:
     schema: dict = field(default_factory=StructType().jsonValue)
     notes: dict = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        return (
+            f"increment {self.number} inserted {self.inserted}, updated {self.updated} and deleted "
+            f"{self.deleted} rows, leaving {self.live_rows}"
+        )
+
     def followed_by(self, schema: StructType, tally: dict, notes: dict) -> Receipt:
         """The receipt of the next increment, from what was observed while writing it."""
         inserted, updated, deleted = tally[INSERT], tally[UPDATE], tally[DELETE]
@@ -111,14 +120,17 @@ class Table:
         while self._increment(number + 1).exists():
             number += 1
         if number > head.number:
-            head = self._known_head = self._receipt(number)
+            head = self._known_head = self.receipt(number)
         return head
 
+    def receipt(self, number: int) -> Receipt:
+        return Receipt(**self._increment(number).read_json(RECEIPT))
+
     def receipts(self) -> Iterator[Receipt]:
         """All receipts that are still kept, newest first."""
         number = self.head().number
         while self._increment(number).exists():
-            yield self._receipt(number)
+            yield self.receipt(number)
             number -= 1
 
     def exists(self) -> bool:
@@ -205,9 +217,6 @@ class Table:
     def _increment(self, number: int) -> Folder:
         return self.folder / f"{INCREMENT}={number:08d}"
 
-    def _receipt(self, number: int) -> Receipt:
-        return Receipt(**self._increment(number).read_json(RECEIPT))
-
     def _partitions(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> list[str]:
         return [
             partition.path
@@ -250,6 +259,7 @@ class Table:
                 receipt = replace(receipt, base=receipt.number, superseded_rows=0)
             draft.write_json(RECEIPT, asdict(receipt))
             draft.publish_as(self._increment(receipt.number))
+        logger.info("%s: %s", self.folder.path, receipt)
         return receipt
 
 

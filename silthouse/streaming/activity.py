@@ -17,9 +17,10 @@ from silthouse.operators.sessions import (
     session_changes,
     session_fragments,
 )
+from silthouse.session import materialize, shared_folder
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Table
-from silthouse.streaming.files import Position, checkpoint_of, drain, drain_into
+from silthouse.streaming.files import Position, checkpoint_of, drain
 
 HOUR_START = "hour_start"
 
@@ -56,9 +57,15 @@ def keep_sessions(
     """
     table = Table(folder, [key, SESSION_START])
 
-    def changes(batch: DataFrame) -> DataFrame:
-        fragments = session_fragments(batch, key, time, measure, gap_minutes)
-        return session_changes(table.read_for(fragments, [key]), fragments, key, gap_minutes)
+    def merge(batch: DataFrame, position: Position) -> None:
+        if position.reached_by(table):
+            return
+        with shared_folder(folder.spark).draft() as scratch:
+            fragments = session_fragments(batch, key, time, measure, gap_minutes)
+            if table.exists():
+                fragments = materialize(fragments, scratch)
+            stored = table.read_for(fragments, [key])
+            table.apply(session_changes(stored, fragments, key, gap_minutes), position=position)
 
-    drain_into(events, table, changes)
+    drain(events, checkpoint_of(table), merge)
     return table

@@ -84,28 +84,17 @@ def drain(
     )
 
 
-def drain_into(
-    stream: DataFrame,
-    table: Table,
-    changes: Callable[[DataFrame], DataFrame],
-    after_batch: Callable[[], None] = lambda: None,
-) -> None:
-    """Apply the change set of each batch to a table exactly once, across any stop."""
-
-    def write(batch: DataFrame, position: Position) -> None:
-        if not position.reached_by(table):
-            table.apply(changes(batch), position=position)
-        after_batch()
-
-    drain(stream, checkpoint_of(table), write)
-
-
 def append_files(
     source: Folder,
     table: Table,
     max_files: int = MAX_FILES_PER_BATCH,
     after_batch: Callable[[], None] = lambda: None,
 ) -> None:
-    """Append every row of the unseen files to a table, at most ``max_files`` files at a time."""
-    stream = file_stream(source, max_files=max_files)
-    drain_into(stream, table, lambda batch: marked(batch, INSERT), after_batch)
+    """Append every row of the unseen files exactly once, at most ``max_files`` at a time."""
+
+    def append(batch: DataFrame, position: Position) -> None:
+        if not position.reached_by(table):
+            table.apply(marked(batch, INSERT), position=position)
+            after_batch()
+
+    drain(file_stream(source, max_files=max_files), checkpoint_of(table), append)

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -10,7 +11,7 @@ from silthouse.functions.times import WATERMARK_FLOOR
 from silthouse.plans.ingest import land_window
 from silthouse.plans.warehouse import Warehouse
 from silthouse.sources.bronze import has_files, read_bronze
-from silthouse.sources.systems import FrameSource, JdbcSource
+from silthouse.sources.systems import FrameSource, JdbcSource, ParquetSource
 from tests.support import assert_rows, data_files, day, executed_plan, frame, settings
 
 SCHEMA = "id BIGINT, changed TIMESTAMP_NTZ"
@@ -116,6 +117,23 @@ def test_a_failing_table_exposes_nothing_and_the_others_still_land(spark, folder
     assert not warehouse.silver("items").exists()
 
 
+def test_an_extract_from_parquet_opens_only_files_with_new_rows(spark, folder):
+    for name, rows in {"old": [(1, day(1)), (2, None)], "new": [(3, day(1)), (4, day(3))]}.items():
+        frame(spark, SCHEMA, *rows).coalesce(1).write.parquet(f"{folder.path}/part={name}")
+    source = ParquetSource(folder)
+    assert source.high_watermark("changed") == day(3)
+    # The damage is made up for the test: reading this file again would now fail.
+    next(Path(folder.path).glob("part=old/*.parquet")).write_bytes(b"unreadable")
+    assert_rows(source.window("changed", day(1), day(3)), (4, day(3), "new"))
+
+
+def test_a_run_cannot_be_dated_before_the_last(spark, warehouse):
+    warehouse.run({"items": FrameSource(frame(spark, SCHEMA, (1, day(1))))}, day(30))
+    with pytest.raises(ValueError, match="already holds"):
+        ingest(warehouse, (2, day(2)))
+    assert landed_ids(warehouse) == [1]
+
+
 def test_a_database_is_read_in_parts_with_the_window_pushed_down(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url, last = f"jdbc:derby:memory:{uuid4().hex}", datetime(2025, 3, 9, 2, 30, 0, 1)

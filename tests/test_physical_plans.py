@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.star import ViewPart, join_dimension, star_view
 from silthouse.queries import history, monitoring, reports, views
+from silthouse.sources import tables
 from tests.support import assert_matches_sql, executed_plan, settings
 from tests.test_expected_results import jobs_with_sql
 
@@ -15,9 +16,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
-JOBS_WITH_DIMENSIONS = (
+JOBS_WITH_A_LARGE_PATH = (
     "business_view",
     "country_track_chart",
+    "full_reload_after_reset",
+    "history_composite_key",
     "insert_new_keys",
     "monthly_genre_report",
     "point_in_time_star",
@@ -55,9 +58,10 @@ def test_hot_and_null_keys_are_spread_and_every_fact_is_joined_once(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [case for case in jobs_with_sql() if case.id in JOBS_WITH_DIMENSIONS]
+    ("job", "sql"), [case for case in jobs_with_sql() if case.id in JOBS_WITH_A_LARGE_PATH]
 )
-def test_results_are_the_same_without_broadcasts(spark, data_dirs, job, sql):
+def test_results_are_the_same_when_tables_count_as_large(spark, data_dirs, monkeypatch, job, sql):
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(spark, job, sql, data_dirs)
 
