@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silthouse.operators.skew import ordered_block
+from silthouse.operators.skew import with_ordered_block
 
 # Part of the numbering: another value gives other surrogate keys.
 HASH_BLOCKS = 4096
@@ -33,7 +33,7 @@ def number_loads(rows: DataFrame, load: str, keys: Sequence[str], name: str) ->
 
 def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> DataFrame:
     """Number rows from 1 without gaps, load by load, and within a load by rising key."""
-    blocked = rows.withColumn("_block", ordered_block(rows, [load, key]))
+    blocked = with_ordered_block(rows, [load, key], "_block")
     return _number_blocks(blocked, [], ["_block"], [load, key], name).drop("_block")
 
 

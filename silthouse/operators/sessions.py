@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from silthouse.functions.times import time_slot
 from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE
-from silthouse.operators.skew import ordered_block
+from silthouse.operators.skew import with_ordered_block
 
 SESSION_START, SESSION_END = "session_start", "session_end"
 EVENTS, TOTAL = "events", "total"
@@ -85,16 +85,13 @@ def move_counts(
     ``unjoined`` are the events before any join, from which the stretches are cheaper to cut.
     """
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    steps = (
-        events.dropna(subset=[key, *order, state])
-        .withColumn("_block", ordered_block(events if unjoined is None else unjoined, order))
-        .select(
-            key,
-            "_block",
-            F.first(state).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("opener"),
-            F.col(state).alias("src"),
-            F.lead(state).over(in_block).alias("dst"),
-        )
+    complete = events.dropna(subset=[key, *order, state])
+    steps = with_ordered_block(complete, order, "_block", unjoined=unjoined).select(
+        key,
+        "_block",
+        F.first(state).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("opener"),
+        F.col(state).alias("src"),
+        F.lead(state).over(in_block).alias("dst"),
     )
     next_opener = F.lead("opener").over(Window.partitionBy(key).orderBy("_block"))
     across_blocks = steps.where("dst IS NULL").select("src", next_opener.alias("dst"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.functions.comparison import quoted
+from silthouse.session import materialize
 
 SALT = "_salt"
 
@@ -55,26 +56,35 @@ def salted(
     return dimension.withColumn(SALT, numbers), same_salt
 
 
-def ordered_block(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> Column:
-    """A number below ``blocks`` that rises with the ``order`` columns and cuts the rows evenly.
+def with_ordered_block(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    blocks: int | None = None,
+    unjoined: DataFrame | None = None,
+) -> DataFrame:
+    """Add a number below ``blocks`` that rises with the ``order`` columns and cuts the rows evenly.
 
-    The cuts are estimated, as for a range partitioning. They decide only how work is divided, never
-    a result.
+    The cuts are estimated, as for a range partitioning, if possible from the ``unjoined`` rows.
+    They decide only how work is divided, never a result.
     """
-    blocks, value = blocks or _share_count(rows), F.struct(*order)
-    fraction = min(1.0, ROWS_PER_CUT * blocks / max(rows.count(), 1))
-    drawn = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(value)).alias("drawn"))
-    evenly = f"transform(sequence(1, {blocks - 1}), n -> drawn[int(n / {blocks} * size(drawn))])"
-    picked = drawn.select(F.when(F.size("drawn") > 0, F.expr(evenly)).alias("cuts"))
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    text = picked.select(F.to_json("cuts", exact_times)).first()[0]
-    cuts = F.from_json(F.lit(text or "[]"), picked.schema["cuts"].dataType, exact_times)
-
-    def binary_search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < value, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range((blocks - 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), binary_search)
+    blocks = blocks or _share_count(rows)
+    value = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    cuts = _cuts((rows if unjoined is None else unjoined).select(value.alias("value")), blocks)
+    # A binary search with one projection per bit, which unlike a lambda runs as generated code.
+    rows, block = rows.withColumns({"_value": value, name: F.lit(0)}), F.col(name)
+    for bit in (2**power for power in reversed(range((blocks - 1).bit_length()))):
+        is_above = F.get(cuts.scalar(), block.bitwiseOR(bit - 1)) < F.col("_value")
+        rows = rows.withColumn(name, block.bitwiseOR(F.when(is_above, bit).otherwise(0)))
+    return rows.drop("_value")
+
+
+def _cuts(values: DataFrame, blocks: int) -> DataFrame:
+    """One row with the sorted array of the values between blocks."""
+    fraction = min(1.0, ROWS_PER_CUT * blocks / max(values.count(), 1))
+    drawn = values.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("value")).alias("all"))
+    evenly = f"transform(sequence(1, {blocks - 1}), n -> get(all, int(n / {blocks} * size(all))))"
+    return materialize(drawn.select(F.expr(evenly).alias("cuts")))
 
 
 def _share_count(rows: DataFrame) -> int:

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silthouse.operators.skew import ordered_block
+from silthouse.operators.skew import with_ordered_block
 from silthouse.sources.catalog import register_folder, sql_text
 from silthouse.sources.folders import Folder
 
@@ -71,20 +71,21 @@ def cluster_table(
     wanted = max(MIN_CLUSTERED_FILES, math.ceil(size / file_bytes))
     keyed = table.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     if z_order:
-        keyed, columns = keyed.withColumn("_z", _z_value(table, columns)), ["_z", *columns]
+        keyed, columns = _with_z_value(keyed, columns), ["_z", *columns]
     clustered = keyed.repartitionByRange(wanted, *columns, "_origin").sortWithinPartitions(*columns)
     version = write_version(clustered.drop("_origin", "_z"), folder)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(version.uri)}")
     spark.catalog.refreshTable(name)
 
 
-def _z_value(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Interleave the bits of the columns' ranks, which unlike their values are evenly spread."""
+def _with_z_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_z``: the interleaved bits of the columns' ranks, which are evenly spread."""
     width = len(columns)
     bits = min(Z_ORDER_BITS, 63 // width)
     spaced_out = [int(("0" * (width - 1)).join(f"{rank:b}"), 2) for rank in range(2**bits)]
-    lanes = F.lit(spaced_out).cast("array<long>")
-    return sum(
-        F.shiftleft(lanes[ordered_block(rows, [column], 2**bits)], lane)
-        for lane, column in enumerate(reversed(columns))
-    )
+    lane = F.expr(f"array({', '.join(f'{number}L' for number in spaced_out)})")[F.col("_rank")]
+    ordered = rows.withColumn("_z", F.lit(0).cast("long"))
+    for column in columns:
+        ranked = with_ordered_block(ordered, [column], "_rank", 2**bits, unjoined=rows)
+        ordered = ranked.withColumn("_z", 2 * F.col("_z") + lane).drop("_rank")
+    return ordered
