@@ -141,9 +141,7 @@ def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (others / total)
     return (
-        links.where("src != dst")
-        .unionByName(staying)
-        .join(offers, "dst")
+        join_dimension(links.where("src != dst").unionByName(staying), offers, "dst", "inner")
         .groupBy(F.col("src").alias("node"), "offer", "volume")
         .agg(F.sum("weight").alias("pull"))
         .join(members, "node")
@@ -153,7 +151,7 @@ def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links with both ends replaced by their groups."""
+    """The links with both ends replaced by their groups. A hub's are spread by their other end."""
     rest = links.drop("src", "dst").columns
     contracted = links
     for end, other in (("src", "dst"), ("dst", "src")):

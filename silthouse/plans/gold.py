@@ -117,5 +117,6 @@ def _version_changes(
     inserts = marked(number_load(opened, keys, gold.keys[0], gold.head().live_rows), INSERT)
     if stored is None:
         return inserts
-    updates = marked(history.expire_superseded(stored, opened, keys), UPDATE)
-    return inserts.unionByName(updates, allowMissingColumns=True)
+    # Without rebalancing, every task that scans gold would write a file of its few expired rows.
+    expired = history.expire_superseded(stored, opened, keys).hint("rebalance")
+    return inserts.unionByName(marked(expired, UPDATE), allowMissingColumns=True)

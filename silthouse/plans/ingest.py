@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from silthouse.config import LOADED_AT, TableSpec
-from silthouse.functions.times import instant
+from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.operators.conform import with_missing_columns
 from silthouse.operators.extract import in_window, not_landed
 from silthouse.sources.bronze import batch_folder, batch_watermark, has_files, read_bronze
@@ -63,6 +63,9 @@ def land_window(
         for landed in _landed_since(start, bronze, archive) if spec.lookback else ():
             recent = landed.where(in_window(spec.watermark, start, old))
             rows = not_landed(rows, with_missing_columns(recent, rows.schema))
+        if old > WATERMARK_FLOOR:
+            # New rows lie thinly over the tasks that read the source; gather them into few files.
+            rows = rows.hint("rebalance")
         if not _publish(rows.withColumn(LOADED_AT, instant(run_time)), bronze, batch):
             return Landing(spec.name, old, new)
     return Landing(spec.name, old, new, batch)

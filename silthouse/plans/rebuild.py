@@ -39,7 +39,8 @@ def rebuild_table(
 ) -> None:
     """Write whichever of a table's silver and gold is missing, from all its bronze files.
 
-    The files are taken through silver's own stream, which so learns that it has seen them.
+    The files are taken through silver's own stream, which so learns that it has seen them. A
+    retry takes the same files, and leaves any that landed meanwhile to the next load.
     ``dimensions`` holds the ``past_versions`` of the tables that the lookups name.
     """
 
@@ -60,7 +61,7 @@ def rebuild_table(
         )
 
     if has_files(bronze) and not silver.exists():
-        drain(arrivals({spec.name: bronze}), checkpoint_of(silver), rebuild)
+        drain(arrivals({spec.name: bronze}), checkpoint_of(silver), rebuild, one_batch=True)
     elif spec.history and not gold.exists():
         versions = past_versions(spec, bronze, dimensions, scratch)
         if versions is not None:

@@ -66,6 +66,7 @@ def drain(
     checkpoint: Folder,
     handle: Callable[[DataFrame, Position], None],
     output_mode: str = "append",
+    one_batch: bool = False,
 ) -> None:
     """Hand over everything that is new since the last run, batch by batch, and then stop.
 
@@ -78,7 +79,7 @@ def drain(
     (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
-        .trigger(availableNow=True)
+        .trigger(**{"once" if one_batch else "availableNow": True})
         .start(checkpointLocation=checkpoint.path)
         .awaitTermination()
     )

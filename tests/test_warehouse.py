@@ -18,6 +18,7 @@ from tests.support import assert_rows, bag, data_files, day, frame, land
 
 SCHEMA = "id BIGINT, name STRING, changed TIMESTAMP_NTZ"
 ITEMS = TableSpec("items", "id", "changed", rules=(upper_case("name"),))
+MISSPELT_ITEMS = replace(ITEMS, rules=(upper_case("typo"),))
 SALES = TableSpec("sales", "sale", "changed", lookups=(Lookup("items", "id", "name", "string"),))
 
 
@@ -139,7 +140,7 @@ def test_keys_may_outgrow_their_type_and_names_may_change_case(warehouse):
 
 
 def test_facts_wait_for_a_dimension_that_failed(spark, folder):
-    warehouse = Warehouse(spark, folder.path, [SALES, replace(ITEMS, rules=(upper_case("typo"),))])
+    warehouse = Warehouse(spark, folder.path, [SALES, MISSPELT_ITEMS])
     land(warehouse.bronze("items"), day(1), SCHEMA, (1, "a", day(1)))
     sale = "sale INT, id BIGINT, changed TIMESTAMP_NTZ"
     land(warehouse.bronze("sales"), day(1), sale, (7, 1, day(1)))
@@ -199,6 +200,17 @@ def test_loads_go_on_from_a_rebuild(warehouse):
     assert_rows(load_log(warehouse.silver("items")), (day(3), 2, 0, 1, 1, 2))
 
 
+def test_a_retried_rebuild_leaves_newer_files_to_the_next_load(spark, warehouse):
+    land(warehouse.bronze("items"), day(1), SCHEMA, (1, "a", day(1)))
+    with pytest.raises(StreamingQueryException):
+        Warehouse(spark, warehouse.root.path, [MISSPELT_ITEMS]).rebuild()
+    land(warehouse.bronze("items"), day(2), SCHEMA, (1, "b", day(1)))
+    warehouse.rebuild()
+    warehouse.refresh()
+    assert_rows(warehouse.silver("items").read().select("name"), ("B",))
+    assert_rows(versions(warehouse, "name"), (1, "A", day(1), day(2)), (1, "B", day(2), None))
+
+
 def test_gold_survives_the_loss_of_silver(spark, folder, warehouse):
     bronze = warehouse.bronze("items")
     land(bronze, day(1), SCHEMA, (1, "a", day(1)), (2, "a", day(1)))
