@@ -35,6 +35,14 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling session with some settings changed, so that other jobs do not see the change."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for checkpoints. Only local sessions may lack one."""
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

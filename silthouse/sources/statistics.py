@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from silthouse.functions.comparison import quoted
-from silthouse.session import concurrently
+from silthouse.session import concurrently, session_with
 
 # Spark's default of 5% is loose for a report; this costs 2 kB of state per column.
 DISTINCT_COUNT_ERROR = 0.025
-_ERROR_SETTING = "spark.sql.statistics.ndv.maxError"
 
 
 def analyze_tables(spark: SparkSession, names: Iterable[str]) -> None:
-    """Compute the statistics of all columns, in one scan per table, and store them with it."""
-    statements = [f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS" for name in names]
-    before = spark.conf.get(_ERROR_SETTING)
-    spark.conf.set(_ERROR_SETTING, str(DISTINCT_COUNT_ERROR))
-    try:
-        concurrently(spark, lambda statement: spark.sql(statement), statements)
-    finally:
-        spark.conf.set(_ERROR_SETTING, before)
+    """Compute and store the statistics of all columns, in one scan per ``database.table``."""
+    precise = session_with(spark, {"spark.sql.statistics.ndv.maxError": str(DISTINCT_COUNT_ERROR)})
+
+    def analyze(name: str) -> None:
+        precise.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        spark.catalog.refreshTable(name)
+
+    concurrently(spark, analyze, names)
 
 
 def stored_statistics(spark: SparkSession, name: str) -> DataFrame:

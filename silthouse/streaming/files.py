@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from silthouse.operators.merge import INSERT, marked
+from silthouse.session import session_with
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Table
 
@@ -41,14 +42,20 @@ def checkpoint_of(table: Table) -> Folder:
 
 
 def file_stream(
-    source: Folder, schema: StructType | str | None = None, max_files: int | None = None
+    source: Folder,
+    schema: StructType | str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, or the files at any depth below a folder, each one once.
 
     Without a schema, the union of the files' schemas is taken, so that columns added since the last
-    run are picked up.
+    run are picked up. A stateful query opens one store per shuffle partition, which for a small
+    state should be fewer ``state_partitions`` than the cluster's setting.
     """
     spark = source.spark
+    if state_partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     if schema is None:
         schema = spark.read.parquet(source.path, mergeSchema=True, recursiveFileLookup=True).schema
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
