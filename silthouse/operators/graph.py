@@ -15,6 +15,8 @@ from silthouse.session import materialize, materialize_measured, shared_folder
 from silthouse.sources.folders import Folder
 
 ITERATIONS_PER_WRITE = 5
+# A hub's outgoing links are joined to its score in pieces of about this many.
+LINKS_PER_PIECE = 10_000
 
 # Neighbours that all move at once can chase each other for ever, so a quarter sits each sweep out.
 RESTING_ONE_IN = 4
@@ -26,44 +28,52 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank as ``node`` and ``score``. Dead ends share their score among all."""
     with shared_folder(links.sparkSession).draft() as scratch:
         links = materialize(links, scratch)
-        ends = links.selectExpr("src AS node", "weight AS out").union(links.selectExpr("dst", "0"))
-        nodes, measured = materialize_measured(
-            ends.groupBy("node").agg(F.sum("out").alias("out")),
-            scratch,
-            nodes=F.count("*"),
-            dead_ends=F.count_if(F.col("out") == 0),
-        )
-        size, dead_ends = max(measured["nodes"], 1), measured["dead_ends"]
-        flows = materialize(_flows_with_pool(links, nodes, size, dead_ends), scratch)
-        scores = flows.where("node IS NULL").selectExpr("dst AS node", "share AS score")
+        flows = materialize(_flows_with_pool(links, scratch), scratch)
+        scores = flows.where("node IS NULL").selectExpr("dst AS node", "pieces", "share AS score")
         from_pool = F.when(F.col("old.node").isNull(), 1 - damping).otherwise(0.0)
-        received = F.sum(F.col("share") * (from_pool + damping * F.col("score")))
+        received = F.sum(F.col("share") * (from_pool + damping * F.col("score"))).alias("score")
         for done in range(1, iterations + 1):
-            inflows = join_on_keys(flows, scores, ["node"], "inner")
-            scores = inflows.groupBy(F.col("dst").alias("node")).agg(received.alias("score"))
+            per_piece = scores.selectExpr("node", "explode(sequence(1, pieces)) AS piece", "score")
+            inflows = join_on_keys(flows, per_piece, ["node", "piece"], "inner")
+            scores = inflows.groupBy(F.col("dst").alias("node"), "pieces").agg(received)
             if done % ITERATIONS_PER_WRITE == 0 and done < iterations:
                 scores = materialize(scores, scratch)
-        return materialize(scores.where("node IS NOT NULL"))
+        return materialize(scores.where("node IS NOT NULL").select("node", "score"))
 
 
-def _flows_with_pool(links: DataFrame, nodes: DataFrame, size: int, dead_ends: int) -> DataFrame:
-    """Each link's share of its source's score, with a null node that pools all dead ends.
+def _flows_with_pool(links: DataFrame, scratch: Folder) -> DataFrame:
+    """Each link's ``share`` of its ``node``'s score, with a null node that pools all dead ends.
 
     The pool receives whatever a dead end receives and spreads it, along with the random jump, over
-    all nodes. An iteration is then one join and one sum, with no total to fetch in between.
+    all nodes. An iteration is then one join and one sum, with no total to fetch in between. A link
+    also names its ``piece`` of its node's links, and how many ``pieces`` its ``dst`` has.
     """
-    shares = (
-        links.join(nodes.selectExpr("node AS src", "out"), "src")
-        .join(nodes.selectExpr("node AS dst", "out = 0 AS dead_end"), "dst")
-        .selectExpr(
-            "src AS node",
-            "explode(if(dead_end, array(dst, NULL), array(dst))) AS dst",
-            "weight / out AS share",
-        )
+    ends = links.selectExpr("src AS node", "weight").union(links.selectExpr("dst", "NULL"))
+    pieces = F.floor(F.count("weight") / LINKS_PER_PIECE) + 1
+    nodes, counted = materialize_measured(
+        ends.groupBy("node").agg(F.sum("weight").alias("out"), pieces.alias("pieces")),
+        scratch,
+        nodes=F.count("*"),
+        dead_ends=F.count_if(F.isnull("out")),
+    )
+    size = max(counted["nodes"], 1)
+    pool, pool_pieces = F.lit(None), F.lit(size // LINKS_PER_PIECE + 1)
+
+    targets = nodes.selectExpr("node AS dst", "pieces", "out IS NULL AS dead_end")
+    origins = nodes.selectExpr("node AS src", "pieces AS own_pieces", "out")
+    linked = join_dimension(links, targets, "dst")
+    linked = join_dimension(linked, origins, "src", unjoined=links.select("dst", "src"))
+    target = F.struct("dst", "pieces")
+    to_pool = F.struct(pool.alias("dst"), pool_pieces.alias("pieces"))
+    real = linked.select(
+        F.col("src").alias("node"),
+        (F.pmod(F.hash("dst"), F.col("own_pieces")) + 1).alias("piece"),
+        (F.col("weight") / F.col("out")).alias("share"),
+        F.inline(F.when(F.col("dead_end"), F.array(target, to_pool)).otherwise(F.array(target))),
     )
-    spread = nodes.select(F.lit(None), "node", F.lit(1 / size))
-    kept = links.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(dead_ends / size))
-    return shares.union(spread).union(kept)
+    spread = [pool, F.pmod(F.hash("node"), pool_pieces) + 1, F.lit(1 / size), "node", "pieces"]
+    kept = [pool, F.lit(1), F.lit(counted["dead_ends"] / size), pool, pool_pieces]
+    return real.union(nodes.select(*spread)).union(links.sparkSession.range(1).select(*kept))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

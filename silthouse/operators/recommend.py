@@ -32,33 +32,35 @@ def recommend(used: DataFrame, categories: DataFrame, count: int = 10) -> DataFr
     """
     used = materialize(used.select("user", "item").distinct())
     charts = materialize(_charts(used, categories))
-    in_charts = (
+    own = materialize(
         join_dimension(used, charts.select("item", "chart"), "item", "inner")
         .groupBy("user", "chart")
         .agg(F.count("*").alias("own"))
     )
-    depth, first = F.col("own") + count, F.col("first")
-    positions = (
-        in_charts.withColumn(
-            "first", F.explode(F.sequence(F.lit(1), depth, F.lit(POSITIONS_PER_ROW)))
-        )
-        .repartition("user", "first")
-        .withColumn(
-            "rank", F.explode(F.sequence(first, F.least(depth, first + POSITIONS_PER_ROW - 1)))
-        )
-    )
+    entries = charts.select(F.struct("chart", "rank").alias("place"), "item", "share", "overall")
     taste = F.when(F.col("chart") != _EVERYTHING, F.col("own") * F.col("share")).otherwise(0.0)
     weights = (
-        positions.join(charts, ["chart", "rank"])
-        .select("user", "item", (taste + PRIOR_ITEMS * F.col("overall_share")).alias("weight"))
+        join_dimension(_places_to_score(own, count), entries, "place", "inner")
+        .select("user", "item", (taste + PRIOR_ITEMS * F.col("overall")).alias("weight"))
         .join(used, ["user", "item"], "left_anti")
         .groupBy("user", "item")
         .agg(F.max("weight").alias("weight"))
     )
     best = top_per_group(weights, ["user"], [F.desc("weight"), F.col("item")], count, "position")
-    score = F.col("weight") / (F.col("count") + PRIOR_ITEMS)
-    return best.join(used.groupBy("user").count(), "user").select(
-        "user", "position", "item", score.alias("score")
+    score = F.col("weight") / (F.col("own") + PRIOR_ITEMS)
+    in_all = own.where(F.col("chart") == _EVERYTHING)
+    return best.join(in_all, "user").select("user", "position", "item", score.alias("score"))
+
+
+def _places_to_score(own: DataFrame, count: int) -> DataFrame:
+    """Repeat each user's chart for every ``place`` in it that could make their list."""
+    depth, first = F.col("own") + count, F.col("first")
+    ranks = F.sequence(first, F.least(depth, first + POSITIONS_PER_ROW - 1))
+    return (
+        own.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(POSITIONS_PER_ROW))))
+        .repartition("user", "first")
+        .withColumn("rank", F.explode(ranks))
+        .withColumn("place", F.struct("chart", "rank"))
     )
 
 
@@ -80,5 +82,5 @@ def _charts(used: DataFrame, categories: DataFrame) -> DataFrame:
         "rank",
         "item",
         (F.col("users") / F.col("chart_users")).alias("share"),
-        (F.col("users") / all_users).alias("overall_share"),
+        (F.col("users") / all_users).alias("overall"),
     )

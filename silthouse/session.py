@@ -27,6 +27,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Every load runs the same few hundred generated classes; keep them across streams.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),

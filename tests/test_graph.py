@@ -12,7 +12,9 @@ from tests.support import bag, duck, frame
 LINKS = "src BIGINT, dst BIGINT, weight BIGINT"
 
 
-def test_page_rank_equals_matrix_iteration_with_dead_ends_and_unreached_nodes(spark):
+@pytest.mark.parametrize("piece_size", [1, 1000])
+def test_page_rank_equals_matrix_iteration_despite_dead_ends(spark, monkeypatch, piece_size):
+    monkeypatch.setattr(graph, "LINKS_PER_PIECE", piece_size)
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (1, 3, 5), (2, 1, 1), (2, 4, 1)]
     weights = np.zeros((5, 5))
     for src, dst, weight in links:
