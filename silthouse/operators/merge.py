@@ -18,7 +18,7 @@ CHANGE = "_change"
 INSERT, UPDATE, DELETE, UNCHANGED, ABSENT = "insert", "update", "delete", "unchanged", "absent"
 
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever the key's type.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def marked(rows: DataFrame, change: str) -> DataFrame:
