@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from silthouse import music
+from silthouse.plans.audit import audit_history
 from silthouse.plans.ingest import Landing
 from silthouse.plans.warehouse import Warehouse
 from silthouse.session import build_session
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             warehouse.rebuild()
         case "compact":
             warehouse.compact()
+        case "audit":
+            _audit(warehouse)
         case "reset":
             warehouse.watermarks.seed([warehouse.tables[name] for name in args.tables])
 
@@ -58,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("gold", help="take unseen silver loads into gold")
     jobs.add_parser("rebuild", help="restore lost silver and gold tables from bronze")
     jobs.add_parser("compact", help="fold each table's increments into one")
+    jobs.add_parser("audit", help="check gold against silver and itself; fail if it is unsound")
     reset = jobs.add_parser("reset", help="make the next ingestion of some tables a full load")
     reset.add_argument("tables", nargs="+", choices=[spec.name for spec in music.TABLES])
     return parser
@@ -74,6 +78,13 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, Source]
     }
 
 
+def _audit(warehouse: Warehouse) -> None:
+    broken = audit_history(warehouse).where("violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{table}: {n} violate '{rule}'" for table, rule, n in broken))
+    print("history is sound")
+
+
 def _report(landings: Sequence[Landing]) -> None:
     for landing in landings:
         print(f"{landing.table}: {landing.batch_name or 'nothing new'}")

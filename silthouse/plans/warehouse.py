@@ -71,8 +71,10 @@ class Warehouse:
         return landings
 
     def set_up(self) -> None:
-        """Create the bronze location and seed the watermarks of tables that have none."""
+        """Create the bronze location and the namespaces, and seed the missing watermarks."""
         (self.root / "bronze").create()
+        for layer in ("silver", "gold") if self.catalog else ():
+            self._namespace(layer)
         self.watermarks.seed(self.tables.values(), keep_existing=True)
 
     def ingest(
@@ -126,7 +128,7 @@ class Warehouse:
         concurrently(self.spark, call, jobs)
 
     def catch_up_gold(self, run_time: datetime | None = None) -> None:
-        """Take silver's present state into gold, for gold that runs on a schedule of its own."""
+        """Load gold alone, on a schedule of its own; ``load_gold`` explains ``run_time``."""
 
         def catch_up(spec: TableSpec) -> None:
             self._load_gold(spec, run_time)
@@ -171,11 +173,14 @@ class Warehouse:
     def _load_gold(self, spec: TableSpec, run_time: datetime | None = None) -> None:
         load_gold(self.silver(spec.name), self.gold(spec.name), spec.keys, run_time, spec.tracked)
 
+    def _namespace(self, layer: str) -> str:
+        name = f"{self.catalog}_{layer}"
+        create_namespace(name, self.root / layer)
+        return name
+
     def _register(self, table: Table) -> None:
         if self.catalog and table.exists():
-            namespace = f"{self.catalog}_{table.folder.parent.name}"
-            create_namespace(namespace, table.folder.parent)
-            table.register(f"{namespace}.{table.folder.name}")
+            table.register(f"{self._namespace(table.folder.parent.name)}.{table.folder.name}")
 
 
 def _dimensions_first(tables: Sequence[TableSpec]) -> dict[str, TableSpec]:

@@ -11,8 +11,8 @@ from silthouse.functions.times import instant
 from silthouse.music import new_warehouse
 from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY
 from silthouse.operators.quality import stacked
+from silthouse.plans.audit import layer_counts
 from silthouse.plans.warehouse import Warehouse
-from silthouse.sources.bronze import has_files, read_bronze
 
 USER_EVENTS = TableSpec("events", "user_id", "ts", tie_order=("event_id", "event_type"))
 
@@ -25,25 +25,12 @@ def warehouse_initial_load(
     sources = music.sources_in(spark, data_dir)
     warehouse.run(sources, run_time)
 
-    def layer_counts(spec: TableSpec) -> DataFrame:
-        layers = {"source": sources[spec.name].rows}
-        if has_files(warehouse.bronze(spec.name)):
-            layers["bronze"] = read_bronze(warehouse.bronze(spec.name))
-            layers["silver"] = warehouse.silver(spec.name).read()
-        if warehouse.gold(spec.name).exists():
-            layers["gold"] = warehouse.gold(spec.name).read()
-            layers["current"] = layers["gold"].where(IS_CURRENT)
-        rows = stacked({layer: rows.select() for layer, rows in layers.items()}, "layer")
-        kept = {"source": True, "bronze": True, "silver": True}
-        kept |= {"gold": spec.history, "current": spec.history}
-        counts = [
-            F.when(F.lit(is_kept), F.count_if(F.col("layer") == layer)).alias(f"{layer}_rows")
-            for layer, is_kept in kept.items()
-        ]
-        watermark = instant(warehouse.watermarks.fetch(spec).value)
-        return rows.agg(*counts, watermark.alias("stored_watermark"))
+    def report(spec: TableSpec) -> DataFrame:
+        counts = layer_counts(warehouse, spec.name, sources[spec.name].rows)
+        watermark = warehouse.watermarks.fetch(spec).value
+        return counts.withColumn("stored_watermark", instant(watermark))
 
-    return stacked({spec.name: layer_counts(spec) for spec in music.TABLES})
+    return stacked({spec.name: report(spec) for spec in music.TABLES})
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

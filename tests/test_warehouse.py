@@ -2,11 +2,15 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from silthouse import cli, music
 from silthouse.config import Lookup, TableSpec, WriteMode
 from silthouse.functions.cleaning import upper_case
-from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY, period_faults
+from silthouse.functions.times import instant
+from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY
+from silthouse.operators.merge import INSERT, marked
+from silthouse.plans.audit import audit_history
 from silthouse.plans.gold import history_table, load_gold, repair_gold
 from silthouse.plans.silver import load_log, load_silver, rescued_values
 from silthouse.plans.warehouse import Warehouse
@@ -173,9 +177,8 @@ def test_a_rebuild_equals_the_loads_down_to_surrogate_keys(spark, folder, data_d
     for spec in specs:
         assert bag(rebuilt.silver(spec.name).read()) == bag(loaded.silver(spec.name).read())
         if spec.history:
-            gold = loaded.gold(spec.name).read()
-            assert bag(rebuilt.gold(spec.name).read()) == bag(gold)
-            assert period_faults(gold, spec.keys, START, END).isEmpty()
+            assert bag(rebuilt.gold(spec.name).read()) == bag(loaded.gold(spec.name).read())
+    assert_rows(audit_history(loaded).select("violations"), *[(0,)] * 16)
 
 
 def test_loads_go_on_from_a_rebuild(warehouse):
@@ -251,12 +254,21 @@ def test_a_repair_closes_only_stale_open_versions(spark, folder):
         (4, 7, True, day(1), None),
     ]
     damaged = frame(spark, f"items_sk BIGINT, id INT, {IS_CURRENT} BOOLEAN, {times}", *rows)
-    gold.apply(damaged.selectExpr("*", "'insert' AS _change"))
+    gold.apply(marked(damaged, INSERT))
     assert repair_gold(gold, "id").updated == 1
     assert_rows(gold.read(), (1, None, False, day(1), day(3)), *rows[1:])
     assert repair_gold(gold, "id").updated == 0
 
 
+def test_the_audit_finds_a_version_appended_behind_the_loads_back(warehouse):
+    land(warehouse.bronze("items"), day(1), SCHEMA, (1, "a", day(1)))
+    warehouse.refresh()
+    gold = warehouse.gold("items")
+    stray = {"name": F.lit("other"), START: instant(day(2)), END: instant(day(3))}
+    gold.apply(marked(gold.read().withColumns(stray), INSERT))
+    assert_rows(audit_history(warehouse).select("table_name", "violations"), *[("items", 1)] * 4)
+
+
 def test_the_command_line_loads_resets_and_reloads(spark, folder, small_data, capsys):
     def silthouse(*arguments):
         cli.main(["--location", folder.path, "--catalog", "music", *arguments], spark)
@@ -269,3 +281,4 @@ def test_the_command_line_loads_resets_and_reloads(spark, folder, small_data, ca
     for job in ("silver", "gold", "compact"):
         silthouse(job)
     assert bag(spark.table("music_gold.dim_user")) == users != bag([])
+    assert silthouse("audit") == "history is sound\n"
