@@ -142,18 +142,20 @@ def _move_nodes(links: DataFrame, scratch: Folder) -> tuple[DataFrame, bool]:
 
 def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Add ``best``: the community, a neighbour's or its own, where a node adds most modularity."""
-    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-    offers = join_dimension(members, volumes, "group").selectExpr(
-        "node AS dst", "group AS offer", "volume"
-    )
+    offers = members.selectExpr("node", "group AS offer", "degree")
     staying = members.selectExpr("node AS src", "node AS dst", "0 AS weight")
+    neighbours = links.where("src != dst").unionByName(staying)
+    pulls = (
+        join_dimension(neighbours, offers.selectExpr("node AS dst", "offer"), "dst")
+        .groupBy(F.col("src").alias("node"), "offer")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    volumes = offers.groupBy("offer").agg(F.sum("degree").alias("volume"))
     is_own = F.col("offer") == F.col("group")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (others / total)
     return (
-        join_dimension(links.where("src != dst").unionByName(staying), offers, "dst", "inner")
-        .groupBy(F.col("src").alias("node"), "offer", "volume")
-        .agg(F.sum("weight").alias("pull"))
+        join_dimension(pulls, volumes, "offer", unjoined=offers)
         .join(members, "node")
         .groupBy("node", "degree", "group")
         .agg(F.max(F.struct(gain, is_own, "offer"))["offer"].alias("best"))

@@ -72,7 +72,8 @@ def versions_from(
 def with_validity(changes: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Make every row a version that starts at ``at`` and ends when its key's next one starts."""
     end = F.lead(at).over(Window.partitionBy(*keys).orderBy(at))
-    return changes.withColumns({IS_CURRENT: end.isNull(), START: F.col(at), END: end})
+    periods = open_versions(changes, F.col(at)).withColumn(END, end)
+    return periods.withColumn(IS_CURRENT, F.isnull(END))
 
 
 def with_prehistory(history: DataFrame, keys: Sequence[str]) -> DataFrame:

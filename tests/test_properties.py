@@ -14,6 +14,7 @@ KEYS = st.sampled_from([None, 1, 2, 3])
 TEXTS = st.sampled_from([None, "", "a", "b"])
 NAMES = st.none() | st.lists(st.sampled_from(["a", "b", "A", "id", None]), max_size=3)
 STATEMENTS = st.tuples(st.sampled_from(["insert", "update", "other"]), NAMES, KEYS, TEXTS, TEXTS)
+DAYS = st.sampled_from([day(number) for number in range(1, 5)])
 BIG_KEYS = st.integers(-(2**63), 2**63 - 1)
 
 
@@ -73,7 +74,7 @@ def test_surrogate_keys_are_unique_and_the_same_load_by_load_or_at_once(spark):
 
 
 @FEW
-@given(events=st.lists(st.tuples(KEYS, st.integers(1, 4).map(day), TEXTS), min_size=25))
+@given(events=st.lists(st.tuples(KEYS, DAYS, TEXTS), min_size=25))
 def test_moves_are_counted_within_and_across_blocks(spark, events):
     numbered = [(time, number, key, state) for number, (key, time, state) in enumerate(events)]
     moves, last = [], {}
