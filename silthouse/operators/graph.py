@@ -76,7 +76,7 @@ def _flows_with_pool(links: DataFrame, scratch: Folder) -> DataFrame:
     return real.union(nodes.select(*spread)).union(links.sparkSession.range(1).select(*kept))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, within: Folder | None = None) -> DataFrame:
     """``node``, ``group`` (its component's least node) and ``size``. A self-link keeps a lone node.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
@@ -96,7 +96,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             undirected = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
             links, left = materialize_measured(undirected.distinct(), scratch, links=F.count("*"))
             if not left["links"]:
-                return _named_groups(merges, scratch)
+                return materialize(_named_groups(merges, scratch), within)
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def communities(links: DataFrame) -> DataFrame:
             members, any_merged = _move_nodes(links, scratch)
             merges.append(members.select("node", "group"))
             if not any_merged:
-                return _named_groups(merges, scratch)
+                return materialize(_named_groups(merges, scratch))
             links = _contracted(links, merges[-1])
 
 
@@ -177,10 +177,8 @@ def _named_groups(merges: list[DataFrame], scratch: Folder) -> DataFrame:
     groups = merges[-1]
     for earlier in reversed(merges[:-1]):
         later = groups.selectExpr("node AS group", "group AS final")
-        groups = earlier.join(later, "group", "left").select(
-            "node", F.coalesce("final", "group").alias("group")
-        )
-    groups = materialize(groups, scratch)
+        followed = join_dimension(earlier, later, "group")
+        groups = materialize(followed.selectExpr("node", "nvl(final, group) AS group"), scratch)
     names = groups.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     named = join_dimension(groups, names, "group")
-    return materialize(named.selectExpr("node", "name AS group", "size"))
+    return named.selectExpr("node", "name AS group", "size")

@@ -37,6 +37,12 @@ def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> Data
     return _number_blocks(blocked, [], ["_block"], [load, key], name).drop("_block")
 
 
+def number_within(rows: DataFrame, group: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each non-null group's rows from 1 without gaps, in a fixed but shuffled order."""
+    blocked = rows.withColumn("_block", _hash_block(keys))
+    return _number_blocks(blocked, [group], ["_block"], keys, name).drop("_block")
+
+
 def rank_within(rows: DataFrame, group: str, count: str, key: str, name: str) -> DataFrame:
     """Number each non-null group's rows from 1 by a falling count; ties get a fixed order."""
     blocks = {"_tier": -F.col(count), "_block": _hash_block([key])}

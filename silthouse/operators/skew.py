@@ -16,6 +16,13 @@ MAX_SHARES = 8192
 # With this many buckets to a share, repeating the hot ones adds at most a sixteenth to a dimension.
 BUCKETS_PER_SHARE = 32
 ROWS_PER_CUT = 8
+# Keys of eight bytes each, so this bounds a broadcast of them to a few tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """A column of ``count`` 64-bit keys, marked for broadcast only if that is safe."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

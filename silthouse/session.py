@@ -66,10 +66,11 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage like ``checkpoint()``, and also gives Spark the true size, so that it can
-    decide before any shuffle whether the rows are small enough to broadcast.
+    decide before any shuffle whether the rows are small enough to broadcast. Intermediate rows go
+    ``within`` a draft and are freed with it. Others are freed when the application ends.
     """
     spark = rows.sparkSession
-    target = (within or shared_folder(spark)) / f"rows_{uuid4().hex[:12]}"
+    target = (within or shared_folder(spark).temporary()) / f"rows_{uuid4().hex[:12]}"
     rows.write.parquet(target.path)
     return spark.read.schema(rows.schema).parquet(target.path)
 

@@ -79,11 +79,14 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         with self.draft() as draft:
             stream = self._files.create(draft._path, False)
             try:
-                stream.write(bytearray(json.dumps(value), "utf-8"))
+                stream.write(bytearray(content))
             finally:
                 stream.close()
             draft.publish_as(self / name)
@@ -92,8 +95,8 @@ class Folder:
     def draft(self) -> Iterator[Folder]:
         """A fresh path below this folder that Spark's readers do not list.
 
-        Whatever has not been published from it by the end of the block is removed. This is the
-        only place in the library that removes anything.
+        Whatever has not been published from it by the end of the block is removed. Drafts and
+        ``temporary`` folders are all that the library ever removes.
         """
         draft = self / f"_draft-{uuid4().hex}"
         try:
@@ -101,6 +104,12 @@ class Folder:
         finally:
             self._files.delete(draft._path, True)
 
+    def temporary(self) -> Folder:
+        """A fresh folder below this one, which is removed when the application ends."""
+        folder = (self / f"temporary-{uuid4().hex}").create()
+        self._files.deleteOnExit(folder._path)
+        return folder
+
     def publish_as(self, target: Folder) -> None:
         """Rename to a path that must not exist yet."""
         target.parent.create()
