@@ -94,7 +94,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", find_secrets(F.col("text")).alias("found")).select(
+    return docs.select("doc_id", find_secrets("text").alias("found")).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

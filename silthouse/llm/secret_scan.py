@@ -73,12 +73,12 @@ _SCAN_BLOCK = 256
 
 
 def find_secrets(
-    text: Column,
+    text: Column | str,
     forms: Sequence[KnownForm] = KNOWN_FORMS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> Column:
-    """An array of the whole text's spans: ``kind``, ``start`` and ``end`` (exclusive) code points.
+    """A whole text's spans: ``start`` and ``end`` (exclusive) in code points, and ``kind``.
 
     Spans are ordered by start, then by kind as listed, and those of different kinds may overlap.
     The allow list applies to the character classes only. A null or empty text has no spans, and
@@ -94,8 +94,9 @@ def find_secrets(
     return F.transform(ordered, lambda span: span.dropFields("precedence"))
 
 
-def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
+def redact(text: Column | str, spans: Column, marker: str = REDACTED) -> Column:
     """The text with one marker for each run of overlapping spans. Null stays null."""
+    text = F.col(text) if isinstance(text, str) else text
 
     def rebuild(spans: Column, wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -118,7 +119,7 @@ def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
     return _let(redacted, spans)
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column | str, alphabet: str, window: int) -> Column:
     """The greatest entropy, in bits per character, of any window of a string over the alphabet.
 
     With counts ``c`` in a window ``w``, it is ``log2(w) - sum(c * log2(c)) / w``. Each step changes
