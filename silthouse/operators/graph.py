@@ -6,7 +6,7 @@ That scratch space is freed when the result has been written.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.operators.merge import join_on_keys
@@ -18,11 +18,6 @@ ITERATIONS_PER_WRITE = 5
 # A hub's outgoing links are joined to its score in pieces of about this many.
 LINKS_PER_PIECE = 10_000
 
-# Neighbours that all move at once can chase each other for ever, so a quarter sits each sweep out.
-RESTING_ONE_IN = 4
-MAX_SWEEPS = 10
-SETTLED_SHARE = 0.02
-
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank as ``node`` and ``score``. Dead ends share their score among all."""
@@ -103,62 +98,95 @@ def communities(links: DataFrame) -> DataFrame:
     """``node``, ``group`` (its community's least node) and ``size``, ignoring direction.
 
     The Louvain method (Blondel et al., 2008) with all nodes moving in parallel: nodes join the
-    neighbouring community that raises modularity most, communities become nodes, and so on until
-    none merge. Modularity discounts what a hub attracts by mere size, so hubs do not glue all
-    communities together.
+    neighbouring community that raises modularity most, until it stops rising. Then communities
+    become nodes, and so on until none merge. Modularity discounts what a hub attracts by mere size,
+    so hubs do not glue all communities together.
     """
     with shared_folder(links.sparkSession).draft() as scratch:
         both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
         links, merges = links.selectExpr(both_ways, "weight"), []
-        while True:
+        for level in count():
             summed = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
             links = materialize(summed, scratch)
-            members, any_merged = _move_nodes(links, scratch)
+            members, any_merged = _move_nodes(links, level, scratch)
             merges.append(members.select("node", "group"))
             if not any_merged:
                 return materialize(_named_groups(merges, scratch))
             links = _contracted(links, merges[-1])
 
 
-def _move_nodes(links: DataFrame, scratch: Folder) -> tuple[DataFrame, bool]:
-    """Sweep from one community per node until few nodes would move; also say if any merged."""
+def _move_nodes(links: DataFrame, level: int, scratch: Folder) -> tuple[DataFrame, bool]:
+    """Sweep from one community per node while modularity rises; also say if any nodes merged.
+
+    Moves that each gain may lose together. If the very first sweep does, it is tried again with
+    half of its moves, and so on down to the best one alone, which always gains.
+    """
     alone = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members, graph = materialize_measured(
-        alone.withColumn("group", F.col("node")), scratch, nodes=F.count("*"), total=F.sum("degree")
+        alone.withColumn("group", F.col("node")), scratch, total=F.sum("degree")
     )
-    for sweep in range(MAX_SWEEPS):
-        resting = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
-        moved = _best_groups(links, members, graph["total"] or 1).select(
-            "node",
-            "degree",
-            F.when(resting, F.col("group")).otherwise(F.col("best")).alias("group"),
-            (F.col("best") != F.col("group")).alias("restless"),
+    seeds, wants_to_move = count(), F.col("best") != F.col("group")
+
+    def weigh(members: DataFrame) -> tuple[DataFrame, dict]:
+        best = _best_moves(move_options(links, members), graph["total"] or 1, (level, next(seeds)))
+        # An exact sum, so that rounding cannot pass for a rise.
+        modularity = F.sum(F.col("held").cast("decimal(38, 9)"))
+        return materialize_measured(
+            best, scratch, modularity=modularity, moves=F.count_if(wants_to_move)
         )
-        members, state = materialize_measured(moved, scratch, restless=F.count_if("restless"))
-        if state["restless"] <= SETTLED_SHARE * graph["nodes"]:
+
+    (members, state), moves, any_merged = weigh(members), wants_to_move, False
+    while state["moves"]:
+        group = F.when(moves, F.col("best")).otherwise(F.col("group"))
+        moved, outcome = weigh(members.select("node", "degree", group.alias("group")))
+        if outcome["modularity"] > state["modularity"]:
+            members, state, moves, any_merged = moved, outcome, wants_to_move, True
+        elif any_merged:
             break
-    return members, members.select("group").distinct().count() < graph["nodes"]
+        else:
+            state["moves"] //= 2
+            moves = wants_to_move & _among_best(members.where(wants_to_move), state["moves"])
+    return members, any_merged
+
+
+def _among_best(movers: DataFrame, wanted: int) -> Column:
+    """True for the move that gains most, and for about ``wanted`` of the moves in all."""
+    total, best = movers.agg(F.count("*"), F.max(F.struct("gain", "node"))["node"]).first()
+    return (F.col("node") == best) | (F.pmod(F.xxhash64("node"), F.lit(total)) < wanted - 1)
 
 
-def _best_groups(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Add ``best``: the community, a neighbour's or its own, where a node adds most modularity."""
-    offers = members.selectExpr("node", "group AS offer", "degree")
+def move_options(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member with every community on ``offer``, its own too, and that one's ``pull`` and ``volume``."""
+    offers = members.selectExpr("node AS dst", "group AS offer")
     staying = members.selectExpr("node AS src", "node AS dst", "0 AS weight")
-    neighbours = links.where("src != dst").unionByName(staying)
-    pulls = (
-        join_dimension(neighbours, offers.selectExpr("node AS dst", "offer"), "dst")
-        .groupBy(F.col("src").alias("node"), "offer")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    volumes = offers.groupBy("offer").agg(F.sum("degree").alias("volume"))
-    is_own = F.col("offer") == F.col("group")
+    neighbours = links.where("src != dst").unionByName(staying).withColumnRenamed("src", "node")
+    offered = join_dimension(neighbours, offers, "dst")
+    pulls = offered.groupBy("node", "offer").agg(F.sum("weight").alias("pull"))
+    volumes = members.groupBy(F.col("group").alias("offer")).agg(F.sum("degree").alias("volume"))
+    # A hub is hot twice: all its neighbours are offered its community, and it is offered theirs.
+    sized = join_dimension(pulls, volumes, "offer", unjoined=offered)
+    by_neighbour = neighbours.selectExpr("dst AS offer", "node")
+    return join_dimension(sized, members, "node", unjoined=by_neighbour)
+
+
+def _best_moves(options: DataFrame, total: int, seed: tuple) -> DataFrame:
+    """Each node's ``best`` community, its ``gain`` there, and the modularity ``held`` so far.
+
+    Communities are put in a random order by the seed, and a node may only move down that order, so
+    that no two ever swap places. Modularity is in units of one over the ``total`` weight.
+    """
+    is_own, seeds = F.col("offer") == F.col("group"), [F.lit(number) for number in seed]
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / total)
+    worth = F.col("pull") - F.col("degree") * (others / total)
+    held = F.max(F.when(is_own, worth))
     return (
-        join_dimension(pulls, volumes, "offer", unjoined=offers)
-        .join(members, "node")
+        options.where(F.xxhash64("offer", *seeds) <= F.xxhash64("group", *seeds))
         .groupBy("node", "degree", "group")
-        .agg(F.max(F.struct(gain, is_own, "offer"))["offer"].alias("best"))
+        .agg(
+            F.max(F.struct(worth, is_own, "offer"))["offer"].alias("best"),
+            (F.max(worth) - held).alias("gain"),
+            held.alias("held"),
+        )
     )
 
 

@@ -7,7 +7,8 @@ import pytest
 
 from silthouse.operators import graph
 from silthouse.queries import networks, networks_sql
-from tests.support import bag, duck, frame
+from tests.support import bag, duck, frame, settings
+from tests.test_physical_plans import AS_IF_LARGE, largest_task_share
 
 LINKS = "src BIGINT, dst BIGINT, weight BIGINT"
 
@@ -44,6 +45,19 @@ def test_communities_are_not_glued_together_by_a_hub(spark):
     assert bag(found.drop("size")) == bag((node, c[0]) for c in cliques for node in c)
 
 
+def test_separate_pairs_are_exactly_the_communities(spark):
+    pairs = spark.range(1000).selectExpr("2 * id AS src", "2 * id + 1 AS dst", "50L AS weight")
+    assert bag(graph.communities(pairs)) == bag((node, node // 2 * 2, 2) for node in range(2000))
+
+
+def test_the_hub_of_a_star_is_spread_over_tasks(spark):
+    spokes = spark.range(1, 20_000).selectExpr("0L AS src", "id AS dst", "1L AS weight")
+    links = spokes.union(spokes.select("dst", "src", "weight"))
+    members = spark.range(20_000).selectExpr("id AS node", "1L AS degree", "id AS group")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_task_share(graph.move_options(links, members)) < 2 / 32
+
+
 def test_no_links_give_no_communities(spark):
     assert graph.communities(frame(spark, LINKS)).isEmpty()
 
