@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 RIDGE_PENALTY = 0.01
 
 
-def fit_probability(training: DataFrame, features: str, label: str) -> Column:
+def fit_probability(
+    training: DataFrame, features: str, label: str, max_iterations: int = 1000
+) -> Column:
     """Fit a logistic regression on an array of numbers, and return it as a column expression.
 
     An expression is scored in generated code and needs no model object on the executors. If the
-    training rows lack one of the outcomes, it is their smoothed base rate.
+    training rows lack one of the outcomes, it is their smoothed base rate. Fitting goes on until
+    the loss settles; if that takes ``max_iterations``, it is an error rather than a poor model.
     """
     size, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, size):
@@ -21,6 +24,9 @@ def fit_probability(training: DataFrame, features: str, label: str) -> Column:
         array_to_vector(F.col(features)).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=30, tol=1e-4).fit(examples)
+    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=max_iterations, tol=1e-4)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"the model of {label} did not converge in {max_iterations} steps")
     terms = [F.col(features)[index] * float(w) for index, w in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from silthouse.operators.latest import top_per_group
 from silthouse.operators.numbering import rank_within
 from silthouse.operators.star import join_dimension
-from silthouse.session import materialize
+from silthouse.session import materialize, shared_folder
+from silthouse.sources.folders import Folder
 
 # Overall popularity counts for as much as this many of a user's own items.
 PRIOR_ITEMS = 5.0
@@ -30,13 +31,15 @@ def recommend(used: DataFrame, categories: DataFrame, count: int = 10) -> DataFr
     only its first ``n + count`` can make the list, and scoring those gives the exact best of all
     items without ever pairing all users with all items.
     """
-    used = materialize(used.select("user", "item").distinct())
-    charts = materialize(_charts(used, categories))
-    own = materialize(
-        join_dimension(used, charts.select("item", "chart"), "item", "inner")
-        .groupBy("user", "chart")
-        .agg(F.count("*").alias("own"))
-    )
+    with shared_folder(used.sparkSession).draft() as scratch:
+        used = materialize(used.select("user", "item").distinct(), scratch)
+        charts = materialize(_charts(used, categories, scratch), scratch)
+        charted = join_dimension(used, charts.select("item", "chart"), "item", "inner")
+        own = materialize(charted.groupBy("user", "chart").agg(F.count("*").alias("own")), scratch)
+        return materialize(_best_unused(used, charts, own, count))
+
+
+def _best_unused(used: DataFrame, charts: DataFrame, own: DataFrame, count: int) -> DataFrame:
     entries = charts.select(F.struct("chart", "rank").alias("place"), "item", "share", "overall")
     taste = F.when(F.col("chart") != _EVERYTHING, F.col("own") * F.col("share")).otherwise(0.0)
     weights = (
@@ -64,7 +67,7 @@ def _places_to_score(own: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _charts(used: DataFrame, categories: DataFrame) -> DataFrame:
+def _charts(used: DataFrame, categories: DataFrame, scratch: Folder) -> DataFrame:
     """Each item's ``rank`` and ``share`` of users in the overall chart and in its category's."""
     own_chart = F.concat(F.lit("category "), F.col("category").cast("string"))
     entries = materialize(
@@ -72,7 +75,8 @@ def _charts(used: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .join(categories, "item", "left")
         .select("item", "users", F.explode(F.array(F.lit(_EVERYTHING), own_chart)).alias("chart"))
-        .where("chart IS NOT NULL")
+        .where("chart IS NOT NULL"),
+        scratch,
     )
     sizes = entries.groupBy("chart").agg(F.sum("users").alias("chart_users"))
     all_users = sizes.where(F.col("chart") == _EVERYTHING).select("chart_users").scalar()

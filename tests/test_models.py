@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from silthouse.operators import recommend as recommending
+from silthouse.operators.classify import fit_probability
 from silthouse.queries import models
-from tests.support import bag, duck, frame
+from silthouse.session import shared_folder
+from tests.support import bag, data_files, duck, frame
 
 
 def with_table(data_dir, folder, table, sql):
@@ -18,6 +20,20 @@ def with_table(data_dir, folder, table, sql):
     return str(folder)
 
 
+def test_a_model_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(300).selectExpr("array(id / 300, id % 7 / 7) AS x", "id + id % 7 > 99 AS y")
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_probability(rows, "x", "y", max_iterations=2)
+    assert rows.where((fit_probability(rows, "x", "y") > 0.5) == rows["y"]).count() > 285
+
+
+def test_recommending_leaves_only_its_result_behind(spark):
+    before = data_files(shared_folder(spark))
+    used = frame(spark, "user INT, item INT", (1, 1), (2, 2))
+    result = recommending.recommend(used, frame(spark, "item INT, category STRING"))
+    assert len(data_files(shared_folder(spark)).keys() - before) == len(result.inputFiles())
+
+
 def test_recommendations_are_the_best_of_all_unused_items(spark, monkeypatch):
     monkeypatch.setattr(recommending, "POSITIONS_PER_ROW", 7)
     random = Random(5)
