@@ -1,4 +1,4 @@
-"""Run the music warehouse from a shell or a scheduler: ``python -m silthouse --help``."""
+"""Run a warehouse from a shell or a scheduler: ``python -m silthouse --help``."""
 
 import argparse
 import json
@@ -6,75 +6,101 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from silthouse import music
+from silthouse.config import TableSpec
 from silthouse.plans.audit import audit_history
 from silthouse.plans.ingest import Landing
 from silthouse.plans.warehouse import Warehouse
 from silthouse.session import build_session
-from silthouse.sources.systems import JdbcSource, Source
+from silthouse.sources.folders import Folder
+from silthouse.sources.systems import JdbcSource, ParquetSource, Source
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("silthouse").setLevel(logging.INFO)
-    spark = spark or build_session()
-    warehouse = Warehouse(spark, args.location, music.TABLES, args.catalog)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("silthouse").setLevel(logging.INFO)
+    warehouse = Warehouse(spark or build_session(), args.location, args.tables, args.catalog)
     match args.job:
         case "run":
-            _report(warehouse.run(_sources(spark, args), args.run_time, args.until))
+            _report(warehouse.run(_sources(warehouse, args), args.run_time, args.until))
         case "ingest":
             warehouse.set_up()
-            _report(warehouse.ingest(_sources(spark, args), args.run_time, args.until))
+            _report(warehouse.ingest(_sources(warehouse, args), args.run_time, args.until))
         case "silver":
-            warehouse.refresh(with_gold=False)
+            warehouse.refresh(with_gold=False, run_time=args.run_time)
         case "gold":
             warehouse.catch_up_gold()
+        case "retire":
+            for table, keys in warehouse.retire(_sources(warehouse, args), args.run_time).items():
+                print(f"{table}: {keys} keys retired")
         case "rebuild":
             warehouse.rebuild()
+        case "recover":
+            print(f"restated: {', '.join(warehouse.recover()) or 'nothing'}")
         case "compact":
             warehouse.compact()
         case "audit":
             _audit(warehouse)
         case "reset":
-            warehouse.watermarks.seed([warehouse.tables[name] for name in args.tables])
+            if unknown := set(args.names) - warehouse.tables.keys():
+                raise SystemExit(f"not in the table list: {', '.join(sorted(unknown))}")
+            warehouse.watermarks.seed([warehouse.tables[name] for name in args.names])
+
+
+def table_list(argument: str) -> Sequence[TableSpec]:
+    """Tables from JSON text or a JSON file, or, if they have cleaning rules, from ``module:NAME``."""
+    if argument.endswith(".json"):
+        argument = Path(argument).read_text()
+    if argument.lstrip().startswith("["):
+        return [TableSpec.from_json(entry) for entry in json.loads(argument)]
+    return resolve_name(argument)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="silthouse", description="Load the music warehouse.")
+    parser = argparse.ArgumentParser(prog="silthouse", description="Load a warehouse.")
     parser.add_argument("--location", required=True, help="the warehouse's folder")
+    parser.add_argument("--tables", required=True, type=table_list, help=table_list.__doc__)
     parser.add_argument("--catalog", help="register tables in CATALOG_silver and CATALOG_gold")
-    jobs = parser.add_subparsers(dest="job", required=True)
+
+    timed, sourced = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    timed.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, UTC")
+    source = sourced.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="a folder with one <table>.parquet per table")
+    source.add_argument("--jdbc", type=Path, help="a JSON file of JDBC options, with the url")
+
+    job = parser.add_subparsers(dest="job", required=True).add_parser
     for extracting in (
-        jobs.add_parser("run", help="ingest, then load silver and gold"),
-        jobs.add_parser("ingest", help="land the source's new rows in bronze"),
+        job("run", parents=[sourced, timed], help="ingest, then load silver and gold"),
+        job("ingest", parents=[sourced, timed], help="land the source's new rows in bronze"),
     ):
-        source = extracting.add_mutually_exclusive_group(required=True)
-        source.add_argument("--data-dir", help="a folder with one <table>.parquet per table")
-        source.add_argument("--jdbc", type=Path, help="a JSON file of JDBC options, with the url")
-        extracting.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, UTC")
         extracting.add_argument("--until", type=datetime.fromisoformat, help="the last watermark")
-    jobs.add_parser("silver", help="merge unseen bronze loads into silver")
-    jobs.add_parser("gold", help="take unseen silver loads into gold")
-    jobs.add_parser("rebuild", help="restore lost silver and gold tables from bronze")
-    jobs.add_parser("compact", help="fold each table's increments into one")
-    jobs.add_parser("audit", help="check gold against silver and itself; fail if it is unsound")
-    reset = jobs.add_parser("reset", help="make the next ingestion of some tables a full load")
-    reset.add_argument("tables", nargs="+", choices=[spec.name for spec in music.TABLES])
+    job("silver", parents=[timed], help="merge unseen bronze loads into silver")
+    job("gold", help="take unseen silver loads into gold")
+    job("retire", parents=[sourced, timed], help="close the keys that the source no longer has")
+    job("rebuild", help="restore lost silver and gold tables from bronze")
+    job("recover", help="take in loads that came too late, restating the history")
+    job("compact", help="gather each table's small files")
+    job("audit", help="check gold against silver and itself; fail if it is unsound")
+    reset = job("reset", help="make the next ingestion of some tables a full load")
+    reset.add_argument("names", nargs="+", metavar="table")
     return parser
 
 
-def _sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, Source]:
+def _sources(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, Source]:
+    spark, tables = warehouse.spark, warehouse.tables
     if args.data_dir:
-        return music.sources_in(spark, args.data_dir)
+        folder, memory = Folder(spark, args.data_dir), warehouse.root / "source_files"
+        return {name: ParquetSource(folder / f"{name}.parquet", memory / name) for name in tables}
     options = json.loads(args.jdbc.read_text())
     url = options.pop("url")
     return {
-        t.name: JdbcSource(spark, url, f"{t.schema}.{t.name}", t.keys[0], options=options)
-        for t in music.TABLES
+        name: JdbcSource(spark, url, f"{spec.schema}.{name}", spec.keys[0], options=options)
+        for name, spec in tables.items()
     }
 
 

@@ -1,9 +1,10 @@
 """How a table is described to the warehouse. Adding a table takes one ``TableSpec`` and no code."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
+from typing import Any, Self
 
 from silthouse.functions.cleaning import Rule
 
@@ -32,6 +33,22 @@ class Lookup:
     data_type: str
 
 
+@dataclass(frozen=True)
+class Versioning:
+    """Which changes open a version, and the column, if any, at whose time it starts."""
+
+    tracked: Sequence[str] | None = None
+    ignore: Sequence[str] = ()
+    valid_from: str | None = None
+
+    def compared(self, columns: Sequence[str], keys: Sequence[str]) -> list[str] | None:
+        """Those of silver's columns that decide on a version; None if every change opens one."""
+        if not self.tracked and not self.ignore:
+            return None
+        passed_over = (*keys, *self.ignore, HASH_DIFF, INGESTED_AT)
+        return [name for name in self.tracked or columns if name not in passed_over]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One source table and its way through the layers.
@@ -49,6 +66,13 @@ class TableSpec:
         fingerprint: Whether silver rows get a ``hash_diff``.
         history: Whether every version is kept in gold.
         tracked: If given, only a change in these columns opens a gold version.
+        ignore: Columns that are no part of ``hash_diff`` and whose change alone opens no version.
+        refuse_older: Whether a row with a lower watermark than its key's stored one is dropped.
+        source_time: Whether a version starts at its watermark instead of its load, though never
+            before the version that it follows.
+        after: Tables that must hold a load before this one takes it, if the warehouse has them.
+        plain_extracts: Whether bronze holds another tool's files, which have no ``loaded_at``.
+        range_by: Those of the keys by which silver is partitioned; by default all.
     """
 
     name: str
@@ -63,11 +87,34 @@ class TableSpec:
     fingerprint: bool = True
     history: bool = True
     tracked: Sequence[str] | None = None
+    ignore: Sequence[str] = ()
+    refuse_older: bool = False
+    source_time: bool = False
+    after: Sequence[str] = ()
+    plain_extracts: bool = False
+    range_by: Sequence[str] = ()
 
     def __post_init__(self):
         object.__setattr__(self, "keys", key_list(self.keys))
         if self.history and self.mode is WriteMode.APPEND:
             raise ValueError(f"{self.name}: history needs one row per key, so not append mode")
+        if not set(self.range_by) <= set(self.keys):
+            raise ValueError(f"{self.name}: only key columns can partition a table")
+
+    @classmethod
+    def from_json(cls, entry: Mapping[str, Any]) -> Self:
+        """From an entry of a table list, which gives the look-back in hours and has no rules."""
+        fields = dict(entry)
+        return cls(
+            mode=WriteMode(fields.pop("mode", WriteMode.UPSERT)),
+            lookback=timedelta(hours=fields.pop("lookback_hours", 0)),
+            lookups=[Lookup(**lookup) for lookup in fields.pop("lookups", [])],
+            **fields,
+        )
+
+    @property
+    def versioning(self) -> Versioning:
+        return Versioning(self.tracked, self.ignore, self.watermark if self.source_time else None)
 
     @property
     def order(self) -> tuple[str, ...]:

@@ -39,7 +39,13 @@ TRACKS = TableSpec(
 )
 DATES = TableSpec("dim_date", "date_key", "cal_date", mode=WriteMode.APPEND, history=False)
 TRACK_ARTIST = Lookup(TRACKS.name, on="track_id", column="artist_id", data_type="bigint")
-PLAYS = TableSpec("fact_stream", "stream_id", "stream_timestamp", lookups=(TRACK_ARTIST,))
+PLAYS = TableSpec(
+    "fact_stream",
+    "stream_id",
+    "stream_timestamp",
+    lookups=(TRACK_ARTIST,),
+    after=(USERS.name, ARTISTS.name, TRACKS.name, DATES.name),
+)
 
 # The plays as delivered: no artist, no fingerprint and no history.
 RAW_PLAYS = replace(PLAYS, lookups=(), fingerprint=False, history=False)

@@ -6,6 +6,9 @@ from pyspark.sql.types import (
     ByteType,
     DataType,
     DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
     IntegerType,
     IntegralType,
     LongType,
@@ -22,6 +25,8 @@ RESCUED_COLUMNS = "rescued_columns"
 RESCUED_DATA = "rescued_data"
 
 _INTEGERS = [ByteType(), ShortType(), IntegerType(), LongType()]
+_FLOATS = [FloatType(), DoubleType()]
+_MAX_DECIMAL_DIGITS = 38
 
 # The text forms that count as a value of a type. Spark's casts alone would also take a bare year
 # for a date, or quietly drop a zone offset.
@@ -44,7 +49,7 @@ def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def widened(known: StructType, arriving: StructType) -> StructType:
-    """The known schema, with integers as wide as they now come, and then the new columns."""
+    """The known schema, with numbers as wide as they now come, and then the new columns."""
     old, new = _types(known), _types(arriving)
     kept = [
         StructField(field.name, _wider(field.dataType, new.get(field.name.lower())))
@@ -85,8 +90,14 @@ def _types(schema: StructType) -> dict[str, DataType]:
 
 
 def _wider(known: DataType, arriving: DataType | None) -> DataType:
-    if known in _INTEGERS and arriving in _INTEGERS:
-        return max(known, arriving, key=_INTEGERS.index)
+    for ladder in (_INTEGERS, _FLOATS):
+        if known in ladder and arriving in ladder:
+            return max(known, arriving, key=ladder.index)
+    if isinstance(known, DecimalType) and isinstance(arriving, DecimalType):
+        scale = max(known.scale, arriving.scale)
+        digits = scale + max(kind.precision - kind.scale for kind in (known, arriving))
+        if digits <= _MAX_DECIMAL_DIGITS:
+            return DecimalType(digits, scale)
     return known
 
 

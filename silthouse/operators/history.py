@@ -40,6 +40,12 @@ def transitions(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[
     return lined_up.where(F.col(CHANGED) & F.isnotnull(PREVIOUS)).drop(CHANGED)
 
 
+def without_setbacks(log: DataFrame, keys: Sequence[str], at: str, sequence: str) -> DataFrame:
+    """The rows whose ``sequence`` column, null being lowest, is not below an earlier one's."""
+    reached = F.max(sequence).over(Window.partitionBy(*keys).orderBy(at))
+    return log.withColumn(PREVIOUS, reached).where(F.equal_null(sequence, PREVIOUS)).drop(PREVIOUS)
+
+
 def build_history(
     log: DataFrame,
     keys: Sequence[str],
@@ -87,6 +93,13 @@ def open_versions(rows: DataFrame, start: Column) -> DataFrame:
     return rows.withColumns({IS_CURRENT: F.lit(True), START: start, END: instant(None)})
 
 
+def not_before_predecessors(opened: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """New versions, each starting no earlier than the current one of its key."""
+    floors = current_versions(history).select(*keys, F.col(START).alias("_floor"))
+    paired = join_on_keys(floors, opened, keys, "right").select("new.*", "_floor")
+    return paired.withColumn(START, F.greatest(START, "_floor")).drop("_floor")
+
+
 def expire_superseded(history: DataFrame, opened: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current versions that new ones replace, each ending where its successor starts."""
     successors = opened.select(*keys, START)
@@ -102,7 +115,7 @@ def expire_stale(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _closed(versions: DataFrame) -> DataFrame:
-    ended = versions.withColumns({IS_CURRENT: F.lit(False), END: F.col("_next_start")})
+    ended = versions.withColumns({IS_CURRENT: F.lit(False), END: F.greatest(START, "_next_start")})
     return ended.drop("_next_start")
 
 
@@ -134,14 +147,20 @@ def versions_of(history: DataFrame, key: Mapping[str, Any]) -> DataFrame:
     return history.orderBy(START)
 
 
-def version_metrics(history: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
-    """One row: versions, keys, current and expired counts, and mean version age in days."""
+def key_metrics(history: DataFrame, keys: Sequence[str], today: date, *more: Column) -> DataFrame:
+    """Per key: its ``versions``, those ``open``, their age in ``days``, and ``more`` aggregates."""
     age = F.datediff(F.coalesce(F.col(END).cast("date"), F.lit(today)), F.col(START).cast("date"))
-    per_key = history.groupBy(*keys).agg(
+    return history.groupBy(*keys).agg(
         F.count("*").alias("versions"),
         F.count_if(IS_CURRENT).alias("open"),
         F.sum(age).alias("days"),
+        *more,
     )
+
+
+def version_metrics(history: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
+    """One row: versions, keys, current and expired counts, and mean version age in days."""
+    per_key = key_metrics(history, keys, today)
     versions, still_open = (F.coalesce(F.sum(name), F.lit(0)) for name in ("versions", "open"))
     return per_key.agg(
         versions.alias("total_versions"),
@@ -152,6 +171,15 @@ def version_metrics(history: DataFrame, keys: Sequence[str], today: date) -> Dat
     )
 
 
+def restatements(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions, by key and start, that were ``restated``: ``added`` or ``end_changed``."""
+    identity = [*keys, START]
+    pairs = join_on_keys(before.select(*identity, END), after.select(*identity, END), identity, "right")
+    has_new_end = ~F.equal_null(f"old.{END}", f"new.{END}")
+    kind = F.when(F.isnull(f"old.{START}"), "added").when(has_new_end, "end_changed")
+    return pairs.select("new.*", kind.alias("restated")).where("restated IS NOT NULL").drop(END)
+
+
 def column_changes(
     log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]
 ) -> DataFrame:
@@ -177,9 +205,10 @@ def column_changes(
 def period_faults(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """One row per validity period and fault: ``inverted``, ``unclosed``, ``overlap`` or ``gap``.
 
-    A key's periods must have distinct starts. Sound history gives no rows.
+    Of a key's periods with the same start, the shorter comes first. Sound history gives no rows.
     """
     ends, next_start = F.col(end), F.col("next_start")
+    in_order = Window.partitionBy(*keys).orderBy(start, ends.asc_nulls_last())
     in_itself = F.when(ends < F.col(start), "inverted")
     against_next = (
         F.when(ends.isNull() & next_start.isNotNull(), "unclosed")
@@ -187,9 +216,7 @@ def period_faults(periods: DataFrame, keys: Sequence[str], start: str, end: str)
         .when(ends < next_start, "gap")
     )
     return (
-        periods.withColumn(
-            "next_start", F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
-        )
+        periods.withColumn("next_start", F.lead(start).over(in_order))
         .withColumn("fault", F.explode(F.array(in_itself, against_next)))
         .where("fault IS NOT NULL")
         .select(*keys, start, "fault", end, "next_start")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silthouse.functions.comparison import quoted
 from silthouse.operators.skew import with_ordered_block
 
 # Part of the numbering: another value gives other surrogate keys.
@@ -24,11 +25,14 @@ def number_load(rows: DataFrame, keys: Sequence[str], name: str, rows_before: in
     return rows.select(_taking_turns(keys, F.lit(rows_before)).alias(name), "*")
 
 
-def number_loads(rows: DataFrame, load: str, keys: Sequence[str], name: str) -> DataFrame:
+def number_loads(
+    rows: DataFrame, load: str, keys: Sequence[str], name: str, rows_before: int = 0
+) -> DataFrame:
     """Give the rows of many loads at once the keys that ``number_load`` gives them one by one."""
     one_row_per_load = F.broadcast(_offsets(rows, [], [load]))
     counted = rows.join(one_row_per_load, load)
-    return counted.select(_taking_turns(keys, F.col("_offset"), load).alias(name), rows["*"])
+    number = _taking_turns(keys, F.col("_offset") + rows_before, load)
+    return counted.select(number.alias(name), *map(quoted, rows.columns))
 
 
 def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from silthouse.functions.times import time_slot
 from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE
 from silthouse.operators.skew import with_ordered_block
 
-SESSION_START, SESSION_END = "session_start", "session_end"
+SESSION_START, SESSION_END, STORED_END = "session_start", "session_end", "stored_end"
 EVENTS, TOTAL = "events", "total"
 
 
@@ -40,7 +40,8 @@ def session_changes(
     """The change set that new fragments cause in a table keyed by ``key`` and session start.
 
     Spans at most the gap apart form one session. A late fragment may so extend a stored session at
-    either end, or join two of them, in which case the later one is deleted.
+    either end, or join two of them, in which case the later one is deleted. ``stored_end`` is where
+    an updated or deleted session ended before.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     spans = fragments.withColumn("_stored", F.lit(False))
@@ -70,6 +71,7 @@ def session_changes(
             F.max(SESSION_END).over(session).alias(SESSION_END),
             F.sum(EVENTS).over(session).alias(EVENTS),
             F.sum(TOTAL).over(session).alias(TOTAL),
+            F.when(F.col("_stored"), F.col(SESSION_END)).alias(STORED_END),
             change.alias(CHANGE),
         )
         .where(F.col(CHANGE).isNotNull())

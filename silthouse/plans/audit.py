@@ -23,7 +23,7 @@ def layer_counts(warehouse: Warehouse, name: str, source: DataFrame) -> DataFram
     if silver.exists():
         found["silver"] = silver.read()
     if gold.exists():
-        found |= {"gold": gold.read(), "current": current_versions(gold.read())}
+        found |= {"gold": gold.read(), "current": gold.current()}
     sizes = {layer: F.count_if(F.col("layer") == layer) for layer in LAYERS}
     if not warehouse.tables[name].history:
         sizes["gold"] = sizes["current"] = F.lit(None).cast("long")
@@ -45,13 +45,17 @@ def audit_history(warehouse: Warehouse) -> DataFrame:
 
 def _violations(warehouse: Warehouse, name: str) -> dict[str, DataFrame]:
     spec, gold = warehouse.tables[name], warehouse.gold(name)
-    versions, silver = gold.read(), warehouse.silver(name).read()
-    if spec.tracked:
-        silver = silver.select(*spec.keys, *spec.tracked)
-    compared = compare_states(current_versions(versions), silver, spec.keys)
+    versions, silver = gold.read(), warehouse.silver(name)
+    rows = silver.read()
+    if (columns := spec.versioning.compared(rows.columns, spec.keys)) is not None:
+        rows = rows.select(*spec.keys, *columns)
+    compared = compare_states(current_versions(versions), rows, spec.keys)
+    faults = period_faults(versions, spec.keys, START, END)
+    if silver.head().notes.get("has_retired_keys"):
+        faults = faults.where("fault != 'gap'")
     return {
         "current versions equal silver": compared.where(F.col("change_type") != UNCHANGED),
-        "versions meet end to start": period_faults(versions, spec.keys, START, END),
+        "versions meet end to start": faults,
         "only open versions are current": versions.where(F.col(IS_CURRENT) != F.isnull(END)),
         "surrogate keys are unique": versions.groupBy(*gold.keys).count().where("count > 1"),
     }

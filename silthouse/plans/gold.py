@@ -4,55 +4,57 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silthouse.config import INGESTED_AT, LOADED_AT, key_list
-from silthouse.functions.times import instant
+from silthouse.config import INGESTED_AT, LOADED_AT, Versioning
+from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.operators import history
-from silthouse.operators.merge import INSERT, UPDATE, marked, without_keys_of
+from silthouse.operators.conform import with_missing_columns
+from silthouse.operators.extract import as_time, greatest_watermark, in_window
+from silthouse.operators.latest import latest_per_key
+from silthouse.operators.merge import CHANGE, DELETE, INSERT, UPDATE, marked, without_keys_of
 from silthouse.operators.numbering import number_load
-from silthouse.plans.silver import load_log, state_at
+from silthouse.plans.silver import load_log, load_time, state_at
+from silthouse.sources.catalog import folder_for
 from silthouse.sources.folders import Folder
+from silthouse.sources.history_tables import HistoryTable
 from silthouse.sources.tables import Receipt, Table
 
 
-def history_table(folder: Folder) -> Table:
-    """A gold table. Its key is the surrogate key, named ``dimuser_sk`` for ``dim_user``."""
-    return Table(folder, [folder.name.replace("_", "").lower() + "_sk"])
-
-
 def load_gold(
     silver: Table,
-    gold: Table,
+    target: Folder,
     keys: str | Sequence[str],
     run_time: datetime | None = None,
-    tracked: Sequence[str] | None = None,
+    versioning: Versioning = Versioning(),
+    until: datetime = datetime.max,
 ) -> None:
     """Open a version for each silver row that is newer than gold, and expire the one it replaces.
 
-    Gold itself notes how much of silver it holds, so only later files are read, and nothing is
-    written if they hold no change. Opening and expiring are one write: no stop can leave a key with
-    two open versions. A missing gold table is created from silver's schema.
+    Gold itself notes how much of silver it holds, so only later changes are read, and nothing is
+    written if there are none. Opening and expiring are one write: no stop can leave a key with two
+    open versions. A key that was removed from silver is closed. A missing gold table is created
+    from silver's schema.
 
     Args:
         keys: The business key, as a list or as comma-separated text.
         run_time: Take only the state that silver had at this time, and start the versions then. By
             default every silver load is taken in turn, and its versions start at the load's time.
-        tracked: If given, rows that equal their open version in these columns are passed over.
+        until: Leave the loads after this time to a later call.
     """
     if not silver.exists():
         return
-    last = state_at(silver, run_time) if run_time else silver.head()
+    gold, last = HistoryTable(target, keys), state_at(silver, run_time or until)
     taken, is_newer = _resume_point(silver, gold)
     changed = _changing_increments(silver, taken, last.number)
     if gold.exists() and not changed:
         return
     for state in [last] if run_time or not changed else changed:
-        rows = silver.read_changed(taken, state).where(is_newer)
-        opened = history.open_versions(rows, instant(run_time) if run_time else F.col(INGESTED_AT))
+        changes = silver.read_changes(taken, state).where(is_newer)
+        time = instant(run_time) if run_time else F.col(INGESTED_AT)
         gold.apply(
-            _version_changes(opened, gold, key_list(keys), tracked),
+            _version_changes(changes, time, gold, versioning),
             silver_table=state.table_id,
             silver_increment=state.number,
             loaded_at=state.notes.get(LOADED_AT),
@@ -60,19 +62,55 @@ def load_gold(
         taken = state.number
 
 
-def repair_gold(gold: Table, keys: str | Sequence[str]) -> Receipt:
+def load_history(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    keys: str | Sequence[str],
+    run_time: datetime,
+    versioning: Versioning = Versioning(),
+) -> None:
+    """Keep the history of any catalog table that has the key columns and an ``ingested_at``.
+
+    The source rows whose ``ingested_at`` lies above all that the target holds open versions at the
+    run's time. Nothing is written if there are none. The target is created in its database's folder
+    if it is absent, with the surrogate key ``<target>_sk``, and can be read by its name.
+    """
+    folder = folder_for(spark, target)
+    gold, taken = HistoryTable(folder, keys, f"{folder.name}_sk"), WATERMARK_FLOOR
+    if gold.exists():
+        taken = gold.current().agg(greatest_watermark(INGESTED_AT)).first()[0]
+    elif spark.catalog.tableExists(target):
+        raise ValueError(f"{target} exists and is not a history table")
+    newer = spark.table(source).where(in_window(INGESTED_AT, taken))
+    if not (gold.exists() and newer.isEmpty()):
+        changes = marked(latest_per_key(newer, gold.business_keys, [INGESTED_AT]), INSERT)
+        gold.apply(_version_changes(changes, instant(run_time), gold, versioning))
+    gold.register(target)
+
+
+def repair_gold(gold: HistoryTable) -> Receipt:
     """Close every open version but its key's newest, touching nothing else.
 
     This mends history taken over from a loader that appended and expired in separate steps.
     """
-    return gold.apply(marked(history.expire_stale(gold.read(), key_list(keys)), UPDATE))
+    return gold.apply(marked(history.expire_stale(gold.read(), gold.business_keys), UPDATE))
+
+
+def newest_load(gold: HistoryTable) -> datetime:
+    """The last load that gold holds. If a migration noted none, the greatest ``ingested_at``."""
+    head = gold.head()
+    if head.notes.get(LOADED_AT) or not head.live_rows:
+        return load_time(head)
+    return gold.current().agg(greatest_watermark(INGESTED_AT)).first()[0]
 
 
 def version_log(silver: Table, gold: Table) -> DataFrame:
     """One row per silver load: the versions opened and expired, and gold's size afterwards."""
-    writes = gold.read_receipts(f"{LOADED_AT} TIMESTAMP_NTZ").where("inserted > 0")
+    writes = gold.read_receipts(f"{LOADED_AT} TIMESTAMP_NTZ").where("inserted + updated > 0")
+    sizes = F.max_by(F.struct("live_rows", "ranged_rows"), "number").alias("sizes")
     # This window sees one row per load.
-    so_far = Window.orderBy(LOADED_AT)
+    latest = F.last("sizes", ignorenulls=True).over(Window.orderBy(LOADED_AT))
     return (
         load_log(silver)
         .select(LOADED_AT)
@@ -81,42 +119,54 @@ def version_log(silver: Table, gold: Table) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("inserted")).alias("opened"),
             F.zeroifnull(F.sum("updated")).alias("expired"),
+            sizes,
         )
-        .withColumn("gold_rows", F.sum("opened").over(so_far))
-        .withColumn("current_rows", F.col("gold_rows") - F.sum("expired").over(so_far))
+        .withColumn("sizes", latest)
+        .withColumn("gold_rows", F.zeroifnull("sizes.live_rows"))
+        .withColumn("current_rows", F.zeroifnull("sizes.ranged_rows"))
+        .drop("sizes")
     )
 
 
 def _changing_increments(silver: Table, after: int, up_to: int) -> list[Receipt]:
-    """The receipts, oldest first, of the increments in a range that inserted or updated rows."""
+    """The receipts, oldest first, of the increments in a range that changed any row."""
     newer = takewhile(lambda receipt: receipt.number > after, silver.receipts())
-    return [r for r in newer if r.number <= up_to and (r.inserted or r.updated)][::-1]
+    return [r for r in newer if r.number <= up_to and (r.inserted or r.updated or r.deleted)][::-1]
 
 
-def _resume_point(silver: Table, gold: Table) -> tuple[int, Column]:
+def _resume_point(silver: Table, gold: HistoryTable) -> tuple[int, Column]:
     """The last silver increment that gold holds, and a test for the later rows that it lacks.
 
-    Gold notes the increment, which is exact even if load times repeat. If it was filled in another
-    way, as by a rebuild or a migration, its greatest ``ingested_at`` decides instead.
+    Gold notes the increment, which is exact even if load times repeat. If either table was filled
+    in another way, as by a rebuild or a migration, the time of gold's newest load decides instead.
     """
     head = gold.head()
     if head.notes.get("silver_table") == silver.head().table_id:
         return head.notes["silver_increment"], F.lit(True)
     if not head.live_rows:
         return 0, F.lit(True)
-    newest = gold.read().agg(F.max(INGESTED_AT)).first()[0]
+    newest = newest_load(gold)
     return state_at(silver, newest).number, F.col(INGESTED_AT) > instant(newest)
 
 
 def _version_changes(
-    opened: DataFrame, gold: Table, keys: Sequence[str], tracked: Sequence[str] | None
+    changes: DataFrame, time: Column, gold: HistoryTable, versioning: Versioning
 ) -> DataFrame:
-    stored = gold.read_for(opened, keys)
-    if tracked and stored is not None:
-        opened = without_keys_of(opened, history.current_versions(stored), [*keys, *tracked])
-    inserts = marked(number_load(opened, keys, gold.keys[0], gold.head().live_rows), INSERT)
+    """What a change set of current rows, taken at a time, does to their history."""
+    keys, stored = gold.business_keys, gold.read_for(changes)
+    rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
+    start = F.coalesce(as_time(versioning.valid_from), time) if versioning.valid_from else time
+    opened, compared = history.open_versions(rows, start), versioning.compared(rows.columns, keys)
+    if stored is not None and compared is not None:
+        known = with_missing_columns(stored, rows.schema)
+        opened = without_keys_of(opened, known, [*keys, *compared])
+    if stored is not None and versioning.valid_from:
+        opened = history.not_before_predecessors(opened, stored, keys)
+    numbered = number_load(opened, keys, gold.surrogate_key, gold.head().ever_inserted)
     if stored is None:
-        return inserts
+        return marked(numbered, INSERT)
+    removed = changes.where(F.col(CHANGE) == DELETE).select(*keys, time)
+    endings = opened.select(*keys, history.START).union(removed)
     # Without rebalancing, every task that scans gold would write a file of its few expired rows.
-    expired = history.expire_superseded(stored, opened, keys).hint("rebalance")
-    return inserts.unionByName(marked(expired, UPDATE), allowMissingColumns=True)
+    expired = history.expire_superseded(stored, endings, keys).hint("rebalance")
+    return marked(numbered, INSERT).unionByName(marked(expired, UPDATE), allowMissingColumns=True)

@@ -1,7 +1,8 @@
 """Source to bronze: land the rows past each table's watermark, and only then advance it.
 
 Delivery is at least once. After a stop between the two steps, a retry finds its batch already there
-or, if the source has moved on, lands a wider window, whose repeated rows silver ignores.
+and adds the window's rows that it lacks. If the source has moved on, the retry lands a wider window
+instead, whose repeated rows silver ignores.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,13 @@ from silthouse.config import LOADED_AT, TableSpec
 from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.operators.conform import with_missing_columns
 from silthouse.operators.extract import in_window, not_landed
-from silthouse.sources.bronze import batch_folder, batch_watermark, has_files, read_bronze
+from silthouse.sources.bronze import (
+    batch_folder,
+    batch_watermark,
+    has_files,
+    read_bronze,
+    read_paths,
+)
 from silthouse.sources.folders import Folder
 from silthouse.sources.systems import Source
 from silthouse.sources.watermarks import WatermarkStore
@@ -58,17 +65,19 @@ def land_window(
     if new <= start:
         return Landing(spec.name, old, new)
     batch = batch_folder(bronze, spec.name, max(old, new), entry)
-    if not batch.exists():
-        rows = source.window(spec.watermark, start, new)
-        for landed in _landed_since(start, bronze, archive) if spec.lookback else ():
-            recent = landed.where(in_window(spec.watermark, start, old))
-            rows = not_landed(rows, with_missing_columns(recent, rows.schema))
-        if old > WATERMARK_FLOOR:
-            # New rows lie thinly over the tasks that read the source; gather them into few files.
-            rows = rows.hint("rebalance")
-        if not _publish(rows.withColumn(LOADED_AT, instant(run_time)), bronze, batch):
-            return Landing(spec.name, old, new)
-    return Landing(spec.name, old, new, batch)
+    attempts = [attempt.path for attempt in batch.parent.glob(f"{batch.name}*")]
+    known = [read_paths(bronze.spark, attempts)] if attempts else []
+    for landed in _landed_since(start, bronze, archive) if spec.lookback else ():
+        known.append(landed.where(in_window(spec.watermark, start, old)))
+    rows = source.window(spec.watermark, start, new)
+    for landed in known:
+        rows = not_landed(rows, with_missing_columns(landed, rows.schema))
+    if old > WATERMARK_FLOOR or attempts:
+        # New rows lie thinly over the tasks that read the source; gather them into few files.
+        rows = rows.hint("rebalance")
+    target = batch.parent / f"{batch.name}-{len(attempts)}" if attempts else batch
+    has_landed = _publish(rows.withColumn(LOADED_AT, instant(run_time)), bronze, target)
+    return Landing(spec.name, old, new, batch if has_landed or attempts else None)
 
 
 def ingest_table(

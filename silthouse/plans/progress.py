@@ -1,6 +1,6 @@
 """Lets the jobs that depend on a table follow it load by load instead of waiting for its end."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from threading import Condition
 from typing import Self
@@ -35,9 +35,10 @@ class Progress:
                 raise RuntimeError(f"{self._table} failed to load") from self._failure
             return self._reached
 
-    def advances(self) -> Iterator[datetime]:
-        """Yield whenever the table has got further, and once more when it has ended."""
-        reached = datetime.min
-        while reached < datetime.max:
-            reached = self.wait_for(reached + timedelta.resolution)
-            yield reached
+
+def joint_advances(tables: Collection[Progress]) -> Iterator[datetime]:
+    """The time up to which all tables hold their loads, whenever it rises, until all have ended."""
+    reached = datetime.min
+    while reached < datetime.max:
+        reached = min(table.wait_for(reached + timedelta.resolution) for table in tables)
+        yield reached

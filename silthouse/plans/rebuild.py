@@ -1,95 +1,163 @@
-"""Rebuild lost silver and gold tables from bronze in one pass instead of load by load.
+"""Work silver and gold out from bronze in one pass instead of load by load.
 
-The result equals what the incremental loads built, surrogate keys included, and they can go on
-from it.
+This restores tables that were lost, and restates those for which a load turned up too late. The
+result equals what loads in the right order would have built, and they can go on from it. Keys that
+were retired come back, since bronze knows nothing of that, until they are retired again.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from functools import partial, reduce
 from itertools import groupby
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silthouse.config import INGESTED_AT, LOADED_AT, TableSpec, WriteMode
+from silthouse.functions.times import instant
 from silthouse.operators import conform, history
+from silthouse.operators.extract import as_time
 from silthouse.operators.latest import latest_per_key, top_per_group
-from silthouse.operators.merge import INSERT, marked
+from silthouse.operators.merge import INSERT, UPDATE, join_on_keys, marked, without_keys_of
 from silthouse.operators.numbering import number_loads
 from silthouse.operators.star import join_as_of
-from silthouse.plans.silver import clean, stamp, unmatched
+from silthouse.plans.gold import newest_load
+from silthouse.plans.silver import clean, load_time, stamp, unmatched
 from silthouse.session import concurrently, materialize
-from silthouse.sources.bronze import LOAD_TIME_ONLY, LandedFiles, has_files, list_landed, with_file
+from silthouse.sources.bronze import (
+    LOAD_TIME_ONLY,
+    Landed,
+    has_files,
+    list_landed,
+    read_paths,
+    with_file,
+)
 from silthouse.sources.folders import Folder
+from silthouse.sources.history_tables import HistoryTable
 from silthouse.sources.tables import Table
 from silthouse.streaming.files import Position, checkpoint_of, drain
 from silthouse.streaming.loads import arrivals
 
-Dimensions = Mapping[str, DataFrame | None]
 
+class Replay:
+    """One table's bronze, replayed at most once however many tables look values up in it.
 
-def rebuild_table(
-    spec: TableSpec,
-    bronze: Folder,
-    silver: Table,
-    gold: Table,
-    dimensions: Dimensions,
-    scratch: Folder,
-) -> None:
-    """Write whichever of a table's silver and gold is missing, from all its bronze files.
-
-    The files are taken through silver's own stream, which so learns that it has seen them. A
-    retry takes the same files, and leaves any that landed meanwhile to the next load.
-    ``dimensions`` holds the ``past_versions`` of the tables that the lookups name.
+    ``dimensions`` holds the replays of the tables that its own lookups name.
     """
 
-    def rebuild(unseen: DataFrame, position: Position) -> None:
-        files = list_landed(unseen)
-        if not files.row_counts:
-            return
-        landed = _read_conformed(bronze, files)
-        versions = _silver_versions(spec, landed, dimensions, scratch)
-        if spec.history and not gold.exists():
-            _write_gold(spec, versions, gold)
-            versions = versions if spec.tracked else gold.read().drop(*gold.keys)
-        silver.apply(
-            marked(history.current_versions(versions).drop(*history.VALIDITY), INSERT),
+    def __init__(
+        self, spec: TableSpec, bronze: Folder, dimensions: Mapping[str, "Replay"], scratch: Folder
+    ):
+        self.spec, self.bronze, self.dimensions, self.scratch = spec, bronze, dimensions, scratch
+        self._versions: DataFrame | None = None
+        self._replaying = Lock()
+
+    def versions(self) -> DataFrame | None:
+        """Every row that silver ever held, with its validity; None if nothing has landed."""
+        with self._replaying:
+            if self._versions is None and (landed := self._all_landed()).row_counts:
+                self._replay(_read_conformed(self.bronze, landed))
+            return self._versions
+
+    def restore(self, silver: Table, gold: HistoryTable) -> None:
+        """Write whichever of the two tables is missing. Gold that outlived silver is continued.
+
+        The files are taken through silver's own stream, which so learns that it has seen them. A
+        retry takes the same files, and leaves any that landed meanwhile to the next load.
+        """
+
+        def restore(unseen: DataFrame, position: Position) -> None:
+            landed = list_landed(unseen)
+            if landed.row_counts:
+                rows, last = _read_conformed(self.bronze, landed), max(landed.row_counts)
+                self._write(rows, last, position, silver, partial(self._continue_gold, gold))
+
+        if has_files(self.bronze) and not silver.exists():
+            self._drain(silver, restore)
+        elif self.spec.history and not gold.exists() and self.versions() is not None:
+            self._continue_gold(gold, None)
+
+    def restate(self, silver: Table, gold: HistoryTable) -> None:
+        """Take in the batch at which silver's stream stopped for a late load.
+
+        Each table is replaced in one step, and versions that stay keep their surrogate keys.
+        """
+
+        def restate(unseen: DataFrame, position: Position) -> None:
+            last = max(load_time(silver.head()), *list_landed(unseen).row_counts)
+            rows = _read_conformed(self.bronze, self._all_landed())
+            taken = rows.where(F.col(LOADED_AT) <= instant(last))
+            self._write(taken, last, position, silver, partial(self._restate_gold, gold))
+
+        self._drain(silver, restate)
+
+    def _drain(self, silver: Table, handle: Callable[[DataFrame, Position], None]) -> None:
+        drain(arrivals({self.spec.name: self.bronze}), checkpoint_of(silver), handle, one_batch=True)
+
+    def _all_landed(self) -> Landed:
+        if not has_files(self.bronze):
+            return Landed({}, {})
+        reader = self.bronze.spark.read.schema(LOAD_TIME_ONLY)
+        return list_landed(with_file(reader.parquet(self.bronze.path, recursiveFileLookup=True)))
+
+    def _write(
+        self,
+        landed: DataFrame,
+        last: datetime,
+        position: Position,
+        silver: Table,
+        write_gold: Callable[[str], None],
+    ) -> None:
+        """Silver comes last: its note of the position marks the whole job as done."""
+        with self._replaying:
+            self._replay(landed)
+        if self.spec.history:
+            write_gold(last.isoformat())
+        silver.overwrite(
+            history.current_versions(self._versions).drop(*history.VALIDITY),
             position=position.end_of_batch(),
-            loaded_at=max(files.row_counts).isoformat(),
+            loaded_at=last.isoformat(),
             bronze_schema=landed.drop(LOADED_AT).schema.jsonValue(),
         )
 
-    if has_files(bronze) and not silver.exists():
-        drain(arrivals({spec.name: bronze}), checkpoint_of(silver), rebuild, one_batch=True)
-    elif spec.history and not gold.exists():
-        versions = past_versions(spec, bronze, dimensions, scratch)
-        if versions is not None:
-            _write_gold(spec, versions, gold)
-
-
-def past_versions(
-    spec: TableSpec, bronze: Folder, dimensions: Dimensions, scratch: Folder
-) -> DataFrame | None:
-    """Every row that a silver table ever held, with its validity; None if nothing has landed."""
-    if not has_files(bronze):
-        return None
-    times = bronze.spark.read.schema(LOAD_TIME_ONLY).parquet(bronze.path, recursiveFileLookup=True)
-    files = list_landed(with_file(times))
-    if not files.row_counts:
-        return None
-    return _silver_versions(spec, _read_conformed(bronze, files), dimensions, scratch)
-
-
-def _read_conformed(bronze: Folder, landed: LandedFiles) -> DataFrame:
-    """All files, in the types that each column had when it first came. One scan per schema."""
-    spark, groups = bronze.spark, [files for _, files in sorted(landed.files.items())]
-    schemas = concurrently(
-        spark, lambda files: spark.read.parquet(*files, mergeSchema=True).schema, groups
-    )
+    def _replay(self, landed: DataFrame) -> None:
+        looked_up = {name: replay.versions() for name, replay in self.dimensions.items()}
+        self._versions = materialize(_silver_versions(self.spec, landed, looked_up), self.scratch)
+
+    def _continue_gold(self, gold: HistoryTable, last: str | None) -> None:
+        keys, versions = self.spec.keys, _gold_versions(self.spec, self._versions)
+        newer = versions.where(F.col(INGESTED_AT) > instant(newest_load(gold)))
+        changes = marked(_numbered(newer, gold), INSERT)
+        if (stored := gold.read_for(newer)) is not None:
+            firsts = newer.groupBy(*keys).agg(F.min(history.START).alias(history.START))
+            expired = marked(history.expire_superseded(stored, firsts, keys), UPDATE)
+            changes = changes.unionByName(expired, allowMissingColumns=True)
+        gold.apply(changes, loaded_at=last)
+
+    def _restate_gold(self, gold: HistoryTable, last: str) -> None:
+        if not gold.exists():
+            return self._continue_gold(gold, last)
+        versions, identity = _gold_versions(self.spec, self._versions), [*self.spec.keys, INGESTED_AT]
+        known = latest_per_key(gold.read().select(gold.surrogate_key, *identity), identity)
+        staying = join_on_keys(known, versions, identity, "inner").select(gold.surrogate_key, "new.*")
+        added = _numbered(without_keys_of(versions, known, identity), gold)
+        gold.overwrite(staying.unionByName(added), loaded_at=last)
+
+
+def _numbered(versions: DataFrame, gold: HistoryTable) -> DataFrame:
+    before = gold.head().ever_inserted
+    return number_loads(versions, INGESTED_AT, gold.business_keys, gold.surrogate_key, before)
+
+
+def _read_conformed(bronze: Folder, landed: Landed) -> DataFrame:
+    """All loads, in the types that each column had when it first came. One scan per schema."""
+    spark, groups = bronze.spark, [paths for _, paths in sorted(landed.paths.items())]
+    schemas = concurrently(spark, lambda paths: read_paths(spark, paths).schema, groups)
     known, parts = StructType(), []
     for schema, run in groupby(zip(schemas, groups), key=lambda pair: pair[0]):
-        rows = spark.read.schema(schema).parquet(*[file for _, files in run for file in files])
+        rows = read_paths(spark, [path for _, paths in run for path in paths], schema)
         known = conform.widened(known, schema)
         if conform.drifted_fields(rows, known):
             rows = conform.rescue(rows, known).drop(conform.RESCUED_COLUMNS, conform.RESCUED_DATA)
@@ -98,7 +166,7 @@ def _read_conformed(bronze: Folder, landed: LandedFiles) -> DataFrame:
 
 
 def _silver_versions(
-    spec: TableSpec, landed: DataFrame, dimensions: Dimensions, scratch: Folder
+    spec: TableSpec, landed: DataFrame, dimensions: Mapping[str, DataFrame | None]
 ) -> DataFrame:
     rows = cleaned = clean(spec, landed)
     if spec.mode is not WriteMode.APPEND:
@@ -109,10 +177,12 @@ def _silver_versions(
             rows = unmatched(rows, lookup)
         else:
             periods = dimension.select(lookup.on, lookup.column, history.START, history.END)
-            rows = join_as_of(rows, materialize(periods, scratch), lookup.on, LOADED_AT, cleaned)
+            rows = join_as_of(rows, periods, lookup.on, LOADED_AT, cleaned)
     if spec.mode is WriteMode.APPEND:
         versions = history.open_versions(rows, F.col(LOADED_AT)).drop(LOADED_AT)
     else:
+        if spec.refuse_older:
+            rows = history.without_setbacks(rows, spec.keys, LOADED_AT, spec.watermark)
         versions = history.versions_from(rows, spec.keys, LOADED_AT)
     if spec.mode is WriteMode.INSERT_IF_ABSENT:
         first = top_per_group(versions, spec.keys, [F.col(history.START)], 1, "_rank")
@@ -121,8 +191,15 @@ def _silver_versions(
     return stamped.select(*stamped.drop(*history.VALIDITY).columns, *history.VALIDITY)
 
 
-def _write_gold(spec: TableSpec, versions: DataFrame, gold: Table) -> None:
-    if spec.tracked:
-        log = versions.drop(*history.VALIDITY).withColumn(LOADED_AT, F.col(INGESTED_AT))
-        versions = history.versions_from(log, spec.keys, LOADED_AT, spec.tracked)
-    gold.apply(marked(number_loads(versions, history.START, spec.keys, gold.keys[0]), INSERT))
+def _gold_versions(spec: TableSpec, versions: DataFrame) -> DataFrame:
+    """Of silver's versions, those that the table's options keep, dated as they say."""
+    log = versions.drop(*history.VALIDITY)
+    if (compared := spec.versioning.compared(log.columns, spec.keys)) is not None:
+        log = log.withColumn(LOADED_AT, F.col(INGESTED_AT))
+        versions = history.versions_from(log, spec.keys, LOADED_AT, compared)
+    if spec.source_time:
+        in_order = Window.partitionBy(*spec.keys).orderBy(INGESTED_AT)
+        start = F.max(F.coalesce(as_time(spec.watermark), INGESTED_AT)).over(in_order)
+        versions = versions.withColumn(history.START, start)
+        versions = versions.withColumn(history.END, F.lead(history.START).over(in_order))
+    return versions

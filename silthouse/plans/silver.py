@@ -1,8 +1,9 @@
 """Bronze to silver: keep one cleaned, fingerprinted, current row per key."""
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,12 +14,31 @@ from silthouse.functions.hashing import joined_hash
 from silthouse.functions.times import as_utc, instant
 from silthouse.operators import conform
 from silthouse.operators.latest import latest_per_key
-from silthouse.operators.merge import CHANGE, INSERT, classify, marked, new_keys_only
+from silthouse.operators.merge import (
+    CHANGE,
+    DELETE,
+    INSERT,
+    classify,
+    join_on_keys,
+    marked,
+    new_keys_only,
+    without_keys_of,
+)
 from silthouse.operators.star import join_dimension
+from silthouse.session import materialize_measured, shared_folder
 from silthouse.sources.bronze import has_files
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Receipt, Table
-from silthouse.streaming.loads import Load, drain_loads
+from silthouse.streaming.loads import Load, drain_loads, drain_plain_extracts
+
+
+class LateLoad(Exception):
+    """A load is older than one that silver already holds, so its place in history is taken."""
+
+    def __init__(self, table: str, loaded_at: datetime, newest: datetime):
+        advice = "recover the warehouse to put it in its place"
+        super().__init__(f"{table}: the load of {loaded_at} came after that of {newest}; {advice}")
+        self.table = table
 
 
 def load_silver(
@@ -28,27 +48,56 @@ def load_silver(
     dimensions: Mapping[str, Table] | None = None,
     before_load: Callable[[datetime], object] = lambda loaded_at: None,
     after_load: Callable[[datetime], object] = lambda loaded_at: None,
+    run_time: datetime | None = None,
 ) -> None:
     """Merge the bronze files not seen before into silver, load by load, and stop.
 
     Each load is one write that also notes its place in the stream. A rerun, or a restart after a
     stop at any point, therefore applies every load exactly once. ``dimensions`` are the silver
     tables that the lookups name; they must hold a load by the time that ``before_load`` returns.
+    Plain extracts make one load, at ``run_time`` or else now.
     """
+    late: list[LateLoad] = []
 
     def merge(load: Load) -> None:
         newest = load_time(silver.head())
         if spec.mode is WriteMode.UPSERT and load.loaded_at < newest:
-            raise ValueError(
-                f"{spec.name}: the load of {load.loaded_at} came after that of {newest}; "
-                "rebuild the table to put it in its place"
-            )
+            late.append(LateLoad(spec.name, load.loaded_at, newest))
+            raise late[0]
         before_load(load.loaded_at)
         _merge_load(spec, load, silver, dimensions or {})
         after_load(load.loaded_at)
 
-    if has_files(bronze):
-        drain_loads({spec.name: bronze}, silver, merge)
+    if not has_files(bronze):
+        return
+    try:
+        if spec.plain_extracts:
+            keys = () if spec.mode is WriteMode.APPEND else spec.keys
+            drain_plain_extracts(bronze, keys, as_utc(run_time or datetime.now(UTC)), silver, merge)
+        else:
+            drain_loads({spec.name: bronze}, silver, merge)
+    except StreamingQueryException as failure:
+        # The stream passes on only the text of an error, and callers act on this one's type.
+        if late:
+            raise late[0] from failure
+        raise
+
+
+def retire_keys(silver: Table, present: DataFrame, run_time: datetime) -> int:
+    """Remove the rows whose key is not among those ``present`` in the source, and count them.
+
+    This counts as a load at the run's time, which gold follows by closing the keys' versions.
+    """
+    if run_time < load_time(silver.head()):
+        raise ValueError(f"{silver.folder.name} already holds a load from after {run_time}")
+    gone = without_keys_of(silver.read().select(*silver.keys), present, silver.keys)
+    with shared_folder(silver.spark).draft() as scratch:
+        gone, counted = materialize_measured(gone, scratch, keys=F.count("*"))
+        if counted["keys"]:
+            rows = join_on_keys(silver.read_for(gone), gone, silver.keys, "left_semi")
+            removed = marked(rows.withColumn(INGESTED_AT, instant(run_time)), DELETE)
+            silver.apply(removed, loaded_at=run_time.isoformat(), has_retired_keys=True)
+    return counted["keys"]
 
 
 def load_time(receipt: Receipt) -> datetime:
@@ -90,9 +139,9 @@ def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def stamp(spec: TableSpec, rows: DataFrame, time: Column, skip: tuple = (CHANGE,)) -> DataFrame:
-    """Add ``hash_diff``, over all columns but the keys and ``skip``, and ``ingested_at``."""
+    """Add ``hash_diff``, over all but the keys, ``skip`` and ignored columns, and ``ingested_at``."""
     if spec.fingerprint:
-        content = [name for name in rows.columns if name not in (*spec.keys, *skip)]
+        content = [name for name in rows.columns if name not in (*spec.keys, *spec.ignore, *skip)]
         rows = rows.withColumn(HASH_DIFF, joined_hash(content))
     return rows.withColumn(INGESTED_AT, time)
 
@@ -119,9 +168,11 @@ def _merge_load(
             rows = unmatched(rows, lookup)
     if spec.mode is WriteMode.APPEND:
         changes = marked(rows, INSERT)
+    elif spec.mode is WriteMode.INSERT_IF_ABSENT:
+        changes = new_keys_only(silver.read_for(cleaned), rows, spec.keys)
     else:
-        detect = classify if spec.mode is WriteMode.UPSERT else new_keys_only
-        changes = detect(silver.read_for(cleaned), rows, spec.keys)
+        not_below = [spec.watermark] if spec.refuse_older else []
+        changes = classify(silver.read_for(cleaned), rows, spec.keys, not_below)
     silver.apply(
         stamp(spec, changes, instant(load.loaded_at)),
         position=load.position,
@@ -143,5 +194,5 @@ def _conformed(spec: TableSpec, load: Load, silver: Table) -> DataFrame:
             failures = rows.where(F.col(conform.RESCUED_DATA).isNotNull()).select(
                 *spec.keys, instant(load.loaded_at).alias(LOADED_AT), conform.RESCUED_DATA
             )
-            side_table.apply(marked(failures, INSERT), position=load.position)
+            side_table.apply(marked(failures.distinct(), INSERT), position=load.position)
     return conform.with_missing_columns(rows, schema).select(*map(quoted, schema.names))

@@ -1,6 +1,7 @@
 """The warehouse: a list of tables, a location, and the jobs that keep its layers current."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from graphlib import TopologicalSorter
@@ -10,14 +11,15 @@ from pyspark.sql import SparkSession
 
 from silthouse.config import TableSpec
 from silthouse.functions.times import as_utc
-from silthouse.plans.gold import history_table, load_gold
+from silthouse.plans.gold import load_gold
 from silthouse.plans.ingest import Landing, ingest_table
-from silthouse.plans.progress import Progress
-from silthouse.plans.rebuild import Dimensions, past_versions, rebuild_table
-from silthouse.plans.silver import load_silver, load_time
+from silthouse.plans.progress import Progress, joint_advances
+from silthouse.plans.rebuild import Replay
+from silthouse.plans.silver import LateLoad, load_silver, load_time, retire_keys
 from silthouse.session import concurrently, shared_folder
 from silthouse.sources.catalog import create_namespace
 from silthouse.sources.folders import Folder
+from silthouse.sources.history_tables import HistoryTable
 from silthouse.sources.systems import Source
 from silthouse.sources.tables import Table
 from silthouse.sources.watermarks import WatermarkStore
@@ -53,10 +55,11 @@ class Warehouse:
         return Folder(self.spark, self.bronze_paths.get(name, f"{self.root.path}/bronze/{name}"))
 
     def silver(self, name: str) -> Table:
-        return Table(self.root / "silver" / name, self.tables[name].keys)
+        spec = self.tables[name]
+        return Table(self.root / "silver" / name, spec.keys, spec.range_by)
 
-    def gold(self, name: str) -> Table:
-        return history_table(self.root / "gold" / name)
+    def gold(self, name: str) -> HistoryTable:
+        return HistoryTable(self.root / "gold" / name, self.tables[name].keys)
 
     def run(
         self,
@@ -97,30 +100,33 @@ class Warehouse:
 
         return concurrently(self.spark, ingest, self.tables.values())
 
-    def refresh(self, with_gold: bool = True) -> None:
+    def refresh(self, with_gold: bool = True, run_time: datetime | None = None) -> None:
         """Merge the unseen bronze loads into silver, and take each of them on into gold.
 
-        A load reaches a table only after the tables that it looks values up in, and reaches gold
-        only after silver has finished it. Apart from that, all tables and layers run side by side.
+        A load reaches a table only after its dimensions, and reaches gold only once it has
+        succeeded in all of silver. Apart from that, tables and loads run side by side. Plain
+        extracts are dated ``run_time``. A load that is out of order raises ``LateLoad``.
         """
         progress = {name: Progress(name) for name in self.tables}
+        run_time = run_time or datetime.now(UTC)
 
         def silver(spec: TableSpec) -> None:
-            dimensions = {lookup.table: self.silver(lookup.table) for lookup in spec.lookups}
+            earlier = [progress[name] for name in _dimensions_of(spec) if name in progress]
             with progress[spec.name] as own:
                 load_silver(
                     spec,
                     self.bronze(spec.name),
                     self.silver(spec.name),
-                    dimensions,
-                    before_load=lambda time: [progress[name].wait_for(time) for name in dimensions],
+                    {lookup.table: self.silver(lookup.table) for lookup in spec.lookups},
+                    before_load=lambda time: [table.wait_for(time) for table in earlier],
                     after_load=own.reach,
+                    run_time=run_time,
                 )
             self._register(self.silver(spec.name))
 
         def gold(spec: TableSpec) -> None:
-            for _ in progress[spec.name].advances():
-                self._load_gold(spec)
+            for finished in joint_advances(progress.values()):
+                self._load_gold(spec, until=finished)
             self._register(self.gold(spec.name))
 
         jobs = [partial(silver, spec) for spec in self.tables.values()]
@@ -131,47 +137,88 @@ class Warehouse:
         """Load gold alone, on a schedule of its own; ``load_gold`` explains ``run_time``."""
 
         def catch_up(spec: TableSpec) -> None:
-            self._load_gold(spec, run_time)
+            self._load_gold(spec, run_time=run_time)
             self._register(self.gold(spec.name))
 
         concurrently(self.spark, catch_up, self._versioned())
 
     def rebuild(self) -> None:
-        """Restore lost silver and gold tables from bronze. Tables that exist are left alone."""
-
-        def dimensions(spec: TableSpec, scratch: Folder) -> Dimensions:
-            specs = [self.tables[lookup.table] for lookup in spec.lookups]
-            return {
-                t.name: past_versions(t, self.bronze(t.name), dimensions(t, scratch), scratch)
-                for t in specs
-            }
-
-        def rebuild(spec: TableSpec) -> None:
-            layers = self.silver(spec.name), self.gold(spec.name)
-            with shared_folder(self.spark).draft() as scratch:
-                looked_up = dimensions(spec, scratch)
-                rebuild_table(spec, self.bronze(spec.name), *layers, looked_up, scratch)
-            for table in layers:
+        """Restore lost silver and gold tables from bronze. Gold that outlived silver is continued."""
+        progress = {name: Progress(name) for name in self.tables}
+
+        def restore(replay: Replay) -> None:
+            name = replay.spec.name
+            with progress[name]:
+                for dimension in replay.dimensions:
+                    progress[dimension].wait_for(datetime.max)
+                replay.restore(self.silver(name), self.gold(name))
+            for table in (self.silver(name), self.gold(name)):
                 self._register(table)
 
-        concurrently(self.spark, rebuild, self.tables.values())
+        with self._replays() as replays:
+            concurrently(self.spark, restore, replays.values())
+
+    def recover(self) -> list[str]:
+        """Like ``refresh``, but restate the tables that meet a late load, and return their names.
+
+        Values that other tables have already looked up in them stay as they are.
+        """
+        restated = []
+        while True:
+            try:
+                self.refresh()
+                return restated
+            except LateLoad as late:
+                with self._replays() as replays:
+                    replays[late.table].restate(self.silver(late.table), self.gold(late.table))
+                restated.append(late.table)
+
+    def retire(self, sources: Mapping[str, Source], run_time: datetime | None = None) -> dict:
+        """Carry deletions, which no watermark shows, from the sources into the versioned tables.
+
+        A key that its source lacks leaves silver, and its version in gold ends at the run's time.
+        Rows that refer to it, bronze and the watermarks stay. Returns the keys retired per table.
+        """
+        run_time = as_utc(run_time or datetime.now(UTC))
+
+        def retire(spec: TableSpec) -> tuple[str, int]:
+            silver, present = self.silver(spec.name), sources[spec.name].keys(spec.keys)
+            retired = retire_keys(silver, present, run_time) if silver.exists() else 0
+            self._register(silver)
+            return spec.name, retired
+
+        self.refresh()
+        retired = dict(concurrently(self.spark, retire, self._versioned()))
+        self.catch_up_gold()
+        return retired
 
     def compact(self) -> None:
-        """Fold away the superseded rows of every table, ahead of the point where loads would."""
+        """Gather the small files of every table in which several loads share a key range."""
 
         def compact(table: Table) -> None:
-            if table.head().superseded_rows:
+            head = table.head()
+            if any(len(head.partitions[name]) > 1 for name in head.key_ranges):
                 table.compact()
                 self._register(table)
 
         tables = [layer(name) for layer in (self.silver, self.gold) for name in self.tables]
         concurrently(self.spark, compact, tables)
 
+    @contextmanager
+    def _replays(self) -> Iterator[dict[str, Replay]]:
+        with shared_folder(self.spark).draft() as scratch:
+            replays = {}
+            for name, spec in self.tables.items():
+                dimensions = {lookup.table: replays[lookup.table] for lookup in spec.lookups}
+                replays[name] = Replay(spec, self.bronze(name), dimensions, scratch)
+            yield replays
+
     def _versioned(self) -> list[TableSpec]:
         return [spec for spec in self.tables.values() if spec.history]
 
-    def _load_gold(self, spec: TableSpec, run_time: datetime | None = None) -> None:
-        load_gold(self.silver(spec.name), self.gold(spec.name), spec.keys, run_time, spec.tracked)
+    def _load_gold(self, spec: TableSpec, **times: datetime | None) -> None:
+        silver, target = self.silver(spec.name), self.gold(spec.name).folder
+        load_gold(silver, target, spec.keys, versioning=spec.versioning, **times)
 
     def _namespace(self, layer: str) -> str:
         name = f"{self.catalog}_{layer}"
@@ -183,11 +230,14 @@ class Warehouse:
             table.register(f"{self._namespace(table.folder.parent.name)}.{table.folder.name}")
 
 
+def _dimensions_of(spec: TableSpec) -> list[str]:
+    return [*(lookup.table for lookup in spec.lookups), *spec.after]
+
+
 def _dimensions_first(tables: Sequence[TableSpec]) -> dict[str, TableSpec]:
-    """The tables by name, each after those that it looks values up in."""
+    """The tables by name, each after its dimensions."""
     by_name = {spec.name: spec for spec in tables}
-    needs = {spec.name: [lookup.table for lookup in spec.lookups] for spec in tables}
-    names = list(TopologicalSorter(needs).static_order())
-    if unknown := set(names) - set(by_name):
+    if unknown := {lookup.table for spec in tables for lookup in spec.lookups} - by_name.keys():
         raise ValueError(f"lookups name tables that are not listed: {sorted(unknown)}")
-    return {name: by_name[name] for name in names}
+    names = TopologicalSorter({spec.name: _dimensions_of(spec) for spec in tables}).static_order()
+    return {name: by_name[name] for name in names if name in by_name}

@@ -70,6 +70,12 @@ def history_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_gold(spark, data_dir, spec).select(*spec.keys, *spec.tracked, *VALIDITY)
 
 
+def history_with_table_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User history in source time, deaf to rows that come out of order or were merely touched."""
+    spec = replace(music.USERS, ignore=("updated_at",), refuse_older=True, source_time=True)
+    return _loaded_gold(spark, data_dir, spec).drop("dimuser_sk", HASH_DIFF)
+
+
 def gold_catch_up_load(
     spark: SparkSession, data_dir: str, gold_runs: Sequence[datetime] = CATCH_UP_RUNS
 ) -> DataFrame:

@@ -34,6 +34,18 @@ _LAST_PLAY_PER_LOAD = """(
 HISTORY_COMPOSITE_KEY = f"""
     SELECT * FROM {sql.versions(_LAST_PLAY_PER_LOAD, "user_id, device_type", "track_id")}"""
 
+_USER_CONTENT = sql.VALUES["dim_user"].removesuffix(", updated_at")
+_ACCEPTED_USERS = f"""(
+    SELECT * FROM {sql.CLEANED["dim_user"]}
+    QUALIFY updated_at = max(updated_at) OVER (PARTITION BY user_id ORDER BY loaded_at))"""
+
+HISTORY_WITH_TABLE_OPTIONS = f"""
+    SELECT user_id, {sql.VALUES["dim_user"]}, loaded_at AS ingested_at,
+        lead(loaded_at) OVER w IS NULL AS is_current,
+        updated_at AS active_start_date_time, lead(updated_at) OVER w AS active_end_date_time
+    FROM {sql.deliveries(_ACCEPTED_USERS, "user_id", _USER_CONTENT)}
+    WHERE changed WINDOW w AS (PARTITION BY user_id ORDER BY loaded_at)"""
+
 GOLD_CATCH_UP_LOAD = f"""
     WITH runs AS (
         SELECT unnest(['2025-09-01', '2025-10-02', '2025-10-03', '2025-10-10'])::TIMESTAMP AS run),

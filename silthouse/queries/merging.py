@@ -1,5 +1,6 @@
 """Change detection, and the ways of applying changes to a keyed table."""
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,14 +16,17 @@ from silthouse.music import read_archive, read_table
 from silthouse.operators import edits
 from silthouse.operators.history import CHANGED, with_previous
 from silthouse.operators.latest import latest_per_key
-from silthouse.operators.merge import CHANGE, INSERT, compare_states, marked, upsert_changes
+from silthouse.operators.merge import CHANGE, INSERT, UPDATE, compare_states, marked, upsert_changes
 from silthouse.plans.silver import clean
 from silthouse.queries.ingestion import resume_after
 from silthouse.queries.silver import loaded_silver
-from silthouse.session import new_scratch_folder
+from silthouse.session import materialize, new_scratch_folder, shared_folder
 from silthouse.sources.bronze import read_bronze
+from silthouse.sources.catalog import folder_for, new_scratch_namespace
 from silthouse.sources.snapshots import write_snapshot
-from silthouse.sources.tables import INCREMENT, Table
+from silthouse.sources.tables import Table
+
+logger = logging.getLogger(__name__)
 
 USER_CONTENT = ("user_name", "country", "subscription_type", "start_date", "end_date")
 
@@ -93,16 +97,16 @@ def full_reload_after_reset(
     (landing,) = warehouse.run(music.sources_in(spark, data_dir, [spec]), run_time)
 
     extracted = read_bronze(landing.batch) if landing.batch else archive.limit(0)
-    merged = silver.receipt(before.number + 1) if landing.batch else before
-    rewritten = F.col(INCREMENT) > before.number
+    changes = silver.read_changes(before.number, silver.head()).select("stream_id", CHANGE)
     outcome = (
-        F.when(rewritten & (F.col(CHANGE) == INSERT), "inserted")
-        .when(rewritten, "updated")
+        F.when(F.col(CHANGE) == INSERT, "inserted")
+        .when(F.col(CHANGE) == UPDATE, "updated")
         .when(F.col("extracted"), "unchanged")
         .otherwise("not_extracted")
     )
     return (
-        silver.read_with_origin(merged)
+        silver.read()
+        .join(changes, "stream_id", "left")
         .join(extracted.select("stream_id", F.lit(True).alias("extracted")), "stream_id", "left")
         .select(*archive.drop(LOADED_AT).columns, INGESTED_AT, outcome.alias("outcome"))
     )
@@ -124,16 +128,24 @@ def insert_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(edits.EDIT_ID, "user_id", "outcome")
 
 
-def apply_edit_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_edit_script(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The users after all pending statements, as if run one by one.
 
-    The inserts are reported beside the table, in one folder per outcome, rejections included.
+    They are stored as ``edited_users``, and the inserts that were refused as ``rejected_inserts``,
+    in an existing ``database`` or else in a new one, whose name is logged.
     """
     users, script = _users_and_script(spark, data_dir)
-    root, keys = new_scratch_folder(spark, "users"), music.USERS.keys
-    judged = edits.judge_inserts(users, script, keys)
-    reported = write_snapshot(judged, root / "inserts", partition_by=["outcome"])
-    return write_snapshot(edits.apply_script(users, script, reported, keys), root / "table")
+    database, keys = database or new_scratch_namespace(spark, "edits").name, music.USERS.keys
+
+    def store(rows: DataFrame, table: str) -> DataFrame:
+        name = f"{database}.{table}"
+        logger.info("writing %s", name)
+        return write_snapshot(rows, folder_for(spark, name), name)
+
+    with shared_folder(spark).draft() as scratch:
+        judged = materialize(edits.judge_inserts(users, script, keys), scratch)
+        store(judged.where(F.col("outcome") != edits.INSERTED), "rejected_inserts")
+        return store(edits.apply_script(users, script, judged, keys), "edited_users")
 
 
 def _users_and_script(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

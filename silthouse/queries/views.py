@@ -100,7 +100,8 @@ def z_ordered_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the plays out so that a filter on the user, or on the track, skips most of the data."""
     namespace = _registered(spark, data_dir, ["fact_stream"])
     plays = f"{namespace.name}.fact_stream"
-    cluster_table(plays, ["user_id", "track_id"], namespace / "fact_stream", z_order=True)
+    columns, folder = ["user_id", "track_id"], namespace / "fact_stream"
+    cluster_table(plays, columns, folder, z_order=True, min_files=16)
     return spark.table(plays)
 
 

@@ -1,6 +1,7 @@
 """Runs of the whole warehouse."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,21 @@ from silthouse import music
 from silthouse.config import TableSpec
 from silthouse.functions.times import instant
 from silthouse.music import new_warehouse
-from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY
+from silthouse.operators.history import (
+    END,
+    IS_CURRENT,
+    START,
+    VALIDITY,
+    current_versions,
+    key_metrics,
+    versions_on,
+)
+from silthouse.operators.latest import latest_per_key
 from silthouse.operators.quality import stacked
+from silthouse.operators.star import star_view
 from silthouse.plans.audit import layer_counts
 from silthouse.plans.warehouse import Warehouse
+from silthouse.queries.views import business_view_parts
 
 USER_EVENTS = TableSpec("events", "user_id", "ts", tie_order=("event_id", "event_type"))
 
@@ -56,6 +68,58 @@ def onboard_new_table(
     )
 
 
+def retire_deleted_keys(
+    spark: SparkSession, data_dir: str, run_time: datetime = music.SNAPSHOT_TIME
+) -> DataFrame:
+    """Load the archives, retire the keys that the source no longer has, and list every key's state."""
+    tables = music.VERSIONED_TABLES
+    warehouse = new_warehouse(spark, tables, archives_in=data_dir)
+    warehouse.rebuild()
+    warehouse.retire(music.sources_in(spark, data_dir, tables), run_time)
+
+    def states(spec: TableSpec) -> DataFrame:
+        last = latest_per_key(version_periods(warehouse, spec.name), ["key_id"], [START])
+        held = warehouse.silver(spec.name).read().select(*spec.keys, F.lit(True))
+        return last.join(held.toDF("key_id", "held"), "key_id", "left").select(
+            "key_id", F.isnotnull("held").alias("in_silver"), IS_CURRENT, END
+        )
+
+    return stacked({spec.name: states(spec) for spec in tables})
+
+
+def report_from_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load users, tracks and plays as usual, and run ``listener_report`` on what was stored."""
+    tables = [music.USERS, replace(music.TRACKS, history=False), replace(music.PLAYS, history=False)]
+    warehouse = new_warehouse(spark, tables, archives_in=data_dir, in_catalog=True)
+    warehouse.refresh()
+    return listener_report(spark, warehouse.catalog, date(2025, 10, 7), music.SNAPSHOT_TIME.date())
+
+
+def listener_report(spark: SparkSession, catalog: str, day: date, today: date) -> DataFrame:
+    """Per user of a stored warehouse: present name, past plans, versions on a day, and listening."""
+    keys, versions = list(music.USERS.keys), spark.table(f"{catalog}_gold.dim_user")
+    plans = F.sort_array(F.collect_list(F.struct(START, "subscription_type")))["subscription_type"]
+    metrics = key_metrics(versions, keys, today, F.array_join(plans, ",", "").alias("plan_history"))
+    on_day = versions_on(versions, day).groupBy(keys).agg(F.count("*").alias("versions_on_date"))
+    listening = (
+        star_view(spark, business_view_parts(f"{catalog}_silver"))
+        .groupBy(keys)
+        .agg(F.count("*").alias("plays"), F.count_distinct("track_name").alias("track_names"))
+    )
+    for part in (current_versions(versions).select(*keys, "user_name"), on_day, listening):
+        metrics = metrics.join(part, keys, "left")
+    return metrics.fillna(0, ["versions_on_date", "plays", "track_names"]).select(
+        *keys,
+        "user_name",
+        "versions",
+        "plan_history",
+        "versions_on_date",
+        (F.col("days") / F.col("versions")).alias("avg_version_days"),
+        "plays",
+        "track_names",
+    )
+
+
 def version_periods(warehouse: Warehouse, name: str) -> DataFrame:
     """A gold table's versions in a shape that all tables share: key, watermark and validity."""
     key, watermark = warehouse.tables[name].keys[0], warehouse.tables[name].watermark

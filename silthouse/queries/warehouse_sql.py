@@ -1,6 +1,6 @@
 """The results of the whole-warehouse runs, in DuckDB's SQL."""
 
-from silthouse.queries.common_sql import FLOOR, VERSIONED, for_tables
+from silthouse.queries.common_sql import FLOOR, VERSIONED, for_tables, history_of, last_loaded
 
 WAREHOUSE_INITIAL_LOAD = for_tables("""
     SELECT '{table}' AS table_name, count(*) AS source_rows,
@@ -17,6 +17,35 @@ REBUILD_FROM_BRONZE = for_tables(
     VERSIONED,
 )
 
+RETIRE_DELETED_KEYS = for_tables(
+    """
+    SELECT DISTINCT '{table}' AS table_name, {key} AS key_id,
+        {key} IN (SELECT {key} FROM {table}) AS in_silver,
+        {key} IN (SELECT {key} FROM {table}) AS is_current,
+        if({key} IN (SELECT {key} FROM {table}), NULL, TIMESTAMP '2025-10-10 02:00:00')
+            AS active_end_date_time
+    FROM {archive}""",
+    VERSIONED,
+)
+
+REPORT_FROM_STORED_LAYERS = f"""
+    WITH versions AS (
+        SELECT *, active_start_date_time::DATE AS first_day,
+            coalesce(active_end_date_time::DATE, DATE '2025-10-10') AS last_day
+        FROM {history_of("dim_user")}),
+    listening AS (
+        SELECT user_id, count(*) AS plays, count(DISTINCT replace(track_name, '-', ' ')) AS names
+        FROM {last_loaded("bronze_stream", "stream_id")}
+            LEFT JOIN {last_loaded("bronze_track", "track_id")} USING (track_id)
+        GROUP BY user_id)
+    SELECT user_id, max(user_name) FILTER (is_current) AS user_name, count(*) AS versions,
+        string_agg(coalesce(subscription_type, ''), ',' ORDER BY active_start_date_time)
+            AS plan_history,
+        count(*) FILTER (DATE '2025-10-07' BETWEEN first_day AND last_day) AS versions_on_date,
+        avg(last_day - first_day) AS avg_version_days,
+        coalesce(max(plays), 0) AS plays, coalesce(max(names), 0) AS track_names
+    FROM versions LEFT JOIN listening USING (user_id) GROUP BY user_id"""
+
 ONBOARD_NEW_TABLE = f"""
     WITH taken AS (
         SELECT *, ts > TIMESTAMP '2024-01-16' AS second_run FROM events WHERE ts > {FLOOR}

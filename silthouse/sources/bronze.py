@@ -1,28 +1,32 @@
 """Bronze: raw extracts as append-only Parquet, one folder per table and one below it per batch."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from silthouse.config import LOADED_AT
 from silthouse.sources.folders import Folder
 
 LOAD_TIME_ONLY = f"{LOADED_AT} TIMESTAMP_NTZ"
 
+_VISIBLE = "[^_.]*"
 
-class LandedFiles(NamedTuple):
-    """File names by the first and last load that they hold, and the rows of each load."""
 
-    files: dict[tuple[datetime, datetime], list[str]]
+class Landed(NamedTuple):
+    """Paths by the first and last load that they hold, and the rows of each load."""
+
+    paths: dict[tuple[datetime, datetime], list[str]]
     row_counts: dict[datetime, int]
 
-    def mixed_files(self, since: datetime) -> list[str]:
-        """The files that hold several loads, not all of them before a time."""
-        spans = [(first, last) for first, last in self.files if first != last and last >= since]
-        return [file for span in spans for file in self.files[span]]
+    def mixed_paths(self, since: datetime) -> list[str]:
+        """The paths that hold several loads, not all of them before a time."""
+        spans = [(first, last) for first, last in self.paths if first != last and last >= since]
+        return [path for span in spans for path in self.paths[span]]
 
 
 def batch_folder(bronze: Folder, table: str, watermark: datetime, entry: int) -> Folder:
@@ -36,18 +40,26 @@ def batch_folder(bronze: Folder, table: str, watermark: datetime, entry: int) ->
 
 def batch_watermark() -> Column:
     """For rows read from bronze, the watermark that names their batch, at full precision."""
-    name = F.regexp_extract("_metadata.file_path", r"_(\d{14}/\d{6})-\d+/[^/]+$", 1)
+    name = F.regexp_extract("_metadata.file_path", r"_(\d{14}/\d{6})-[-\d]+/[^/]+$", 1)
     return F.to_timestamp_ntz(F.nullif(name, F.lit("")), F.lit("yyyyMMddHHmmss/SSSSSS"))
 
 
 def has_files(bronze: Folder) -> bool:
     """Whether anything has been published at this path."""
-    return bronze.is_file() or bool(bronze.glob("[^_.]*"))
+    return bronze.is_file() or bronze.count(_VISIBLE) > 0
 
 
 def read_bronze(bronze: Folder) -> DataFrame:
     """Every landed row. Columns that older batches lack are null."""
-    return bronze.spark.read.parquet(bronze.path, mergeSchema=True, recursiveFileLookup=True)
+    return read_paths(bronze.spark, [bronze.path])
+
+
+def read_paths(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The rows of some files and folders, by default in the union of their schemas."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
 
 
 def with_file(rows: DataFrame) -> DataFrame:
@@ -55,21 +67,34 @@ def with_file(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("_metadata.file_path").alias("file"), LOADED_AT)
 
 
-def list_landed(rows: DataFrame) -> LandedFiles:
-    """Sum up the result of ``with_file``. One line per file and one per load are fetched."""
-    lines = (
+def list_landed(rows: DataFrame) -> Landed:
+    """Sum up the result of ``with_file``. One line per load and one per batch folder are fetched.
+
+    A folder stands for its files, however many. Only files that share their folder with those of
+    other loads, which ingestion never lands, have to be named one by one.
+    """
+    spans = (
         rows.groupBy("file", LOADED_AT)
         .count()
         .withColumn("time", F.col(LOADED_AT))
         .groupingSets([["file"], [LOADED_AT]], "file", LOADED_AT)
-        .agg(F.min("time"), F.max("time"), F.sum("count"))
+        .agg(F.struct(F.min("time"), F.max("time")).alias("span"), F.sum("count").alias("rows"))
+        .withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
     )
-    landed = LandedFiles({}, {})
-    for file, time, first, last, count in lines.collect():
-        if file:
-            landed.files.setdefault((first, last), []).append(unquote(file))
-        elif time:
-            landed.row_counts[time] = count
+    lines = spans.groupBy("folder", "span").agg(F.count("*"), F.min("file"), F.sum("rows"))
+    landed, shared_folders = Landed({}, {}), []
+    for folder, (first, last), files, file, count in lines.collect():
+        if first is None:
+            raise ValueError(f"landed rows have no {LOADED_AT}; describe them as plain extracts")
+        if folder is None:
+            landed.row_counts[first] = count
+        elif files == 1 or files == Folder(rows.sparkSession, unquote(folder)).count(_VISIBLE):
+            landed.paths.setdefault((first, last), []).append(unquote(folder if files > 1 else file))
         else:
-            raise ValueError(f"{count} landed rows have no {LOADED_AT}")
+            shared_folders.append(folder)
+    if shared_folders:
+        loose = spans.where(F.col("folder").isin(shared_folders)).groupBy("folder", "span")
+        for _, span, files in loose.agg(F.collect_list("file")).collect():
+            if len(files) > 1:
+                landed.paths.setdefault(tuple(span), []).extend(map(unquote, files))
     return landed

@@ -27,6 +27,13 @@ def new_scratch_namespace(spark: SparkSession, label: str) -> Folder:
     return folder
 
 
+def folder_for(spark: SparkSession, name: str) -> Folder:
+    """The folder of a table's name within that of its database."""
+    database, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return Folder(spark, location) / table.lower()
+
+
 def register_folder(
     name: str, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:

@@ -6,7 +6,7 @@ Publishing relies on an atomic folder rename, as Structured Streaming's checkpoi
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -67,9 +67,21 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The entries below this folder that match, in order of their paths."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        paths = sorted(match.getPath().toString() for match in matches)
-        return [Folder(self.spark, path) for path in paths]
+        return [self._entry(match) for match in self._matches(pattern)]
+
+    def last(self, pattern: str) -> Folder | None:
+        """The last entry that matches, without fetching the others."""
+        matches = self._matches(pattern)
+        return self._entry(matches[len(matches) - 1]) if matches else None
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._path) or []
+
+    def _entry(self, status: Any) -> Folder:
+        return Folder(self.spark, status.getPath().toString())
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open((self / name)._path)

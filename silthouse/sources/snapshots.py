@@ -11,8 +11,6 @@ from silthouse.sources.catalog import register_folder, sql_text
 from silthouse.sources.folders import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Filters skip whole files, so even a small table is given a few.
-MIN_CLUSTERED_FILES = 8
 Z_ORDER_BITS = 10
 
 
@@ -38,20 +36,25 @@ def write_version(
     rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), codec: str = "snappy"
 ) -> Folder:
     """Publish rows, whole or not at all, as the next numbered folder, and return that."""
-    numbers = [int(version.name[1:]) for version in folder.glob("v[0-9]*")]
-    version = folder / f"v{max(numbers, default=0) + 1:08d}"
+    last = last_version(folder)
+    version = folder / f"v{int(last.name[1:]) + 1 if last else 1:08d}"
     with folder.draft() as draft:
         rows.write.parquet(draft.path, partitionBy=list(partition_by), compression=codec)
         draft.publish_as(version)
     return version
 
 
+def last_version(folder: Folder) -> Folder | None:
+    return folder.last("v[0-9]*")
+
+
 def cluster_table(
     name: str,
     columns: Sequence[str],
     folder: Folder,
     z_order: bool = False,
     file_bytes: int = TARGET_FILE_BYTES,
+    min_files: int = 1,
 ) -> None:
     """Rewrite an unpartitioned Parquet table into few files, sorted so that filters skip data.
 
@@ -61,6 +64,7 @@ def cluster_table(
     Args:
         z_order: Give the columns equal weight, for filters on any one of them. By default the rows
             are sorted by one column after the other, which serves the first best.
+        min_files: Filters skip whole files, so a table smaller than one may be given a few.
     """
     spark = folder.spark
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
@@ -68,7 +72,7 @@ def cluster_table(
     table = spark.table(name)
     files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
     size = files.agg(F.zeroifnull(F.sum("file_size"))).first()[0]
-    wanted = max(MIN_CLUSTERED_FILES, math.ceil(size / file_bytes))
+    wanted = max(min_files, math.ceil(size / file_bytes))
     keyed = table.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     if z_order:
         keyed, columns = _with_z_value(keyed, columns), ["_z", *columns]

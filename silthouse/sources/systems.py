@@ -1,19 +1,20 @@
 """Source systems that can be extracted from by watermark."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cache
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silthouse.functions.times import WATERMARK_FLOOR, as_utc, instant
 from silthouse.operators.extract import as_time, greatest_watermark, in_window
+from silthouse.session import shared_folder
 from silthouse.sources.folders import Folder
+from silthouse.sources.snapshots import last_version, write_snapshot
 
-_FILE = "_metadata.file_path"
+_WRITTEN = "_metadata.file_modification_time"
 
 
 class Source(Protocol):
@@ -25,6 +26,9 @@ class Source(Protocol):
     def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
         """All columns of the rows with ``old < column <= new``."""
 
+    def keys(self, columns: Sequence[str]) -> DataFrame:
+        """The key columns of all rows, whatever their watermark."""
+
 
 class FrameSource:
     """Anything that Spark can read, such as a catalog table."""
@@ -39,30 +43,75 @@ class FrameSource:
     def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
         return self.rows.where(in_window(column, old, new))
 
+    def keys(self, columns: Sequence[str]) -> DataFrame:
+        return self.rows.select(*columns)
+
 
 class ParquetSource(FrameSource):
-    """The Parquet files at a path, as they are now. An extract skips those with no new row.
+    """The Parquet files at a path, listed anew for every extract.
 
-    Spark cannot skip by the statistics of a zone-free time. So the one pass over the watermark
-    column, which every extract needs anyway, also notes each file's greatest value.
+    Spark cannot skip by the statistics of a zone-free time, so each file's greatest watermark is
+    kept in a table in the folder ``memory``. A run scans only the files written since the oldest one
+    that is not in there, and an idle run opens none. Without a folder, the table lasts as long as
+    this object.
     """
 
-    def __init__(self, path: Folder):
+    def __init__(self, path: Folder, memory: Folder | None = None):
         super().__init__(path.spark.read.parquet(path.path))
-        self._tops_by_file = cache(self._scan_tops)
+        self._path, self._memory = path, memory
+        self._tops: dict[str, DataFrame] = {}
 
     def high_watermark(self, column: str, until: datetime | None = None) -> datetime:
-        if until:
+        greatest = self._note_tops(column)
+        if until and as_utc(until) < greatest:
             return super().high_watermark(column, until)
-        return max(self._tops_by_file(column).values(), default=WATERMARK_FLOOR)
+        return greatest
 
     def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
-        rows, tops = super().window(column, old, new), self._tops_by_file(column)
-        needed = [file for file, top in tops.items() if top > old]
-        return rows if len(needed) == len(tops) else rows.where(F.col(_FILE).isin(needed))
-
-    def _scan_tops(self, column: str) -> dict[str, datetime]:
-        return dict(self.rows.groupBy(F.col(_FILE)).agg(greatest_watermark(column)).collect())
+        rows = super().window(column, old, new)
+        if column not in self._tops or old <= WATERMARK_FLOOR:
+            return rows
+        with_new_rows = self._tops[column].where(F.col("top") > instant(old))
+        return _written_since(rows, with_new_rows.agg(F.min("written")).first()[0])
+
+    def keys(self, columns: Sequence[str]) -> DataFrame:
+        return self._path.spark.read.parquet(self._path.path).select(*columns)
+
+    def _note_tops(self, column: str) -> datetime:
+        """Bring the table of the files' greatest watermarks up to date, and return their greatest."""
+        spark = self._path.spark
+        self._memory = self._memory or shared_folder(spark).temporary()
+        self.rows, noted = spark.read.parquet(self._path.path), last_version(self._memory / column)
+        tops = _file_tops(self.rows, column)
+        if noted:
+            files = spark.read.format("binaryFile").load(self._path.path, recursiveFileLookup=True)
+            known = spark.read.schema(tops.schema).parquet(noted.path)
+            known = files.select(_file_identity()).join(known, ["file", "size", "written"], "left")
+            unseen = F.min(F.when(F.isnull("top"), F.col("written")))
+            since, greatest = known.agg(unseen, greatest_watermark("top")).first()
+            if since is None:
+                self._tops[column] = known
+                return greatest
+            scanned = _file_tops(_written_since(self.rows, since), column)
+            tops = known.where(F.col("written") < since).unionByName(scanned)
+        summary = Observation()
+        observed = tops.observe(summary, greatest_watermark("top").alias("greatest"))
+        self._tops[column] = write_snapshot(observed, self._memory / column)
+        return summary.get["greatest"]
+
+
+def _file_identity() -> list[Column]:
+    written = F.unix_micros(_WRITTEN).alias("written")
+    return [F.expr("_metadata.file_path AS file"), F.expr("_metadata.file_size AS size"), written]
+
+
+def _file_tops(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(_file_identity()).agg(greatest_watermark(column).alias("top"))
+
+
+def _written_since(rows: DataFrame, micros: int | None) -> DataFrame:
+    """The rows of the files written at or after a time. Spark does not open the others."""
+    return rows.where(F.col(_WRITTEN) >= F.timestamp_micros(F.lit(micros).cast("long")))
 
 
 @dataclass(frozen=True)
@@ -90,16 +139,20 @@ class JdbcSource:
         return greatest.agg(greatest_watermark("top")).first()[0]
 
     def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
-        rows = self._read(dbtable=self.table, **self._split(column, old, new))
+        in_range = f'"{column}" BETWEEN {_jdbc_time(old)} AND {_jdbc_time(new)}'
+        rows = self._read(dbtable=self.table, **self._split(in_range))
         return rows.where(in_window(column, old, new))
 
-    def _split(self, column: str, old: datetime, new: datetime) -> dict:
-        """Reader options that divide the window's own key range, not the whole table's."""
+    def keys(self, columns: Sequence[str]) -> DataFrame:
+        return self._read(dbtable=self.table, **self._split("1 = 1")).select(*columns)
+
+    def _split(self, condition: str) -> dict:
+        """Reader options that divide the key range of the wanted rows, not the whole table's."""
         if not self.split_by:
             return {}
         bounds = self._read(
             query=f'SELECT MIN("{self.split_by}") AS "low", MAX("{self.split_by}") AS "high" '
-            f'FROM {self.table} WHERE "{column}" BETWEEN {_jdbc_time(old)} AND {_jdbc_time(new)}'
+            f"FROM {self.table} WHERE {condition}"
         )
         low, high = bounds.select(F.floor("low"), F.ceil("high")).first()
         return {

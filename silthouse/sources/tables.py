@@ -1,54 +1,59 @@
-"""Keyed tables on plain Parquet whose writes cost as much as the change, not as the table.
+"""Keyed tables as partitioned Parquet folders.
 
-A table is a partitioned folder that only ever gains partitions::
+A read is a plain scan, and a write costs as much as the partitions that it changes. It adds one
+*increment*, which holds the changed rows and, for a partition in which a row was updated or
+deleted, the rows carried over from that partition's earlier files::
 
-    dim_user/_increment=1/_change=insert/
-    dim_user/_increment=2/_change=insert/
-    dim_user/_increment=2/_change=update/
+    dim_user/_increment=1/_partition=keys-0/_change=insert/
+    dim_user/_increment=1/_partition=keys-1/_change=insert/
+    dim_user/_increment=2/_partition=keys-1/_change=update/
+    dim_user/_increment=2/_partition=keys-1/_change=carried/
     dim_user/_increment=2/receipt.json
 
-A row is live unless a later increment updates or deletes its key, which is one anti join. An
-increment and its receipt appear by one rename, so a stopped job leaves the table as it was. A table
-has one writer at a time.
+The receipt names the folders in use. It appears with its increment by one rename, so a stopped job
+leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from silthouse.functions.comparison import quoted, same_values
+from silthouse.functions.comparison import quoted
 from silthouse.operators.conform import widened
+from silthouse.operators.latest import top_per_group
 from silthouse.operators.merge import (
     CHANGE,
     DELETE,
     INSERT,
     UNCHANGED,
     UPDATE,
-    batch_filter,
     marked,
+    without_keys_of,
 )
-from silthouse.sources.catalog import register_folder
+from silthouse.sources import key_ranges
+from silthouse.sources.catalog import register_folder, sql_text
 from silthouse.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-INCREMENT = "_increment"
-RECEIPT = "receipt.json"
-CARRIED = "carried"
-_HOLDING, _SUPERSEDING = (CARRIED, INSERT, UPDATE), (UPDATE, DELETE)
-_PARTITIONS = StructType().add(INCREMENT, "integer").add(CHANGE, "string")
+# Optional columns of a change set, for rows that lie elsewhere than in their key's range: the
+# partition that a row goes to, and the one that holds the row which it updates or deletes.
+PLACE, OLD_PLACE = "_partition", "_old_partition"
 
-# Below this size, shuffling a table or resolving its old rows is cheaper than any job to avoid it.
-SMALL_TABLE_ROWS = 500_000
-# A table is compacted once this share of the rows in its files is no longer live.
-MAX_SUPERSEDED_SHARE = 0.2
+_INCREMENT = "_increment"
+_PARTITIONS = f"{PLACE}=*"
+_RECEIPT = "receipt.json"
+_CARRIED = "carried"
+_FOLDER_COLUMNS = StructType().add(_INCREMENT, "integer").add(PLACE, "string").add(CHANGE, "string")
+_SUPERSEDES = f"{CHANGE} IN ('{UPDATE}', '{DELETE}')"
 
 
 @dataclass(frozen=True)
@@ -56,21 +61,21 @@ class Receipt:
     """What an increment did, and the state in which it left the table.
 
     Attributes:
-        base: The oldest increment that still holds live rows.
-        superseded_rows: The rows from ``base`` on that are no longer live.
-        greatest: The top value ever written to each integer column.
+        ranged_rows: The live rows that lie in key ranges, each of which spans ``range_bits``.
+        partitions: For each partition, the increments that hold its live rows.
     """
 
     table_id: str = field(default_factory=lambda: uuid4().hex)
     number: int = 0
-    base: int = 1
     inserted: int = 0
     updated: int = 0
     deleted: int = 0
     unchanged: int = 0
+    ever_inserted: int = 0
     live_rows: int = 0
-    superseded_rows: int = 0
-    greatest: dict[str, int] = field(default_factory=dict)
+    ranged_rows: int = 0
+    range_bits: int = key_ranges.WHOLE_RANGE_BITS
+    partitions: dict[str, list[int]] = field(default_factory=dict)
     schema: dict = field(default_factory=StructType().jsonValue)
     notes: dict = field(default_factory=dict)
 
@@ -80,43 +85,49 @@ class Receipt:
             f"{self.deleted} rows, leaving {self.live_rows}"
         )
 
-    def followed_by(self, schema: StructType, tally: dict, notes: dict) -> Receipt:
+    @property
+    def key_ranges(self) -> set[str]:
+        return {name for name in self.partitions if name.startswith(key_ranges.KEY_RANGE)}
+
+    def followed_by(self, tally: dict, notes: dict) -> Receipt:
         """The receipt of the next increment, from what was observed while writing it."""
-        inserted, updated, deleted = tally[INSERT], tally[UPDATE], tally[DELETE]
-        greatest = dict(self.greatest)
-        for name in schema.names:
-            if (top := tally.get(f"max {name}")) is not None:
-                greatest[name] = max(top, greatest.get(name, top))
         return replace(
             self,
             number=self.number + 1,
-            inserted=inserted,
-            updated=updated,
-            deleted=deleted,
+            inserted=tally[INSERT],
+            updated=tally[UPDATE],
+            deleted=tally[DELETE],
             unchanged=tally[UNCHANGED],
-            live_rows=self.live_rows + inserted - deleted,
-            superseded_rows=self.superseded_rows + updated + deleted,
-            greatest=greatest,
-            schema=widened(schema, StructType.fromJson(self.schema)).jsonValue(),
+            ever_inserted=self.ever_inserted + tally[INSERT],
+            live_rows=self.live_rows + tally[INSERT] - tally[DELETE],
+            ranged_rows=self.ranged_rows + tally["ranged"],
             notes=self.notes | notes,
         )
 
+    def without(self, partitions: set[str]) -> Receipt:
+        kept = {name: self.partitions[name] for name in self.partitions.keys() - partitions}
+        return replace(self, partitions=kept)
+
 
 class Table:
-    """A table that changes by increments. Without keys it can only be appended to."""
+    """A table that changes by increments. Without keys it can only be appended to.
+
+    Rows are partitioned by ``range_by``: by default the keys, else columns that no update changes.
+    """
 
-    def __init__(self, folder: Folder, keys: Sequence[str] = ()):
+    def __init__(self, folder: Folder, keys: Sequence[str] = (), range_by: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
         self.keys = tuple(keys)
+        self.range_by = tuple(range_by or keys)
         self._known_head = Receipt()
 
     def head(self) -> Receipt:
         """The newest receipt, or a blank one with number 0 if the table does not exist."""
         head = self._known_head
         number = head.number
-        if not number and (increments := self.folder.glob(f"{INCREMENT}=*")):
-            number = int(increments[-1].partition_value)
+        if not number and (last := self.folder.last(f"{_INCREMENT}=*")):
+            number = int(last.partition_value)
         while self._increment(number + 1).exists():
             number += 1
         if number > head.number:
@@ -124,7 +135,7 @@ class Table:
         return head
 
     def receipt(self, number: int) -> Receipt:
-        return Receipt(**self._increment(number).read_json(RECEIPT))
+        return Receipt(**self._increment(number).read_json(_RECEIPT))
 
     def receipts(self) -> Iterator[Receipt]:
         """All receipts that are still kept, newest first."""
@@ -136,43 +147,40 @@ class Table:
     def exists(self) -> bool:
         return self.head().number > 0
 
-    def read(self, receipt: Receipt | None = None) -> DataFrame:
-        """The live rows, now or as they were when a receipt was written."""
-        return self.read_with_origin(receipt).drop(*_PARTITIONS.names)
-
-    def read_with_origin(self, receipt: Receipt | None = None) -> DataFrame:
-        """The live rows, each with the increment that wrote it and the kind of that change."""
-        receipt = receipt or self.head()
-        return self._live(receipt, receipt.base, _HOLDING)
+    def read(
+        self, receipt: Receipt | None = None, only: Callable[[str], bool] = lambda partition: True
+    ) -> DataFrame:
+        """The live rows, now or when a receipt was written, of all or ``only`` some partitions."""
+        return self._live(receipt or self.head(), only).drop(PLACE)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The live rows, or no rows of the given schema if nothing was ever written."""
         return self.read() if self.exists() else self.spark.read.schema(schema).parquet()
 
-    def read_changed(self, after: int, receipt: Receipt) -> DataFrame:
-        """The live rows inserted or updated after an increment. Older files are not opened."""
-        if after < receipt.number and not self._increment(after + 1).exists():
-            raise FileNotFoundError(f"{self._increment(after + 1).path} is no longer kept")
-        return self._live(receipt, after + 1, (INSERT, UPDATE)).drop(*_PARTITIONS.names)
-
-    def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame | None:
-        """At least the live rows that share a key with the batch; None if there is no table.
-
-        ``keys`` may name other columns than the table's key, as long as no update changes them.
-        """
+    def read_for(self, batch: DataFrame) -> DataFrame | None:
+        """The live rows of the key ranges that a batch falls into; None if there is no table."""
         head = self.head()
         if not head.number:
             return None
-        if head.live_rows <= SMALL_TABLE_ROWS:
-            return self.read(head)
-        fields = [StructType.fromJson(head.schema)[key] for key in keys or self.keys]
-        narrowed = batch_filter(batch, fields, head.greatest.get(fields[0].name))
-        return self._live(head, head.base, _HOLDING, narrowed).drop(*_PARTITIONS.names)
+        ranges = head.key_ranges
+        if len(ranges) > 1:
+            ranges = set(batch.agg(F.collect_set(self._key_range(head))).first()[0])
+        return self.read(head, lambda partition: partition in ranges)
+
+    def read_changes(self, after: int, receipt: Receipt) -> DataFrame:
+        """The change set of the increments after one, up to a receipt's: each key's last change."""
+        increments = [self._increment(number + 1) for number in range(after, receipt.number)]
+        folders = [folder / _PARTITIONS for folder in increments if folder.count(_PARTITIONS)]
+        changes = self._scan(receipt, self.folder, folders).where(f"{CHANGE} != '{_CARRIED}'")
+        if self.keys and len(folders) > 1:
+            changes = top_per_group(changes, self.keys, [F.desc(_INCREMENT)], 1, PLACE)
+        return changes.drop(_INCREMENT, PLACE)
 
     def read_receipts(self, notes: str) -> DataFrame:
         """The table's load log: one row per increment, with the notes that a DDL text names."""
-        counts = "inserted LONG, updated LONG, deleted LONG, unchanged LONG, live_rows LONG"
-        files = [file.path for file in self.folder.glob(f"{INCREMENT}=*/{RECEIPT}")]
+        names = ("inserted", "updated", "deleted", "unchanged", "live_rows", "ranged_rows")
+        counts = ", ".join(f"{name} LONG" for name in names)
+        files = [f"{self.folder.path}/{_INCREMENT}=*/{_RECEIPT}"] if self.exists() else []
         reader = self.spark.read.schema(f"number INT, {counts}, notes STRUCT<{notes}>")
         return reader.json(files).select("*", "notes.*").drop("notes")
 
@@ -182,91 +190,114 @@ class Table:
         ``notes`` are stored in the same step and kept until they are given again, which is how a
         job records its progress exactly once.
         """
-        receipt = self._publish(changes, notes)
-        stored_rows = receipt.live_rows + receipt.superseded_rows
-        if receipt.superseded_rows > max(SMALL_TABLE_ROWS, MAX_SUPERSEDED_SHARE * stored_rows):
-            self.compact()
-        return receipt
+        return self._cut_if_outgrown(self._publish(self.head(), changes, notes))
 
-    def compact(self) -> Receipt:
-        """Carry the live rows into one increment in key order, so that reading needs no join.
+    def overwrite(self, rows: DataFrame, **notes) -> Receipt:
+        """Put other rows and notes in the place of all, in one step. The table gets a new id."""
+        head = self.head()
+        blank = Receipt(number=head.number, ever_inserted=head.ever_inserted)
+        emptied = replace(blank, range_bits=head.range_bits)
+        return self._cut_if_outgrown(self._publish(emptied, marked(rows, INSERT), notes))
 
-        Increments below the new ``base`` are left on disk for readers that are still running.
-        """
-        rows = self.read()
-        rows = rows.repartitionByRange(*self.keys) if self.keys else rows.hint("rebalance")
-        carried = marked(rows, CARRIED).sortWithinPartitions(CHANGE, *self.keys)
-        return self._publish(carried, {}, rebase=True)
+    def compact(self) -> Receipt:
+        """Write the key ranges anew, as wide as suits their rows, in few files sorted by key."""
+        head = self.head()
+        ranges = head.key_ranges
+        rows = self.read(head, lambda partition: partition in ranges)
+        bits = key_ranges.fitting_bits(rows, self.range_by, head.ranged_rows)
+        emptied = replace(head.without(ranges), range_bits=bits)
+        return self._publish(emptied, marked(rows, _CARRIED), {}, gather=True)
 
     def register(self, name: str) -> None:
         """Give SQL readers the live rows as the view ``name``, over the table ``<name>_log``."""
-        head = self.head()
+        head, by_first_increment = self.head(), defaultdict(list)
         schema, log = StructType.fromJson(head.schema), f"{name}_log"
-        register_folder(log, self.folder, widened(schema, _PARTITIONS), _PARTITIONS.names)
-        in_use = f"{INCREMENT} BETWEEN {head.base} AND {head.number}"
-        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, self.keys))
-        not_superseded = f"""
-            LEFT ANTI JOIN {log} new ON {same_key} AND new.{INCREMENT} > old.{INCREMENT}
-                AND new.{in_use} AND new.{CHANGE} IN {_SUPERSEDING}"""
+        register_folder(log, self.folder, widened(schema, _FOLDER_COLUMNS), _FOLDER_COLUMNS.names)
+        for partition, increments in head.partitions.items():
+            by_first_increment[increments[0]].append(sql_text(partition))
+        in_use = " OR ".join(
+            f"{_INCREMENT} BETWEEN {first} AND {head.number} AND {PLACE} IN ({', '.join(names)})"
+            for first, names in by_first_increment.items()
+        )
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {name} AS
-            SELECT {", ".join(map(quoted, schema.names))}
-            FROM {log} old {not_superseded if head.superseded_rows else ""}
-            WHERE {in_use} AND {CHANGE} != '{DELETE}'""")
+            SELECT {", ".join(map(quoted, schema.names))} FROM {log}
+            WHERE ({in_use or "false"}) AND {CHANGE} != '{DELETE}'""")
+
+    def _placed(self, changes: DataFrame) -> DataFrame:
+        """A kind of table may set ``PLACE`` for all its change sets here."""
+        return changes
 
     def _increment(self, number: int) -> Folder:
-        return self.folder / f"{INCREMENT}={number:08d}"
-
-    def _partitions(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> list[str]:
-        return [
-            partition.path
-            for partition in self.folder.glob(f"{INCREMENT}=*/{CHANGE}=*")
-            if first <= int(partition.parent.partition_value) <= receipt.number
-            and partition.partition_value in kinds
-        ]
+        return self.folder / f"{_INCREMENT}={number:08d}"
+
+    def _key_range(self, state: Receipt) -> Column:
+        schema = StructType.fromJson(state.schema)
+        return key_ranges.key_range(schema, self.range_by, state.range_bits)
 
-    def _scan(self, receipt: Receipt, first: int, kinds: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(receipt.schema)
+    def _scan(self, state: Receipt, base: Folder, folders: Sequence[Folder]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
         if not schema:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        reader = self.spark.read.schema(widened(schema, _PARTITIONS))
-        reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*self._partitions(receipt, first, kinds))
-
-    def _live(
-        self,
-        receipt: Receipt,
-        first: int,
-        kinds: Sequence[str],
-        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        rows = narrowed(self._scan(receipt, first, kinds))
-        if not self._partitions(receipt, first + 1, _SUPERSEDING):
-            return rows
-        newer = narrowed(self._scan(receipt, first + 1, _SUPERSEDING))
-        same_key = same_values("old", "new", [newer.schema[key] for key in self.keys])
-        later = F.expr(f"new.{INCREMENT} > old.{INCREMENT}")
-        return rows.alias("old").join(newer.alias("new"), same_key & later, "left_anti")
-
-    def _publish(self, changes: DataFrame, notes: dict, rebase: bool = False) -> Receipt:
-        head, tally = self.head(), Observation()
-        schema = StructType([column for column in changes.schema if column.name != CHANGE])
+        reader = self.spark.read.schema(widened(schema, _FOLDER_COLUMNS))
+        return reader.option("basePath", base.path).parquet(*[folder.path for folder in folders])
+
+    def _live(self, state: Receipt, only: Callable[[str], bool]) -> DataFrame:
+        folders = [
+            self._increment(number) / f"{PLACE}={name}"
+            for name in filter(only, state.partitions)
+            for number in state.partitions[name]
+        ]
+        rows = self._scan(state, self.folder, folders)
+        return rows.where(f"{CHANGE} != '{DELETE}'").drop(_INCREMENT, CHANGE)
+
+    def _cut_if_outgrown(self, receipt: Receipt) -> Receipt:
+        can_cut = self.range_by and receipt.range_bits
+        if can_cut and key_ranges.are_outgrown(receipt.ranged_rows, len(receipt.key_ranges)):
+            self.compact()
+        return receipt
+
+    def _publish(
+        self, state: Receipt, changes: DataFrame, notes: dict, gather: bool = False
+    ) -> Receipt:
+        changes, tally = self._placed(changes), Observation()
+        own = StructType([c for c in changes.schema if c.name not in (CHANGE, PLACE, OLD_PLACE)])
+        state = replace(state, schema=widened(own, StructType.fromJson(state.schema)).jsonValue())
+        home, given = self._key_range(state), changes.columns
+        places = {n: F.coalesce(n, home) if n in given else home for n in (PLACE, OLD_PLACE)}
+        observed = changes.withColumns(places).observe(tally, *_measures())
+        # Otherwise every task would write a small file into each of many partitions.
+        gather = gather or state.range_bits < key_ranges.WHOLE_RANGE_BITS
         with self.folder.draft() as draft:
-            written = changes.observe(tally, *_measures(schema)).where(f"{CHANGE} != '{UNCHANGED}'")
-            written.write.partitionBy(CHANGE).parquet(draft.path)
-            receipt = head.followed_by(schema, tally.get, notes)
-            if rebase:
-                receipt = replace(receipt, base=receipt.number, superseded_rows=0)
-            draft.write_json(RECEIPT, asdict(receipt))
+            self._write(observed.where(f"{CHANGE} != '{UNCHANGED}'").drop(OLD_PLACE), draft, gather)
+            if touched := set(tally.get["touched"]):
+                newer = self._scan(state, draft, [draft]).where(_SUPERSEDES)
+                stored = self._live(state, lambda partition: partition in touched)
+                carried = without_keys_of(stored, newer, self.keys)
+                self._write(marked(carried, _CARRIED), draft, gather)
+            receipt = state.without(touched).followed_by(tally.get, notes)
+            for folder in draft.glob(_PARTITIONS):
+                earlier = receipt.partitions.get(folder.partition_value, [])
+                receipt.partitions[folder.partition_value] = [*earlier, receipt.number]
+            draft.write_json(_RECEIPT, asdict(receipt))
             draft.publish_as(self._increment(receipt.number))
         logger.info("%s: %s", self.folder.path, receipt)
         return receipt
 
+    def _write(self, rows: DataFrame, draft: Folder, gather: bool) -> None:
+        if gather:
+            rows = rows.hint("rebalance", PLACE).sortWithinPartitions(PLACE, CHANGE, *self.range_by)
+        rows.write.parquet(draft.path, mode="append", partitionBy=[PLACE, CHANGE])
+
+
+def _measures() -> list[Column]:
+    def is_range(place: str) -> str:
+        return f"startswith({place}, '{key_ranges.KEY_RANGE}')"
 
-def _measures(schema: StructType) -> list[Column]:
+    arrived = f"count_if({CHANGE} IN ('{INSERT}', '{UPDATE}') AND {is_range(PLACE)})"
     kinds = (INSERT, UPDATE, DELETE, UNCHANGED)
-    integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
     return [
         *[F.expr(f"count_if({CHANGE} = '{kind}') AS {quoted(kind)}") for kind in kinds],
-        *[F.expr(f"max({quoted(name)}) AS {quoted('max ' + name)}") for name in integers],
+        F.expr(f"{arrived} - count_if({_SUPERSEDES} AND {is_range(OLD_PLACE)}) AS ranged"),
+        F.expr(f"collect_set(if({_SUPERSEDES}, {OLD_PLACE}, NULL)) AS touched"),
     ]

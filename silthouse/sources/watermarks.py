@@ -62,10 +62,9 @@ class WatermarkStore:
 
     def _last(self, spec: TableSpec) -> Watermark | None:
         folder = self.folder / spec.schema / spec.name
-        files = folder.glob("[0-9]*.json")
-        if not files:
+        if not (file := folder.last("[0-9]*.json")):
             return None
-        entry = folder.read_json(files[-1].name)
+        entry = folder.read_json(file.name)
         return Watermark(datetime.fromisoformat(entry["last_watermark"]), entry["entry"])
 
     def _add(self, spec: TableSpec, value: datetime, number: int) -> None:

@@ -5,21 +5,23 @@ No event is dropped for being late, so none of these jobs sets a watermark.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.functions.times import hour_start
 from silthouse.operators.merge import upsert_changes
 from silthouse.operators.sessions import (
     EVENTS,
+    SESSION_END,
     SESSION_START,
+    STORED_END,
     TOTAL,
     session_changes,
     session_fragments,
 )
-from silthouse.session import materialize, shared_folder
+from silthouse.session import materialize_measured, shared_folder
 from silthouse.sources.folders import Folder
-from silthouse.sources.tables import Table
+from silthouse.sources.tables import OLD_PLACE, PLACE, Table
 from silthouse.streaming.files import Position, checkpoint_of, drain
 
 HOUR_START = "hour_start"
@@ -53,7 +55,8 @@ def keep_sessions(
     """Maintain a table of each key's sessions, the unfinished ones included.
 
     Any session may yet be reopened by a late event, so a state store would have to hold them all.
-    The table serves as the state instead, and a batch writes only the sessions that it changes.
+    The table serves as the state instead. It is partitioned by the day on which a session ends, so
+    a batch reads none that ended on a day before its own events could reach.
     """
     table = Table(folder, [key, SESSION_START])
 
@@ -62,10 +65,18 @@ def keep_sessions(
             return
         with shared_folder(folder.spark).draft() as scratch:
             fragments = session_fragments(batch, key, time, measure, gap_minutes)
+            stored = None
             if table.exists():
-                fragments = materialize(fragments, scratch)
-            stored = table.read_for(fragments, [key])
-            table.apply(session_changes(stored, fragments, key, gap_minutes), position=position)
+                reach = F.min(SESSION_START) - F.make_dt_interval(mins=F.lit(gap_minutes))
+                fragments, found = materialize_measured(fragments, scratch, day=_day(reach))
+                stored = table.read(only=lambda day: bool(found["day"]) and day >= found["day"])
+            places = {PLACE: _day(F.col(SESSION_END)), OLD_PLACE: _day(F.col(STORED_END))}
+            changes = session_changes(stored, fragments, key, gap_minutes).withColumns(places)
+            table.apply(changes.drop(STORED_END).hint("rebalance", PLACE), position=position)
 
     drain(events, checkpoint_of(table), merge)
     return table
+
+
+def _day(time: Column) -> Column:
+    return time.cast("date").cast("string")

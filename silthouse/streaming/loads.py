@@ -10,7 +10,7 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silthouse.config import LOADED_AT
@@ -18,10 +18,11 @@ from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.session import shared_folder
 from silthouse.sources.bronze import (
     LOAD_TIME_ONLY,
-    LandedFiles,
+    Landed,
     has_files,
     list_landed,
     read_bronze,
+    read_paths,
     with_file,
 )
 from silthouse.sources.folders import Folder
@@ -70,6 +71,30 @@ def drain_loads(sources: Mapping[str, Folder], table: Table, take: Callable[[Loa
     drain(arrivals(sources), checkpoint_of(table), take_batch)
 
 
+def drain_plain_extracts(
+    bronze: Folder,
+    keys: Sequence[str],
+    run_time: datetime,
+    table: Table,
+    take: Callable[[Load], None],
+) -> None:
+    """Hand over all unseen files of another tool, which have no load time, as the run's one load.
+
+    Their names must sort in the order of their landing: of a key's rows, only those in the last
+    file count. Columns may be added over time, but not change their type.
+    """
+
+    def take_batch(batch: DataFrame, position: Position) -> None:
+        if position.reached_by(table):
+            return
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_file"))) if keys else F.lit(1)
+        rows = batch.withColumn("_file", age).where("_file = 1").drop("_file")
+        take(Load(bronze.name, run_time, rows, batch.count(), position, True))
+
+    files = file_stream(bronze).withColumn("_file", F.col("_metadata.file_path"))
+    drain(files, checkpoint_of(table), take_batch)
+
+
 def arrivals(sources: Mapping[str, Folder]) -> DataFrame:
     """A stream with the source, the file and the load time of every landed row."""
     streams = [
@@ -80,7 +105,7 @@ def arrivals(sources: Mapping[str, Folder]) -> DataFrame:
 
 
 def _read_loads(
-    bronze: Folder, landed: LandedFiles, times: Sequence[datetime], scratch: Folder
+    bronze: Folder, landed: Landed, times: Sequence[datetime], scratch: Folder
 ) -> Iterator[DataFrame]:
     """The rows of each load in turn.
 
@@ -88,17 +113,16 @@ def _read_loads(
     splits a copy of those files by load.
     """
     spark, split = bronze.spark, {}
-    if mixed := landed.mixed_files(since=times[0]):
-        rows = spark.read.parquet(*mixed, mergeSchema=True)
+    if mixed := landed.mixed_paths(since=times[0]):
+        rows = read_paths(spark, mixed)
         pending = rows.where(F.col(LOADED_AT) >= instant(times[0]))
         pending.write.partitionBy(LOADED_AT).parquet(scratch.path)
         folders = scratch.glob(f"{LOADED_AT}=*")
         split = {datetime.fromisoformat(f.partition_value): f.path for f in folders}
     for time in times:
-        own = landed.files.get((time, time), [])
+        own = landed.paths.get((time, time), [])
         if own:
-            paths = [*own, split[time]] if time in split else own
-            yield spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+            yield read_paths(spark, [*own, split[time]] if time in split else own)
         elif time in split:
             yield spark.read.schema(rows.schema).parquet(split[time])
         else:

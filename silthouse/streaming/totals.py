@@ -33,7 +33,7 @@ def keep_corrected_totals(
             changes = classify(stored, once, keys, previous=_REPLACED)
             contributions.apply(changes, position=load.position)
         head, counted = contributions.head(), totals.head().notes.get("counted_increment", 0)
-        moves = _net_moves(contributions.read_changed(counted, head), group, measure)
+        moves = _net_moves(contributions.read_changes(counted, head), group, measure)
         changes = _moved_totals(totals.read_for(moves), moves, group)
         totals.apply(changes, position=load.position, counted_increment=head.number)
 

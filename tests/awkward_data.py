@@ -87,6 +87,12 @@ FEED = {
     "liner_notes": (pa.string(), [None]),
 }
 EVENT = {"event_id": (pa.int64(), list(range(60))), "ts": TIME, "user_id": ID, "event_type": TEXT}
+ORDER = {
+    "o_orderkey": (pa.int64(), list(range(90))),
+    "o_custkey": (pa.int64(), IDS[:3]),
+    "o_orderdate": TIME,
+    "o_orderpriority": (pa.string(), ["high", "HIGH", ""]),
+}
 
 UNIQUE_TABLES = {
     "dim_user": USER,
@@ -96,6 +102,7 @@ UNIQUE_TABLES = {
     "fact_stream": PLAY,
     "user_edits": EDIT,
     "events": EVENT,
+    "orders": ORDER,
 }
 ARCHIVES = {
     "bronze_user": ("dim_user", "updated_at"),

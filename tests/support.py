@@ -1,14 +1,17 @@
 """Helpers shared by the tests."""
 
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +71,39 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def run_and_stop(job: Callable[[Callable], None], writes: int) -> None:
+    """Run a streaming job that takes an after-write hook, and stop it after so many writes."""
+    done = count(1)
+
+    def stop_when_due(*_) -> None:
+        if next(done) == writes:
+            raise InterruptedError
+
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        job(stop_when_due)
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Damage made up for a test: whatever opens one of these files fails. Listings stay the same."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def without_surrogate_key(job: Callable[[SparkSession, str], DataFrame], name: str) -> Callable:
+    """The job without its first column, which must hold distinct numbers under that name."""
+
+    def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+        table = job(spark, data_dir)
+        keys = [row[0] for row in table.collect()]
+        assert table.dtypes[0] == (name, "bigint")
+        assert len(set(keys) - {None}) == len(keys)
+        return table.drop(name)
+
+    return versions
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

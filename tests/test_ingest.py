@@ -1,18 +1,24 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
 
 from silthouse.config import TableSpec
-from silthouse.functions.times import WATERMARK_FLOOR
+from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.plans.ingest import land_window
 from silthouse.plans.warehouse import Warehouse
-from silthouse.sources.bronze import has_files, read_bronze
+from silthouse.sources.bronze import (
+    batch_watermark,
+    has_files,
+    list_landed,
+    read_bronze,
+    read_paths,
+    with_file,
+)
 from silthouse.sources.systems import FrameSource, JdbcSource, ParquetSource
-from tests.support import assert_rows, data_files, day, executed_plan, frame, settings
+from tests.support import assert_rows, data_files, day, executed_plan, frame, settings, spoil
 
 SCHEMA = "id BIGINT, changed TIMESTAMP_NTZ"
 ITEMS = TableSpec("items", "id", "changed")
@@ -68,6 +74,15 @@ def test_a_retry_finds_its_batch_and_advances(spark, warehouse):
     assert warehouse.watermarks.fetch(ITEMS).value == day(1)
 
 
+def test_a_retry_lands_the_rows_that_entered_its_window_meanwhile(spark, warehouse):
+    for rows in ([(1, day(5))], [(1, day(5)), (2, day(3))]):
+        source = FrameSource(frame(spark, SCHEMA, *rows))
+        land_window(ITEMS, source, warehouse.watermarks, warehouse.bronze("items"), day(27))
+    ingest(warehouse, *rows, (3, day(5)))
+    assert landed_ids(warehouse) == [1, 2, 3]
+    assert_rows(read_bronze(warehouse.bronze("items")).select(batch_watermark()), *[(day(5),)] * 3)
+
+
 def test_a_reset_reloads_even_under_the_same_watermark(warehouse):
     ingest(warehouse, (1, day(2)))
     warehouse.watermarks.seed([ITEMS])
@@ -117,14 +132,41 @@ def test_a_failing_table_exposes_nothing_and_the_others_still_land(spark, folder
     assert not warehouse.silver("items").exists()
 
 
-def test_an_extract_from_parquet_opens_only_files_with_new_rows(spark, folder):
-    for name, rows in {"old": [(1, day(1)), (2, None)], "new": [(3, day(1)), (4, day(3))]}.items():
-        frame(spark, SCHEMA, *rows).coalesce(1).write.parquet(f"{folder.path}/part={name}")
-    source = ParquetSource(folder)
+def test_an_extract_from_parquet_sees_new_files_and_opens_no_old_one(spark, folder):
+    def write(name, *rows):
+        frame(spark, SCHEMA, *rows).coalesce(1).write.parquet(f"{files.path}/part={name}")
+
+    files = folder / "source"
+    write("a", (0, None))
+    write("old", (1, day(1)), (2, None))
+    source = ParquetSource(files, folder / "memory")
+    assert source.high_watermark("changed") == day(1)
+    spoil(data_files(files / "part=old"))
+
+    write("new", (3, day(1)), (4, day(3)))
     assert source.high_watermark("changed") == day(3)
-    # The damage is made up for the test: reading this file again would now fail.
-    next(Path(folder.path).glob("part=old/*.parquet")).write_bytes(b"unreadable")
-    assert_rows(source.window("changed", day(1), day(3)), (4, day(3), "new"))
+    window = source.window("changed", day(1), day(3))
+    assert_rows(window, (4, day(3), "new"))
+    assert "part-0" not in executed_plan(window)
+
+    spoil(data_files(files / "part=new"))
+    before = data_files(folder)
+    assert ParquetSource(files, folder / "memory").high_watermark("changed") == day(3)
+    assert data_files(folder) == before
+
+
+def test_a_batch_is_listed_by_its_folder_and_only_loose_files_by_name(spark, folder):
+    def write(path, loaded_at, files):
+        rows = spark.range(0, 50, 1, files).withColumn("loaded_at", instant(loaded_at))
+        rows.write.parquet((folder / path).path, mode="append")
+
+    write("whole batch", day(1), files=20)
+    write("shared", day(2), files=3)
+    write("shared", day(3), files=1)
+    landed = list_landed(with_file(read_bronze(folder)))
+    assert landed.row_counts == {day(1): 50, day(2): 50, day(3): 50}
+    assert [len(paths) for _, paths in sorted(landed.paths.items())] == [1, 3, 1]
+    assert all(read_paths(spark, paths).count() == 50 for paths in landed.paths.values())
 
 
 def test_a_run_cannot_be_dated_before_the_last(spark, warehouse):

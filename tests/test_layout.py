@@ -47,6 +47,13 @@ def test_clustering_sorts_into_fewer_files_and_splits_a_hot_value(spark, folder)
     assert all(earlier <= later for earlier, later in pairwise(in_file_order))
 
 
+def test_a_few_small_files_become_fewer(spark, folder):
+    write_snapshot(spark.range(1230).repartition(6), folder, "few")
+    cluster_table("few", ["id"], folder)
+    assert len(spark.table("few").inputFiles()) == 1
+    assert spark.table("few").count() == 1230
+
+
 def test_z_order_narrows_the_range_of_both_columns_in_each_file(spark, folder):
     grid = spark.range(40_000).selectExpr("id % 200 AS x", "id DIV 200 AS y")
     write_snapshot(grid.repartition(20), folder, "grid")

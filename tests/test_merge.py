@@ -1,17 +1,10 @@
 from itertools import permutations
 
-import pytest
-
 from silthouse.operators.latest import latest_per_key
-from silthouse.operators.merge import (
-    batch_filter,
-    compare_states,
-    new_keys_only,
-    upsert_changes,
-)
+from silthouse.operators.merge import compare_states, new_keys_only, upsert_changes
 from silthouse.session import concurrently
 from silthouse.sources.tables import Table
-from tests.support import assert_rows, executed_plan, frame, settings
+from tests.support import assert_rows, frame
 
 PAIR = "id BIGINT, value STRING"
 
@@ -79,16 +72,3 @@ def test_comparing_states_names_the_columns_that_differ(spark):
         (2, "absent", None),
         (3, "insert", None),
     )
-
-
-@pytest.mark.parametrize("greatest", [9, None])
-@pytest.mark.parametrize(("max_keys", "is_broadcast"), [(100, True), (2, False)])
-def test_narrowing_keeps_just_the_matches_and_broadcasts_only_few_keys(
-    spark, greatest, max_keys, is_broadcast
-):
-    stored = frame(spark, "id BIGINT", (None,), *zip(range(10)))
-    batch = frame(spark, "id INT", (None,), (3,), (3,), (6,), (50,))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        narrowed = stored.transform(batch_filter(batch, stored.schema.fields, greatest, max_keys))
-        assert_rows(narrowed, (None,), (3,), (6,))
-        assert ("Broadcast" in executed_plan(narrowed)) == is_broadcast

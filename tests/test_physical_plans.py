@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.star import ViewPart, join_dimension, star_view
 from silthouse.queries import history, monitoring, reports, views
-from silthouse.sources import tables
+from silthouse.sources import key_ranges
 from tests.support import assert_matches_sql, executed_plan, settings
 from tests.test_expected_results import jobs_with_sql
 
@@ -28,6 +28,9 @@ JOBS_WITH_A_LARGE_PATH = (
     "silver_fact_load",
     "snowflake_view",
     "stale_artist_audit",
+    "streaming_drop_redeliveries",
+    "streaming_late_track_backfill",
+    "streaming_track_totals",
 )
 
 
@@ -61,7 +64,8 @@ def test_hot_and_null_keys_are_spread_and_every_fact_is_joined_once(spark):
     ("job", "sql"), [case for case in jobs_with_sql() if case.id in JOBS_WITH_A_LARGE_PATH]
 )
 def test_results_are_the_same_when_tables_count_as_large(spark, data_dirs, monkeypatch, job, sql):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 3)
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 3)
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 8)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(spark, job, sql, data_dirs)
 

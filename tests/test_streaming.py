@@ -15,7 +15,7 @@ from silthouse.streaming.activity import keep_hourly_totals, keep_sessions
 from silthouse.streaming.backfill import keep_enriched
 from silthouse.streaming.files import append_files, file_stream
 from silthouse.streaming.totals import keep_corrected_totals
-from tests.support import assert_rows, bag, day, duck, land
+from tests.support import assert_rows, bag, data_files, day, duck, land, spoil
 
 
 @pytest.fixture
@@ -114,6 +114,18 @@ def test_a_late_event_joins_two_sessions_and_an_early_one_moves_the_start(folder
     assert_rows(after(0, 121), (1, at(0), at(90), 4, None), (1, at(121), at(121), 1, None))
 
 
+def test_a_batch_opens_no_session_that_ended_on_an_earlier_day(folder):
+    def run(*times):
+        land(folder / "in", day(9), "who INT, at TIMESTAMP_NTZ, n INT", *[(1, t, 1) for t in times])
+        return keep_sessions(file_stream(folder / "in"), folder / "out", "who", "at", "n")
+
+    all_night = [day(2) + timedelta(minutes=minute) for minute in range(0, 2 * 1440, 20)]
+    run(day(1), *all_night)
+    spoil(file for file in data_files(folder / "out") if "=2025-01-01" in str(file))
+    recent = run(day(4)).read(only=lambda ended: ended > "2025-01-01")
+    assert_rows(recent, (1, day(2), day(4), 145, 145))
+
+
 def test_a_group_that_loses_its_last_row_disappears(folder):
     def after(number, *rows):
         land(folder / "in", day(number), "id INT, track INT, seconds INT", *rows)
@@ -135,3 +147,14 @@ def test_a_fact_is_written_at_once_and_completed_in_a_later_run(folder):
     for number, artist in ((2, 70), (3, 71)):
         land(tracks, day(number), "track_id BIGINT, artist_id BIGINT", (5, artist))
     assert_rows(run(), (1, 70, day(2)))
+
+
+def test_completing_waiting_facts_opens_no_resolved_one(folder):
+    plays, tracks, track = folder / "plays", folder / "tracks", "track_id BIGINT, artist_id BIGINT"
+    land(plays, day(1), "id INT, track_id BIGINT", (1, 5), (2, 6))
+    land(tracks, day(1), track, (5, 70))
+    table = keep_enriched(plays, tracks, folder / "out", ["id"], music.TRACK_ARTIST)
+    spoil(file for file in data_files(table.folder) if "=waiting" not in str(file))
+    land(tracks, day(2), track, (6, 71))
+    keep_enriched(plays, tracks, folder / "out", ["id"], music.TRACK_ARTIST)
+    assert_rows(table.read_changes(1, table.head()), (2, 6, 71, day(2), "update"))

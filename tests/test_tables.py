@@ -1,24 +1,25 @@
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from silthouse.operators.merge import upsert_changes
-from silthouse.sources import tables
+from silthouse.operators.merge import marked, upsert_changes
+from silthouse.sources import key_ranges
 from silthouse.sources.tables import Table
-from tests.support import assert_rows, bag, data_files, executed_plan, frame
+from tests.support import assert_rows, bag, data_files, executed_plan, frame, settings, spoil
 
 CHANGES = "id INT, value STRING, _change STRING"
+SECOND = (None, "second", "update"), (1, None, "delete"), (3, "new", "insert")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
 def table(spark, folder):
     table = Table(folder / "a table", ["id"])
     table.apply(frame(spark, CHANGES, *[(key, "first", "insert") for key in (None, 1, 2)]))
-    table.apply(
-        frame(spark, CHANGES, (None, "second", "update"), (1, None, "delete"), (3, "new", "insert"))
-    )
+    table.apply(frame(spark, CHANGES, *SECOND))
     return table
 
 
@@ -39,8 +40,8 @@ def test_earlier_states_stay_readable(table):
 
 
 def test_reading_changes_opens_no_older_file(table):
-    changed = table.read_changed(1, table.head())
-    assert_rows(changed, (None, "second"), (3, "new"))
+    changed = table.read_changes(1, table.head())
+    assert_rows(changed, *SECOND)
     assert all("_increment=00000002" in file for file in changed.inputFiles())
 
 
@@ -73,21 +74,47 @@ def test_another_handle_sees_later_writes_and_notes(spark, table):
     assert (other.head().number, other.head().notes) == (4, {"cursor": 7})
 
 
-def test_compaction_keeps_rows_removes_the_join_and_is_no_change(table):
+def test_compaction_keeps_rows_gathers_files_and_is_no_change(table):
     before = bag(table.read())
     compacted = table.compact()
     assert bag(table.read()) == before
-    assert "Join" not in executed_plan(table.read())
-    assert_rows(table.read_changed(1, compacted), (None, "second"), (3, "new"))
-
-
-def test_large_tables_are_narrowed_and_compacted_on_their_own(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 1)
-    batch = frame(spark, "id INT, value STRING", (1, "back"), (2, "later"), (8, "new"))
-    assert_rows(table.read_for(batch), (2, "first"))
-    table.apply(upsert_changes(table.read_for(batch), batch, ["id"]))
-    assert table.head().base == table.head().number == 4
-    assert_rows(table.read(), (None, "second"), (1, "back"), (2, "later"), (3, "new"), (8, "new"))
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read_changes(1, compacted), *SECOND)
+
+
+def test_a_read_is_a_plain_scan_also_through_the_catalog(spark, table):
+    table.register("scanned")
+    with settings(spark, NO_BROADCASTS):
+        for rows in (table.read(), spark.table("scanned")):
+            assert not re.search("Exchange|Join|Sort", executed_plan(rows))
+
+
+def test_a_small_load_opens_and_rewrites_only_its_own_partitions(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 150)
+    table = Table(folder / "large", ["id"])
+    table.apply(marked(spark.range(1024).selectExpr("id", "'first' AS value"), "insert"))
+    assert table.head().key_ranges == {f"keys-{number}" for number in range(8)}
+    before = data_files(folder)
+    spoil(file for file in before if not re.search("00002/_partition=keys-[05]/", str(file)))
+
+    batch = frame(spark, "id INT, value STRING", (3, "first"), (700, "later"), (5000, "new"))
+    with settings(spark, NO_BROADCASTS):
+        receipt = table.apply(upsert_changes(table.read_for(batch), batch, ["id"]))
+
+    assert (receipt.inserted, receipt.updated, receipt.unchanged) == (1, 1, 1)
+    written = {file.parent.parent.name for file in data_files(folder).keys() - before}
+    assert written == {"_partition=keys-5", "_partition=keys-39"}
+    assert_rows(table.read_for(batch).groupBy("value").count(), ("first", 255), ("later", 1), ("new", 1))
+
+
+@pytest.mark.parametrize("rows_per_range", [20, 10**6], ids=["many ranges", "one range"])
+def test_a_composite_key_widens_at_any_size(spark, folder, monkeypatch, rows_per_range):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", rows_per_range)
+    table = Table(folder / "pairs", ["a", "b"])
+    table.apply(marked(spark.range(100).selectExpr("'x' AS a", "int(id) AS b", "0 AS n"), "insert"))
+    batch = frame(spark, "a STRING, b BIGINT, n INT", ("x", 7, 1), ("x", 2**40, 1))
+    table.apply(upsert_changes(table.read_for(batch), batch, table.keys))
+    assert_rows(table.read(), *[("x", b, int(b in (7, 2**40))) for b in (*range(100), 2**40)])
 
 
 def test_the_catalog_view_follows_updates_new_columns_and_compaction(spark, table):

@@ -1,5 +1,10 @@
+import json
 from dataclasses import replace
+from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,14 +16,14 @@ from silthouse.functions.times import instant
 from silthouse.operators.history import END, IS_CURRENT, START, VALIDITY
 from silthouse.operators.merge import INSERT, marked
 from silthouse.plans.audit import audit_history
-from silthouse.plans.gold import history_table, load_gold, repair_gold
-from silthouse.plans.silver import load_log, load_silver, rescued_values
+from silthouse.plans.gold import load_gold, load_history, repair_gold
+from silthouse.plans.silver import LateLoad, load_log, load_silver, rescued_values
 from silthouse.plans.warehouse import Warehouse
-from silthouse.queries.recovery import run_and_stop
 from silthouse.session import concurrently
-from silthouse.sources import tables
+from silthouse.sources import key_ranges
+from silthouse.sources.history_tables import HistoryTable
 from silthouse.sources.systems import FrameSource
-from tests.support import assert_rows, bag, data_files, day, frame, land
+from tests.support import assert_rows, bag, data_files, day, frame, land, run_and_stop, spoil
 
 SCHEMA = "id BIGINT, name STRING, changed TIMESTAMP_NTZ"
 ITEMS = TableSpec("items", "id", "changed", rules=(upper_case("name"),))
@@ -97,13 +102,137 @@ def test_rows_that_come_later_under_the_same_load_time_reach_gold(warehouse):
     assert_rows(versions(warehouse), (1, day(1), None), (2, day(1), None))
 
 
-def test_a_load_from_before_the_newest_is_refused(warehouse):
-    land(warehouse.bronze("items"), day(2), SCHEMA, (1, "new", day(1)))
+def test_a_late_load_is_refused_until_a_recovery_puts_it_in_its_place(warehouse):
+    bronze = warehouse.bronze("items")
+    land(bronze, day(2), SCHEMA, (1, "new", day(1)), (2, "same", day(1)))
     warehouse.refresh()
-    land(warehouse.bronze("items"), day(1), SCHEMA, (1, "old", day(1)))
-    with pytest.raises(StreamingQueryException, match="rebuild the table"):
+    (first_key,) = versions(warehouse, "items_sk").where("id = 1").select("items_sk").first()
+    land(bronze, day(1), SCHEMA, (1, "old", day(1)), (2, "same", day(1)))
+    with pytest.raises(LateLoad, match="recover the warehouse"):
         warehouse.refresh()
-    assert_rows(versions(warehouse, "name"), (1, "NEW", day(2), None))
+    assert_rows(versions(warehouse, "name"), (1, "NEW", day(2), None), (2, "SAME", day(2), None))
+
+    land(bronze, day(3), SCHEMA, (1, "next", day(1)))
+    assert warehouse.recover() == ["items"]
+    files = data_files(warehouse.root)
+    assert warehouse.recover() == []
+
+    assert data_files(warehouse.root) == files
+    assert_rows(
+        versions(warehouse, "name", F.col("items_sk") == first_key),
+        (1, "OLD", False, day(1), day(2)),
+        (1, "NEW", True, day(2), day(3)),
+        (1, "NEXT", False, day(3), None),
+        (2, "SAME", False, day(1), None),
+    )
+    assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
+
+
+def test_loads_never_open_closed_versions_and_reads_skip_those_closed_earlier(warehouse):
+    bronze, gold = warehouse.bronze("items"), warehouse.gold("items")
+    for number, name in enumerate("abc", 1):
+        land(bronze, day(number), SCHEMA, *[(key, name, day(1)) for key in range(50)])
+    warehouse.refresh()
+
+    def scanned_rows(rows):
+        files = [unquote(file.removeprefix("file:")) for file in rows.inputFiles()]
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert [scanned_rows(gold.at(day(number))) for number in (1, 3, 4)] == [150, 100, 50]
+    assert_rows(gold.at(day(2)).groupBy("name").count(), ("B", 50))
+    assert_rows(gold.on(day(3).date()).groupBy("name").count(), ("B", 50), ("C", 50))
+
+    spoil(file for file in data_files(gold.folder) if "=closed" in str(file))
+    land(bronze, day(4), SCHEMA, (7, "d", day(1)))
+    warehouse.refresh()
+    gold.compact()
+    assert_rows(gold.on(day(4).date()).groupBy("name").count(), ("C", 50), ("D", 1))
+
+
+@pytest.mark.parametrize(
+    ("option", "expected"),
+    [
+        ({"ignore": ["changed"]}, [("A", 11, 13), ("B", 13, 14), ("C", 14, None)]),
+        ({"refuse_older": True}, [("A", 11, 12), ("A", 12, 14), ("C", 14, None)]),
+        ({"source_time": True}, [("A", 1, 5), ("A", 5, 5), ("B", 5, 6), ("C", 6, None)]),
+    ],
+    ids=["ignore", "refuse older", "source time"],
+)
+def test_each_option_works_alone_in_loads_and_in_a_rebuild(spark, folder, option, expected):
+    for load, (name, changed) in enumerate([("a", 1), ("a", 5), ("b", 3), ("c", 6)], 11):
+        land(folder / "bronze", day(load), SCHEMA, (1, name, day(changed)))
+    specs, paths = [replace(ITEMS, **option)], {"items": (folder / "bronze").path}
+    loaded, rebuilt = (Warehouse(spark, (folder / name).path, specs, None, paths) for name in "ab")
+    concurrently(spark, lambda job: job(), [loaded.refresh, rebuilt.rebuild])
+    periods = [(1, name, day(start), end and day(end)) for name, start, end in expected]
+    assert_rows(versions(loaded, "name"), *periods)
+    assert bag(rebuilt.gold("items").read()) == bag(loaded.gold("items").read())
+
+
+def test_a_retired_key_is_closed_once_and_can_come_back(spark, warehouse):
+    def source(*rows):
+        return {"items": FrameSource(frame(spark, SCHEMA, *rows))}
+
+    warehouse.run(source((1, "a", day(1)), (2, "b", day(1)), (None, "c", day(1))), day(10))
+    remaining = source((2, "changed unseen", None), (None, "c", day(1)), (3, "never landed", None))
+    assert warehouse.retire(remaining, day(11)) == {"items": 1}
+    files = data_files(warehouse.root)
+    assert warehouse.retire(remaining, day(12)) == {"items": 0}
+    assert data_files(warehouse.root) == files
+    assert_rows(warehouse.silver("items").read().select("id", "name"), (2, "B"), (None, "C"))
+
+    warehouse.run(source((1, "a", day(13))), day(14))
+    assert_rows(versions(warehouse).where("id = 1"), (1, day(10), day(11)), (1, day(14), None))
+    assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
+
+
+def test_plain_extracts_make_one_load_per_run_in_which_the_last_file_wins(spark, folder):
+    warehouse = Warehouse(spark, folder.path, [replace(ITEMS, plain_extracts=True)])
+
+    def run(run_time, **files):
+        for name, rows in files.items():
+            path = Path(warehouse.bronze("items").create().path, f"{name}.parquet")
+            pq.write_table(frame(spark, SCHEMA, *rows).toArrow(), path)
+        warehouse.refresh(run_time=run_time)
+        return data_files(folder)
+
+    files = run(day(10), b=[(1, "last", day(1))] * 2, a=[(1, "first", day(9)), (2, "x", day(1))])
+    assert run(day(11)) == files
+    run(day(12), c=[(1, "last", day(1)), (2, "y", day(1))])
+    assert_rows(
+        versions(warehouse, "name"),
+        (1, "LAST", day(10), None),
+        (2, "X", day(10), day(12)),
+        (2, "Y", day(12), None),
+    )
+
+
+def test_any_catalog_table_gets_a_history_by_its_name(spark):
+    def run(run_time, *rows):
+        stock = frame(spark, "shop INT, item STRING, count INT, ingested_at TIMESTAMP_NTZ", *rows)
+        stock.createOrReplaceTempView("stock")
+        load_history(spark, "stock", "stock_history", "shop, item", run_time)
+        return bag(spark.table("stock_history"))
+
+    assert run(day(9)) == bag([])
+    run(day(10), (1, None, 5, day(1)), (1, "a", 6, day(2)))
+    later = (1, None, 4, day(3)), (1, "a", 0, day(2))
+    assert run(day(11), *later) == run(day(12), *later)
+    assert_rows(
+        spark.table("stock_history").drop("stock_history_sk", "shop", "ingested_at"),
+        (None, 5, False, day(10), day(11)),
+        (None, 4, True, day(11), None),
+        ("a", 6, True, day(10), None),
+    )
+
+
+def test_wider_decimals_and_floats_keep_their_values(warehouse):
+    narrow, wide = (1, "", None, Decimal("1.25"), 0.5), (2, "", None, Decimal("1234.505"), 1e300)
+    land(warehouse.bronze("items"), day(1), f"{SCHEMA}, price DECIMAL(5,2), rate FLOAT", narrow)
+    land(warehouse.bronze("items"), day(2), f"{SCHEMA}, price DECIMAL(10,3), rate DOUBLE", narrow, wide)
+    warehouse.refresh()
+    expected = (1, *narrow[3:], day(1), None), (2, *wide[3:], day(2), None)
+    assert_rows(versions(warehouse, "price", "rate"), *expected)
 
 
 def test_another_tools_rescued_data_stays_out_of_silver(warehouse):
@@ -157,13 +286,29 @@ def test_facts_wait_for_a_dimension_that_failed(spark, folder):
     assert_rows(mended.gold("sales").read().select("sale", "name"), (7, "A"))
 
 
+def test_a_broken_user_load_keeps_plays_out_of_silver_and_everything_out_of_gold(spark, small_data):
+    broken = [replace(music.USERS, rules=(upper_case("typo"),)), *music.TABLES[1:]]
+    warehouse = music.new_warehouse(spark, broken, archives_in=small_data)
+    with pytest.raises(StreamingQueryException, match="typo"):
+        warehouse.refresh()
+    assert warehouse.silver("dim_track").exists() and not warehouse.silver("fact_stream").exists()
+    assert not (warehouse.root / "gold").exists()
+
+    mended = Warehouse(spark, warehouse.root.path, music.TABLES, None, warehouse.bronze_paths)
+    mended.refresh()
+    for spec in music.VERSIONED_TABLES:
+        keys = music.read_archive(spark, small_data, spec).select(*spec.keys).distinct()
+        assert bag(mended.gold(spec.name).current().select(*spec.keys)) == bag(keys)
+
+
 def test_lookups_must_name_listed_tables(spark, folder):
     with pytest.raises(ValueError, match="items"):
         Warehouse(spark, folder.path, [SALES])
 
 
 def test_a_rebuild_equals_the_loads_down_to_surrogate_keys(spark, folder, data_dirs, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 20)
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 5)
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 8)
     specs = [
         replace(music.USERS, tracked=("country",)),
         replace(music.ARTISTS, mode=WriteMode.INSERT_IF_ABSENT),
@@ -173,7 +318,7 @@ def test_a_rebuild_equals_the_loads_down_to_surrogate_keys(spark, folder, data_d
     ]
     loaded, rebuilt = (music.new_warehouse(spark, specs, data_dirs[1]) for _ in range(2))
     concurrently(spark, lambda job: job(), [loaded.refresh, rebuilt.rebuild])
-    assert loaded.silver("fact_stream").head().base > 1
+    assert len(loaded.silver("fact_stream").head().key_ranges) > 1
     for spec in specs:
         assert bag(rebuilt.silver(spec.name).read()) == bag(loaded.silver(spec.name).read())
         if spec.history:
@@ -222,7 +367,7 @@ def test_gold_survives_the_loss_of_silver(spark, folder, warehouse):
     land(bronze, day(3), SCHEMA, (2, "c", day(1)))
     restored = Warehouse(spark, (folder / "new").path, [ITEMS], bronze_paths={"items": bronze.path})
     restored.refresh(with_gold=False)
-    load_gold(restored.silver("items"), warehouse.gold("items"), "id")
+    load_gold(restored.silver("items"), warehouse.gold("items").folder, "id")
     assert_rows(
         versions(warehouse, "name"),
         (1, "A", day(1), day(2)),
@@ -232,6 +377,20 @@ def test_gold_survives_the_loss_of_silver(spark, folder, warehouse):
     )
 
 
+def test_a_rebuild_of_silver_gives_gold_the_versions_that_came_and_went_meanwhile(warehouse):
+    bronze = warehouse.bronze("items")
+    land(bronze, day(1), SCHEMA, (1, "a", day(1)))
+    warehouse.refresh()
+    keys = bag(versions(warehouse, "items_sk").drop(END))
+    (warehouse.root / "silver").publish_as(warehouse.root / "out of reach")
+    for number, name in ((2, "b"), (3, "c")):
+        land(bronze, day(number), SCHEMA, (1, name, day(1)))
+    warehouse.rebuild()
+    warehouse.refresh()
+    assert_rows(versions(warehouse), (1, day(1), day(2)), (1, day(2), day(3)), (1, day(3), None))
+    assert keys < bag(versions(warehouse, "items_sk").drop(END))
+
+
 def test_lost_gold_is_rebuilt_beside_a_silver_table_that_is_behind(warehouse):
     bronze = warehouse.bronze("items")
     land(bronze, day(1), SCHEMA, (1, "a", day(1)))
@@ -245,7 +404,7 @@ def test_lost_gold_is_rebuilt_beside_a_silver_table_that_is_behind(warehouse):
 
 
 def test_a_repair_closes_only_stale_open_versions(spark, folder):
-    gold = history_table(folder / "items")
+    gold = HistoryTable(folder / "items", "id")
     times = f"{START} TIMESTAMP_NTZ, {END} TIMESTAMP_NTZ"
     rows = [
         (1, None, True, day(1), None),
@@ -255,9 +414,9 @@ def test_a_repair_closes_only_stale_open_versions(spark, folder):
     ]
     damaged = frame(spark, f"items_sk BIGINT, id INT, {IS_CURRENT} BOOLEAN, {times}", *rows)
     gold.apply(marked(damaged, INSERT))
-    assert repair_gold(gold, "id").updated == 1
+    assert repair_gold(gold).updated == 1
     assert_rows(gold.read(), (1, None, False, day(1), day(3)), *rows[1:])
-    assert repair_gold(gold, "id").updated == 0
+    assert repair_gold(gold).updated == 0
 
 
 def test_the_audit_finds_a_version_appended_behind_the_loads_back(warehouse):
@@ -271,7 +430,8 @@ def test_the_audit_finds_a_version_appended_behind_the_loads_back(warehouse):
 
 def test_the_command_line_loads_resets_and_reloads(spark, folder, small_data, capsys):
     def silthouse(*arguments):
-        cli.main(["--location", folder.path, "--catalog", "music", *arguments], spark)
+        where = ["--location", folder.path, "--catalog", "music"]
+        cli.main([*where, "--tables", "silthouse.music:TABLES", *arguments], spark)
         return capsys.readouterr().out
 
     assert "nothing new" not in silthouse("run", "--data-dir", small_data)
@@ -282,3 +442,14 @@ def test_the_command_line_loads_resets_and_reloads(spark, folder, small_data, ca
         silthouse(job)
     assert bag(spark.table("music_gold.dim_user")) == users != bag([])
     assert silthouse("audit") == "history is sound\n"
+
+
+def test_the_command_line_takes_its_tables_from_a_file(spark, folder, small_data, capsys):
+    listed = Path(folder.path, "tables.json")
+    entry = {"name": "orders", "keys": "o_orderkey", "watermark": "o_orderdate", "mode": "upsert"}
+    listed.write_text(json.dumps([entry]))
+    for job in (["run", "--data-dir", small_data], ["retire", "--data-dir", small_data], ["recover"]):
+        cli.main(["--location", folder.path, "--tables", str(listed), *job], spark)
+    assert capsys.readouterr().out.endswith("orders: 0 keys retired\nrestated: nothing\n")
+    gold = HistoryTable(folder / "gold" / "orders", "o_orderkey")
+    assert gold.current().count() == music.read_table(spark, small_data, "orders").count()
