@@ -90,6 +90,8 @@ EVENT = {"event_id": (pa.int64(), list(range(60))), "ts": TIME, "user_id": ID, "
 ORDER = {
     "o_orderkey": (pa.int64(), list(range(90))),
     "o_custkey": (pa.int64(), IDS[:3]),
+    "o_orderstatus": TEXT,
+    "o_totalprice": (pa.float64(), [0.0, -1.5, 1e300]),
     "o_orderdate": TIME,
     "o_orderpriority": (pa.string(), ["high", "HIGH", ""]),
 }
