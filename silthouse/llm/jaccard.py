@@ -9,7 +9,8 @@ which documents have to meet at all:
 3. Similar sets share one of their rarest n-grams. The sets that do are gathered in a group.
 
 Large groups are cut into blocks, and two blocks make a tile, so no task depends on a group's size.
-A tile passes on only its links' counts and a spanning forest, never the pairs.
+A tile's result is its links' counts and a spanning forest, never a row per pair. Counting every
+link does take work quadratic in a group of texts that are all similar but not equal.
 """
 
 import math
@@ -32,6 +33,8 @@ from silthouse.session import materialize, materialize_measured
 from silthouse.sources.folders import Folder
 
 _TILE = ["leader", "row", "column"]
+# Overlaps are a matrix product, taken over so many shingles at a time however long a text is.
+_MATRIX_COLUMNS = 2**13
 
 
 @dataclass(frozen=True)
@@ -94,10 +97,11 @@ def link_documents(
 
 
 def _screened(texts: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
-    """Each document's ``size``, the ``node`` that stands for its ``copies``, and if it ``may_link``."""
+    """Per document: its ``size``, the ``node`` for all its ``copies``, and if it ``may_link``."""
     sets = shingle_sets("text", join.width, join.fragments, join.screening_fragments())
     with scratch.draft() as draft:
-        rows = materialize(texts.select("doc_id", sets.alias("set")).select("doc_id", "set.*"), draft)
+        rows = texts.select("doc_id", sets.alias("set")).select("doc_id", "set.*")
+        rows = materialize(rows, draft)
         lone = (
             rows.select("doc_id", F.explode_outer("segments").alias("segment"))
             .select("doc_id", F.explode("segment").alias("shingle"))
@@ -128,7 +132,8 @@ def _contenders(
     """The whole sets that may link: ``node``, ``size``, ``copies`` and ``segments``."""
     nodes = documents.where("may_link AND doc_id = node").select("doc_id", "digest", "copies")
     nodes, counted = materialize_measured(nodes, scratch, nodes=F.count("*"))
-    wanted = texts.join(broadcast_if_few(nodes.select("doc_id"), counted["nodes"]), "doc_id", "semi")
+    ids = broadcast_if_few(nodes.select("doc_id"), counted["nodes"])
+    wanted = texts.join(ids, "doc_id", "left_semi")
     sets = wanted.select("doc_id", shingle_sets("text", join.width, join.fragments).alias("set"))
     with scratch.draft() as draft:
         sets = materialize(sets.select("doc_id", "set.*"), draft).join(nodes, ["doc_id", "digest"])
@@ -158,8 +163,8 @@ def _grouped(sets: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
     They count in the first, which they can tell by their ``earlier`` leaders.
     """
     prefixes = _prefixes(sets, join, scratch)
-    ends = prefixes.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = materialize(ends.where("leader < last").drop("last"), scratch)
+    held = prefixes.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    leaders = materialize(held.where("n > 1").drop("n"), scratch)
     members = (
         join_dimension(prefixes, leaders, "shingle", "inner")
         .select("node", "leader")
@@ -225,16 +230,21 @@ def _overlaps(left: pa.StructArray, right: pa.StructArray, field: str) -> np.nda
     if right is not left:
         lists = pa.concat_arrays([lists, right.field(field)])
     coded = lists.flatten().dictionary_encode()
-    holds = np.zeros((len(lists), len(coded.dictionary)), np.float32)
-    holds[pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy()] = 1
-    return (holds[: len(left)] @ holds[-len(right) :].T).astype(np.int32)
+    rows, columns = pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy()
+    overlaps = np.zeros((len(left), len(right)), np.int32)
+    for first in range(0, len(coded.dictionary), _MATRIX_COLUMNS):
+        chosen = (first <= columns) & (columns < first + _MATRIX_COLUMNS)
+        holds = np.zeros((len(lists), min(len(coded.dictionary), _MATRIX_COLUMNS)), np.float32)
+        holds[rows[chosen], columns[chosen] - first] = 1
+        overlaps += (holds[: len(left)] @ holds[-len(right) :].T).astype(np.int32)
+    return overlaps
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[dict]:
     for tiles in batches:
         found = [
-            _link_tile(left, right, partial_overlaps.values.flatten().to_numpy(), percent)
-            for (left, right), partial_overlaps in zip(_sides(tiles), tiles["overlaps"], strict=True)
+            _link_tile(left, right, overlaps.values.flatten().to_numpy(), percent)
+            for (left, right), overlaps in zip(_sides(tiles), tiles["overlaps"], strict=True)
         ]
         yield dict(zip(("node", "root", "links"), np.concatenate(found, axis=1), strict=True))
 

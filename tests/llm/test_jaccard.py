@@ -39,7 +39,7 @@ def family(seed, words, members):
     "join", [JaccardJoin(4, 85, block_sets=16), JaccardJoin(2, 50, fragments=3, block_shingles=900)]
 )
 def test_links_equal_those_of_comparing_all_pairs(spark, join):
-    boilerplate, long = prose(9, 25), prose(8, 20_000)
+    boilerplate, long = prose(9, 25), prose(8, 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE two three", "É", "é", long, f"{long} more"]
     texts += family(1, 90, 120) + family(2, 30, 30) + [prose(3, 40)] * 60
     texts += [f"{boilerplate} {prose(seed, seed % 12)}" for seed in range(100, 160)]
