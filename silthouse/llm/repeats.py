@@ -10,6 +10,7 @@ out beforehand. Neither loses a repeat, and every repeat is confirmed byte for b
 """
 
 import math
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -31,7 +32,7 @@ from silthouse.session import materialize, materialize_measured
 
 SUFFIXES_PER_BUCKET = 80_000
 SAMPLES_PER_BUCKET = 32
-# The sample only places splitters. Beyond this size it stays as it is, and buckets grow instead.
+# The sample only places splitters. If it gives too few, their ranges are divided further by hash.
 MAX_SAMPLE = 1_000_000
 MIN_SAMPLES_PER_BUCKET = 8
 
@@ -63,10 +64,11 @@ class Suffix(NamedTuple):
 
 
 class Splitters:
-    """The windows that each begin a bucket, in order. Bucket 0 lies below the first."""
+    """The windows that each begin a range of the order. A range's grams fill ``parts`` buckets."""
 
-    def __init__(self, windows: Sequence[Suffix], length: int):
-        self.windows, self.length = windows, length
+    def __init__(self, windows: Sequence[Suffix], length: int, parts: int = 1):
+        self.windows, self.length, self.parts = windows, length, parts
+        self.buckets = (len(windows) + 1) * parts
         self._gram = suffixes.gram_bytes(length)
         self._keys = [window.key(0, length) for window in windows]
         self._grams = [key[0][: self._gram] for key in self._keys]
@@ -75,8 +77,9 @@ class Splitters:
         """The bucket of a suffix's windows. They part only if a splitter has its leading gram."""
         gram = suffix.context[suffix.before : suffix.before + self._gram]
         low, high = bisect_left(self._grams, gram), bisect_right(self._grams, gram)
+        part = zlib.crc32(gram) % self.parts
         if low == high:
-            yield low, suffix
+            yield low * self.parts + part, suffix
             return
 
         def bucket(window: int) -> int:
@@ -84,7 +87,12 @@ class Splitters:
 
         for number, run in groupby(range(len(suffix.context) - self.length + 1), bucket):
             windows = list(run)
-            yield number, suffix.windows(windows[0], len(windows), self.length)
+            yield number * self.parts + part, suffix.windows(windows[0], len(windows), self.length)
+
+    def beyond(self, bucket: int) -> Sequence[Suffix]:
+        """The first window past a bucket's upper boundary, if it has one."""
+        number = bucket // self.parts
+        return self.windows[number : number + 1]
 
 
 def remove_repeats(
@@ -95,7 +103,7 @@ def remove_repeats(
     text_column: str = "text",
     bucket_suffixes: int = SUFFIXES_PER_BUCKET,
 ) -> DataFrame:
-    """Add a struct ``output`` with the ``kept`` bytes and the maximal ``removed`` spans of each text.
+    """Add a struct ``output`` with each text's ``kept`` bytes and maximal ``removed`` spans.
 
     A byte is removed if it lies in a string of ``length`` UTF-8 bytes that also starts anywhere
     else, in the same text too. All occurrences go, so repeated rows remove each other, and a cut
@@ -114,8 +122,7 @@ def remove_repeats(
         found = map_partitions(texts.join(lone, _ROW, "left"), extract, f"{_SUFFIX}, end LONG")
         found, counted = materialize_measured(found, scratch, suffixes=F.count("context"))
         to_sort = found.where("context IS NOT NULL").select(*Suffix._fields)
-        buckets = max(math.ceil(counted["suffixes"] / bucket_suffixes), shuffle_partitions(spark))
-        splitters = _choose_splitters(to_sort, counted["suffixes"], buckets, length)
+        splitters = _choose_splitters(to_sort, counted["suffixes"], bucket_suffixes, length)
         spans = _sort_buckets(to_sort, splitters)
         spans = spans.union(found.where("context IS NULL").select(spans.columns))
         lists = [F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")]
@@ -177,12 +184,13 @@ def _found(batch: pa.RecordBatch, rows: np.ndarray, *columns) -> dict:
     return origin | dict(zip(("start", "end", "before", "context"), columns, strict=True))
 
 
-def _choose_splitters(to_sort: DataFrame, count: int, buckets: int, length: int) -> Splitters:
-    """Splitters at even steps of a sample.
+def _choose_splitters(to_sort: DataFrame, count: int, size: int, length: int) -> Splitters:
+    """Splitters at even steps of a sample, for buckets of at most about ``size`` suffixes.
 
     One that falls among a hot gram's suffixes parts their windows, which makes more of them. The
     sample is parted in the same way, and splitters are drawn again until the buckets are even.
     """
+    buckets = max(math.ceil(count / size), shuffle_partitions(to_sort.sparkSession))
     one_in = max(1, math.ceil(count / min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLE)))
     drawn = to_sort.where(F.pmod(F.xxhash64(*_ROW, "start"), F.lit(one_in)) == 0)
     sample = list(_suffixes(drawn.distinct().toArrow()))
@@ -194,7 +202,7 @@ def _choose_splitters(to_sort: DataFrame, count: int, buckets: int, length: int)
         routed = [placed for suffix in sample for placed in splitters.route(suffix)]
         fullest = max(Counter(bucket for bucket, _ in routed).values(), default=0)
         if fullest <= 2 * step or not len(sample) < len(routed) <= 2 * MAX_SAMPLE:
-            return splitters
+            return Splitters(splitters.windows, length, max(1, round(step * one_in / size)))
         sample = [suffix for _, suffix in routed]
 
 
@@ -202,7 +210,7 @@ def _sort_buckets(to_sort: DataFrame, splitters: Splitters) -> DataFrame:
     """The span of each suffix's repeated windows."""
     shared = to_sort.sparkSession.sparkContext.broadcast(splitters)
     routed = map_partitions(to_sort, partial(_route, splitters=shared), f"bucket INT, {_SUFFIX}")
-    buckets = routed.repartitionById(len(splitters.windows) + 1, "bucket")
+    buckets = routed.repartitionById(splitters.buckets, "bucket")
     return map_partitions(buckets, partial(_sort_bucket, splitters=shared), _SPAN)
 
 
@@ -225,7 +233,7 @@ def _sort_bucket(
         members += _suffixes(batch)
         bucket = batch["bucket"][0].as_py()
     if members:
-        members += splitters.value.windows[bucket : bucket + 1]
+        members += splitters.value.beyond(bucket)
         *numbers, contexts = zip(*members, strict=True)
         docs, variants, origins, befores = map(np.array, numbers)
         found, starts, ends = suffixes.repeated_windows(contexts, befores, splitters.value.length)

@@ -30,11 +30,11 @@ def assert_cut_exactly(spark, rows, length, **options):
     docs = documents(spark, rows)
     found = remove_repeats(docs, length, **options)
     assert sorted(found.columns) == sorted(docs.columns)
-    expected = zip(rows, cut_by_counting_all_windows([text for _, text in rows], length), strict=True)
+    cuts = cut_by_counting_all_windows([text for _, text in rows], length)
     assert bag(
         (doc, kept, tuple(map(tuple, removed)))
         for doc, kept, removed in found.select("doc_id", "repeats.*").collect()
-    ) == bag((doc, *cut) for (doc, _), cut in expected)
+    ) == bag((doc, *cut) for (doc, _), cut in zip(rows, cuts, strict=True))
 
 
 @pytest.mark.parametrize("shape", [(0, 3), (1, 3), (500, 1), (3000, 7)])
@@ -48,14 +48,17 @@ def test_multikey_quicksort_orders_rows(shape):
 def test_passages_around_the_limit_periodic_text_and_odd_rows(spark):
     passage, long = re.sub("[^a-z ]", "", prose(1, 200)), prose(2, 15_000)
     texts = [*ODD_TEXTS, long + "é" + long[40_000:41_000], "ab" * 3000, "z" * 200, "y" * 201]
-    texts += [f"A{passage[:199]}B", f"C{passage[:199]}D", f"é{passage[300:499]}é", f"©{passage[300:499]}x"]
-    texts += [passage[500:700], passage[500:600], passage[600:700], passage[700:900], passage[700:901]]
+    texts += [f"A{passage[:199]}B", f"C{passage[:199]}D"]
+    texts += [f"é{passage[300:499]}é", f"©{passage[300:499]}x"]
+    texts += [passage[500:700], passage[500:600], passage[600:700]]
+    texts += [passage[700:900], passage[700:901]]
     rows = [*enumerate(texts), (1, prose(3, 60)), (None, prose(4, 60)), (None, prose(4, 70))]
     assert_cut_exactly(spark, rows + [(77, prose(5, 60))] * 2, 200)
 
 
-@pytest.mark.parametrize("length", [16, 37])
-def test_dense_chance_repeats_across_many_buckets(spark, length):
+@pytest.mark.parametrize(("length", "max_sample"), [(16, 10_000), (37, 40)])
+def test_dense_chance_repeats_across_many_buckets(spark, monkeypatch, length, max_sample):
+    monkeypatch.setattr(repeats, "MAX_SAMPLE", max_sample)
     random, letters = Random(length), ["a", "b"] if length == 16 else ["aaab", "ba"]
     texts = ["".join(random.choices(letters, k=random.randrange(120))) for _ in range(150)]
     assert_cut_exactly(spark, list(enumerate(texts)), length, bucket_suffixes=100)
@@ -81,8 +84,10 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_report_equals_counting_all_windows(spark, corpus_data, corpus_texts):
+    def expected(doc, cut):
+        size, (kept, spans) = len(corpus_texts[doc].encode()), cut
+        return doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+
+    report = queries.repeated_passages(spark, corpus_data)
     cuts = cut_by_counting_all_windows(corpus_texts.values(), 200)
-    assert bag(queries.repeated_passages(spark, corpus_data)) == bag(
-        (doc, (size := len(text.encode())), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc, text), (kept, spans) in zip(corpus_texts.items(), cuts, strict=True)
-    )
+    assert bag(report) == bag(map(expected, corpus_texts, cuts))
