@@ -125,12 +125,13 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence: ``sequence_id`` (gapless from 0), its unpadded ``ids`` and ``pieces``.
 
-    A document is its whole text's ids and then ``end_id``, so a null or empty text is that id alone.
-    The names of special tokens count as ordinary text. Every id lies in exactly one piece, which
-    has its ``doc_id``, its ``start`` there, its ``length``, the ``doc_tokens`` and its ``offset`` in
-    the sequence. All sequences but one lack at most ``max_padding`` ids. Null ids and repeated rows
-    are documents like any other. Of windows that fit equally well, the one that has waited longest
-    is taken. Other columns are not read, and an empty table gives no rows.
+    A document is its whole text's ids and then ``end_id``, so a null or empty text is that id
+    alone. The names of special tokens count as ordinary text. Every id lies in exactly one piece,
+    which has its ``doc_id``, its ``start`` there, its ``length``, the ``doc_tokens`` and its
+    ``offset`` in the sequence. All sequences but one lack at most ``max_padding`` ids.
+
+    Null ids and repeated rows are documents like any other. Of windows that fit equally well, the
+    one that has waited longest is taken. Other columns are not read, and no rows give no rows.
     """
     if min(packing.length, packing.open_windows, fan_in - 1) < 1:
         raise ValueError("packing needs a positive length, an open window and a fan-in of two")

@@ -98,7 +98,8 @@ class PrefixTable:
 
     def tokens(self, length: int | None = None) -> list[int]:
         """The encoding of all the bytes, or of the first ``length``."""
-        end, found, tokens = len(self.data) if length is None else length, [], self.vocabulary.tokens
+        end = len(self.data) if length is None else length
+        found, tokens = [], self.vocabulary.tokens
         while end:
             found.append(token := self.last[end])
             end -= len(tokens[token])

@@ -16,7 +16,8 @@ URL_VERDICTS = f"""
             regexp_split_to_array(host, '[.-]'),
             ['ads', 'adult', 'bets', 'casino', 'pills', 'poker', 'porn', 'spam', 'xxx']
         ), 'block', 'allow')) AS verdict
-    FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    FROM parsed LEFT JOIN rules
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
 
 ARCHIVED_PAGES = """
@@ -45,7 +46,8 @@ SIMILAR_DOCUMENTS = r"""
     scores AS (
         SELECT q.doc_id AS query_id, d.doc_id, round(sum(d.gain), 6) AS score
         FROM postings q JOIN postings d USING (term) WHERE q.doc_id % 100 = 0 GROUP BY ALL)
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
+    SELECT query_id,
+        row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
         doc_id, score
     FROM scores QUALIFY rank <= 10"""
 

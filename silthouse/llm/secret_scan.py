@@ -168,7 +168,7 @@ def _is_random(kind: CharacterClass, allow_list: Sequence[str], candidate: Colum
 def _spans(
     text: Column, kind: str, precedence: int, pattern: str, accepts: Callable[[Column], Column]
 ) -> Column:
-    """The accepted matches' spans. Offsets are the running lengths of matches and the text between."""
+    """The accepted matches' spans, placed by the running lengths of matches and gaps."""
 
     def located(matches: Column, ends: Column) -> Column:
         def span(match: Column, number: Column) -> Column:
@@ -195,7 +195,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def scan(values: Column) -> Column:
         def extend(results: Column, first: Column) -> Column:
-            block = F.aggregate(F.slice(values, first, _SCAN_BLOCK), F.slice(results, -1, 1), append)
+            reached = F.slice(results, -1, 1)
+            block = F.aggregate(F.slice(values, first, _SCAN_BLOCK), reached, append)
             return F.concat(results, F.slice(block, 2, _SCAN_BLOCK))
 
         firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SCAN_BLOCK))

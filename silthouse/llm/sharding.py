@@ -171,7 +171,7 @@ def _key() -> Column:
 
 
 def _widest_axes(points: DataFrame, dimensions: int) -> DataFrame:
-    """Per node, a search: the median lies ``wanted`` bytes into the keys from ``low`` to ``high``."""
+    """A search per node: its median lies ``wanted`` bytes into the keys ``low`` to ``high``."""
     extents = [
         F.expr(f"""struct(
             max(point[{axis}]) - min(point[{axis}]) AS width, {-axis} AS precedence, {axis} AS axis,

@@ -16,7 +16,9 @@ _ORDER_END = 2**63
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(text: Column | str, width: int, fragments: int, first: int | None = None) -> Column:
+def shingle_sets(
+    text: Column | str, width: int, fragments: int, first: int | None = None
+) -> Column:
     """A text's distinct runs of ``width`` words, with A-Z lower-cased, as a struct.
 
     A text of fewer words is one shingle, and one without words has none. ``size`` counts the set

@@ -1,10 +1,10 @@
 """Block-max WAND (Ding and Suel, 2011) over one shard of an inverted index.
 
-A document is a *pivot* if the maxima of the query's lists let it reach the score to beat. A pivot is
-scored only if the maxima of the blocks that it lies in let it too, and that score rises with every
-better document found. Cursors that move a document at a time are too slow in Python, so each test
-is made for the whole shard at once: short lists are read, and long ones, which hold most postings,
-are only skipped into.
+A document is a *pivot* if the maxima of the query's lists let it reach the score to beat. A pivot
+is scored only if the maxima of the blocks that it lies in let it too, and that score rises with
+every better document found. Cursors that move a document at a time are too slow in Python, so each
+test is made for the whole shard at once: short lists are read, and long ones, which hold most
+postings, are only skipped into.
 """
 
 from dataclasses import dataclass
@@ -31,7 +31,8 @@ class Bm25:
     b: float = 0.75
 
     def impacts(self, counts: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
-        return counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * relative_lengths))
+        damping = self.k1 * (1 - self.b + self.b * relative_lengths)
+        return counts * (self.k1 + 1) / (counts + damping)
 
 
 class TopK:

@@ -1,4 +1,4 @@
-"""Web archives on Spark: write pages as WARC files, and read such files even if they are damaged."""
+"""Web archives on Spark: write pages as WARC files, and read even damaged ones."""
 
 import logging
 import string

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from silthouse.llm.chunks import SPLIT_PATTERN
 from tests.support import frame
 
-SYLLABLES = ("ba", "ce", "di", "fo", "gu", "ha", "je", "ki", "lo", "mü", "né", "pa", "ro", "su", "ti")
+SYLLABLES = "ba ce di fo gu ha je ki lo mü né pa ro su ti".split()
 
 # Names that the operators use themselves, and two that need quoting.
 CLASHING_COLUMNS = (

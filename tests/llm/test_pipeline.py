@@ -58,7 +58,7 @@ def test_an_empty_table_stays_empty(spark, small_data, name, stage):
     assert stage(spark, documents(spark, []), small_data).isEmpty()
 
 
-def test_the_whole_pipeline_packs_most_documents_and_no_two_copies(spark, corpus_data, corpus_texts):
+def test_the_pipeline_packs_most_documents_and_no_two_copies(spark, corpus_data, corpus_texts):
     pieces = corpus_pipeline.run(spark, corpus_data)
     packed = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum("length")).collect()
     assert all(tokens == length for _, tokens, length in packed)

@@ -26,14 +26,14 @@ def counted_plainly(text):
 
 
 def test_statistics_of_odd_texts_equal_a_plain_count(spark):
-    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "a b c x a b c a b", "x\n \nx\nx \n \nx\r\n<#>"]
-    texts.append(prose(1, 400_000))
+    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "a b c x a b c a b"]
+    texts += ["x\n \nx\nx \n \nx\r\n<#>", prose(1, 400_000)]
     docs = documents(spark, [(None, text) for text in texts], partitions=1)
     counts = docs.select(statistics("text").alias("counts")).select("counts.*")
     assert_rows(counts.select(*BASE), *map(counted_plainly, texts))
 
 
-def test_the_report_has_the_plain_counts_and_applies_the_base_rules(spark, corpus_data, corpus_texts):
+def test_the_report_has_the_plain_counts_and_the_base_rules(spark, corpus_data, corpus_texts):
     rows = queries.quality_verdicts(spark, corpus_data).collect()
     expected = [(doc, *counted_plainly(text)) for doc, text in corpus_texts.items()]
     assert bag(row[:6] for row in rows) == bag(expected)
@@ -52,7 +52,7 @@ def test_held_out_documents_are_judged_as_labelled(spark, large_data):
     assert outcomes[0, True] <= 0.02 * outcomes[0, False] > 0
 
 
-@pytest.mark.parametrize("labels", [[], [(1, None), (None, 0), (2, 0), (2, 1)]], ids=["none", "bad"])
+@pytest.mark.parametrize("labels", [[], [(1, None), (None, 0), (2, 0), (2, 1)]])
 def test_without_a_good_example_only_the_base_rules_reject(spark, labels):
     docs = documents(spark, [(1, prose(1, 50)), (2, prose(2, 49)), (2, None)])
     model = fit_quality_model(docs, frame(spark, LABELS, *labels))

@@ -20,10 +20,10 @@ def best_by_scoring_all(docs, query, k):
     counted = [(doc, Counter(terms(text))) for doc, text in docs if doc is not None]
     mean = sum(counts.total() for _, counts in counted) / len(counted)
     holders = Counter(term for _, counts in counted for term in counts)
+    weights = {term: math.log((len(counted) + 1) / (holders[term] + 0.5)) for term in query}
 
     def score(counts):
         norm = 1.2 * (0.25 + 0.75 * counts.total() / mean)
-        weights = {t: math.log1p((len(counted) - holders[t] + 0.5) / (holders[t] + 0.5)) for t in query}
         return sum(w * counts[t] * 2.2 / (counts[t] + norm) for t, w in weights.items())
 
     ranked = sorted((-round(score(counts), 6), doc) for doc, counts in counted)
@@ -45,7 +45,7 @@ def test_pruning_skips_most_documents_and_loses_none_of_the_best():
 
 
 def test_many_shards_and_query_blocks_give_the_best_of_all_documents(spark, folder):
-    texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed % 70, 5 + seed % 70) for seed in range(200))]
+    texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n % 70, 5 + n % 70) for n in range(200))]
     docs = [*enumerate(texts), (None, "one"), (3, "one")]
     asked = [*docs[:9], *docs[10:25], (3, "TWO"), (None, "one"), (900, "unheard")]
     build_index(documents(spark, docs), (folder / "index").path, shard_bytes=4000)
@@ -54,11 +54,10 @@ def test_many_shards_and_query_blocks_give_the_best_of_all_documents(spark, fold
 
     found = sorted(search(index, documents(spark, asked), k=4, block_terms=70).collect())
 
-    expected = [
-        (query, *hit)
-        for query in sorted({query for query, _ in asked} - {None})
-        for hit in best_by_scoring_all(docs, {t for q, s in asked if q == query for t in terms(s)}, 4)
-    ]
+    expected = []
+    for query in sorted({query for query, _ in asked} - {None}):
+        wanted = {term for other, text in asked if other == query for term in terms(text)}
+        expected += [(query, *hit) for hit in best_by_scoring_all(docs, wanted, 4)]
     assert [hit[:3] for hit in found] == [hit[:3] for hit in expected]
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected])
 

@@ -36,7 +36,8 @@ def apply(spark, column, texts):
 
 def test_known_forms_equal_a_plain_search(spark):
     random = Random(2)
-    bits = ["token", "API_KEY", "Secret", "=", ": ", '"', " ", "abcde", "🎵", "\n", HEX, ACCESS, "AKIA"]
+    bits = ["token", "API_KEY", "Secret", "=", ": ", '"', " ", "abcde", "🎵", "\n"]
+    bits += [HEX, ACCESS, "AKIA"]
     texts = ["".join(random.choices(bits, k=30)) for _ in range(100)]
     texts += [*ODD_TEXTS, "token:token:abcdefg", HEX[1:], "ſecret=abcdefg", HEX, HEX]
     texts.append(f"é {HEX} " * 3000 + prose(1, 100_000) + ACCESS)
