@@ -265,11 +265,10 @@ class Table:
         state = replace(state, schema=widened(own, StructType.fromJson(state.schema)).jsonValue())
         home, given = self._key_range(state), changes.columns
         places = {n: F.coalesce(n, home) if n in given else home for n in (PLACE, OLD_PLACE)}
-        observed = changes.withColumns(places).observe(tally, *_measures())
         # Otherwise every task would write a small file into each of many partitions.
         gather = gather or state.range_bits < key_ranges.WHOLE_RANGE_BITS
         with self.folder.draft() as draft:
-            self._write(observed.where(f"{CHANGE} != '{UNCHANGED}'").drop(OLD_PLACE), draft, gather)
+            self._write(changes.withColumns(places), draft, gather, tally)
             if touched := set(tally.get["touched"]):
                 newer = self._scan(state, draft, [draft]).where(_SUPERSEDES)
                 stored = self._live(state, lambda partition: partition in touched)
@@ -284,10 +283,17 @@ class Table:
         logger.info("%s: %s", self.folder.path, receipt)
         return receipt
 
-    def _write(self, rows: DataFrame, draft: Folder, gather: bool) -> None:
+    def _write(
+        self, rows: DataFrame, draft: Folder, gather: bool, tally: Observation | None = None
+    ) -> None:
         if gather:
-            rows = rows.hint("rebalance", PLACE).sortWithinPartitions(PLACE, CHANGE, *self.range_by)
-        rows.write.parquet(draft.path, mode="append", partitionBy=[PLACE, CHANGE])
+            rows = rows.hint("rebalance", PLACE)
+        if tally is not None:
+            # Counted after any shuffle, since the tasks before one may have to run twice.
+            rows = rows.observe(tally, *_measures()).where(f"{CHANGE} != '{UNCHANGED}'")
+        if gather:
+            rows = rows.sortWithinPartitions(PLACE, CHANGE, *self.range_by)
+        rows.drop(OLD_PLACE).write.parquet(draft.path, mode="append", partitionBy=[PLACE, CHANGE])
 
 
 def _measures() -> list[Column]:
