@@ -65,10 +65,20 @@ def _taking_turns(keys: Sequence[str], rows_before: Column, *load: str) -> Colum
 
 def _offsets(rows: DataFrame, groups: Sequence[str], blocks: Sequence[str]) -> DataFrame:
     """Each block with the number of rows in its group's earlier blocks."""
-    sizes = rows.groupBy(*groups, *blocks).agg(F.count("*").alias("_size"))
-    # This window sees one row per block, however many rows the blocks hold.
-    offset = F.sum("_size").over(Window.partitionBy(*groups).orderBy(*blocks)) - F.col("_size")
-    return sizes.select(*groups, *blocks, offset.alias("_offset"))
+    return _summed_before(rows.withColumn("_size", F.lit(1)), groups, blocks)
+
+
+def _summed_before(rows: DataFrame, groups: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """Sum up one block column at a time, so that a window sees one row per value of just that."""
+    *outer, inner = blocks
+    sizes = rows.groupBy(*groups, *blocks).agg(F.sum("_size").alias("_size"))
+    within = F.sum("_size").over(Window.partitionBy(*groups, *outer).orderBy(inner))
+    offsets = sizes.select(*groups, *blocks, (within - F.col("_size")).alias("_offset"))
+    if not outer:
+        return offsets
+    bases = _summed_before(sizes, groups, outer).withColumnRenamed("_offset", "_base")
+    joined = offsets.join(bases, [*groups, *outer])
+    return joined.withColumn("_offset", F.col("_base") + F.col("_offset")).drop("_base")
 
 
 def _number_blocks(
