@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def table_list(argument: str) -> Sequence[TableSpec]:
-    """Tables from JSON text or a JSON file, or, if they have cleaning rules, from ``module:NAME``."""
+    """A table list as JSON text or a JSON file, or, for cleaning rules, as module:NAME."""
     if argument.endswith(".json"):
         argument = Path(argument).read_text()
     if argument.lstrip().startswith("["):

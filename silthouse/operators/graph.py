@@ -156,7 +156,7 @@ def _among_best(movers: DataFrame, wanted: int) -> Column:
 
 
 def move_options(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member with every community on ``offer``, its own too, and that one's ``pull`` and ``volume``."""
+    """Each member with the ``pull`` and ``volume`` of every community on ``offer`` to it."""
     offers = members.selectExpr("node AS dst", "group AS offer")
     staying = members.selectExpr("node AS src", "node AS dst", "0 AS weight")
     neighbours = links.where("src != dst").unionByName(staying).withColumnRenamed("src", "node")

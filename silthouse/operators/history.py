@@ -93,7 +93,9 @@ def open_versions(rows: DataFrame, start: Column) -> DataFrame:
     return rows.withColumns({IS_CURRENT: F.lit(True), START: start, END: instant(None)})
 
 
-def not_before_predecessors(opened: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_before_predecessors(
+    opened: DataFrame, history: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """New versions, each starting no earlier than the current one of its key."""
     floors = current_versions(history).select(*keys, F.col(START).alias("_floor"))
     paired = join_on_keys(floors, opened, keys, "right").select("new.*", "_floor")
@@ -174,7 +176,7 @@ def version_metrics(history: DataFrame, keys: Sequence[str], today: date) -> Dat
 def restatements(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The versions, by key and start, that were ``restated``: ``added`` or ``end_changed``."""
     identity = [*keys, START]
-    pairs = join_on_keys(before.select(*identity, END), after.select(*identity, END), identity, "right")
+    pairs = join_on_keys(before, after.select(*identity, END), identity, "right")
     has_new_end = ~F.equal_null(f"old.{END}", f"new.{END}")
     kind = F.when(F.isnull(f"old.{START}"), "added").when(has_new_end, "end_changed")
     return pairs.select("new.*", kind.alias("restated")).where("restated IS NOT NULL").drop(END)

@@ -94,7 +94,8 @@ class Replay:
         self._drain(silver, restate)
 
     def _drain(self, silver: Table, handle: Callable[[DataFrame, Position], None]) -> None:
-        drain(arrivals({self.spec.name: self.bronze}), checkpoint_of(silver), handle, one_batch=True)
+        unseen = arrivals({self.spec.name: self.bronze})
+        drain(unseen, checkpoint_of(silver), handle, one_batch=True)
 
     def _all_landed(self) -> Landed:
         if not has_files(self.bronze):
@@ -139,9 +140,10 @@ class Replay:
     def _restate_gold(self, gold: HistoryTable, last: str) -> None:
         if not gold.exists():
             return self._continue_gold(gold, last)
-        versions, identity = _gold_versions(self.spec, self._versions), [*self.spec.keys, INGESTED_AT]
-        known = latest_per_key(gold.read().select(gold.surrogate_key, *identity), identity)
-        staying = join_on_keys(known, versions, identity, "inner").select(gold.surrogate_key, "new.*")
+        versions, number = _gold_versions(self.spec, self._versions), gold.surrogate_key
+        identity = [*self.spec.keys, INGESTED_AT]
+        known = latest_per_key(gold.read().select(number, *identity), identity)
+        staying = join_on_keys(known, versions, identity, "inner").select(number, "new.*")
         added = _numbered(without_keys_of(versions, known, identity), gold)
         gold.overwrite(staying.unionByName(added), loaded_at=last)
 

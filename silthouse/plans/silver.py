@@ -139,7 +139,7 @@ def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def stamp(spec: TableSpec, rows: DataFrame, time: Column, skip: tuple = (CHANGE,)) -> DataFrame:
-    """Add ``hash_diff``, over all but the keys, ``skip`` and ignored columns, and ``ingested_at``."""
+    """Add ``hash_diff``, without keys, ``skip`` and ignored columns, and ``ingested_at``."""
     if spec.fingerprint:
         content = [name for name in rows.columns if name not in (*spec.keys, *spec.ignore, *skip)]
         rows = rows.withColumn(HASH_DIFF, joined_hash(content))

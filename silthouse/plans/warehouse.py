@@ -143,7 +143,10 @@ class Warehouse:
         concurrently(self.spark, catch_up, self._versioned())
 
     def rebuild(self) -> None:
-        """Restore lost silver and gold tables from bronze. Gold that outlived silver is continued."""
+        """Restore lost tables from bronze. Gold that outlived its silver is continued.
+
+        Plain extracts have no load times to replay; the next ``refresh`` takes them all in again.
+        """
         progress = {name: Progress(name) for name in self.tables}
 
         def restore(replay: Replay) -> None:
@@ -151,7 +154,8 @@ class Warehouse:
             with progress[name]:
                 for dimension in replay.dimensions:
                     progress[dimension].wait_for(datetime.max)
-                replay.restore(self.silver(name), self.gold(name))
+                if not replay.spec.plain_extracts:
+                    replay.restore(self.silver(name), self.gold(name))
             for table in (self.silver(name), self.gold(name)):
                 self._register(table)
 
@@ -187,7 +191,7 @@ class Warehouse:
             self._register(silver)
             return spec.name, retired
 
-        self.refresh()
+        self.refresh(run_time=run_time)
         retired = dict(concurrently(self.spark, retire, self._versioned()))
         self.catch_up_gold()
         return retired

@@ -71,7 +71,7 @@ def onboard_new_table(
 def retire_deleted_keys(
     spark: SparkSession, data_dir: str, run_time: datetime = music.SNAPSHOT_TIME
 ) -> DataFrame:
-    """Load the archives, retire the keys that the source no longer has, and list every key's state."""
+    """Load the archives, retire the keys that the source has lost, and list every key's state."""
     tables = music.VERSIONED_TABLES
     warehouse = new_warehouse(spark, tables, archives_in=data_dir)
     warehouse.rebuild()
@@ -79,7 +79,8 @@ def retire_deleted_keys(
 
     def states(spec: TableSpec) -> DataFrame:
         last = latest_per_key(version_periods(warehouse, spec.name), ["key_id"], [START])
-        held = warehouse.silver(spec.name).read().select(*spec.keys, F.lit(True))
+        silver = warehouse.silver(spec.name).read_or_empty(f"{spec.keys[0]} BIGINT")
+        held = silver.select(*spec.keys, F.lit(True))
         return last.join(held.toDF("key_id", "held"), "key_id", "left").select(
             "key_id", F.isnotnull("held").alias("in_silver"), IS_CURRENT, END
         )
@@ -89,14 +90,14 @@ def retire_deleted_keys(
 
 def report_from_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load users, tracks and plays as usual, and run ``listener_report`` on what was stored."""
-    tables = [music.USERS, replace(music.TRACKS, history=False), replace(music.PLAYS, history=False)]
+    tables = [music.USERS, *(replace(spec, history=False) for spec in (music.TRACKS, music.PLAYS))]
     warehouse = new_warehouse(spark, tables, archives_in=data_dir, in_catalog=True)
     warehouse.refresh()
     return listener_report(spark, warehouse.catalog, date(2025, 10, 7), music.SNAPSHOT_TIME.date())
 
 
 def listener_report(spark: SparkSession, catalog: str, day: date, today: date) -> DataFrame:
-    """Per user of a stored warehouse: present name, past plans, versions on a day, and listening."""
+    """Per user of a stored warehouse: name, past plans, versions on a day, and listening."""
     keys, versions = list(music.USERS.keys), spark.table(f"{catalog}_gold.dim_user")
     plans = F.sort_array(F.collect_list(F.struct(START, "subscription_type")))["subscription_type"]
     metrics = key_metrics(versions, keys, today, F.array_join(plans, ",", "").alias("plan_history"))

@@ -89,7 +89,8 @@ def list_landed(rows: DataFrame) -> Landed:
         if folder is None:
             landed.row_counts[first] = count
         elif files == 1 or files == Folder(rows.sparkSession, unquote(folder)).count(_VISIBLE):
-            landed.paths.setdefault((first, last), []).append(unquote(folder if files > 1 else file))
+            path = folder if files > 1 else file
+            landed.paths.setdefault((first, last), []).append(unquote(path))
         else:
             shared_folders.append(folder)
     if shared_folders:

@@ -45,6 +45,6 @@ def _range_number(schema: StructType, columns: Sequence[str], bits: int) -> str:
     if len(keys) == 1 and isinstance(*keys.values(), IntegralType):
         position = f"nvl(bigint({quoted(columns[0])}), 0)"
     else:
-        widest = [f"double({k})" if isinstance(kind, NumericType) else k for k, kind in keys.items()]
+        widest = [f"double({key})" if isinstance(keys[key], NumericType) else key for key in keys]
         position = f"xxhash64({', '.join(widest) or 0})"
     return f"shiftright({position} & {2**WHOLE_RANGE_BITS - 1}, {bits}) % {MAX_RANGES}"

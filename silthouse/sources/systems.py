@@ -51,9 +51,9 @@ class ParquetSource(FrameSource):
     """The Parquet files at a path, listed anew for every extract.
 
     Spark cannot skip by the statistics of a zone-free time, so each file's greatest watermark is
-    kept in a table in the folder ``memory``. A run scans only the files written since the oldest one
-    that is not in there, and an idle run opens none. Without a folder, the table lasts as long as
-    this object.
+    kept in a table in the folder ``memory``. A run scans only the files written since the oldest
+    one that is not in there, and an idle run opens none. Without a folder, only this object knows
+    the table.
     """
 
     def __init__(self, path: Folder, memory: Folder | None = None):
@@ -78,7 +78,7 @@ class ParquetSource(FrameSource):
         return self._path.spark.read.parquet(self._path.path).select(*columns)
 
     def _note_tops(self, column: str) -> datetime:
-        """Bring the table of the files' greatest watermarks up to date, and return their greatest."""
+        """Bring the files' greatest watermarks up to date, and return the greatest of all."""
         spark = self._path.spark
         self._memory = self._memory or shared_folder(spark).temporary()
         self.rows, noted = spark.read.parquet(self._path.path), last_version(self._memory / column)

@@ -87,7 +87,8 @@ def drain_plain_extracts(
     def take_batch(batch: DataFrame, position: Position) -> None:
         if position.reached_by(table):
             return
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_file"))) if keys else F.lit(1)
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
+        age = F.rank().over(newest_first) if keys else F.lit(1)
         rows = batch.withColumn("_file", age).where("_file = 1").drop("_file")
         take(Load(bronze.name, run_time, rows, batch.count(), position, True))
 

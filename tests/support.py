@@ -84,7 +84,7 @@ def run_and_stop(job: Callable[[Callable], None], writes: int) -> None:
 
 
 def spoil(files: Iterable[Path]) -> None:
-    """Damage made up for a test: whatever opens one of these files fails. Listings stay the same."""
+    """Damage made up for a test: whatever opens these files fails, but listings stay the same."""
     for file in files:
         before = file.stat()
         file.write_bytes(bytes(before.st_size))

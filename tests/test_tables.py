@@ -104,7 +104,8 @@ def test_a_small_load_opens_and_rewrites_only_its_own_partitions(spark, folder,
     assert (receipt.inserted, receipt.updated, receipt.unchanged) == (1, 1, 1)
     written = {file.parent.parent.name for file in data_files(folder).keys() - before}
     assert written == {"_partition=keys-5", "_partition=keys-39"}
-    assert_rows(table.read_for(batch).groupBy("value").count(), ("first", 255), ("later", 1), ("new", 1))
+    values = table.read_for(batch).groupBy("value").count()
+    assert_rows(values, ("first", 255), ("later", 1), ("new", 1))
 
 
 @pytest.mark.parametrize("rows_per_range", [20, 10**6], ids=["many ranges", "one range"])

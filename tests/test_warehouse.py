@@ -228,8 +228,9 @@ def test_any_catalog_table_gets_a_history_by_its_name(spark):
 
 def test_wider_decimals_and_floats_keep_their_values(warehouse):
     narrow, wide = (1, "", None, Decimal("1.25"), 0.5), (2, "", None, Decimal("1234.505"), 1e300)
-    land(warehouse.bronze("items"), day(1), f"{SCHEMA}, price DECIMAL(5,2), rate FLOAT", narrow)
-    land(warehouse.bronze("items"), day(2), f"{SCHEMA}, price DECIMAL(10,3), rate DOUBLE", narrow, wide)
+    bronze = warehouse.bronze("items")
+    land(bronze, day(1), f"{SCHEMA}, price DECIMAL(5,2), rate FLOAT", narrow)
+    land(bronze, day(2), f"{SCHEMA}, price DECIMAL(10,3), rate DOUBLE", narrow, wide)
     warehouse.refresh()
     expected = (1, *narrow[3:], day(1), None), (2, *wide[3:], day(2), None)
     assert_rows(versions(warehouse, "price", "rate"), *expected)
@@ -448,7 +449,8 @@ def test_the_command_line_takes_its_tables_from_a_file(spark, folder, small_data
     listed = Path(folder.path, "tables.json")
     entry = {"name": "orders", "keys": "o_orderkey", "watermark": "o_orderdate", "mode": "upsert"}
     listed.write_text(json.dumps([entry]))
-    for job in (["run", "--data-dir", small_data], ["retire", "--data-dir", small_data], ["recover"]):
+    source = ["--data-dir", small_data]
+    for job in (["run", *source], ["retire", *source], ["recover"]):
         cli.main(["--location", folder.path, "--tables", str(listed), *job], spark)
     assert capsys.readouterr().out.endswith("orders: 0 keys retired\nrestated: nothing\n")
     gold = HistoryTable(folder / "gold" / "orders", "o_orderkey")
