@@ -5,6 +5,8 @@ All but the last return the documents' own columns. Where a step changes a text,
 table stays empty.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     texts stay as they are.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = F.when(F.size("repeats.removed") > 0, F.col("repeats.kept"))
-    rest = map_column(_whole_characters, "string", kept, once=True)
+    rest = map_column(_whole_characters, "string", "repeats", once=True)
     rows = remove_repeats(wrapped).select("row", rest.alias("text"))
     return _rewritten(rows.where("text IS DISTINCT FROM ''"), docs.columns)
 
@@ -74,8 +75,21 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     )
 
 
-def _whole_characters(column: pa.Array) -> pa.Array:
-    texts = [None if data is None else data.decode(errors="ignore") for data in column.to_pylist()]
+def _whole_characters(cuts: pa.Array) -> pa.Array:
+    """What is left of each text; null if nothing was cut."""
+
+    def runs(kept: bytes, removed: list[dict]) -> Iterator[bytes]:
+        taken = reached = 0
+        for span in removed:
+            yield kept[taken : (taken := taken + span["start"] - reached)]
+            reached = span["end"]
+        yield kept[taken:]
+
+    def rest(cut: dict) -> str:
+        # Run by run, or the halves of two characters could join into a third.
+        return "".join(run.decode(errors="ignore") for run in runs(**cut))
+
+    texts = [rest(cut) if cut["removed"] else None for cut in cuts.to_pylist()]
     return pa.array(texts, pa.string())
 
 
