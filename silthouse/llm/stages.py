@@ -53,9 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A document of which nothing is left goes, as do repeated rows of that length. Null and empty
     texts stay as they are.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    wrapped = docs.select(F.struct("*").alias("row"))
+    cut = remove_repeats(wrapped, length=200, id_column="row.doc_id", text_column="row.text")
     rest = map_column(_whole_characters, "string", "repeats", once=True)
-    rows = remove_repeats(wrapped).select("row", rest.alias("text"))
+    rows = cut.select("row", rest.alias("text"))
     return _rewritten(rows.where("text IS DISTINCT FROM ''"), docs.columns)
 
 
