@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silthouse.llm.tasks import map_column, map_partitions, workspace
-from silthouse.llm.texts import Parts, list_array, offsets_of, ranges, run_starts, words_of
+from silthouse.llm.texts import Parts, list_array, offsets_of, run_starts, words_of
 from silthouse.llm.wand import Bm25, PostingLists, TopK
 from silthouse.operators.latest import top_per_group
 from silthouse.operators.star import join_dimension
@@ -72,7 +72,8 @@ def build_index(
     # Rows are large, so the writer must look at the size of a row group after every one.
     for bound in ("min", "max"):
         writer.option(f"parquet.page.size.row.check.{bound}", 1)
-    writer.option("parquet.block.size", 2**25).parquet(path)
+    with workspace(docs.sparkSession):
+        writer.option("parquet.block.size", shard_bytes // 2).parquet(path)
     return Index.read(docs.sparkSession, path)
 
 
@@ -119,10 +120,9 @@ def _terms_of(column: pa.Array) -> Parts:
     """The texts' terms. The costly steps are taken once per distinct word."""
     words = words_of(column)
     terms = Parts.of(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _BETWEEN_TERMS))
-    per_word = terms.count()
-    sizes = per_word[words.codes]
-    codes = terms.codes[ranges(offsets_of(per_word)[words.codes], sizes)]
-    return Parts(terms.vocabulary, codes, np.repeat(words.rows, sizes), len(column))
+    in_words = list_array(offsets_of(terms.count()), terms.codes).take(words.codes)
+    rows = np.repeat(words.rows, in_words.value_lengths().to_numpy())
+    return Parts(terms.vocabulary, in_words.values.to_numpy(), rows, len(column))
 
 
 def _term_lists(column: pa.Array) -> pa.Array:
@@ -144,11 +144,13 @@ def _build_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterat
 
 def _shard(batch: pa.RecordBatch) -> dict:
     terms = _terms_of(batch["text"])
+    pa.default_memory_pool().release_unused()
     # Blocks have low maxima if their documents are alike: in their commonest term, and in length.
     lengths, commonest = terms.count(), np.zeros(len(batch), np.int64)
     np.maximum.at(commonest, terms.rows, np.bincount(terms.codes)[terms.codes])
     order = np.lexsort((lengths, commonest))
-    pairs = terms.codes.astype(np.int64) << 32 | np.argsort(order)[terms.rows]
+    pairs = np.argsort(order)[terms.rows]
+    pairs |= np.left_shift(terms.codes, 32, dtype=np.int64)
     pairs.sort()
     first = run_starts(pairs)
     postings, counts = pairs[first], np.diff(first, append=len(pairs))

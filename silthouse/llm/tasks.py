@@ -21,7 +21,10 @@ from silthouse.sources.folders import Folder
 # Arrays derived from a text are many times its size; this keeps them small and in the CPU's cache.
 BATCH_BYTES = 2 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _shipped_to = WeakSet()
 _shipping = Lock()
@@ -61,6 +64,8 @@ def map_partitions(
     def compute(batches):
         for columns in function(sliced(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        # The worker outlives the task, and Arrow would keep all that it ever needed at once.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute, returns)
 
@@ -80,16 +85,19 @@ def workspace(spark: SparkSession) -> Iterator[Folder]:
     """Shared scratch space for a job of several steps, freed at the end of the block.
 
     Every step writes its result there, so a lost executor costs only its running tasks. Meanwhile
-    the session frees a step's shuffle files when it ends, not at some later garbage collection.
+    the session frees a step's shuffle files when it ends, not at some later garbage collection, and
+    hands rows to Python in smaller batches.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    changed = [name for name, value in _FRUGAL_SETTINGS.items() if value != before[name]]
     try:
+        for name in changed:
+            spark.conf.set(name, _FRUGAL_SETTINGS[name])
         with shared_folder(spark).draft() as scratch:
             yield scratch
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
