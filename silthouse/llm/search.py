@@ -96,8 +96,8 @@ def search(
     if k < 1:
         raise ValueError(f"k must be positive: {k}")
     spark = queries.sparkSession
-    totals = index.shards.agg(F.count("*"), *[F.zeroifnull(F.sum(n)) for n in ("n_docs", "n_terms")])
-    shards, docs, terms = totals.first()
+    totals = [F.zeroifnull(F.sum(name)) for name in ("n_docs", "n_terms")]
+    shards, docs, terms = index.shards.agg(F.count("*"), *totals).first()
     with workspace(spark) as scratch:
         weighted = _weighted(_texts(queries, id_column, text_column), index, docs, scratch)
         weighted, asked = materialize_measured(weighted, scratch, terms=F.sum(F.size("terms")))
@@ -205,7 +205,7 @@ def _search_stripe(
     for batch in batches:
         first_shard = len(batch) - batch["query_id"].null_count
         if first_shard:
-            asked.append(batch.select(["query_id", "terms", "weights"]).take(np.arange(first_shard)))
+            asked.append(batch.select(["query_id", "terms", "weights"]).drop_null())
         for row in range(first_shard, len(batch) if asked else 0):
             block = block or _QueryBlock(pa.concat_batches(asked), k)
             block.search(batch["terms"][row].values, _open(batch, row, scoring, mean_length))

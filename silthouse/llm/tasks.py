@@ -39,7 +39,7 @@ def map_column(
 ) -> Column:
     """A column computed from others by a function of Arrow arrays.
 
-    ``once`` keeps Spark from copying the call into a later filter or call, where it would run again.
+    ``once`` keeps Spark from copying the call into a later filter or call, to run it again.
     """
     _ship_package(SparkSession.active())
 
