@@ -1,12 +1,14 @@
 """Byte-level BPE as Spark columns: encode, decode, and edit text that is already encoded."""
 
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from silthouse.llm.chunks import (
     ID_LISTS,
@@ -17,7 +19,7 @@ from silthouse.llm.chunks import (
     safe_cuts,
 )
 from silthouse.llm.prefix_table import PrefixTable, Vocabulary
-from silthouse.llm.tasks import map_column
+from silthouse.llm.tasks import BATCH_BYTES, map_column, map_partitions, sliced
 from silthouse.llm.texts import Texts, list_array, offsets_of
 
 
@@ -47,6 +49,26 @@ class BytePairCodec:
         ranks = self._ranks
         return map_column(lambda lists: _codec(ranks.value).decode(lists), "binary", ids)
 
+    def round_trip(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
+        """Each row's ``doc_id``, its text's ``ids``, and those ``decoded`` again as a check.
+
+        This takes one Python worker per task, where ``decode`` after ``encode`` takes two.
+        """
+        ranks = self._ranks
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            codec = _codec(ranks.value)
+            for doc_ids, texts in (batch.columns for batch in batches):
+                encoded = pa.record_batch({"doc_id": doc_ids, "ids": codec.chunks.encode(texts)})
+                for doc_id, ids in (part.columns for part in sliced([encoded], BATCH_BYTES)):
+                    yield {"doc_id": doc_id, "ids": ids, "decoded": codec.decode(ids)}
+
+        texts = docs.select(F.col(id_column).cast("long"), text_column)
+        returns = "doc_id LONG, ids ARRAY<INT>, decoded BINARY"
+        return map_partitions(texts, both_ways, returns, TOKENIZING_BATCH_BYTES)
+
     def splice(self, ids: Column | str, start: Column, end: Column, text: Column) -> Column:
         """The ids after the bytes from ``start`` to ``end`` are replaced by a text (null: none).
 

@@ -119,11 +119,11 @@ def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode the ids again, reporting digests of both."""
     codec, docs = BytePairCodec(spark, ENCODING_RANKS), read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

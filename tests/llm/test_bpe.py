@@ -75,7 +75,9 @@ def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, library):
     assert len(rows) == len(texts)
     for text, ids, decoded in rows:
         assert (ids, decoded) == (library.encode_ordinary(text or ""), (text or "").encode())
-    assert_rows(docs.limit(0).select(codec.encode("text")))
+    both_ways = [(doc, tuple(ids), data) for doc, ids, data in codec.round_trip(docs).collect()]
+    assert bag(both_ways) == bag((None, tuple(ids), decoded) for _, ids, decoded in rows)
+    assert codec.round_trip(docs.limit(0)).isEmpty()
 
 
 def test_invalid_bytes_survive_and_invalid_ids_give_null(spark):
@@ -89,7 +91,8 @@ def test_invalid_bytes_survive_and_invalid_ids_give_null(spark):
 def test_splicing_equals_encoding_the_edited_text(spark, library):
     random, edits = Random(4), [(None, 0, 9, "new", "new"), ([64], None, None, "b", "ab")]
     for _ in range(500):
-        head, old, new, tail = ("".join(random.choices(TRICKY, k=random.randrange(6))) for _ in "1234")
+        sizes = random.choices(range(6), k=4)
+        head, old, new, tail = ("".join(random.choices(TRICKY, k=size)) for size in sizes)
         ids, start = library.encode_ordinary(head + old + tail), len(head.encode())
         edits.append((ids, start, start + len(old.encode()), new, head + new + tail))
     rows = frame(spark, "ids ARRAY<INT>, start INT, end INT, new STRING, edited STRING", *edits)
