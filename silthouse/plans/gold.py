@@ -47,7 +47,7 @@ def load_gold(
         return
     gold, last = HistoryTable(target, keys), state_at(silver, run_time or until)
     taken, is_newer = _resume_point(silver, gold)
-    changed = _changing_increments(silver, taken, last.number)
+    changed = _changing_increments(silver, taken, last)
     if gold.exists() and not changed:
         return
     for state in [last] if run_time or not changed else changed:
@@ -128,10 +128,11 @@ def version_log(silver: Table, gold: Table) -> DataFrame:
     )
 
 
-def _changing_increments(silver: Table, after: int, up_to: int) -> list[Receipt]:
-    """The receipts, oldest first, of the increments in a range that changed any row."""
+def _changing_increments(silver: Table, after: int, last: Receipt) -> list[Receipt]:
+    """The receipts, oldest first, of a range's changes since silver was last overwritten."""
     newer = takewhile(lambda receipt: receipt.number > after, silver.receipts())
-    return [r for r in newer if r.number <= up_to and (r.inserted or r.updated or r.deleted)][::-1]
+    in_force = [r for r in newer if r.number <= last.number and r.table_id == last.table_id]
+    return [r for r in reversed(in_force) if r.inserted or r.updated or r.deleted]
 
 
 def _resume_point(silver: Table, gold: HistoryTable) -> tuple[int, Column]:

@@ -14,7 +14,7 @@ from silthouse.functions.comparison import quoted
 
 KEY_RANGE = "keys-"
 ROWS_PER_RANGE = 1_000_000
-# Further ranges wrap around and share a partition, so no list of them grows with the table.
+# No list of partitions grows with the table: further ranges wrap around until it is cut anew.
 MAX_RANGES = 4096
 # A range spans two to the power of so many bits. At first, that is every key.
 WHOLE_RANGE_BITS = 63
@@ -25,9 +25,9 @@ def key_range(schema: StructType, columns: Sequence[str], bits: int) -> Column:
     return F.expr(f"concat('{KEY_RANGE}', {_range_number(schema, columns, bits)})")
 
 
-def are_outgrown(rows: int, ranges: int) -> bool:
-    """Whether a table should be cut more finely. Between two such times it grows fourfold."""
-    return rows > 4 * ROWS_PER_RANGE * ranges and 4 * ranges <= MAX_RANGES
+def are_outgrown(rows: int, ranges: int, rows_when_cut: int) -> bool:
+    """Whether a table should be cut anew. Between two such times it grows at least fourfold."""
+    return rows > 4 * max(ROWS_PER_RANGE * ranges, rows_when_cut)
 
 
 def fitting_bits(rows: DataFrame, columns: Sequence[str], count: int) -> int:

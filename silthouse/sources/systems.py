@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,7 +48,7 @@ class FrameSource:
         return self.rows.select(*columns)
 
 
-class ParquetSource(FrameSource):
+class ParquetSource:
     """The Parquet files at a path, listed anew for every extract.
 
     Spark cannot skip by the statistics of a zone-free time, so each file's greatest watermark is
@@ -57,18 +58,22 @@ class ParquetSource(FrameSource):
     """
 
     def __init__(self, path: Folder, memory: Folder | None = None):
-        super().__init__(path.spark.read.parquet(path.path))
         self._path, self._memory = path, memory
         self._tops: dict[str, DataFrame] = {}
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows of the files as they were last listed."""
+        return self._path.spark.read.parquet(self._path.path)
+
     def high_watermark(self, column: str, until: datetime | None = None) -> datetime:
         greatest = self._note_tops(column)
         if until and as_utc(until) < greatest:
-            return super().high_watermark(column, until)
+            return FrameSource(self.rows).high_watermark(column, until)
         return greatest
 
     def window(self, column: str, old: datetime, new: datetime) -> DataFrame:
-        rows = super().window(column, old, new)
+        rows = self.rows.where(in_window(column, old, new))
         if column not in self._tops or old <= WATERMARK_FLOOR:
             return rows
         with_new_rows = self._tops[column].where(F.col("top") > instant(old))

@@ -62,6 +62,7 @@ class Receipt:
 
     Attributes:
         ranged_rows: The live rows that lie in key ranges, each of which spans ``range_bits``.
+        rows_when_cut: How many there were when that width was chosen.
         partitions: For each partition, the increments that hold its live rows.
     """
 
@@ -74,6 +75,7 @@ class Receipt:
     ever_inserted: int = 0
     live_rows: int = 0
     ranged_rows: int = 0
+    rows_when_cut: int = 0
     range_bits: int = key_ranges.WHOLE_RANGE_BITS
     partitions: dict[str, list[int]] = field(default_factory=dict)
     schema: dict = field(default_factory=StructType().jsonValue)
@@ -196,7 +198,7 @@ class Table:
         """Put other rows and notes in the place of all, in one step. The table gets a new id."""
         head = self.head()
         blank = Receipt(number=head.number, ever_inserted=head.ever_inserted)
-        emptied = replace(blank, range_bits=head.range_bits)
+        emptied = replace(blank, range_bits=head.range_bits, rows_when_cut=head.rows_when_cut)
         return self._cut_if_outgrown(self._publish(emptied, marked(rows, INSERT), notes))
 
     def compact(self) -> Receipt:
@@ -205,7 +207,7 @@ class Table:
         ranges = head.key_ranges
         rows = self.read(head, lambda partition: partition in ranges)
         bits = key_ranges.fitting_bits(rows, self.range_by, head.ranged_rows)
-        emptied = replace(head.without(ranges), range_bits=bits)
+        emptied = replace(head.without(ranges), range_bits=bits, rows_when_cut=head.ranged_rows)
         return self._publish(emptied, marked(rows, _CARRIED), {}, gather=True)
 
     def register(self, name: str) -> None:
@@ -252,8 +254,8 @@ class Table:
         return rows.where(f"{CHANGE} != '{DELETE}'").drop(_INCREMENT, CHANGE)
 
     def _cut_if_outgrown(self, receipt: Receipt) -> Receipt:
-        can_cut = self.range_by and receipt.range_bits
-        if can_cut and key_ranges.are_outgrown(receipt.ranged_rows, len(receipt.key_ranges)):
+        sizes = receipt.ranged_rows, len(receipt.key_ranges), receipt.rows_when_cut
+        if self.range_by and key_ranges.are_outgrown(*sizes):
             self.compact()
         return receipt
 
