@@ -24,8 +24,9 @@ _CHUNKS_PER_CALL = 10_000
 
 # The characters with Unicode's White_Space property.
 _ASCII_SPACES = "\t\n\v\f\r "
-_OTHER_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
-    map(chr, range(0x2000, 0x200B))
+_OTHER_SPACES = (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _OTHER, _LETTER, _SPACE, _BEYOND_ASCII = range(4)

@@ -29,7 +29,7 @@ from silthouse.session import materialize_measured
 
 # Ids are stored as little-endian unsigned 32-bit numbers, as ``np.frombuffer`` reads them.
 ID_TYPE = np.dtype("<u4")
-# The leftovers of this many tasks meet in one task of the next round.
+# The leftovers of this many tasks meet in one task of the next level.
 MERGE_FAN_IN = 256
 
 _PIECES = "ARRAY<STRUCT<doc_id: LONG, start: LONG, length: LONG, doc_tokens: LONG, offset: LONG>>"
@@ -140,13 +140,13 @@ def pack_documents(
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column)).toDF("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     pack = partial(_pack_texts, definition=shared, packing=packing)
-    windows, rounds = map_partitions(texts, pack, _WINDOWS, TOKENIZING_BATCH_BYTES), []
+    windows, levels = map_partitions(texts, pack, _WINDOWS, TOKENIZING_BATCH_BYTES), []
     while True:
         last_task = F.max(F.when(F.col("leftover"), F.col("task")))
         windows, left = materialize_measured(windows, last_task=last_task)
-        rounds.append(windows.where("NOT leftover").withColumn("round", F.lit(len(rounds))))
+        levels.append(windows.where("NOT leftover").withColumn("level", F.lit(len(levels))))
         if left["last_task"] is None:
-            return _numbered(reduce(lambda first, second: first.union(second), rounds))
+            return _numbered(reduce(lambda first, second: first.union(second), levels))
         tasks = math.ceil((left["last_task"] + 1) / fan_in)
         leftovers = windows.where("leftover").repartitionById(tasks, F.col("task") % tasks)
         merge = partial(_pack_leftovers, packing=packing, is_last=tasks == 1)
@@ -242,8 +242,8 @@ def _contents(window: OpenWindow) -> tuple[bytes, list[tuple]]:
 
 
 def _numbered(windows: DataFrame) -> DataFrame:
-    sizes = windows.groupBy("round", "task").count()
+    sizes = windows.groupBy("level", "task").count()
     # This window, and the broadcast, hold one row per task.
-    before = F.sum("count").over(Window.orderBy("round", "task")) - F.col("count")
-    numbered = windows.join(F.broadcast(sizes.withColumn("before", before)), ["round", "task"])
+    before = F.sum("count").over(Window.orderBy("level", "task")) - F.col("count")
+    numbered = windows.join(F.broadcast(sizes.withColumn("before", before)), ["level", "task"])
     return numbered.selectExpr("before + number AS sequence_id", "ids", "pieces")

@@ -97,7 +97,7 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
     At most ``max_rows`` labelled ids are used, those with the least hash, and only their counts
-    reach the driver. Null ids and labels are left out, a repeated id counts once with its lowest
+    are collected. Null ids and labels are left out, a repeated id counts once with its lowest
     label, and with no good example at all the model rejects nothing.
     """
     if unknown := monotonic.keys() - FEATURES.keys():

@@ -2,7 +2,7 @@
 
 A node that covers several shards is cut along its widest dimension, at the median weighted by
 bytes. All nodes of a level are cut together, and the medians are found by narrowing histograms, so
-the driver sees one row per node and no task sees a whole node.
+only one row per node is collected and no task sees a whole node.
 """
 
 import math

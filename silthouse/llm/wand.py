@@ -20,7 +20,7 @@ LONG_ONE_IN = 12
 SCORE_DECIMALS = 6
 
 _SLACK = 10.0**-SCORE_DECIMALS
-_FIRST_ROUND_DOCS = 128
+_FIRST_TURN_DOCS = 128
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class PostingLists:
         scored = 0
         while len(hopeful := np.flatnonzero(bounds > top.floor)):
             # The most promising pivots go first, since they raise the floor for the others.
-            if len(hopeful) > (turn := max(_FIRST_ROUND_DOCS, 3 * scored)):
+            if len(hopeful) > (turn := max(_FIRST_TURN_DOCS, 3 * scored)):
                 hopeful = hopeful[np.argpartition(-bounds[hopeful], turn)[:turn]]
             docs, bounds[hopeful] = pivots[hopeful], 0
             places = rows[:, None] * self.long_impacts.shape[1] + docs

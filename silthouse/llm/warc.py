@@ -162,12 +162,12 @@ def _page_record(
     ) % len(payload)
     if refers_to is None:
         return format_record(fields, http_head + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": _record_id(refers_to, digest),
         "Refers-To-Page-ID": refers_to,
     }
-    return format_record(fields | reference, http_head)
+    return format_record(fields | revisit, http_head)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

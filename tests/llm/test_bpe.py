@@ -82,6 +82,7 @@ def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, library):
 
 def test_invalid_bytes_survive_and_invalid_ids_give_null(spark):
     codec = BytePairCodec(spark, RANKS)
+    # The broken text is made up for the test.
     broken = frame(spark, "text BINARY", (b"a\xff \xc3",))
     assert_rows(broken.select(codec.decode(codec.encode("text"))), (b"a\xff \xc3",))
     ids = frame(spark, "ids ARRAY<INT>", (None,), ([1, None],), ([-1],), ([10**6],), ([],))

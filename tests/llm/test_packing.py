@@ -48,7 +48,7 @@ def test_pieces_go_where_they_fit_best_and_the_fullest_window_leaves():
     assert place(21) == [[(21, 10)], [(21, 10)], [(5, 5), (8, 4), (21, 1)]]
 
 
-def test_odd_texts_are_packed_whole_through_several_rounds_of_merging(spark, ids_of):
+def test_odd_texts_are_packed_whole_through_several_levels_of_merging(spark, ids_of):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(seed, seed % 23) for seed in range(150))]
     packing, docs = Packing(64, 4, 2), documents(spark, list(enumerate(texts)), partitions=5)
     pieces = pieces_of(pack_documents(docs, PACKING_TOKENIZER, packing, fan_in=2)).collect()
