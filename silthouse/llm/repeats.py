@@ -30,6 +30,8 @@ from silthouse.llm.tasks import map_column, map_partitions, shuffle_partitions,
 from silthouse.llm.texts import Texts, list_array, offsets_of, struct_array
 from silthouse.session import materialize, materialize_measured
 
+# A long text is worked on in overlapping sections, each with so many of its windows.
+SECTION_WINDOWS = 2**19
 SUFFIXES_PER_BUCKET = 80_000
 SAMPLES_PER_BUCKET = 32
 # The sample only places splitters. If it gives too few, their ranges are divided further by hash.
@@ -38,6 +40,7 @@ MIN_SAMPLES_PER_BUCKET = 8
 
 # Ids may be null or repeated, so a text's hash goes with its id.
 _ROW = ["doc", "variant"]
+_SECTION = [*_ROW, "offset"]
 _SUFFIX = "doc LONG, variant INT, start LONG, before INT, context BINARY"
 _SPAN = "doc LONG, variant INT, start LONG, end LONG"
 
@@ -115,11 +118,11 @@ def remove_repeats(
         raise ValueError(f"length must lie between {suffixes.MIN_LENGTH} and {suffixes.MAX_LENGTH}")
     spark, text = docs.sparkSession, docs[text_column]
     row = [F.coalesce(docs[id_column].cast("long"), F.xxhash64(text)), F.hash(text)]
-    texts = docs.where(F.octet_length(text) >= length).select(*row, text).toDF(*_ROW, "text")
+    texts = _sections(docs.select(*row, text.cast("binary")).toDF(*_ROW, "text"), length)
     with workspace(spark) as scratch:
         lone = materialize(_lone_anchors(texts, length), scratch)
         extract = partial(_extract, length=length)
-        found = map_partitions(texts.join(lone, _ROW, "left"), extract, f"{_SUFFIX}, end LONG")
+        found = map_partitions(texts.join(lone, _SECTION, "left"), extract, f"{_SUFFIX}, end LONG")
         found, counted = materialize_measured(found, scratch, suffixes=F.count("context"))
         to_sort = found.where("context IS NOT NULL").select(*Suffix._fields)
         splitters = _choose_splitters(to_sort, counted["suffixes"], bucket_suffixes, length)
@@ -132,24 +135,32 @@ def remove_repeats(
     return joined.select(*others, _without(text, spans["starts"], spans["ends"]).alias(output))
 
 
+def _sections(texts: DataFrame, length: int) -> DataFrame:
+    """The texts that have a window, cut so that each lies in one section, at an ``offset``."""
+    last = F.length("text") - length
+    offset = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(SECTION_WINDOWS))))
+    section = F.substring("text", F.col("offset") + 1, SECTION_WINDOWS + length - 1)
+    return texts.withColumn("offset", offset).withColumn("text", section)
+
+
 def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Per text, the places of the anchors whose gram is at no other anchor."""
+    """Per section, the places of the anchors whose gram is at no other anchor."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             anchors = suffixes.find_anchors(Texts.of(batch["text"]), length)
             grams, first, counts = np.unique(anchors.hashes, return_index=True, return_counts=True)
-            origin = {name: batch[name].take(anchors.rows[first]) for name in _ROW}
+            origin = {name: batch[name].take(anchors.rows[first]) for name in _SECTION}
             yield origin | {"place": anchors.places[first], "gram": grams, "count": counts}
 
-    schema = "doc LONG, variant INT, place INT, gram LONG, count LONG"
-    origin = [F.min(name).alias(name) for name in (*_ROW, "place")]
+    schema = "doc LONG, variant INT, offset INT, place INT, gram LONG, count LONG"
+    origin = [F.min(name).alias(name) for name in (*_SECTION, "place")]
     return (
         map_partitions(texts, count_grams, schema)
         .groupBy("gram")
         .agg(F.sum("count").alias("count"), *origin)
         .where("count = 1")
-        .groupBy(_ROW)
+        .groupBy(_SECTION)
         .agg(F.collect_list("place").alias("lone"))
     )
 
@@ -171,17 +182,19 @@ def _extract(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
         firsts = (seen.setdefault(data[a:b], number) for number, (a, b) in enumerate(extents))
         firsts = np.fromiter(firsts, np.int64, len(rows))
         sent = np.fromiter(seen.values(), np.int64, len(seen))
-        befores = places[sent] - starts[sent]
-        yield _found(batch, rows[sent], starts[sent], ends[sent], befores, list(seen))
+        contexts = {"before": places[sent] - starts[sent], "context": list(seen)}
+        yield _found(batch, rows[sent], starts[sent], ends[sent]) | contexts
         twice = np.bincount(firsts)[firsts] > 1
         starts, ends = suffixes.merged(*(rows[twice] << 32 | at[twice] for at in (starts, ends)))
-        nothing = [None] * len(starts)
-        yield _found(batch, starts >> 32, starts % 2**32, ends % 2**32, nothing, nothing)
+        no_contexts = dict.fromkeys(contexts, [None] * len(starts))
+        yield _found(batch, starts >> 32, starts % 2**32, ends % 2**32) | no_contexts
 
 
-def _found(batch: pa.RecordBatch, rows: np.ndarray, *columns) -> dict:
+def _found(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """Spans of some sections as spans of their texts."""
+    offsets = batch["offset"].to_numpy()[rows]
     origin = {name: batch[name].take(rows) for name in _ROW}
-    return origin | dict(zip(("start", "end", "before", "context"), columns, strict=True))
+    return origin | {"start": offsets + starts, "end": offsets + ends}
 
 
 def _choose_splitters(to_sort: DataFrame, count: int, size: int, length: int) -> Splitters:

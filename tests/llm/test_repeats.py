@@ -45,7 +45,9 @@ def test_multikey_quicksort_orders_rows(shape):
     assert keys[order].tolist() == sorted(keys.tolist())
 
 
-def test_passages_around_the_limit_periodic_text_and_odd_rows(spark):
+@pytest.mark.parametrize("section", [repeats.SECTION_WINDOWS, 333])
+def test_passages_around_the_limit_periodic_text_and_odd_rows(spark, monkeypatch, section):
+    monkeypatch.setattr(repeats, "SECTION_WINDOWS", section)
     passage, long = re.sub("[^a-z ]", "", prose(1, 200)), prose(2, 15_000)
     texts = [*ODD_TEXTS, long + "é" + long[40_000:41_000], "ab" * 3000, "z" * 200, "y" * 201]
     texts += [f"A{passage[:199]}B", f"C{passage[:199]}D"]
