@@ -1,16 +1,17 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning (Rong et al., 2017).
 
 The global order of n-grams is cut into fragments, and so is every document's set. Overlaps are
-counted in each fragment separately and then summed per pair. Three lossless steps first decide
-which documents have to meet at all:
+counted in each fragment separately and then summed per pair. Four lossless steps first decide which
+documents have to meet at all:
 
 1. Documents with equal sets are collapsed into one.
 2. A set with too many n-grams that no other document has can reach the threshold with none.
-3. Similar sets share one of their rarest n-grams. The sets that do are gathered in a group.
+3. Similar sets that differ only in such n-grams, as by a serial number, are collapsed too.
+4. Similar sets share one of their rarest n-grams. The sets that do are gathered in a group.
 
 Large groups are cut into blocks, and two blocks make a tile, so no task depends on a group's size.
 A tile's result is its links' counts and a spanning forest, never a row per pair. Counting every
-link does take work quadratic in a group of texts that are all similar but not equal.
+link does take work quadratic in what is left of a group after the collapsing.
 """
 
 import math
@@ -82,16 +83,17 @@ def link_documents(
     with workspace(docs.sparkSession) as scratch:
         documents = _screened(texts, join, scratch)
         sets = _contenders(texts, documents, join, scratch)
-        members = materialize(_grouped(sets, join, scratch), scratch)
-        links = materialize(_tile_links(members, sets, join), scratch)
-        forest = links.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
-        counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = materialize(connected_components(forest, scratch).join(counts, "node"), scratch)
-        result = join_dimension(documents, linked.drop("size"), "node").select(
+        nodes = _with_twins(_prefixes(sets, join, scratch), join, scratch)
+        members = materialize(_grouped(nodes.where("node = twin"), join, scratch), scratch)
+        linked = _linked(materialize(_tile_links(members, sets, join), scratch), scratch)
+        outcomes = join_dimension(nodes.drop("prefix"), linked, "twin").selectExpr(
+            "node", "nvl(group, twin) AS component", "nvl(links, 0) + copies AS similar"
+        )
+        result = join_dimension(documents, materialize(outcomes, scratch), "node").selectExpr(
             "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("group", "node").alias("component_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            "size AS n_shingles",
+            "nvl(component, node) AS component_id",
+            "nvl(similar, copies) - 1 AS n_links",
         )
         return materialize(result)
 
@@ -143,35 +145,61 @@ def _contenders(
 
 
 def _prefixes(sets: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
-    """Each node's rarest shared shingles: all but so many common ones as fall short of a link."""
-    postings = sets.select("node", "size", F.explode_outer("segments").alias("segment"))
-    postings = postings.select("node", "size", F.explode("segment").alias("shingle"))
+    """Per node, the number of shingles ``shared`` with others, their ``signature`` and ``prefix``.
+
+    The prefix holds the rarest of them: all but so many common ones as fall short of a link.
+    """
+    node = ["node", "size", "copies"]
+    postings = sets.select(*node, F.explode_outer("segments").alias("segment"))
+    postings = postings.select(*node, F.explode("segment").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"), scratch)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = join_dimension(postings, shared, "shingle", "inner").withColumn(
-        "rank", F.row_number().over(commonest_first)
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    is_rare = F.col("rank") >= join.min_overlap()
+    prefixes = (
+        join_dimension(postings, shared, "shingle", "inner")
+        .withColumn("rank", rank)
+        .groupBy(node)
+        .agg(
+            F.count("*").alias("shared"),
+            F.expr("array(size, bit_xor(shingle), bit_xor(xxhash64(shingle))) AS signature"),
+            F.collect_list(F.when(is_rare, F.col("shingle"))).alias("prefix"),
+        )
+    )
+    return materialize(prefixes.where(F.col("shared") >= join.min_overlap()), scratch)
+
+
+def _with_twins(nodes: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
+    """Add the ``twin`` that stands for each node, whose ``copies`` then count all that it does.
+
+    Sets of one size with the same shared shingles are equally similar to any other. If they also
+    link to each other, they are as good as copies.
+    """
+    twins = (
+        nodes.where(f"100 * shared >= {join.percent} * (2 * size - shared)")
+        .groupBy("signature")
+        .agg(F.expr("min(node) AS twin"), F.expr("sum(copies) AS total"), F.expr("count(*) AS n"))
+        .where("n > 1")
     )
-    prefixes = ranked.where(F.col("rank") >= join.min_overlap())
-    return materialize(prefixes.select("node", "shingle"), scratch)
+    merged = join_dimension(nodes, materialize(twins, scratch), "signature").selectExpr(
+        "node", "size", "prefix", "nvl(twin, node) AS twin", "nvl(total, copies) AS copies"
+    )
+    return materialize(merged, scratch)
 
 
-def _grouped(sets: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
+def _grouped(nodes: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
     """One row per node and group, with its ``block`` of the group's ``blocks``.
 
     The nodes that have a shingle in their prefix join the group of the least of them, its
     ``leader``, so shingles that go together make one group. Two nodes may still meet in several.
     They count in the first, which they can tell by their ``earlier`` leaders.
     """
-    prefixes = _prefixes(sets, join, scratch)
+    prefixes = nodes.select("node", "size", "copies", F.explode("prefix").alias("shingle"))
     held = prefixes.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = materialize(held.where("n > 1").drop("n"), scratch)
     members = (
         join_dimension(prefixes, leaders, "shingle", "inner")
-        .select("node", "leader")
-        .distinct()
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
-        .join(sets.drop("segments"), "node")
+        .groupBy("node", "size", "copies")
+        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
         .select("*", F.posexplode("leaders").alias("place", "leader"))
         .withColumn("earlier", F.slice("leaders", 1, F.col("place")))
     )
@@ -198,6 +226,14 @@ def _tile_links(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataF
     return map_partitions(tiles, link, "node LONG, root LONG, links LONG")
 
 
+def _linked(links: DataFrame, scratch: Folder) -> DataFrame:
+    """Over all tiles: each linked ``twin`` with its ``links``, and its ``group``'s least node."""
+    forest = links.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = connected_components(forest, scratch).join(counts, "node")
+    return materialize(linked.selectExpr("node AS twin", "links", "group"), scratch)
+
+
 def _tiles(members: DataFrame, values: list[str], *keys: str) -> DataFrame:
     """For each two blocks of a group, the ``left`` and ``right`` members; null against itself."""
     content = F.sort_array(F.collect_list(F.struct("node", *values))).alias("content")

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from silthouse.llm import queries, queries_sql
+from silthouse.llm import jaccard, queries, queries_sql
 from silthouse.llm.jaccard import JaccardJoin, link_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_rows, settings
@@ -49,6 +49,21 @@ def test_links_equal_those_of_comparing_all_pairs(spark, join):
     assert_rows(linked, *linked_by_comparing_all(texts, join))
 
 
+def test_copies_with_a_serial_number_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tile_links, compared = jaccard._tile_links, []
+
+    def counting_members(members, *others):
+        compared.append(members.count())
+        return tile_links(members, *others)
+
+    monkeypatch.setattr(jaccard, "_tile_links", counting_members)
+    text = prose(1, 100)
+    rows = [(0, text), *[(number, f"{text} no.{number}") for number in range(1, 3000)]]
+    expected = [(number, 96 + bool(number), 0, 2999) for number in range(3000)]
+    assert_rows(link_documents(documents(spark, rows)), *expected)
+    assert compared == [2]
+
+
 def test_the_threshold_itself_links_and_ids_may_be_null_or_repeated(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d e"), (2, "x"), (3, "a b c f"), (None, "x")]
     linked = link_documents(documents(spark, rows), JaccardJoin(width=1, percent=80))
