@@ -2,30 +2,27 @@
 
 Splitters drawn from a sample cut the order of the suffixes into buckets of a bounded size. Each
 bucket is sorted by multikey quicksort, together with the first suffix beyond its upper boundary, so
-that equal strings are neighbours even where a splitter falls among them. That is how a passage
-that a third of all documents share is spread over many tasks.
+that equal strings are neighbours even where a splitter falls among them. A passage that a third of
+all documents share fills no task: its copies are told before the shuffle, and its edges are spread.
 
 The array is sparse (see ``suffixes``), and a suffix whose leading gram occurs nowhere else is left
 out beforehand. Neither loses a repeat, and every repeat is confirmed byte for byte.
 """
 
 import math
-import zlib
-from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.functions.comparison import quoted
 from silthouse.llm import suffixes
+from silthouse.llm.splitters import Branch, Splitters, Suffix, Surplus
 from silthouse.llm.tasks import map_column, map_partitions, shuffle_partitions, workspace
 from silthouse.llm.texts import Texts, list_array, offsets_of, struct_array
 from silthouse.session import materialize, materialize_measured
@@ -41,61 +38,9 @@ MIN_SAMPLES_PER_BUCKET = 8
 # Ids may be null or repeated, so a text's hash goes with its id.
 _ROW = ["doc", "variant"]
 _SECTION = [*_ROW, "offset"]
-_SUFFIX = "doc LONG, variant INT, start LONG, before INT, context BINARY"
 _SPAN = "doc LONG, variant INT, start LONG, end LONG"
-
-
-class Suffix(NamedTuple):
-    """The suffix at an anchor: the ``context`` that its windows cover, ``before`` bytes early."""
-
-    doc: int
-    variant: int
-    start: int
-    before: int
-    context: bytes
-
-    def windows(self, first: int, count: int, length: int) -> Self:
-        """The same suffix on behalf of only some of its windows."""
-        context = self.context[first : first + count - 1 + length]
-        return Suffix(self.doc, self.variant, self.start + first, self.before - first, context)
-
-    def key(self, window: int, length: int) -> tuple:
-        """A window's place in the order: its bytes from the anchor on, the rest, and its origin."""
-        ahead = self.context[self.before : window + length]
-        behind = self.context[window : self.before]
-        return ahead, behind, self.doc, self.variant, self.start + window
-
-
-class Splitters:
-    """The windows that each begin a range of the order. A range's grams fill ``parts`` buckets."""
-
-    def __init__(self, windows: Sequence[Suffix], length: int, parts: int = 1):
-        self.windows, self.length, self.parts = windows, length, parts
-        self.buckets = (len(windows) + 1) * parts
-        self._gram = suffixes.gram_bytes(length)
-        self._keys = [window.key(0, length) for window in windows]
-        self._grams = [key[0][: self._gram] for key in self._keys]
-
-    def route(self, suffix: Suffix) -> Iterator[tuple[int, Suffix]]:
-        """The bucket of a suffix's windows. They part only if a splitter has its leading gram."""
-        gram = suffix.context[suffix.before : suffix.before + self._gram]
-        low, high = bisect_left(self._grams, gram), bisect_right(self._grams, gram)
-        part = zlib.crc32(gram) % self.parts
-        if low == high:
-            yield low * self.parts + part, suffix
-            return
-
-        def bucket(window: int) -> int:
-            return bisect_right(self._keys, suffix.key(window, self.length), low, high)
-
-        for number, run in groupby(range(len(suffix.context) - self.length + 1), bucket):
-            windows = list(run)
-            yield number * self.parts + part, suffix.windows(windows[0], len(windows), self.length)
-
-    def beyond(self, bucket: int) -> Sequence[Suffix]:
-        """The first window past a bucket's upper boundary, if it has one."""
-        number = bucket // self.parts
-        return self.windows[number : number + 1]
+# A suffix to sort or, without a context, a span that is known to repeat.
+_FOUND = "doc LONG, variant INT, start LONG, before INT, context BINARY, end LONG"
 
 
 def remove_repeats(
@@ -122,7 +67,7 @@ def remove_repeats(
     with workspace(spark) as scratch:
         lone = materialize(_lone_anchors(texts, length), scratch)
         extract = partial(_extract, length=length)
-        found = map_partitions(texts.join(lone, _SECTION, "left"), extract, f"{_SUFFIX}, end LONG")
+        found = map_partitions(texts.join(lone, _SECTION, "left"), extract, _FOUND)
         found, counted = materialize_measured(found, scratch, suffixes=F.count("context"))
         to_sort = found.where("context IS NOT NULL").select(*Suffix._fields)
         splitters = _choose_splitters(to_sort, counted["suffixes"], bucket_suffixes, length)
@@ -198,60 +143,66 @@ def _found(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np
 
 
 def _choose_splitters(to_sort: DataFrame, count: int, size: int, length: int) -> Splitters:
-    """Splitters at even steps of a sample, for buckets of at most about ``size`` suffixes.
-
-    One that falls among a hot gram's suffixes parts their windows, which makes more of them. The
-    sample is parted in the same way, and splitters are drawn again until the buckets are even.
-    """
+    """Splitters from a sample, for buckets of at most about ``size`` suffixes."""
     buckets = max(math.ceil(count / size), shuffle_partitions(to_sort.sparkSession))
     one_in = max(1, math.ceil(count / min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLE)))
     drawn = to_sort.where(F.pmod(F.xxhash64(*_ROW, "start"), F.lit(one_in)) == 0)
     sample = list(_suffixes(drawn.distinct().toArrow()))
     step = max(MIN_SAMPLES_PER_BUCKET, math.ceil(len(sample) / buckets))
-    while True:
-        middles = [one.windows((len(one.context) - length) // 2, 1, length) for one in sample]
-        middles.sort(key=lambda window: window.key(0, length))
-        splitters = Splitters(middles[step::step], length)
-        routed = [placed for suffix in sample for placed in splitters.route(suffix)]
-        fullest = max(Counter(bucket for bucket, _ in routed).values(), default=0)
-        if fullest <= 2 * step or not len(sample) < len(routed) <= 2 * MAX_SAMPLE:
-            return Splitters(splitters.windows, length, max(1, round(step * one_in / size)))
-        sample = [suffix for _, suffix in routed]
+    return Splitters.from_sample(sample, length, step, parts=max(1, round(step * one_in / size)))
 
 
 def _sort_buckets(to_sort: DataFrame, splitters: Splitters) -> DataFrame:
-    """The span of each suffix's repeated windows."""
+    """The spans of the suffixes' repeated windows."""
     shared = to_sort.sparkSession.sparkContext.broadcast(splitters)
-    routed = map_partitions(to_sort, partial(_route, splitters=shared), f"bucket INT, {_SUFFIX}")
+    routed = map_partitions(to_sort, partial(_route, shared=shared), f"bucket INT, {_FOUND}")
     buckets = routed.repartitionById(splitters.buckets, "bucket")
-    return map_partitions(buckets, partial(_sort_bucket, splitters=shared), _SPAN)
+    return map_partitions(buckets, partial(_sort_bucket, shared=shared), _SPAN)
 
 
 def _suffixes(rows: pa.RecordBatch | pa.Table) -> Iterator[Suffix]:
     return map(Suffix, *(rows[name].to_pylist() for name in Suffix._fields))
 
 
-def _route(batches: Iterator[pa.RecordBatch], splitters: Broadcast[Splitters]) -> Iterator[dict]:
-    route = splitters.value.route
+def _route(batches: Iterator[pa.RecordBatch], shared: Broadcast[Splitters]) -> Iterator[dict]:
+    splitters, surplus = shared.value, Surplus()
+
+    def rows(suffix: Suffix) -> Iterator[tuple]:
+        known = []
+        for bucket, (piece, *_) in splitters.route(Branch.root(suffix, splitters.length), surplus):
+            if bucket is None:
+                known += [piece.start, piece.start + len(piece.context)]
+            else:
+                yield bucket, *piece, None
+        # All pieces cover the anchor, so these make one span. Any bucket can pass it on.
+        if known:
+            anywhere = hash(suffix[:3]) % splitters.buckets
+            yield anywhere, suffix.doc, suffix.variant, min(known), None, None, max(known)
+
     for batch in batches:
-        rows = [(bucket, *part) for suffix in _suffixes(batch) for bucket, part in route(suffix)]
-        yield dict(zip(("bucket", *Suffix._fields), zip(*rows, strict=True), strict=True))
+        columns = zip(*(row for suffix in _suffixes(batch) for row in rows(suffix)), strict=True)
+        yield dict(zip(("bucket", *Suffix._fields, "end"), columns, strict=True))
 
 
-def _sort_bucket(
-    batches: Iterator[pa.RecordBatch], splitters: Broadcast[Splitters]
-) -> Iterator[dict]:
-    members, bucket = [], None
+def _sort_bucket(batches: Iterator[pa.RecordBatch], shared: Broadcast[Splitters]) -> Iterator[dict]:
+    members, surplus = [], Surplus()
     for batch in batches:
-        members += _suffixes(batch)
-        bucket = batch["bucket"][0].as_py()
+        contexts, bucket = batch["context"].to_pylist(), batch["bucket"][0].as_py()
+        is_known = np.array([context is None or surplus(context) for context in contexts])
+        members += _suffixes(batch.filter(~is_known))
+        known = batch.filter(is_known)
+        ends = pc.coalesce(known["end"], pc.add(known["start"], pc.binary_length(known["context"])))
+        yield {name: known[name] for name in (*_ROW, "start")} | {"end": ends}
     if members:
-        members += splitters.value.beyond(bucket)
-        *numbers, contexts = zip(*members, strict=True)
-        docs, variants, origins, befores = map(np.array, numbers)
-        found, starts, ends = suffixes.repeated_windows(contexts, befores, splitters.value.length)
-        span = {"start": origins[found] + starts, "end": origins[found] + ends}
-        yield {"doc": docs[found], "variant": variants[found]} | span
+        yield _repeated_spans([*members, *shared.value.beyond(bucket)], shared.value.length)
+
+
+def _repeated_spans(members: Sequence[Suffix], length: int) -> dict:
+    *numbers, contexts = zip(*members, strict=True)
+    docs, variants, origins, befores = map(np.array, numbers)
+    found, starts, ends = suffixes.repeated_windows(contexts, befores, length)
+    span = {"start": origins[found] + starts, "end": origins[found] + ends}
+    return {"doc": docs[found], "variant": variants[found]} | span
 
 
 def _without(text: Column, starts: Column, ends: Column) -> Column:

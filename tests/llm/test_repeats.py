@@ -9,6 +9,7 @@ import pytest
 
 from silthouse.llm import queries, repeats
 from silthouse.llm.repeats import remove_repeats
+from silthouse.llm.splitters import Branch, Splitters, Suffix, Surplus
 from silthouse.llm.suffixes import multikey_quicksort
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
@@ -66,21 +67,32 @@ def test_dense_chance_repeats_across_many_buckets(spark, monkeypatch, length, ma
     assert_cut_exactly(spark, list(enumerate(texts)), length, bucket_suffixes=100)
 
 
-def test_a_passage_in_most_documents_is_spread_over_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("shared_bytes", [85, 400])
+def test_text_that_all_documents_share_is_spread_over_buckets(spark, monkeypatch, shared_bytes):
     sort_buckets, loads = repeats._sort_buckets, Counter()
 
     def counting_loads(to_sort, splitters):
-        for row in to_sort.collect():
-            loads.update(bucket for bucket, _ in splitters.route(repeats.Suffix(*row)))
+        surplus, roots = Surplus(), [Branch.root(Suffix(*row), 100) for row in to_sort.collect()]
+        loads.update(bucket for root in roots for bucket, _ in splitters.route(root, surplus))
+        del loads[None]
+        assert loads.total() < 4 * len(roots)
         return sort_buckets(to_sort, splitters)
 
     monkeypatch.setattr(repeats, "_sort_buckets", counting_loads)
-    line = prose(0, 20)[:85]
+    line = prose(0, 200)[:shared_bytes]
     texts = [f"{prose(seed, 8)} {line} {prose(seed // 2 + 5000, 8)}" for seed in range(1, 1500)]
     assert_cut_exactly(spark, list(enumerate(texts)), 100, bucket_suffixes=400)
     assert max(loads.values()) < 1200
 
 
+def test_equal_windows_on_both_sides_of_a_splitter_find_each_other():
+    first, second = (Branch.root(Suffix(doc, 0, 0, 3, b"sixteen bytes ok"), 16) for doc in (1, 2))
+    splitters = Splitters([second.leaf(16)], 16)
+    routed = [placed for branch in (first, second) for placed in splitters.route(branch, Surplus())]
+    assert [bucket for bucket, _ in routed] == [0, 1]
+    assert [*repeats._repeated_spans([first.suffix, *splitters.beyond(0)], 16)["doc"]] == [1, 2]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
