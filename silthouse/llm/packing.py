@@ -30,7 +30,7 @@ from silthouse.session import materialize_measured
 # Ids are stored as little-endian unsigned 32-bit numbers, as ``np.frombuffer`` reads them.
 ID_TYPE = np.dtype("<u4")
 # The leftovers of this many tasks meet in one task of the next level.
-MERGE_FAN_IN = 256
+MERGE_FAN_IN = 16
 
 _PIECES = "ARRAY<STRUCT<doc_id: LONG, start: LONG, length: LONG, doc_tokens: LONG, offset: LONG>>"
 _WINDOWS = f"task INT, number LONG, leftover BOOLEAN, ids BINARY, pieces {_PIECES}"
@@ -217,7 +217,7 @@ def _pack_leftovers(
 
 
 def _pack(pieces: Iterable[Piece], packing: Packing, is_last: bool) -> Iterator[dict]:
-    """A task's windows, numbered from 0. Those still open come last and are its leftovers."""
+    """A task's windows, numbered from 0. Those with too much room come last, as its leftovers."""
     packer, task = Packer(packing), TaskContext.get().partitionId()
 
     def windows() -> Iterator[tuple[OpenWindow, bool]]:
@@ -225,7 +225,8 @@ def _pack(pieces: Iterable[Piece], packing: Packing, is_last: bool) -> Iterator[
             yield from ((window, False) for window in packer.place(piece))
         if is_last:
             yield from ((window, False) for window in packer.drain())
-        yield from ((window, not is_last) for window in packer.windows)
+        for window in packer.windows:
+            yield window, window.room > packing.max_padding and not is_last
 
     names = ("task", "number", "leftover", "ids", "pieces")
     for some in batched(enumerate(windows()), _WINDOWS_PER_BATCH):
