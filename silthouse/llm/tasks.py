@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from io import BytesIO
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -111,10 +112,10 @@ def _ship_package(spark: SparkSession) -> None:
         # A library that runs from an archive was submitted with the application.
         if context in _shipped_to or not root.is_dir():
             return
-        content, folder = BytesIO(), shared_folder(spark).temporary()
-        with ZipFile(content, "w") as archive:
+        # Spark keeps this folder for the application's lifetime and serves its files to executors.
+        path = Path(SparkFiles.getRootDirectory(), f"{root.name}-{uuid4().hex}.zip")
+        with ZipFile(path, "w", strict_timestamps=False) as archive:
             for module in root.rglob("*.py"):
                 archive.write(module, module.relative_to(root.parent))
-        folder.write_bytes(f"{root.name}.zip", content.getvalue())
-        context.addPyFile((folder / f"{root.name}.zip").uri)
+        context.addPyFile(str(path))
         _shipped_to.add(context)
