@@ -12,6 +12,7 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 
+from silthouse.llm.tasks import release_memory
 from silthouse.llm.texts import Texts, list_array
 
 # The pattern that splits a text into the pieces within which bytes are merged.
@@ -19,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_LISTS = pa.list_(pa.int32())
 TOKENIZING_BATCH_BYTES = 8 * 2**20
-MAX_KNOWN_CHUNKS = 700_000
+MAX_KNOWN_CHUNKS = 400_000
 _CHUNKS_PER_CALL = 10_000
 
 # The characters with Unicode's White_Space property.
@@ -61,6 +62,7 @@ class ChunkEncoder:
         codes = self._learn(Texts(texts.data, cuts).to_arrow())
         ids = self._ids.take(codes)
         self._forget()
+        release_memory()
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)], ids.values)
 
     def _learn(self, chunks: pa.Array) -> np.ndarray:

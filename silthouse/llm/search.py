@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silthouse.llm.tasks import map_column, map_partitions, workspace
+from silthouse.llm.tasks import map_column, map_partitions, release_memory, workspace
 from silthouse.llm.texts import Parts, list_array, offsets_of, run_starts, words_of
 from silthouse.llm.wand import Bm25, PostingLists, TopK
 from silthouse.operators.latest import top_per_group
@@ -144,7 +144,7 @@ def _build_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterat
 
 def _shard(batch: pa.RecordBatch) -> dict:
     terms = _terms_of(batch["text"])
-    pa.default_memory_pool().release_unused()
+    release_memory()
     # Blocks have low maxima if their documents are alike: in their commonest term, and in length.
     lengths, commonest = terms.count(), np.zeros(len(batch), np.int64)
     np.maximum.at(commonest, terms.rows, np.bincount(terms.codes)[terms.codes])

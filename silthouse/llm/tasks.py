@@ -46,7 +46,9 @@ def map_column(
 
     def compute(*arrays: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(arrays), [str(number) for number in range(len(arrays))])
-        return pa.concat_arrays([function(*part.columns) for part in sliced([batch], batch_bytes)])
+        parts = [function(*part.columns) for part in sliced([batch], batch_bytes)]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     call = F.arrow_udf(compute, returns)
     return (call.asNondeterministic() if once else call)(*columns)
@@ -65,8 +67,7 @@ def map_partitions(
     def compute(batches):
         for columns in function(sliced(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, schema)
-        # The worker outlives the task, and Arrow would keep all that it ever needed at once.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(compute, returns)
 
@@ -81,6 +82,11 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
             yield from sliced([batch[:half], batch[half:]], max_bytes)
 
 
+def release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep all that it ever needed at once."""
+    pa.default_memory_pool().release_unused()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Folder]:
     """Shared scratch space for a job of several steps, freed at the end of the block.
