@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from io import SEEK_END, BytesIO
 from typing import BinaryIO
@@ -18,6 +18,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_BETWEEN_RECORDS = re.compile(_BLANK_LINE + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):([^\r\n]*)\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
@@ -28,6 +29,14 @@ class Damage(Exception):
     """A check that the bytes at some offset failed."""
 
 
+class _BrokenMember(Damage):
+    """A gzip member that failed, with the ``content`` that it gave until then."""
+
+    def __init__(self, check: str, content: bytearray):
+        super().__init__(check)
+        self.content = content
+
+
 @dataclass(frozen=True)
 class Record:
     """A record that passed all checks. The names of its ``fields`` are in lower case."""
@@ -56,14 +65,21 @@ def salvage(
 
     Records may be plain or in gzip members. After a failed check the search goes on from the next
     byte, since a damaged record's length cannot be trusted. A gap is named by its first failure.
+
+    A member of several records, as in a file that was compressed whole, is salvaged within as well.
+    What lies in it, records and damage, has the member's offsets. If it breaks off, its checksum is
+    lost, so of the records before the break those are kept that a digest of their own confirms.
     """
     size, offset, gap = file.seek(0, SEEK_END), 0, None
     while offset < size:
         try:
             records, end = _records_at(file, offset, max_record_bytes)
         except Damage as damage:
-            gap = gap or (offset, damage)
-            offset = _next_start(file, offset + 1, size)
+            if isinstance(damage, _BrokenMember):
+                end, confirmed = file.tell(), _confirmed_records(damage.content, max_record_bytes)
+                yield from ((offset, end, record) for record in confirmed)
+            gap = gap or (offset, Damage(*damage.args))
+            offset = _next_start(file, offset + 1, size, _RECORD_START)
             continue
         if gap:
             yield gap[0], offset, gap[1]
@@ -73,39 +89,62 @@ def salvage(
         yield gap[0], size, gap[1]
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
+def _next_start(file: BinaryIO, offset: int, size: int, pattern: re.Pattern) -> int:
     for start in range(offset, size, _READ_BYTES):
         file.seek(start)
-        if found := _RECORD_START.search(file.read(_READ_BYTES + _VERSION_BYTES)):
+        if found := pattern.search(file.read(_READ_BYTES + _VERSION_BYTES)):
             return start + found.start()
     return size
 
 
-def _records_at(file: BinaryIO, offset: int, limit: int) -> tuple[list[Record], int]:
+def _records_at(file: BinaryIO, offset: int, limit: int) -> tuple[Iterable[Record | Damage], int]:
     file.seek(offset)
     is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(offset)
     if not is_member:
         return [_read_record(file, limit)], file.tell()
     content, end = _inflate(file, limit)
+    if _BETWEEN_RECORDS.search(content):
+        return _salvage_content(content, limit), end
     member, records = BytesIO(content), []
     while member.tell() < len(content):
         records.append(_read_record(member, limit))
     return records, end
 
 
+def _salvage_content(content: bytearray, limit: int) -> Iterator[Record | Damage]:
+    """The records in a member's content, and the damage between them with its place there."""
+    member = BytesIO(content)
+    while (start := member.tell()) < len(content):
+        try:
+            yield _read_record(member, limit)
+        except Damage as damage:
+            end = member.seek(_next_start(member, start + 1, len(content), _VERSION_LINE))
+            yield Damage(f"{damage}, in bytes {start} to {end} of the member's content")
+
+
+def _confirmed_records(content: bytearray, limit: int) -> Iterator[Record]:
+    """The records with a block digest that a broken member held before the one that it broke in."""
+    borders = (border.start() + len(_BLANK_LINE) for border in _BETWEEN_RECORDS.finditer(content))
+    del content[max(borders, default=0) :]
+    for found in _salvage_content(content, limit):
+        if isinstance(found, Record):
+            if found.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS:
+                yield found
+
+
 def _inflate(file: BinaryIO, limit: int) -> tuple[bytearray, int]:
     """The content of the member that starts here, checked against its CRC, and its end."""
     inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
     while not inflater.eof:
         if not (data := file.read(_READ_BYTES)):
-            raise Damage("truncated gzip member")
+            raise _BrokenMember("truncated gzip member", content)
         try:
             content += inflater.decompress(data)
         except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
+            raise _BrokenMember("corrupt gzip member", content) from error
         if len(content) > limit:
-            raise Damage("record too large")
+            raise _BrokenMember("record too large", content)
     return content, file.tell() - len(inflater.unused_data)
 
 

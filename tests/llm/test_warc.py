@@ -68,6 +68,23 @@ def test_a_record_inside_a_sound_payload_is_not_a_record_and_a_huge_one_is_a_gap
     assert outline(b"") == []
 
 
+def test_a_file_compressed_whole_loses_only_its_damaged_record():
+    spoilt = PLAIN[2][:-30] + b"?" + PLAIN[2][-29:]
+    data = gzip_member(PLAIN[1] + spoilt + PLAIN[3])
+    starts, ends, (before, damage, after) = zip(*salvage(BytesIO(data)), strict=True)
+    assert (set(starts), set(ends)) == ({0}, {len(data)})
+    assert (before.payload, after.payload) == (PAYLOADS[1], PAYLOADS[3])
+    assert f"bytes {len(PLAIN[1])} to {len(PLAIN[1] + spoilt)} " in str(damage)
+
+
+def test_a_member_that_breaks_off_gives_the_records_that_a_digest_confirms():
+    unconfirmed = PLAIN[2].replace(b"WARC-Block-Digest", b"Comment")
+    cut = gzip_member(PLAIN[1] + unconfirmed + PLAIN[3] + PLAIN[5])[:-500]
+    *records, gap, last = salvage(BytesIO(cut + ZIPPED[4]))
+    assert [record.payload for _, _, record in [*records, last]] == [PAYLOADS[n] for n in (1, 3, 4)]
+    assert gap[:2] == (0, len(cut)) and isinstance(gap[2], Damage)
+
+
 def test_the_older_dialect_is_read_and_checked():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     record = (
