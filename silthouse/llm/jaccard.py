@@ -11,11 +11,12 @@ documents have to meet at all:
 
 Large groups are cut into blocks, and two blocks make a tile, so no task depends on a group's size.
 A tile's result is its links' counts and a spanning forest, never a row per pair. Counting every
-link does take work quadratic in what is left of a group after the collapsing.
+link does take work quadratic in what is left of a group after the collapsing. Finding only the
+components does not, since sets that are connected already need not meet.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +35,8 @@ from silthouse.session import materialize, materialize_measured
 from silthouse.sources.folders import Folder
 
 _TILE = ["leader", "row", "column"]
+# A block meets those of its group from ``lowest`` to ``highest``, each of which must meet it too.
+_BLOCK = ["leader", "block", "lowest", "highest"]
 # Overlaps are a matrix product, taken over so many shingles at a time however long a text is.
 _MATRIX_COLUMNS = 2**13
 
@@ -50,6 +53,7 @@ class JaccardJoin:
     fragments: int = 10
     block_sets: int = 256
     block_shingles: int = 250_000
+    near_blocks: int = 4
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.percent <= 100:
@@ -63,6 +67,11 @@ class JaccardJoin:
         """Enough fragments to hold twice the shingles that a set may keep to itself."""
         return min(self.fragments, math.ceil(self.fragments * (100 - self.percent) / 50) or 1)
 
+    def blocks_for(self, sets: Column, shingles: Column) -> Column:
+        """How many blocks it takes to hold so many sets, with so many shingles in all."""
+        fill = F.greatest(sets / self.block_sets, shingles / self.block_shingles)
+        return F.least(F.ceil(fill), sets)
+
 
 def link_documents(
     docs: DataFrame,
@@ -78,6 +87,31 @@ def link_documents(
     fixed text stands if they differ. Rows with a null id cannot be named and are left out. Other
     columns are not read, and an empty table gives no rows.
     """
+    return _self_join(docs, join, id_column, text_column, _counted_components)
+
+
+def group_documents(
+    docs: DataFrame,
+    join: JaccardJoin = JaccardJoin(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Exactly the rows of ``link_documents``, odd ones included, but without ``n_links``.
+
+    Each block of a large group first meets only the ``near_blocks`` on either side, which connects
+    most of a family of near copies. Only the sets left outside then meet the whole group. A family
+    thus costs work linear in its size, however its members differ, and no component is split.
+    """
+    return _self_join(docs, join, id_column, text_column, _bare_components).drop("n_links")
+
+
+def _self_join(
+    docs: DataFrame,
+    join: JaccardJoin,
+    id_column: str,
+    text_column: str,
+    connect: Callable[[DataFrame, DataFrame, JaccardJoin, Folder], DataFrame],
+) -> DataFrame:
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column)).toDF("doc_id", "text")
     texts = texts.where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as scratch:
@@ -85,7 +119,7 @@ def link_documents(
         sets = _contenders(texts, documents, join, scratch)
         nodes = _with_twins(_prefixes(sets, join, scratch), join, scratch)
         members = materialize(_grouped(nodes.where("node = twin"), join, scratch), scratch)
-        linked = _linked(materialize(_tile_links(members, sets, join), scratch), scratch)
+        linked = connect(members, sets, join, scratch)
         outcomes = join_dimension(nodes.drop("prefix"), linked, "twin").selectExpr(
             "node", "nvl(group, twin) AS component", "nvl(links, 0) + copies AS similar"
         )
@@ -204,16 +238,85 @@ def _grouped(nodes: DataFrame, join: JaccardJoin, scratch: Folder) -> DataFrame:
         .withColumn("earlier", F.slice("leaders", 1, F.col("place")))
     )
     members = materialize(members.drop("leaders", "place"), scratch)
-    fill = F.greatest(F.count("*") / join.block_sets, F.sum("size") / join.block_shingles)
-    sizes = members.groupBy("leader").agg(F.least(F.ceil(fill), F.count("*")).alias("blocks"))
+    blocks = join.blocks_for(F.count("*"), F.sum("size"))
+    sizes = members.groupBy("leader").agg(blocks.alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return join_dimension(members, materialize(sizes, scratch), "leader").withColumn("block", block)
 
 
+def _counted_components(
+    members: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Folder
+) -> DataFrame:
+    """Over all tiles: each linked ``twin`` with its ``links``, and its ``group``'s least node."""
+    with_all = members.withColumns({"lowest": F.lit(0), "highest": F.col("blocks") - 1})
+    links = materialize(_tile_links(with_all, sets, join), scratch)
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = connected_components(_forest(links), scratch).join(counts, "node")
+    return materialize(linked.selectExpr("node AS twin", "links", "group"), scratch)
+
+
+def _bare_components(
+    members: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Folder
+) -> DataFrame:
+    """The same with null ``links``, from just the tiles that may connect something new."""
+    # A link that is not counted may be found in every group in which its ends meet.
+    members = members.withColumn("earlier", F.array().cast("array<long>"))
+    near = {
+        "lowest": F.greatest(F.col("block") - join.near_blocks, F.lit(0)),
+        "highest": F.least(F.col("block") + join.near_blocks, F.col("blocks") - 1),
+    }
+    links = _tile_links(members.withColumns(near), sets, join)
+    known = connected_components(_forest(links), scratch)
+    unfinished = members.where(F.col("blocks") > join.near_blocks + 1)
+    if not unfinished.isEmpty():
+        links = _tile_links(_strays_apart(unfinished, known, join, scratch), sets, join)
+        forest, counted = materialize_measured(_forest(links), scratch, links=F.count("*"))
+        if counted["links"]:
+            known = connected_components(forest.union(known.select("node", "group")), scratch)
+    return known.selectExpr("node AS twin", "bigint(NULL) AS links", "group")
+
+
+def _strays_apart(
+    members: DataFrame, known: DataFrame, join: JaccardJoin, scratch: Folder
+) -> DataFrame:
+    """The groups that have strays, nodes outside their largest ``known`` component, in new blocks.
+
+    The strays' blocks come first and meet all blocks. The others meet only those.
+    """
+    placed = members.join(known.select("node", "group"), "node", "left")
+    placed = materialize(placed.withColumn("group", F.coalesce("group", "node")), scratch)
+    sets, shingles = F.col("main.sets"), F.col("main.shingles")
+    layouts = (
+        placed.groupBy("leader", "group")
+        .agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("sets", "shingles", "group")).alias("main"),
+            *[F.sum(name).alias(name) for name in ("sets", "shingles")],
+        )
+        .where(F.col("sets") > sets)
+        .select(
+            "leader",
+            F.col("main.group").alias("main_group"),
+            join.blocks_for(sets, shingles).alias("inner"),
+            join.blocks_for(F.col("sets") - sets, F.col("shingles") - shingles).alias("outer"),
+        )
+    )
+    is_stray, inner, outer = F.col("group") != F.col("main_group"), F.col("inner"), F.col("outer")
+    drawn = F.xxhash64("node")
+    blocks = {
+        "block": F.when(is_stray, F.pmod(drawn, outer)).otherwise(outer + F.pmod(drawn, inner)),
+        "lowest": F.lit(0),
+        "highest": F.when(is_stray, outer + inner).otherwise(outer) - 1,
+    }
+    grouped = join_dimension(placed, materialize(layouts, scratch), "leader", "inner")
+    return materialize(grouped.withColumns(blocks), scratch)
+
+
 def _tile_links(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there and the least node that they lead to."""
     segments = members.join(sets.select("node", "segments"), "node").select(
-        "leader", "block", "blocks", "node", F.posexplode("segments").alias("fragment", "segment")
+        *_BLOCK, "node", F.posexplode("segments").alias("fragment", "segment")
     )
     counted = map_partitions(
         _tiles(segments, ["segment"], "fragment"),
@@ -226,19 +329,15 @@ def _tile_links(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataF
     return map_partitions(tiles, link, "node LONG, root LONG, links LONG")
 
 
-def _linked(links: DataFrame, scratch: Folder) -> DataFrame:
-    """Over all tiles: each linked ``twin`` with its ``links``, and its ``group``'s least node."""
-    forest = links.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = connected_components(forest, scratch).join(counts, "node")
-    return materialize(linked.selectExpr("node AS twin", "links", "group"), scratch)
+def _forest(links: DataFrame) -> DataFrame:
+    return links.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
 
 
 def _tiles(members: DataFrame, values: list[str], *keys: str) -> DataFrame:
-    """For each two blocks of a group, the ``left`` and ``right`` members; null against itself."""
+    """For each two blocks that meet, the ``left`` and ``right`` members; null against itself."""
     content = F.sort_array(F.collect_list(F.struct("node", *values))).alias("content")
-    blocks = members.groupBy("leader", "block", "blocks", *keys).agg(content)
-    sides = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = members.groupBy(*_BLOCK, *keys).agg(content)
+    sides = blocks.withColumn("other", F.explode(F.sequence("lowest", "highest")))
     row, column = F.least("block", "other"), F.greatest("block", "other")
     is_left = F.col("block") <= F.col("other")
     tiles = sides.groupBy("leader", row.alias("row"), column.alias("column"), *keys).agg(

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from silthouse.llm import jaccard, queries, queries_sql
-from silthouse.llm.jaccard import JaccardJoin, link_documents
+from silthouse.llm.jaccard import JaccardJoin, group_documents, link_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_rows, settings
 
@@ -64,14 +64,45 @@ def test_copies_with_a_serial_number_are_not_compared_pair_by_pair(spark, monkey
     assert compared == [2]
 
 
+def test_groups_are_whole_where_near_blocks_miss_links(spark):
+    join, boilerplate = JaccardJoin(4, 85, block_sets=3, near_blocks=1), prose(9, 25)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *family(1, 60, 150), *[prose(3, 40)] * 5]
+    texts += [f"{boilerplate} {prose(seed, seed % 12)}" for seed in range(100, 160)]
+    Random(0).shuffle(texts)
+    rows = [*enumerate(texts), (0, texts[0]), (None, boilerplate)]
+    expected = [row[:3] for row in linked_by_comparing_all(texts, join)]
+    assert_rows(group_documents(documents(spark, rows), join), *expected)
+
+
+def test_a_family_of_edited_copies_is_grouped_with_a_few_tiles_per_block(spark, monkeypatch):
+    tile_links, met = jaccard._tile_links, []
+
+    def counting_tiles(members, *others):
+        met.append(tuple(members.selectExpr("max(blocks)", "max(highest - lowest + 1)").first()))
+        return tile_links(members, *others)
+
+    def edited(seed):
+        dropped = Random(seed).sample(range(200), 2)
+        return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+    monkeypatch.setattr(jaccard, "_tile_links", counting_tiles)
+    words = prose(1, 200).split()
+    docs = documents(spark, [(seed, edited(seed)) for seed in range(1000)])
+    grouped = group_documents(docs, JaccardJoin(block_sets=16, near_blocks=1))
+    assert_rows(grouped.groupBy("component_id").count(), (0, 1000))
+    (blocks, first_pass), (_, second_pass) = met
+    assert blocks > 50 and (first_pass, second_pass) == (3, None)
+
+
 def test_the_threshold_itself_links_and_ids_may_be_null_or_repeated(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d e"), (2, "x"), (3, "a b c f"), (None, "x")]
     linked = link_documents(documents(spark, rows), JaccardJoin(width=1, percent=80))
     assert_rows(linked, (1, 4, 1, 1), (2, 5, 1, 1), (3, 4, 3, 0))
 
 
-def test_no_documents_give_no_rows(spark):
-    assert link_documents(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("operator", [link_documents, group_documents])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
 
 
 def test_the_report_matches_its_sql(spark, corpus_data):
