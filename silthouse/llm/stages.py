@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silthouse.functions.comparison import quoted
-from silthouse.llm.jaccard import JaccardJoin, link_documents
+from silthouse.llm.jaccard import JaccardJoin, group_documents
 from silthouse.llm.packing import Packing, pack_documents, pieces_of
 from silthouse.llm.quality import assess_quality, fit_quality_model
 from silthouse.llm.repeats import remove_repeats
@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     One row stays of those with the same id. Texts without words, and rows without an id, are in no
     group and stay.
     """
-    linked = link_documents(docs, JaccardJoin(width=5, percent=80))
-    copies = linked.where("doc_id != component_id").select("doc_id")
+    groups = group_documents(docs, JaccardJoin(width=5, percent=80))
+    copies = groups.where("doc_id != component_id").select("doc_id")
     named = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     wrapped = named.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     once = latest_per_key(wrapped, ["doc_id"]).select("row.*")
