@@ -5,8 +5,9 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from io import SEEK_END, BytesIO
+from io import SEEK_CUR, SEEK_END, BytesIO
 from typing import BinaryIO
 
 MAX_HEADER_BYTES = 2**24
@@ -19,6 +20,7 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _BETWEEN_RECORDS = re.compile(_BLANK_LINE + _VERSION_LINE.pattern)
+_BORDER_BYTES = len(_BLANK_LINE) + _VERSION_BYTES
 _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):([^\r\n]*)\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
@@ -30,11 +32,7 @@ class Damage(Exception):
 
 
 class _BrokenMember(Damage):
-    """A gzip member that failed, with the ``content`` that it gave until then."""
-
-    def __init__(self, check: str, content: bytearray):
-        super().__init__(check)
-        self.content = content
+    """A gzip member that failed after it had given at least one whole record."""
 
 
 @dataclass(frozen=True)
@@ -66,9 +64,10 @@ def salvage(
     Records may be plain or in gzip members. After a failed check the search goes on from the next
     byte, since a damaged record's length cannot be trusted. A gap is named by its first failure.
 
-    A member of several records, as in a file that was compressed whole, is salvaged within as well.
-    What lies in it, records and damage, has the member's offsets. If it breaks off, its checksum is
-    lost, so of the records before the break those are kept that a digest of their own confirms.
+    A member of several records, as in a file that was compressed whole, is salvaged within as well,
+    a record at a time, so it may have any size. What lies in it, records and damage, has the
+    member's offsets. If it breaks off, its checksum is lost, so of the records before the break
+    those are kept that a digest of their own confirms.
     """
     size, offset, gap = file.seek(0, SEEK_END), 0, None
     while offset < size:
@@ -76,7 +75,7 @@ def salvage(
             records, end = _records_at(file, offset, max_record_bytes)
         except Damage as damage:
             if isinstance(damage, _BrokenMember):
-                end, confirmed = file.tell(), _confirmed_records(damage.content, max_record_bytes)
+                end, confirmed = file.tell(), _confirmed_records(file, offset, max_record_bytes)
                 yield from ((offset, end, record) for record in confirmed)
             gap = gap or (offset, Damage(*damage.args))
             offset = _next_start(file, offset + 1, size, _RECORD_START)
@@ -103,52 +102,125 @@ def _records_at(file: BinaryIO, offset: int, limit: int) -> tuple[Iterable[Recor
     file.seek(offset)
     if not is_member:
         return [_read_record(file, limit)], file.tell()
-    content, end = _inflate(file, limit)
-    if _BETWEEN_RECORDS.search(content):
-        return _salvage_content(content, limit), end
+    content = _lone_content(file, offset, limit)
+    if content is None:
+        return _salvage_member(file, offset, limit), file.tell()
     member, records = BytesIO(content), []
     while member.tell() < len(content):
         records.append(_read_record(member, limit))
-    return records, end
+    return records, file.tell()
+
+
+def _lone_content(file: BinaryIO, offset: int, limit: int) -> bytearray | None:
+    """Check a whole member and return its content, or None if it holds several records."""
+    content, size, has_several = bytearray(), 0, False
+    try:
+        for chunk in _inflate(file, offset):
+            searched = max(len(content) - _BORDER_BYTES, 0)
+            content += chunk
+            size += len(chunk)
+            has_several = has_several or bool(_BETWEEN_RECORDS.search(content, searched))
+            if has_several or size > limit:
+                del content[:-_BORDER_BYTES]
+    except Damage as damage:
+        if has_several:
+            raise _BrokenMember(*damage.args) from damage
+        raise
+    if size > limit and not has_several:
+        raise Damage("record too large")
+    return None if has_several else content
 
 
-def _salvage_content(content: bytearray, limit: int) -> Iterator[Record | Damage]:
+def _salvage_member(file: BinaryIO, offset: int, limit: int) -> Iterator[Record | Damage]:
     """The records in a member's content, and the damage between them with its place there."""
-    member = BytesIO(content)
-    while (start := member.tell()) < len(content):
+    content, gap = _Content(_inflate(file, offset)), None
+
+    def placed(start: int, check: str) -> Damage:
+        return Damage(f"{check}, in bytes {start} to {content.start} of the member's content")
+
+    while content.holds(1):
         try:
-            yield _read_record(member, limit)
+            record = _read_record(content, limit)
         except Damage as damage:
-            end = member.seek(_next_start(member, start + 1, len(content), _VERSION_LINE))
-            yield Damage(f"{damage}, in bytes {start} to {end} of the member's content")
+            gap = gap or (content.start, str(damage))
+            content.drop_until_version_line()
+            continue
+        if gap:
+            yield placed(*gap)
+        content.drop(content.taken)
+        gap = None
+        yield record
+    if gap:
+        yield placed(*gap)
 
 
-def _confirmed_records(content: bytearray, limit: int) -> Iterator[Record]:
-    """The records with a block digest that a broken member held before the one that it broke in."""
-    borders = (border.start() + len(_BLANK_LINE) for border in _BETWEEN_RECORDS.finditer(content))
-    del content[max(borders, default=0) :]
-    for found in _salvage_content(content, limit):
+def _confirmed_records(file: BinaryIO, offset: int, limit: int) -> Iterator[Record]:
+    """The records with a block digest that a broken member held before it broke."""
+    for found in _salvage_member(file, offset, limit):
         if isinstance(found, Record):
             if found.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS:
                 yield found
 
 
-def _inflate(file: BinaryIO, limit: int) -> tuple[bytearray, int]:
-    """The content of the member that starts here, checked against its CRC, and its end."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+def _inflate(file: BinaryIO, offset: int) -> Iterator[bytes]:
+    """A member's content in chunks, checked against its CRC. The file is left at its end."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    file.seek(offset)
     while not inflater.eof:
         if not (data := file.read(_READ_BYTES)):
-            raise _BrokenMember("truncated gzip member", content)
+            raise Damage("truncated gzip member")
         try:
-            content += inflater.decompress(data)
+            yield inflater.decompress(data)
         except zlib.error as error:
-            raise _BrokenMember("corrupt gzip member", content) from error
-        if len(content) > limit:
-            raise _BrokenMember("record too large", content)
-    return content, file.tell() - len(inflater.unused_data)
+            raise Damage("corrupt gzip member") from error
+    file.seek(-len(inflater.unused_data), SEEK_CUR)
+
 
+class _Content:
+    """A member's chunks read like a file, which ends early if the member breaks.
+
+    It holds the content from ``start`` on, and has ``taken`` so many bytes of that.
+    """
 
-def _read_record(file: BinaryIO, limit: int) -> Record:
+    def __init__(self, chunks: Iterator[bytes]):
+        self.chunks, self.held, self.start, self.taken = chunks, bytearray(), 0, 0
+
+    def holds(self, size: int) -> bool:
+        """Inflate until so many bytes are held; false if there are not as many."""
+        with suppress(Damage, StopIteration):
+            while len(self.held) < size:
+                self.held += next(self.chunks)
+        return len(self.held) >= size
+
+    def read(self, size: int) -> bytes:
+        self.holds(self.taken + size)
+        data = bytes(self.held[self.taken : self.taken + size])
+        self.taken += len(data)
+        return data
+
+    def readline(self, size: int) -> bytes:
+        searched, stop = self.taken, self.taken + size
+        while (end := self.held.find(b"\n", searched, stop)) < 0:
+            searched = len(self.held)
+            if searched >= stop or not self.holds(searched + 1):
+                return self.read(size)
+        return self.read(end + 1 - self.taken)
+
+    def drop(self, size: int) -> None:
+        del self.held[:size]
+        self.start, self.taken = self.start + size, 0
+
+    def drop_until_version_line(self) -> None:
+        """Give up the record at ``start`` for the next that may be one, or for the end."""
+        self.drop(1)
+        while not (found := _VERSION_LINE.search(self.held)):
+            self.drop(max(len(self.held) - _VERSION_BYTES, 0))
+            if not self.holds(len(self.held) + 1):
+                break
+        self.drop(found.start() if found else len(self.held))
+
+
+def _read_record(file: BinaryIO | _Content, limit: int) -> Record:
     if not _VERSION_LINE.fullmatch(file.read(_VERSION_BYTES)):
         raise Damage("no version line")
     fields = _read_fields(file)
@@ -171,7 +243,7 @@ def _read_record(file: BinaryIO, limit: int) -> Record:
     return Record(fields, http_head, payload)
 
 
-def _read_fields(file: BinaryIO) -> dict[str, str]:
+def _read_fields(file: BinaryIO | _Content) -> dict[str, str]:
     fields, name, room = {}, None, MAX_HEADER_BYTES
     while (line := file.readline(room)) != b"\r\n":
         room -= len(line)

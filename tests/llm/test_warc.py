@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from io import BytesIO
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -77,6 +78,32 @@ def test_a_file_compressed_whole_loses_only_its_damaged_record():
     assert f"bytes {len(PLAIN[1])} to {len(PLAIN[1] + spoilt)} " in str(damage)
 
 
+def test_a_file_compressed_whole_may_be_far_larger_than_a_record_or_the_memory_used():
+    record, huge = format_record(FIELDS, PAYLOADS[5]), format_record(FIELDS, PAYLOADS[5] * 3)
+    file, limit = BytesIO(gzip_member(huge + record * 200)), 2 * len(record)
+    tracemalloc.start()
+    try:
+        found = salvage(file, limit)
+        is_sound = [getattr(entry, "payload", None) == PAYLOADS[5] for _, _, entry in found]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert is_sound == [False, *[True] * 200]
+    assert peak < 20 * len(record)
+
+
+def test_damage_costs_the_same_records_whether_or_not_a_file_is_compressed_afterwards():
+    def payloads(data):
+        return [getattr(entry, "payload", None) for _, _, entry in salvage(BytesIO(data))]
+
+    random = Random(4)
+    for _ in range(100):
+        data = bytearray(b"".join(PLAIN * 2))
+        for at in random.sample(range(len(data)), 3):
+            data[at : at + random.randrange(3000)] = random.randbytes(random.randrange(30))
+        assert payloads(gzip_member(data)) == payloads(data)
+
+
 def test_a_member_that_breaks_off_gives_the_records_that_a_digest_confirms():
     unconfirmed = PLAIN[2].replace(b"WARC-Block-Digest", b"Comment")
     cut = gzip_member(PLAIN[1] + unconfirmed + PLAIN[3] + PLAIN[5])[:-500]
