@@ -2,13 +2,20 @@
 
 Each stage takes what the one before kept. Its result is written as Parquet to the cluster's shared
 folder and read again, so a lost executor never makes an earlier stage run twice.
+
+From a shell, ``spark-submit corpus_pipeline.py DATA_DIR TARGET`` keeps every stage's result, and
+the same command resumes a run that stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from silthouse.llm import stages
 from silthouse.music import read_table
-from silthouse.session import materialize, shared_folder
+from silthouse.session import build_session, materialize, shared_folder
+from silthouse.sources.folders import Folder
 
 STAGES = [
     ("quality_rules", stages.drop_low_quality),
@@ -18,6 +25,8 @@ STAGES = [
     ("packing", stages.pack_sequences),
 ]
 
+_MANIFEST = "run.json"
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's ``documents`` through all stages, and return the packed pieces."""
@@ -27,3 +36,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, data_dir: str, target: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result in a folder of ``target``, and return all by name.
+
+    A stage's folder appears whole or not at all, and one that exists is not computed again, so a
+    run that lost its whole application goes on where it stopped. The data must not change
+    meanwhile. A target begun with another data folder or with other stages is refused.
+    """
+    folder, results = Folder(spark, target), {}
+    docs = read_table(spark, data_dir, "documents")
+    manifest = {"data_dir": Folder(spark, data_dir).uri, "stages": [name for name, _ in STAGES]}
+    if not (folder / _MANIFEST).exists():
+        folder.write_json(_MANIFEST, manifest)
+    elif (begun := folder.read_json(_MANIFEST)) != manifest:
+        raise ValueError(f"{target} holds another run: {begun}")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        output = folder / f"{number}_{name}"
+        if not output.exists():
+            with folder.draft() as draft:
+                stage(spark, docs, data_dir).write.parquet(draft.path)
+                draft.publish_as(output)
+        docs = results[name] = spark.read.parquet(output.path)
+    return results
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder for the results, new or of a stopped run")
+    args = parser.parse_args(argv)
+    for name, rows in run_into(spark or build_session(), args.data_dir, args.target).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

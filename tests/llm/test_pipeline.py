@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,23 @@ def test_the_pipeline_packs_most_documents_and_no_two_copies(spark, corpus_data,
     assert all(tokens == length for _, tokens, length in packed)
     assert len({corpus_texts[doc] for doc, _, _ in packed}) == len(packed)
     assert 0.6 < len(packed) / len(corpus_texts) < 0.85
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(
+    spark, small_data, corpus_data, folder, monkeypatch, capsys
+):
+    def run(data_dir, condition):
+        second = Mock(side_effect=lambda _, docs, __: docs.where(condition))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        corpus_pipeline.main([data_dir, folder.path], spark)
+
+    first = Mock(return_value=documents(spark, [(1, CLEAN), *BLANKS]))
+    with pytest.raises(Exception, match="planned stop"):
+        run(small_data, "assert_true(doc_id != 8, 'planned stop') IS NULL")
+    assert [entry.name for entry in folder.glob("*")] == ["1_first", "run.json"]
+
+    run(small_data, "false")
+    assert capsys.readouterr().out == "first: 3 rows\nsecond: 0 rows\n"
+    assert first.call_count == 1
+    with pytest.raises(ValueError, match="another run"):
+        run(corpus_data, "true")
