@@ -17,6 +17,7 @@ from silthouse.sources.folders import Folder
 ITERATIONS_PER_WRITE = 5
 # A hub's outgoing links are joined to its score in pieces of about this many.
 LINKS_PER_PIECE = 10_000
+CONTRACTIONS_BY_NAME = 3
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -76,15 +77,18 @@ def connected_components(links: DataFrame, within: Folder | None = None) -> Data
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the least hash. The graph shrinks by a constant factor each time, however long its chains.
+    The first few contractions take the least name instead. A star around its least node, as groups
+    of copies are usually linked, then goes in one step, where a hash would only halve it.
     """
     with shared_folder(links.sparkSession).draft() as scratch:
         links, merges = materialize(links.select("src", "dst"), scratch), []
-        for seed in count():
-            choice = F.expr(f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)")
+        for step in count():
+            is_first = _merge_order("src", step) < _merge_order("dst", step)
+            choice = F.when(is_first, F.col("src")).otherwise(F.col("dst"))
             merged = (
                 links.select(F.explode(F.array("src", "dst")).alias("node"), choice.alias("choice"))
                 .groupBy("node")
-                .agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("group"))
+                .agg(F.min_by("choice", _merge_order("choice", step)).alias("group"))
             )
             merges.append(materialize(merged, scratch))
             between = _contracted(links, merges[-1]).where("src != dst")
@@ -94,6 +98,10 @@ def connected_components(links: DataFrame, within: Folder | None = None) -> Data
                 return materialize(_named_groups(merges, scratch), within)
 
 
+def _merge_order(node: str, step: int) -> Column:
+    return F.col(node) if step < CONTRACTIONS_BY_NAME else F.xxhash64(node, F.lit(step))
+
+
 def communities(links: DataFrame) -> DataFrame:
     """``node``, ``group`` (its community's least node) and ``size``, ignoring direction.
 

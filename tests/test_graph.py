@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -37,6 +38,20 @@ def test_components_follow_a_long_chain_a_star_and_a_lone_node(spark):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("links", "most"),
+    [([(leaf, 0) for leaf in range(1, 5000)], 1), ([*pairwise(range(64))], 14)],
+    ids=["star", "sorted chain"],
+)
+def test_components_take_few_contractions(spark, monkeypatch, links, most):
+    contracted = Mock(wraps=graph._contracted)
+    monkeypatch.setattr(graph, "_contracted", contracted)
+    found = graph.connected_components(frame(spark, "src BIGINT, dst BIGINT", *links))
+    size = len(links) + 1
+    assert bag(found) == bag((node, 0, size) for node in range(size))
+    assert contracted.call_count <= most
+
+
 def test_communities_are_not_glued_together_by_a_hub(spark):
     cliques = [range(start, start + 6) for start in (10, 20, 30)]
     links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
