@@ -1,7 +1,7 @@
 """Remove every passage that occurs twice in a corpus, by a distributed suffix array.
 
 Splitters drawn from a sample cut the order of the suffixes into buckets of a bounded size. Each
-bucket is sorted by multikey quicksort, together with the first suffix beyond its upper boundary, so
+bucket is sorted by multikey quicksort, together with the splitters at both of its boundaries, so
 that equal strings are neighbours even where a splitter falls among them. A passage that a third of
 all documents share fills no task: its copies are told before the shuffle, and its edges are spread.
 
@@ -194,7 +194,10 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch], shared: Broadcast[Splitters]
         ends = pc.coalesce(known["end"], pc.add(known["start"], pc.binary_length(known["context"])))
         yield {name: known[name] for name in (*_ROW, "start")} | {"end": ends}
     if members:
-        yield _repeated_spans([*members, *shared.value.beyond(bucket)], shared.value.length)
+        splitters, behind = shared.value, shared.value.behind(bucket)
+        # A splitter that is here already would pass for a repeat of itself.
+        absent = [one for one in behind if not any(member.covers(one) for member in members)]
+        yield _repeated_spans([*members, *absent, *splitters.beyond(bucket)], splitters.length)
 
 
 def _repeated_spans(members: Sequence[Suffix], length: int) -> dict:

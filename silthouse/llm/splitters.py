@@ -27,6 +27,11 @@ class Suffix(NamedTuple):
     before: int
     context: bytes
 
+    def covers(self, other: Self) -> bool:
+        """Whether another's context is a part of this one, at the same place of the same text."""
+        spare = len(self.context) - len(other.context)
+        return self[:2] == other[:2] and 0 <= other.start - self.start <= spare
+
 
 class Branch(NamedTuple):
     """A suffix's windows that start ``low`` to ``high`` bytes before the anchor, and their key."""
@@ -62,7 +67,10 @@ class Branch(NamedTuple):
 
 
 class Surplus:
-    """Tells a context's third and later copies, which repeat for certain and add nothing."""
+    """Tells a context's third and later copies, which repeat for certain and need no sorting.
+
+    A splitter may be such a copy, so a bucket cannot count on receiving its lower one.
+    """
 
     def __init__(self):
         self._seen = Counter()
@@ -117,6 +125,14 @@ class Splitters:
             for half in branch.halves(self.length):
                 yield from self.route(half, surplus)
 
+    def behind(self, bucket: int) -> Sequence[Suffix]:
+        """The window at a bucket's lower boundary, and the splitter before that.
+
+        The two may be equal with nothing routed between them, and then meet in no other bucket.
+        """
+        number = bucket // self._parts
+        return self._windows[max(0, number - 2) : number]
+
     def beyond(self, bucket: int) -> Sequence[Suffix]:
         """The first window past a bucket's upper boundary, if it has one."""
         number = bucket // self._parts

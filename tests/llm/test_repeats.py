@@ -1,10 +1,12 @@
 import hashlib
 import re
 from collections import Counter
-from itertools import compress
+from itertools import combinations, compress, permutations
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from silthouse.llm import queries, repeats
@@ -93,6 +95,47 @@ def test_equal_windows_on_both_sides_of_a_splitter_find_each_other():
     assert [*repeats._repeated_spans([first.suffix, *splitters.beyond(0)], 16)["doc"]] == [1, 2]
 
 
+def docs_found_repeated(tasks, drawn, parts=1):
+    """Route and sort a window that each task's documents hold, with splitters at some of them."""
+
+    def copy(doc):
+        return Suffix(doc, 0, 0, 3, b"sixteen bytes ok")
+
+    leaves = [Branch.root(copy(doc), 16).leaf(16) for doc in drawn]
+    shared, routed, found = SimpleNamespace(value=Splitters(leaves, 16, parts)), [], set()
+    for docs in tasks:
+        batches = [pa.RecordBatch.from_pylist([copy(doc)._asdict()]) for doc in docs]
+        for columns in repeats._route(batches, shared):
+            routed += pa.table(columns).to_pylist()
+    schema = pa.schema(dict.fromkeys(routed[0], pa.int64()) | {"context": pa.binary()})
+    for bucket in {row["bucket"] for row in routed}:
+        own = pa.RecordBatch.from_pylist([row for row in routed if row["bucket"] == bucket], schema)
+        for spans in repeats._sort_bucket([own], shared):
+            found.update(spans["doc"].tolist())
+    return found
+
+
+def test_copies_on_both_sides_of_a_splitter_that_is_a_third_copy_are_found():
+    assert docs_found_repeated([[1, 3, 2]], drawn=[2]) == {1, 2, 3}
+
+
+def test_a_splitter_after_an_equal_one_that_is_a_third_copy_is_found():
+    assert docs_found_repeated([[1, 2, 3], [4]], drawn=[3, 4]) == {1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_all_copies_are_found_whatever_their_order_and_the_splitters(parts):
+    docs = (1, 2, 3, 4)
+    for order in permutations(docs):
+        for drawn in (some for count in range(5) for some in combinations(docs, count)):
+            assert docs_found_repeated([order], drawn, parts) == set(docs), (order, drawn)
+
+
+def test_a_splitter_is_no_repeat_of_itself_unless_its_row_is_repeated():
+    assert docs_found_repeated([[1]], drawn=[1]) == set()
+    assert docs_found_repeated([[1], [1]], drawn=[1]) == {1}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
