@@ -28,17 +28,22 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of an ``alphabet`` with a ``window`` of at least ``min_bits`` per character."""
+    """Runs of an ``alphabet`` with a ``window`` of at least ``min_bits`` per character.
+
+    A run too short for that is one window if it has ``min_length`` characters. Its limit is lower
+    in proportion to the logarithm of its length, which bounds its entropy.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_length: int = 20
 
     @property
     def pattern(self) -> str:
         member = "[" + "".join(f"\\x{ord(letter):02x}" for letter in self.alphabet) + "]"
-        return f"(?<!{member}){member}{{{self.window},}}+"
+        return f"(?<!{member}){member}{{{min(self.min_length, self.window)},}}+"
 
 
 KNOWN_FORMS = (
@@ -119,12 +124,16 @@ def redact(text: Column | str, spans: Column, marker: str = REDACTED) -> Column:
     return _let(redacted, spans)
 
 
-def peak_entropy(candidate: Column | str, alphabet: str, window: int) -> Column:
+def peak_entropy(
+    candidate: Column | str, alphabet: str, window: int, min_length: int | None = None
+) -> Column:
     """The greatest entropy, in bits per character, of any window of a string over the alphabet.
 
     With counts ``c`` in a window ``w``, it is ``log2(w) - sum(c * log2(c)) / w``. Each step changes
-    two counts, and the sum by their difference. A string shorter than the window gives null.
+    two counts, and the sum by their difference. A string shorter than the window is scored whole if
+    it reaches a given ``min_length``, and else gives null.
     """
+    shortest = window if min_length is None else max(1, min(min_length, window))
     terms = F.lit([count * math.log2(count or 1) for count in range(window + 1)])
 
     def counted(state: Column, symbol: Column, change: int) -> Column:
@@ -145,14 +154,15 @@ def peak_entropy(candidate: Column | str, alphabet: str, window: int) -> Column:
             return _let(grow, F.when(is_full, shrunk).otherwise(state))
 
         def finish(state: Column) -> Column:
-            return math.log2(window) - F.least(state["least"], state["total"]) / window
+            width = F.least(F.size(symbols), F.lit(window))
+            return F.log2(width) - F.least(state["least"], state["total"]) / width
 
         empty = F.struct(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(math.inf))
         empty = empty.cast("struct<counts:array<int>,total:double,least:double>")
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, finish)
 
     symbols = F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(alphabet), one) - 1)
-    return F.when(F.length(candidate) >= window, _let(slide, symbols))
+    return F.when(F.length(candidate) >= shortest, _let(slide, symbols))
 
 
 def _is_long_enough(form: KnownForm, match: Column) -> Column:
@@ -161,8 +171,9 @@ def _is_long_enough(form: KnownForm, match: Column) -> Column:
 
 def _is_random(kind: CharacterClass, allow_list: Sequence[str], candidate: Column) -> Column:
     allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-    entropy = peak_entropy(candidate, kind.alphabet, kind.window)
-    return F.when(allowed, False).otherwise(entropy >= kind.min_bits)
+    entropy = peak_entropy(candidate, kind.alphabet, kind.window, kind.min_length)
+    scale = F.log(float(kind.window), F.least(F.length(candidate), F.lit(kind.window)))
+    return F.when(allowed, False).otherwise(entropy >= kind.min_bits * scale)
 
 
 def _spans(

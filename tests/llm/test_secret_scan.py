@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from silthouse.llm import queries
+from silthouse.llm import queries, stages
 from silthouse.llm.secret_scan import find_secrets, peak_entropy, redact
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, bag, executed_plan, frame
@@ -77,6 +77,31 @@ def test_nearly_all_random_keys_are_found(spark):
     assert keys.toDF("text").where(F.size(find_secrets("text")) > 0).count() >= 297
 
 
+def test_keys_shorter_than_a_window_are_found_and_redacted(spark):
+    # These keys are made up for the test.
+    keys = {RANDOM[:size]: "entropy_base64" for size in range(20, 24)}
+    keys |= {"9F3A61C07B9F3A61C07B": "entropy_hex", "K7QZ2MXW4RTB6K7QZ2MX": "entropy_base32"}
+    harmless = ["internationalization", "QuickBrownFoxJumpsOver", "Q7" * 11, RANDOM[:19]]
+    texts = [f"é {word}==" for word in (*keys, *harmless)]
+    spans = [[(2, 2 + len(key), kind)] for key, kind in keys.items()]
+    assert apply(spark, find_secrets("text"), texts) == spans + [[]] * len(harmless)
+    redacted = stages.redact_secrets(spark, documents(spark, list(enumerate(texts))), "")
+    expected = ["é [REDACTED]=="] * len(keys) + texts[len(keys) :]
+    assert_rows(redacted.select("doc_id", "text"), *enumerate(expected))
+
+
+def test_most_random_keys_of_128_bits_are_found(spark):
+    # These keys are made up for the test.
+    keys = spark.range(1000).select(F.base64(F.unhex(F.md5(F.col("id").cast("string")))))
+    assert keys.toDF("text").where(F.size(find_secrets("text")) > 0).count() >= 900
+
+
+def test_a_string_shorter_than_the_window_is_scored_whole(spark):
+    texts = ["abc", "abcd", "aaaaa", "aabbcc", "aaaaaaaabbbb", None]
+    found = apply(spark, peak_entropy("text", "abcdef", 8, min_length=4), texts)
+    assert found == pytest.approx([None, 2, 0, math.log2(3), 1, None])
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     texts = [f'\ufeff🎵 token = "{HEX}" and {ACCESS}', f"{RANDOM} é {RANDOM}", *ODD_TEXTS]
     expected = ['\ufeff🎵 #" and #', "# é #", *ODD_TEXTS]
