@@ -46,7 +46,8 @@ def salted(
     """
     if fits_broadcast(dimension):
         return dimension, F.lit(True)
-    shares, key_type = _share_count(facts), facts.select(fact_key).schema[0].dataType
+    # A part of a nested key may be nullable on one side only, and no cast makes it required.
+    shares, key_type = _share_count(facts), facts.select(fact_key).schema.toNullable()[0].dataType
 
     def bucket(key: str) -> Column:
         return F.pmod(F.xxhash64(F.col(key).try_cast(key_type)), F.lit(shares * BUCKETS_PER_SHARE))

@@ -9,7 +9,7 @@ from silthouse.operators import recommend as recommending
 from silthouse.operators.classify import fit_probability
 from silthouse.queries import models
 from silthouse.session import shared_folder
-from tests.support import bag, data_files, duck, frame
+from tests.support import bag, data_files, duck, frame, settings
 
 
 def with_table(data_dir, folder, table, sql):
@@ -34,6 +34,15 @@ def test_recommending_leaves_only_its_result_behind(spark):
     assert len(data_files(shared_folder(spark)).keys() - before) == len(result.inputFiles())
 
 
+def test_recommendations_are_the_same_when_charts_are_too_large_to_broadcast(spark):
+    used = spark.range(120).selectExpr("id % 11 AS user", "id * id % 37 AS item")
+    categories = spark.range(30).selectExpr("id AS item", "nullif(id % 4, 0) AS category")
+    expected = bag(recommending.recommend(used, categories))
+    assert expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(recommending.recommend(used, categories)) == expected
+
+
 def test_recommendations_are_the_best_of_all_unused_items(spark, monkeypatch):
     monkeypatch.setattr(recommending, "POSITIONS_PER_ROW", 7)
     random = Random(5)
