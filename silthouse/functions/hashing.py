@@ -1,8 +1,8 @@
 """SHA-256 row fingerprints, as 64 lower-case hex characters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silthouse.functions.comparison import quoted
@@ -24,6 +24,24 @@ def joined_hash(columns: Sequence[str]) -> Column:
     return F.sha2(F.array_join(_texts(columns), SEPARATOR, null_replacement=""), 256)
 
 
+def sparing_hash(
+    rows: DataFrame,
+    name: str,
+    columns: Sequence[str] | None,
+    move: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``move`` rows without their ``joined_hash`` of some columns, and work it out again after.
+
+    A digest outweighs the rest of a narrow row. One that does not follow from the columns, as it
+    was made before the schema changed, moves with its row. ``move`` must alter none of them.
+    """
+    if columns is None or not {name, *columns} <= set(rows.columns) or name in columns:
+        return move(rows)
+    digest, own = joined_hash(columns), F.col(name)
+    moved = move(rows.withColumn(name, F.when(~own.eqNullSafe(digest), F.struct(name))))
+    return moved.withColumn(name, F.when(own.isNull(), digest).otherwise(own[name]))
+
+
 def unambiguous_hash(columns: Sequence[str]) -> Column:
     """Digest that is equal exactly when all the scalar values are.
 

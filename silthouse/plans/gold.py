@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silthouse.config import INGESTED_AT, LOADED_AT, Versioning
+from silthouse.config import HASH_DIFF, INGESTED_AT, LOADED_AT, Versioning
+from silthouse.functions.hashing import sparing_hash
 from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.operators import history
 from silthouse.operators.conform import with_missing_columns
@@ -19,7 +21,7 @@ from silthouse.plans.silver import load_log, load_time, state_at
 from silthouse.sources.catalog import folder_for
 from silthouse.sources.folders import Folder
 from silthouse.sources.history_tables import HistoryTable
-from silthouse.sources.tables import Receipt, Table
+from silthouse.sources.tables import FINGERPRINTED, Receipt, Table
 
 
 def load_gold(
@@ -29,6 +31,7 @@ def load_gold(
     run_time: datetime | None = None,
     versioning: Versioning = Versioning(),
     until: datetime = datetime.max,
+    more_follow: bool = False,
 ) -> None:
     """Open a version for each silver row that is newer than gold, and expire the one it replaces.
 
@@ -42,6 +45,7 @@ def load_gold(
         run_time: Take only the state that silver had at this time, and start the versions then. By
             default every silver load is taken in turn, and its versions start at the load's time.
         until: Leave the loads after this time to a later call.
+        more_follow: Another call comes soon, and may settle the table for this one as well.
     """
     if not silver.exists():
         return
@@ -49,12 +53,19 @@ def load_gold(
     taken, is_newer = _resume_point(silver, gold)
     changed = _changing_increments(silver, taken, last)
     if gold.exists() and not changed:
+        if not more_follow:
+            gold.settle()
         return
-    for state in [last] if run_time or not changed else changed:
+    states = [last] if run_time or not changed else changed
+    for state in states:
         changes = silver.read_changes(taken, state).where(is_newer)
         time = instant(run_time) if run_time else F.col(INGESTED_AT)
+        hashed = state.notes.get(FINGERPRINTED)
         gold.apply(
-            _version_changes(changes, time, gold, versioning),
+            _version_changes(changes, time, gold, versioning, hashed),
+            more_follow=more_follow or state is not states[-1],
+            sized_by=changes,
+            fingerprinted=hashed,
             silver_table=state.table_id,
             silver_increment=state.number,
             loaded_at=state.notes.get(LOADED_AT),
@@ -151,10 +162,14 @@ def _resume_point(silver: Table, gold: HistoryTable) -> tuple[int, Column]:
 
 
 def _version_changes(
-    changes: DataFrame, time: Column, gold: HistoryTable, versioning: Versioning
+    changes: DataFrame,
+    time: Column,
+    gold: HistoryTable,
+    versioning: Versioning,
+    hashed: Sequence[str] | None = None,
 ) -> DataFrame:
     """What a change set of current rows, taken at a time, does to their history."""
-    keys, stored = gold.business_keys, gold.read_for(changes)
+    keys, stored = gold.business_keys, gold.read_matching(changes, gold.business_keys)
     rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
     start = F.coalesce(as_time(versioning.valid_from), time) if versioning.valid_from else time
     opened, compared = history.open_versions(rows, start), versioning.compared(rows.columns, keys)
@@ -163,11 +178,13 @@ def _version_changes(
         opened = without_keys_of(opened, known, [*keys, *compared])
     if stored is not None and versioning.valid_from:
         opened = history.not_before_predecessors(opened, stored, keys)
-    numbered = number_load(opened, keys, gold.surrogate_key, gold.head().ever_inserted)
+    before = gold.head().ever_inserted
+    number = partial(number_load, keys=keys, name=gold.surrogate_key, rows_before=before)
+    numbered = sparing_hash(opened, HASH_DIFF, hashed, number)
     if stored is None:
         return marked(numbered, INSERT)
     removed = changes.where(F.col(CHANGE) == DELETE).select(*keys, time)
-    endings = opened.select(*keys, history.START).union(removed)
+    endings, _ = gold.split_by_range(opened.select(*keys, history.START).union(removed))
     # Without rebalancing, every task that scans gold would write a file of its few expired rows.
     expired = history.expire_superseded(stored, endings, keys).hint("rebalance")
     return marked(numbered, INSERT).unionByName(marked(expired, UPDATE), allowMissingColumns=True)

@@ -13,6 +13,7 @@ from silthouse.functions.comparison import quoted
 from silthouse.functions.hashing import joined_hash
 from silthouse.functions.times import as_utc, instant
 from silthouse.operators import conform
+from silthouse.operators.key_filter import split_repeated
 from silthouse.operators.latest import latest_per_key
 from silthouse.operators.merge import (
     CHANGE,
@@ -24,8 +25,9 @@ from silthouse.operators.merge import (
     new_keys_only,
     without_keys_of,
 )
+from silthouse.operators.skew import fits_broadcast
 from silthouse.operators.star import join_dimension
-from silthouse.session import materialize_measured, shared_folder
+from silthouse.session import materialize, materialize_measured, shared_folder
 from silthouse.sources.bronze import has_files
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import Receipt, Table
@@ -65,7 +67,8 @@ def load_silver(
             late.append(LateLoad(spec.name, load.loaded_at, newest))
             raise late[0]
         before_load(load.loaded_at)
-        _merge_load(spec, load, silver, dimensions or {})
+        with shared_folder(silver.spark).draft() as scratch:
+            _merge_load(spec, load, silver, dimensions or {}, scratch)
         after_load(load.loaded_at)
 
     if not has_files(bronze):
@@ -138,11 +141,16 @@ def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def fingerprinted(spec: TableSpec, rows: DataFrame, skip: tuple = (CHANGE,)) -> list[str] | None:
+    """The columns that make up ``hash_diff``; None if the table has no fingerprint."""
+    content = [name for name in rows.columns if name not in (*spec.keys, *spec.ignore, *skip)]
+    return content if spec.fingerprint else None
+
+
 def stamp(spec: TableSpec, rows: DataFrame, time: Column, skip: tuple = (CHANGE,)) -> DataFrame:
     """Add ``hash_diff``, without keys, ``skip`` and ignored columns, and ``ingested_at``."""
     if spec.fingerprint:
-        content = [name for name in rows.columns if name not in (*spec.keys, *spec.ignore, *skip)]
-        rows = rows.withColumn(HASH_DIFF, joined_hash(content))
+        rows = rows.withColumn(HASH_DIFF, joined_hash(fingerprinted(spec, rows, skip)))
     return rows.withColumn(INGESTED_AT, time)
 
 
@@ -152,36 +160,50 @@ def unmatched(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def _merge_load(
-    spec: TableSpec, load: Load, silver: Table, dimensions: Mapping[str, Table]
+    spec: TableSpec, load: Load, silver: Table, dimensions: Mapping[str, Table], scratch: Folder
 ) -> None:
     landed = _conformed(spec, load, silver)
     rows = cleaned = clean(spec, landed)
     if spec.mode is not WriteMode.APPEND:
-        rows = latest_per_key(rows, spec.keys, spec.order)
+        rivals, alone = split_repeated(rows, spec.keys, scratch)
+        rows = latest_per_key(rivals, spec.keys, spec.order).union(alone)
     for lookup in spec.lookups:
         dimension = dimensions[lookup.table]
         if dimension.exists():
             as_it_stood = dimension.read(state_at(dimension, load.loaded_at))
             values = as_it_stood.select(lookup.on, lookup.column)
+            if not fits_broadcast(values):
+                # Spark guesses the size of two columns from that of the whole files.
+                values = materialize(values, scratch)
             rows = join_dimension(rows, values, lookup.on, unjoined=cleaned)
         else:
             rows = unmatched(rows, lookup)
-    if spec.mode is WriteMode.APPEND:
-        changes = marked(rows, INSERT)
-    elif spec.mode is WriteMode.INSERT_IF_ABSENT:
-        changes = new_keys_only(silver.read_for(cleaned), rows, spec.keys)
-    else:
-        not_below = [spec.watermark] if spec.refuse_older else []
-        changes = classify(silver.read_for(cleaned), rows, spec.keys, not_below)
+    changes = _changes(spec, silver, rows, cleaned)
     silver.apply(
         stamp(spec, changes, instant(load.loaded_at)),
+        more_follow=load.more_follow,
+        sized_by=cleaned,
         position=load.position,
         loaded_at=load.loaded_at.isoformat(),
         rows_read=load.row_count,
         bronze_schema=landed.schema.jsonValue(),
+        fingerprinted=fingerprinted(spec, changes),
     )
 
 
+def _changes(spec: TableSpec, silver: Table, rows: DataFrame, unjoined: DataFrame) -> DataFrame:
+    """What a load does to silver. Its keys are cheaper to read from the ``unjoined`` rows."""
+    if spec.mode is WriteMode.APPEND:
+        return marked(rows, INSERT)
+    stored, (known, new) = silver.read_matching(unjoined, spec.keys), silver.split_by_range(rows)
+    if spec.mode is WriteMode.INSERT_IF_ABSENT:
+        changes = new_keys_only(stored, known, spec.keys)
+    else:
+        not_below = [spec.watermark] if spec.refuse_older else []
+        changes = classify(stored, known, spec.keys, not_below)
+    return changes.union(marked(new, INSERT))
+
+
 def _conformed(spec: TableSpec, load: Load, silver: Table) -> DataFrame:
     """A load in the schema kept from earlier loads, followed by any columns that are new."""
     rows, noted = load.rows, silver.head().notes.get("bronze_schema")

@@ -126,7 +126,7 @@ class Warehouse:
 
         def gold(spec: TableSpec) -> None:
             for finished in joint_advances(progress.values()):
-                self._load_gold(spec, until=finished)
+                self._load_gold(spec, until=finished, more_follow=finished < datetime.max)
             self._register(self.gold(spec.name))
 
         jobs = [partial(silver, spec) for spec in self.tables.values()]
@@ -220,9 +220,9 @@ class Warehouse:
     def _versioned(self) -> list[TableSpec]:
         return [spec for spec in self.tables.values() if spec.history]
 
-    def _load_gold(self, spec: TableSpec, **times: datetime | None) -> None:
+    def _load_gold(self, spec: TableSpec, **options: datetime | bool | None) -> None:
         silver, target = self.silver(spec.name), self.gold(spec.name).folder
-        load_gold(silver, target, spec.keys, versioning=spec.versioning, **times)
+        load_gold(silver, target, spec.keys, versioning=spec.versioning, **options)
 
     def _namespace(self, layer: str) -> str:
         name = f"{self.catalog}_{layer}"

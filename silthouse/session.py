@@ -13,6 +13,8 @@ from silthouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_TABLES = 8
+# Snappy, the default, cannot shrink hex digests at all.
+COMPRESSION = "zstd"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

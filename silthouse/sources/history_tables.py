@@ -19,7 +19,7 @@ class HistoryTable(Table):
     """Versions under a surrogate key, by default named ``dimuser_sk`` for ``dim_user``.
 
     Open versions lie in ranges of the business key. Closing one moves it to the partition of its
-    end date, which is only ever appended to and which no load reads.
+    end date, which is only ever appended to and which no later run of loads reads.
     """
 
     def __init__(self, folder: Folder, keys: str | Sequence[str], surrogate_key: str | None = None):

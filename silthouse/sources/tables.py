@@ -12,6 +12,9 @@ deleted, the rows carried over from that partition's earlier files::
 
 The receipt names the folders in use. It appears with its increment by one rename, so a stopped job
 leaves the table as it was. A table has one writer at a time.
+
+Of a backlog of writes, only the last carries rows over. Until then the table is *unsettled*: the
+superseded rows are still in its files, and a read leaves them out by a join.
 """
 
 from __future__ import annotations
@@ -26,18 +29,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from silthouse.functions.comparison import quoted
+from silthouse.config import HASH_DIFF
+from silthouse.functions.comparison import quoted, same_values
+from silthouse.functions.hashing import sparing_hash
 from silthouse.operators.conform import widened
+from silthouse.operators.key_filter import split_by_keys
 from silthouse.operators.latest import top_per_group
-from silthouse.operators.merge import (
-    CHANGE,
-    DELETE,
-    INSERT,
-    UNCHANGED,
-    UPDATE,
-    marked,
-    without_keys_of,
-)
+from silthouse.operators.merge import CHANGE, DELETE, INSERT, UNCHANGED, UPDATE, marked
+from silthouse.operators.skew import fits_broadcast
+from silthouse.session import COMPRESSION
 from silthouse.sources import key_ranges
 from silthouse.sources.catalog import register_folder, sql_text
 from silthouse.sources.folders import Folder
@@ -47,11 +47,18 @@ logger = logging.getLogger(__name__)
 # Optional columns of a change set, for rows that lie elsewhere than in their key's range: the
 # partition that a row goes to, and the one that holds the row which it updates or deletes.
 PLACE, OLD_PLACE = "_partition", "_old_partition"
+# The note that names the columns behind ``hash_diff``, which then need not be shuffled.
+FINGERPRINTED = "fingerprinted"
+# A long backlog is settled on the way, so that reads join with few increments.
+MAX_UNSETTLED = 16
+# Rows carried over from smaller files are gathered. Larger files are copied without a shuffle.
+SMALL_FILE_BYTES = 4 * 2**20
 
 _INCREMENT = "_increment"
 _PARTITIONS = f"{PLACE}=*"
 _RECEIPT = "receipt.json"
 _CARRIED = "carried"
+_SCATTERED = "_scattered"
 _FOLDER_COLUMNS = StructType().add(_INCREMENT, "integer").add(PLACE, "string").add(CHANGE, "string")
 _SUPERSEDES = f"{CHANGE} IN ('{UPDATE}', '{DELETE}')"
 
@@ -64,6 +71,8 @@ class Receipt:
         ranged_rows: The live rows that lie in key ranges, each of which spans ``range_bits``.
         rows_when_cut: How many there were when that width was chosen.
         partitions: For each partition, the increments that hold its live rows.
+        unsettled: The increments whose updates and deletes left the earlier rows in place. Those
+            are ``stale_rows`` in number and lie in the ``stale`` partitions.
     """
 
     table_id: str = field(default_factory=lambda: uuid4().hex)
@@ -78,6 +87,9 @@ class Receipt:
     rows_when_cut: int = 0
     range_bits: int = key_ranges.WHOLE_RANGE_BITS
     partitions: dict[str, list[int]] = field(default_factory=dict)
+    unsettled: list[int] = field(default_factory=list)
+    stale: list[str] = field(default_factory=list)
+    stale_rows: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
     notes: dict = field(default_factory=dict)
 
@@ -91,8 +103,13 @@ class Receipt:
     def key_ranges(self) -> set[str]:
         return {name for name in self.partitions if name.startswith(key_ranges.KEY_RANGE)}
 
+    @property
+    def is_cut(self) -> bool:
+        return self.range_bits < key_ranges.WHOLE_RANGE_BITS
+
     def followed_by(self, tally: dict, notes: dict) -> Receipt:
         """The receipt of the next increment, from what was observed while writing it."""
+        superseded = tally[UPDATE] + tally[DELETE]
         return replace(
             self,
             number=self.number + 1,
@@ -103,12 +120,17 @@ class Receipt:
             ever_inserted=self.ever_inserted + tally[INSERT],
             live_rows=self.live_rows + tally[INSERT] - tally[DELETE],
             ranged_rows=self.ranged_rows + tally["ranged"],
+            unsettled=[*self.unsettled, self.number + 1] if superseded else self.unsettled,
+            stale=sorted({*self.stale, *tally["touched"]}),
+            stale_rows=self.stale_rows + superseded,
             notes=self.notes | notes,
         )
 
     def without(self, partitions: set[str]) -> Receipt:
         kept = {name: self.partitions[name] for name in self.partitions.keys() - partitions}
-        return replace(self, partitions=kept)
+        if stale := sorted(set(self.stale) - partitions):
+            return replace(self, partitions=kept, stale=stale)
+        return replace(self, partitions=kept, unsettled=[], stale=[], stale_rows=0)
 
 
 class Table:
@@ -153,7 +175,11 @@ class Table:
         self, receipt: Receipt | None = None, only: Callable[[str], bool] = lambda partition: True
     ) -> DataFrame:
         """The live rows, now or when a receipt was written, of all or ``only`` some partitions."""
-        return self._live(receipt or self.head(), only).drop(PLACE)
+        state = receipt or self.head()
+        rows = self._stored(state, only)
+        if any(map(only, state.stale)):
+            rows = self._surviving(rows, self._superseding(state), state.stale_rows)
+        return rows.drop(PLACE, _INCREMENT, _SCATTERED)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The live rows, or no rows of the given schema if nothing was ever written."""
@@ -169,6 +195,33 @@ class Table:
             ranges = set(batch.agg(F.collect_set(self._key_range(head))).first()[0])
         return self.read(head, lambda partition: partition in ranges)
 
+    def read_matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """Like ``read_for``, but of many rows only those with the batch's keys, and few more.
+
+        They are picked without a shuffle, so a join with them costs as much as the batch.
+        """
+        head = self.head()
+        ranges = head.key_ranges
+        if not head.number:
+            return None
+        if len(ranges) <= 1 and fits_broadcast(few := self.read_for(batch)):
+            return few
+        wanted, _ = self.split_by_range(batch)
+        sizes = dict(wanted.groupBy(self._key_range(head)).count().collect())
+        rows = self._stored(head, lambda partition: partition in sizes)
+        rows, _ = split_by_keys(rows, wanted, keys, sum(sizes.values()))
+        if head.stale:
+            rows = self._not_superseded(rows, self._superseding(head))
+        return rows.drop(PLACE, _INCREMENT, _SCATTERED)
+
+    def split_by_range(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may fall into a stored key range, and the others, whose keys are new."""
+        head = self.head()
+        if not head.is_cut:
+            return batch, batch.limit(0)
+        is_stored = self._key_range(head).isin(sorted(head.key_ranges))
+        return batch.where(is_stored), batch.where(~is_stored)
+
     def read_changes(self, after: int, receipt: Receipt) -> DataFrame:
         """The change set of the increments after one, up to a receipt's: each key's last change."""
         increments = [self._increment(number + 1) for number in range(after, receipt.number)]
@@ -186,20 +239,36 @@ class Table:
         reader = self.spark.read.schema(f"number INT, {counts}, notes STRUCT<{notes}>")
         return reader.json(files).select("*", "notes.*").drop("notes")
 
-    def apply(self, changes: DataFrame, **notes) -> Receipt:
+    def apply(
+        self,
+        changes: DataFrame,
+        more_follow: bool = False,
+        sized_by: DataFrame | None = None,
+        **notes,
+    ) -> Receipt:
         """Publish a change set as the next increment, creating or widening the table as needed.
 
         ``notes`` are stored in the same step and kept until they are given again, which is how a
         job records its progress exactly once.
+
+        Args:
+            more_follow: Leave the carrying over of rows to a later write, or to ``settle``.
+            sized_by: The changes' keys, in rows that are cheap to read. An empty table is cut to
+                fit them beforehand, instead of being written twice.
         """
-        return self._cut_if_outgrown(self._publish(self.head(), changes, notes))
+        return self._publish(self._fitted(self.head(), sized_by), changes, notes, more_follow)
 
-    def overwrite(self, rows: DataFrame, **notes) -> Receipt:
+    def overwrite(self, rows: DataFrame, sized_by: DataFrame | None = None, **notes) -> Receipt:
         """Put other rows and notes in the place of all, in one step. The table gets a new id."""
         head = self.head()
         blank = Receipt(number=head.number, ever_inserted=head.ever_inserted)
         emptied = replace(blank, range_bits=head.range_bits, rows_when_cut=head.rows_when_cut)
-        return self._cut_if_outgrown(self._publish(emptied, marked(rows, INSERT), notes))
+        return self._publish(self._fitted(emptied, sized_by), marked(rows, INSERT), notes)
+
+    def settle(self) -> None:
+        """Rewrite any partitions that still hold superseded rows, so that reads are plain scans."""
+        if self.head().stale:
+            self.apply(marked(self.read(only=lambda partition: False), UNCHANGED))
 
     def compact(self) -> Receipt:
         """Write the key ranges anew, as wide as suits their rows, in few files sorted by key."""
@@ -221,10 +290,16 @@ class Table:
             f"{_INCREMENT} BETWEEN {first} AND {head.number} AND {PLACE} IN ({', '.join(names)})"
             for first, names in by_first_increment.items()
         )
+        is_live = f"({in_use or 'false'}) AND {CHANGE} != '{DELETE}'"
+        if head.stale:
+            same_key = " AND ".join(f"new.{key} <=> old.{key}" for key in map(quoted, self.keys))
+            is_live += f""" AND NOT EXISTS (
+                SELECT 1 FROM {log} new
+                WHERE {same_key} AND new.{_SUPERSEDES} AND new.{_INCREMENT} > old.{_INCREMENT}
+                AND new.{_INCREMENT} BETWEEN {head.unsettled[0]} AND {head.number})"""
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {name} AS
-            SELECT {", ".join(map(quoted, schema.names))} FROM {log}
-            WHERE ({in_use or "false"}) AND {CHANGE} != '{DELETE}'""")
+            SELECT {", ".join(map(quoted, schema.names))} FROM {log} old WHERE {is_live}""")
 
     def _placed(self, changes: DataFrame) -> DataFrame:
         """A kind of table may set ``PLACE`` for all its change sets here."""
@@ -244,58 +319,109 @@ class Table:
         reader = self.spark.read.schema(widened(schema, _FOLDER_COLUMNS))
         return reader.option("basePath", base.path).parquet(*[folder.path for folder in folders])
 
-    def _live(self, state: Receipt, only: Callable[[str], bool]) -> DataFrame:
+    def _stored(self, state: Receipt, only: Callable[[str], bool]) -> DataFrame:
+        """The rows of some partitions, in stale ones including those that were superseded."""
         folders = [
             self._increment(number) / f"{PLACE}={name}"
             for name in filter(only, state.partitions)
             for number in state.partitions[name]
         ]
         rows = self._scan(state, self.folder, folders)
-        return rows.where(f"{CHANGE} != '{DELETE}'").drop(_INCREMENT, CHANGE)
-
-    def _cut_if_outgrown(self, receipt: Receipt) -> Receipt:
-        sizes = receipt.ranged_rows, len(receipt.key_ranges), receipt.rows_when_cut
-        if self.range_by and key_ranges.are_outgrown(*sizes):
-            self.compact()
-        return receipt
+        in_small_file = rows.metadataColumn("_metadata")["file_size"] < SMALL_FILE_BYTES
+        rows = rows.withColumn(_SCATTERED, in_small_file)
+        return rows.where(f"{CHANGE} != '{DELETE}'").drop(CHANGE)
+
+    def _superseding(self, state: Receipt) -> DataFrame:
+        """The key and the increment of every unsettled update and delete."""
+        kinds = f"{_PARTITIONS}/{CHANGE}={{{UPDATE},{DELETE}}}"
+        folders = [self._increment(number) / kinds for number in state.unsettled]
+        return self._scan(state, self.folder, folders).select(*self.keys, _INCREMENT)
+
+    def _not_superseded(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        same_key = same_values("old", "new", [newer.schema[key] for key in self.keys])
+        is_later = F.col(f"new.{_INCREMENT}") > F.col(f"old.{_INCREMENT}")
+        return rows.alias("old").join(newer.alias("new"), same_key & is_later, "left_anti")
+
+    def _surviving(self, rows: DataFrame, newer: DataFrame, count: int) -> DataFrame:
+        """The rows that none of ``count`` newer ones supersedes. Few others are shuffled."""
+        doubtful, safe = split_by_keys(rows, newer, self.keys, count)
+        checked = self._not_superseded(doubtful, newer).withColumn(_SCATTERED, F.lit(True))
+        return checked.union(safe)
+
+    def _fitted(self, state: Receipt, rows: DataFrame | None) -> Receipt:
+        if rows is None or state.key_ranges or not self.range_by:
+            return state
+        (count,) = rows.agg(F.approx_count_distinct(F.xxhash64(*self.range_by))).first()
+        if count <= key_ranges.ROWS_PER_RANGE:
+            return state
+        bits = key_ranges.fitting_bits(rows, self.range_by, count)
+        return replace(state, range_bits=bits, rows_when_cut=count)
+
+    def _is_outgrown(self, state: Receipt) -> bool:
+        sizes = state.ranged_rows, len(state.key_ranges), state.rows_when_cut
+        return bool(self.range_by) and key_ranges.are_outgrown(*sizes)
 
     def _publish(
-        self, state: Receipt, changes: DataFrame, notes: dict, gather: bool = False
+        self,
+        state: Receipt,
+        changes: DataFrame,
+        notes: dict,
+        more_follow: bool = False,
+        gather: bool = False,
     ) -> Receipt:
         changes, tally = self._placed(changes), Observation()
         own = StructType([c for c in changes.schema if c.name not in (CHANGE, PLACE, OLD_PLACE)])
-        state = replace(state, schema=widened(own, StructType.fromJson(state.schema)).jsonValue())
+        schema = widened(own, StructType.fromJson(state.schema)).jsonValue()
+        state = replace(state, schema=schema, notes=state.notes | notes)
         home, given = self._key_range(state), changes.columns
         places = {n: F.coalesce(n, home) if n in given else home for n in (PLACE, OLD_PLACE)}
-        # Otherwise every task would write a small file into each of many partitions.
-        gather = gather or state.range_bits < key_ranges.WHOLE_RANGE_BITS
+        rows = changes.withColumns(places)
+        if gather or state.is_cut:
+            rows = _gathered(rows, state)
+        # Counted after any shuffle, since the tasks before one may have to run twice.
+        rows = rows.observe(tally, *_measures()).where(f"{CHANGE} != '{UNCHANGED}'")
         with self.folder.draft() as draft:
-            self._write(changes.withColumns(places), draft, gather, tally)
-            if touched := set(tally.get["touched"]):
-                newer = self._scan(state, draft, [draft]).where(_SUPERSEDES)
-                stored = self._live(state, lambda partition: partition in touched)
-                carried = without_keys_of(stored, newer, self.keys)
-                self._write(marked(carried, _CARRIED), draft, gather)
-            receipt = state.without(touched).followed_by(tally.get, notes)
-            for folder in draft.glob(_PARTITIONS):
-                earlier = receipt.partitions.get(folder.partition_value, [])
-                receipt.partitions[folder.partition_value] = [*earlier, receipt.number]
+            self._write(rows.drop(OLD_PLACE), draft)
+            receipt = state.followed_by(tally.get, notes)
+            waits = more_follow and len(receipt.unsettled) < MAX_UNSETTLED
+            needs_cut = not waits and self._is_outgrown(_with_folders(receipt, draft))
+            if receipt.stale and not waits and not needs_cut:
+                self._carry_over(state, receipt, draft)
+                receipt = receipt.without(set(receipt.stale))
+            receipt = _with_folders(receipt, draft)
             draft.write_json(_RECEIPT, asdict(receipt))
             draft.publish_as(self._increment(receipt.number))
         logger.info("%s: %s", self.folder.path, receipt)
+        if needs_cut:
+            self.compact()
         return receipt
 
-    def _write(
-        self, rows: DataFrame, draft: Folder, gather: bool, tally: Observation | None = None
-    ) -> None:
-        if gather:
-            rows = rows.hint("rebalance", PLACE)
-        if tally is not None:
-            # Counted after any shuffle, since the tasks before one may have to run twice.
-            rows = rows.observe(tally, *_measures()).where(f"{CHANGE} != '{UNCHANGED}'")
-        if gather:
-            rows = rows.sortWithinPartitions(PLACE, CHANGE, *self.range_by)
-        rows.drop(OLD_PLACE).write.parquet(draft.path, mode="append", partitionBy=[PLACE, CHANGE])
+    def _carry_over(self, before: Receipt, after: Receipt, draft: Folder) -> None:
+        """Add the live rows of the stale partitions to a draft that already holds its changes."""
+        newest = self._scan(after, draft, [draft]).where(_SUPERSEDES)
+        newer = self._superseding(before).union(newest.select(*self.keys, F.lit(after.number)))
+        stored = self._stored(before, lambda partition: partition in after.stale)
+        rows = marked(self._surviving(stored, newer, after.stale_rows), _CARRIED).drop(_INCREMENT)
+        scattered = _gathered(rows.where(_SCATTERED).drop(_SCATTERED), after)
+        self._write(scattered.union(rows.where(~F.col(_SCATTERED)).drop(_SCATTERED)), draft)
+
+    def _write(self, rows: DataFrame, draft: Folder) -> None:
+        rows.sortWithinPartitions(PLACE, CHANGE, *self.range_by).write.parquet(
+            draft.path, mode="append", partitionBy=[PLACE, CHANGE], compression=COMPRESSION
+        )
+
+
+def _gathered(rows: DataFrame, state: Receipt) -> DataFrame:
+    """Rows by partition. Otherwise every task would write a small file into each of many."""
+    hashed = state.notes.get(FINGERPRINTED)
+    return sparing_hash(rows, HASH_DIFF, hashed, lambda light: light.hint("rebalance", PLACE))
+
+
+def _with_folders(receipt: Receipt, draft: Folder) -> Receipt:
+    """The receipt with the partitions that its own increment holds."""
+    names = [folder.partition_value for folder in draft.glob(_PARTITIONS)]
+    added = {name: [*receipt.partitions.get(name, []), receipt.number] for name in names}
+    return replace(receipt, partitions=receipt.partitions | added)
 
 
 def _measures() -> list[Column]:

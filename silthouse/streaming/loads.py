@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from silthouse.config import LOADED_AT
 from silthouse.functions.times import WATERMARK_FLOOR, instant
-from silthouse.session import shared_folder
+from silthouse.session import COMPRESSION, shared_folder
 from silthouse.sources.bronze import (
     LOAD_TIME_ONLY,
     Landed,
@@ -39,6 +39,7 @@ class Load(NamedTuple):
     row_count: int
     position: Position
     last_of_its_time: bool
+    more_follow: bool = False
 
 
 def drain_loads(sources: Mapping[str, Folder], table: Table, take: Callable[[Load], None]) -> None:
@@ -66,7 +67,8 @@ def drain_loads(sources: Mapping[str, Folder], table: Table, take: Callable[[Loa
             for step, (time, name) in enumerate(in_order[done:], done):
                 rows, count = next(readers[name]).drop(LOADED_AT), landed[name].row_counts[time]
                 is_last = all(later != time for later, _ in in_order[step + 1 :])
-                take(Load(name, time, rows, count, position._replace(step=step), is_last))
+                place, more_follow = position._replace(step=step), step + 1 < len(in_order)
+                take(Load(name, time, rows, count, place, is_last, more_follow))
 
     drain(arrivals(sources), checkpoint_of(table), take_batch)
 
@@ -117,7 +119,7 @@ def _read_loads(
     if mixed := landed.mixed_paths(since=times[0]):
         rows = read_paths(spark, mixed)
         pending = rows.where(F.col(LOADED_AT) >= instant(times[0]))
-        pending.write.partitionBy(LOADED_AT).parquet(scratch.path)
+        pending.write.partitionBy(LOADED_AT).parquet(scratch.path, compression=COMPRESSION)
         folders = scratch.glob(f"{LOADED_AT}=*")
         split = {datetime.fromisoformat(f.partition_value): f.path for f in folders}
     for time in times:

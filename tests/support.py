@@ -59,6 +59,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a DataFrame and return the size of what it shuffled, before compression."""
+
+    def below(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "Exchange" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}
