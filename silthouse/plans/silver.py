@@ -97,7 +97,8 @@ def retire_keys(silver: Table, present: DataFrame, run_time: datetime) -> int:
     with shared_folder(silver.spark).draft() as scratch:
         gone, counted = materialize_measured(gone, scratch, keys=F.count("*"))
         if counted["keys"]:
-            rows = join_on_keys(silver.read_for(gone), gone, silver.keys, "left_semi")
+            stored = silver.read_matching(gone, silver.keys)
+            rows = join_on_keys(stored, gone, silver.keys, "left_semi")
             removed = marked(rows.withColumn(INGESTED_AT, instant(run_time)), DELETE)
             silver.apply(removed, loaded_at=run_time.isoformat(), has_retired_keys=True)
     return counted["keys"]

@@ -13,6 +13,7 @@ from silthouse.operators.key_filter import split_by_keys
 from silthouse.plans.audit import audit_history
 from silthouse.plans.warehouse import Warehouse
 from silthouse.sources import key_ranges, tables
+from silthouse.sources.systems import FrameSource
 from tests.support import (
     assert_rows,
     bag,
@@ -133,3 +134,14 @@ def test_fingerprints_stay_out_of_a_shuffle_and_come_back_as_they_were(spark):
     moved = sparing_hash(rows, "digest", ["id"], lambda light: light.repartition(2))
     assert shuffled_bytes(moved) < shuffled_bytes(rows.repartition(2)) / 3
     assert bag(moved) == bag(rows)
+
+
+def test_retiring_a_few_keys_shuffles_only_the_keys_of_the_others(spark, folder, shuffled):
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    land_items(warehouse, 1, range(ROWS), "a")
+    warehouse.refresh()
+    shuffled.clear()
+    present = FrameSource(spark.range(ROWS).where("id % 200 > 0"))
+    assert warehouse.retire({"items": present}, day(2)) == {"items": 10}
+    assert sum(shuffled) < 0.2
+    assert_rows(letters(warehouse.gold("items").current()), ("a", ROWS - 10))
