@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from silthouse.config import LOADED_AT
 from silthouse.functions.times import WATERMARK_FLOOR, instant
+from silthouse.operators.key_filter import split_repeated
 from silthouse.session import COMPRESSION, shared_folder
 from silthouse.sources.bronze import (
     LOAD_TIME_ONLY,
@@ -89,10 +90,9 @@ def drain_plain_extracts(
     def take_batch(batch: DataFrame, position: Position) -> None:
         if position.reached_by(table):
             return
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
-        age = F.rank().over(newest_first) if keys else F.lit(1)
-        rows = batch.withColumn("_file", age).where("_file = 1").drop("_file")
-        take(Load(bronze.name, run_time, rows, batch.count(), position, True))
+        with shared_folder(table.spark).draft() as scratch:
+            rows = _from_last_files(batch, keys, scratch) if keys else batch
+            take(Load(bronze.name, run_time, rows.drop("_file"), batch.count(), position, True))
 
     files = file_stream(bronze).withColumn("_file", F.col("_metadata.file_path"))
     drain(files, checkpoint_of(table), take_batch)
@@ -107,6 +107,12 @@ def arrivals(sources: Mapping[str, Folder]) -> DataFrame:
     return reduce(DataFrame.union, streams)
 
 
+def _from_last_files(rows: DataFrame, keys: Sequence[str], scratch: Folder) -> DataFrame:
+    rivals, alone = split_repeated(rows, keys, scratch)
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_file")))
+    return rivals.withColumn("_age", age).where("_age = 1").drop("_age").union(alone)
+
+
 def _read_loads(
     bronze: Folder, landed: Landed, times: Sequence[datetime], scratch: Folder
 ) -> Iterator[DataFrame]:

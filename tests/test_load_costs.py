@@ -1,6 +1,7 @@
 """A load moves about as much as it brings, however much is stored already."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -145,3 +146,12 @@ def test_retiring_a_few_keys_shuffles_only_the_keys_of_the_others(spark, folder,
     assert warehouse.retire({"items": present}, day(2)) == {"items": 10}
     assert sum(shuffled) < 0.2
     assert_rows(letters(warehouse.gold("items").current()), ("a", ROWS - 10))
+
+
+def test_of_plain_extracts_only_repeated_keys_are_shuffled_whole(spark, folder, shuffled):
+    warehouse = Warehouse(spark, folder.path, [replace(ITEMS, plain_extracts=True)])
+    for name, keys, letter in (("1", range(ROWS), "b"), ("2", range(0, ROWS, 200), "a")):
+        items(spark, keys, letter).write.parquet((warehouse.bronze("items") / name).path)
+    warehouse.refresh(with_gold=False, run_time=day(2))
+    assert sum(shuffled) < 0.2
+    assert_rows(letters(warehouse.silver("items").read()), ("b", ROWS - 10), ("a", 10))
