@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from silthouse.config import INGESTED_AT, LOADED_AT, TableSpec, WriteMode
+from silthouse.config import HASH_DIFF, INGESTED_AT, LOADED_AT, TableSpec, WriteMode
+from silthouse.functions.hashing import sparing_hash
 from silthouse.functions.times import instant
 from silthouse.operators import conform, history
 from silthouse.operators.extract import as_time
+from silthouse.operators.key_filter import split_repeated
 from silthouse.operators.latest import latest_per_key, top_per_group
 from silthouse.operators.merge import INSERT, UPDATE, join_on_keys, marked, without_keys_of
 from silthouse.operators.numbering import number_loads
 from silthouse.operators.star import join_as_of
 from silthouse.plans.gold import newest_load
-from silthouse.plans.silver import clean, load_time, stamp, unmatched
+from silthouse.plans.silver import clean, fingerprinted, load_time, stamp, unmatched
 from silthouse.session import concurrently, materialize
 from silthouse.sources.bronze import (
     LOAD_TIME_ONLY,
@@ -40,6 +42,8 @@ from silthouse.sources.tables import Table
 from silthouse.streaming.files import Position, checkpoint_of, drain
 from silthouse.streaming.loads import arrivals
 
+_STAMPS = (HASH_DIFF, INGESTED_AT, *history.VALIDITY)
+
 
 class Replay:
     """One table's bronze, replayed at most once however many tables look values up in it.
@@ -52,6 +56,7 @@ class Replay:
     ):
         self.spec, self.bronze, self.dimensions, self.scratch = spec, bronze, dimensions, scratch
         self._versions: DataFrame | None = None
+        self._hashed: list[str] | None = None
         self._replaying = Lock()
 
     def versions(self) -> DataFrame | None:
@@ -116,8 +121,11 @@ class Replay:
             self._replay(landed)
         if self.spec.history:
             write_gold(last.isoformat())
+        current = history.current_versions(self._versions).drop(*history.VALIDITY)
         silver.overwrite(
-            history.current_versions(self._versions).drop(*history.VALIDITY),
+            current,
+            sized_by=current,
+            fingerprinted=self._hashed,
             position=position.end_of_batch(),
             loaded_at=last.isoformat(),
             bronze_schema=landed.drop(LOADED_AT).schema.jsonValue(),
@@ -125,17 +133,21 @@ class Replay:
 
     def _replay(self, landed: DataFrame) -> None:
         looked_up = {name: replay.versions() for name, replay in self.dimensions.items()}
-        self._versions = materialize(_silver_versions(self.spec, landed, looked_up), self.scratch)
+        versions = _silver_versions(self.spec, landed, looked_up, self.scratch)
+        self._hashed = fingerprinted(self.spec, versions, _STAMPS)
+        keep = partial(materialize, within=self.scratch)
+        self._versions = sparing_hash(versions, HASH_DIFF, self._hashed, keep)
 
     def _continue_gold(self, gold: HistoryTable, last: str | None) -> None:
         keys, versions = self.spec.keys, _gold_versions(self.spec, self._versions)
         newer = versions.where(F.col(INGESTED_AT) > instant(newest_load(gold)))
-        changes = marked(_numbered(newer, gold), INSERT)
-        if (stored := gold.read_for(newer)) is not None:
-            firsts = newer.groupBy(*keys).agg(F.min(history.START).alias(history.START))
+        changes = marked(self._numbered(newer, gold), INSERT)
+        if (stored := gold.read_matching(newer, keys)) is not None:
+            known, _ = gold.split_by_range(newer)
+            firsts = known.groupBy(*keys).agg(F.min(history.START).alias(history.START))
             expired = marked(history.expire_superseded(stored, firsts, keys), UPDATE)
             changes = changes.unionByName(expired, allowMissingColumns=True)
-        gold.apply(changes, loaded_at=last)
+        gold.apply(changes, sized_by=newer, loaded_at=last, fingerprinted=self._hashed)
 
     def _restate_gold(self, gold: HistoryTable, last: str) -> None:
         if not gold.exists():
@@ -144,13 +156,16 @@ class Replay:
         identity = [*self.spec.keys, INGESTED_AT]
         known = latest_per_key(gold.read().select(number, *identity), identity)
         staying = join_on_keys(known, versions, identity, "inner").select(number, "new.*")
-        added = _numbered(without_keys_of(versions, known, identity), gold)
-        gold.overwrite(staying.unionByName(added), loaded_at=last)
+        added = self._numbered(without_keys_of(versions, known, identity), gold)
+        restated = staying.unionByName(added)
+        gold.overwrite(restated, sized_by=versions, loaded_at=last, fingerprinted=self._hashed)
 
+    def _numbered(self, versions: DataFrame, gold: HistoryTable) -> DataFrame:
+        def number(rows: DataFrame) -> DataFrame:
+            before = gold.head().ever_inserted
+            return number_loads(rows, INGESTED_AT, gold.business_keys, gold.surrogate_key, before)
 
-def _numbered(versions: DataFrame, gold: HistoryTable) -> DataFrame:
-    before = gold.head().ever_inserted
-    return number_loads(versions, INGESTED_AT, gold.business_keys, gold.surrogate_key, before)
+        return sparing_hash(versions, HASH_DIFF, self._hashed, number)
 
 
 def _read_conformed(bronze: Folder, landed: Landed) -> DataFrame:
@@ -168,29 +183,46 @@ def _read_conformed(bronze: Folder, landed: Landed) -> DataFrame:
 
 
 def _silver_versions(
-    spec: TableSpec, landed: DataFrame, dimensions: Mapping[str, DataFrame | None]
+    spec: TableSpec, landed: DataFrame, dimensions: Mapping[str, DataFrame | None], scratch: Folder
 ) -> DataFrame:
-    rows = cleaned = clean(spec, landed)
+    once = cleaned = clean(spec, landed)
+    parts = []
     if spec.mode is not WriteMode.APPEND:
-        rows = latest_per_key(rows, [*spec.keys, LOADED_AT], spec.order)
+        rivals, once = split_repeated(cleaned, spec.keys, scratch)
+        log = latest_per_key(rivals, [*spec.keys, LOADED_AT], spec.order)
+        parts.append(_successive_versions(spec, _looked_up(spec, log, dimensions, cleaned)))
+    once = _looked_up(spec, once, dimensions, cleaned)
+    parts.append(history.open_versions(once, F.col(LOADED_AT)).drop(LOADED_AT))
+    versions = reduce(DataFrame.unionByName, parts)
+    stamped = stamp(spec, versions, F.col(history.START), skip=history.VALIDITY)
+    return stamped.select(*stamped.drop(*history.VALIDITY).columns, *history.VALIDITY)
+
+
+def _looked_up(
+    spec: TableSpec,
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame | None],
+    unjoined: DataFrame,
+) -> DataFrame:
     for lookup in spec.lookups:
         dimension = dimensions[lookup.table]
         if dimension is None:
             rows = unmatched(rows, lookup)
         else:
             periods = dimension.select(lookup.on, lookup.column, history.START, history.END)
-            rows = join_as_of(rows, periods, lookup.on, LOADED_AT, cleaned)
-    if spec.mode is WriteMode.APPEND:
-        versions = history.open_versions(rows, F.col(LOADED_AT)).drop(LOADED_AT)
-    else:
-        if spec.refuse_older:
-            rows = history.without_setbacks(rows, spec.keys, LOADED_AT, spec.watermark)
-        versions = history.versions_from(rows, spec.keys, LOADED_AT)
+            rows = join_as_of(rows, periods, lookup.on, LOADED_AT, unjoined)
+    return rows
+
+
+def _successive_versions(spec: TableSpec, log: DataFrame) -> DataFrame:
+    """The versions that silver makes of a log with one row per key and load."""
+    if spec.refuse_older:
+        log = history.without_setbacks(log, spec.keys, LOADED_AT, spec.watermark)
+    versions = history.versions_from(log, spec.keys, LOADED_AT)
     if spec.mode is WriteMode.INSERT_IF_ABSENT:
         first = top_per_group(versions, spec.keys, [F.col(history.START)], 1, "_rank")
         versions = history.open_versions(first.drop("_rank"), F.col(history.START))
-    stamped = stamp(spec, versions, F.col(history.START), skip=history.VALIDITY)
-    return stamped.select(*stamped.drop(*history.VALIDITY).columns, *history.VALIDITY)
+    return versions
 
 
 def _gold_versions(spec: TableSpec, versions: DataFrame) -> DataFrame:

@@ -155,3 +155,15 @@ def test_of_plain_extracts_only_repeated_keys_are_shuffled_whole(spark, folder,
     warehouse.refresh(with_gold=False, run_time=day(2))
     assert sum(shuffled) < 0.2
     assert_rows(letters(warehouse.silver("items").read()), ("b", ROWS - 10), ("a", 10))
+
+
+def test_a_rebuild_writes_each_row_once(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 20)
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    land_items(warehouse, 1, range(100), "a")
+    land_items(warehouse, 2, range(0, 100, 10), "b")
+    warehouse.rebuild()
+    for table in (warehouse.silver("items"), warehouse.gold("items")):
+        assert len(table.head().key_ranges) > 1 and times_carried_over(table) == 0
+    assert_rows(letters(warehouse.gold("items").read()), ("a", 100), ("b", 10))
+    assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
