@@ -10,19 +10,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silthouse.functions.comparison import quoted
-from silthouse.operators.skew import with_ordered_block
+from silthouse.operators.skew import MAX_BROADCAST_KEYS, with_ordered_block
 
 # Part of the numbering: another value gives other surrogate keys.
 HASH_BLOCKS = 4096
+# A count per stretch and hash block is broadcast.
+MAX_STRETCHES = MAX_BROADCAST_KEYS // HASH_BLOCKS
 
 
-def number_load(rows: DataFrame, keys: Sequence[str], name: str, rows_before: int) -> DataFrame:
+def number_load(
+    rows: DataFrame, keys: Sequence[str], name: str, rows_before: int, stretches: int = 0
+) -> DataFrame:
     """Put a surrogate key before the rows of one load, in a single pass. Keys must be distinct.
 
     Hash blocks take turns at the numbers, which leaves gaps but needs no counting. The numbers lie
     above all that the ``rows_before`` rows of earlier loads can have got.
+
+    Args:
+        stretches: Deal the rows out to so many tasks by rising key instead of by hash, so that they
+            can be written to key ranges without another shuffle. The numbers stay the same, at the
+            price of counting the keys beforehand.
     """
-    return rows.select(_taking_turns(keys, F.lit(rows_before)).alias(name), "*")
+    dealt, number = _taking_turns(rows, keys, F.lit(rows_before), stretches)
+    return dealt.select(number.alias(name), *map(quoted, rows.columns))
 
 
 def number_loads(
@@ -30,9 +40,8 @@ def number_loads(
 ) -> DataFrame:
     """Give the rows of many loads at once the keys that ``number_load`` gives them one by one."""
     one_row_per_load = F.broadcast(_offsets(rows, [], [load]))
-    counted = rows.join(one_row_per_load, load)
-    number = _taking_turns(keys, F.col("_offset") + rows_before, load)
-    return counted.select(number.alias(name), *map(quoted, rows.columns))
+    dealt, number = _taking_turns(rows, keys, F.col("_offset") + rows_before, 0, load)
+    return dealt.join(one_row_per_load, load).select(number.alias(name), *map(quoted, rows.columns))
 
 
 def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> DataFrame:
@@ -57,10 +66,20 @@ def _hash_block(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(HASH_BLOCKS))
 
 
-def _taking_turns(keys: Sequence[str], rows_before: Column, *load: str) -> Column:
+def _taking_turns(
+    rows: DataFrame, keys: Sequence[str], rows_before: Column, stretches: int, *load: str
+) -> tuple[DataFrame, Column]:
+    """The rows with any columns that their number needs, and that number."""
     block = _hash_block(keys)
     turn = F.row_number().over(Window.partitionBy(block, *load).orderBy(*keys))
-    return (rows_before.cast("long") + turn - 1) * HASH_BLOCKS + block + 1
+    if stretches:
+        cut, blocks = with_ordered_block(rows, keys, "_stretch", stretches), ["_block", *load]
+        earlier = _offsets(cut.withColumn("_block", block.cast("int")), blocks, ["_stretch"])
+        earlier, piece = earlier.withColumnRenamed("_offset", "_earlier"), [*blocks, "_stretch"]
+        dealt = cut.repartitionById(stretches, "_stretch").withColumn("_block", block.cast("int"))
+        rows = dealt.join(F.broadcast(earlier), piece, "left")
+        turn = F.col("_earlier") + F.row_number().over(Window.partitionBy(*piece).orderBy(*keys))
+    return rows, (rows_before.cast("long") + turn - 1) * HASH_BLOCKS + block + 1
 
 
 def _offsets(rows: DataFrame, groups: Sequence[str], blocks: Sequence[str]) -> DataFrame:

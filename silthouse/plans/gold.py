@@ -61,10 +61,14 @@ def load_gold(
         changes = silver.read_changes(taken, state).where(is_newer)
         time = instant(run_time) if run_time else F.col(INGESTED_AT)
         hashed = state.notes.get(FINGERPRINTED)
+        count = sum(r.inserted + r.updated for r in changed if taken < r.number <= state.number)
+        # With options, versions come out of joins, which counting their keys would repeat.
+        stretches = gold.stretches_for(changes, count) if versioning == Versioning() else 0
         gold.apply(
-            _version_changes(changes, time, gold, versioning, hashed),
+            _version_changes(changes, time, gold, versioning, hashed, stretches),
             more_follow=more_follow or state is not states[-1],
             sized_by=changes,
+            gathered=stretches > 0,
             fingerprinted=hashed,
             silver_table=state.table_id,
             silver_increment=state.number,
@@ -167,6 +171,7 @@ def _version_changes(
     gold: HistoryTable,
     versioning: Versioning,
     hashed: Sequence[str] | None = None,
+    stretches: int = 0,
 ) -> DataFrame:
     """What a change set of current rows, taken at a time, does to their history."""
     keys, stored = gold.business_keys, gold.read_matching(changes, gold.business_keys)
@@ -178,8 +183,8 @@ def _version_changes(
         opened = without_keys_of(opened, known, [*keys, *compared])
     if stored is not None and versioning.valid_from:
         opened = history.not_before_predecessors(opened, stored, keys)
-    before = gold.head().ever_inserted
-    number = partial(number_load, keys=keys, name=gold.surrogate_key, rows_before=before)
+    name, before = gold.surrogate_key, gold.head().ever_inserted
+    number = partial(number_load, keys=keys, name=name, rows_before=before, stretches=stretches)
     numbered = sparing_hash(opened, HASH_DIFF, hashed, number)
     if stored is None:
         return marked(numbered, INSERT)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from silthouse.config import key_list
 from silthouse.functions.times import as_utc
 from silthouse.operators.history import END, IS_CURRENT, versions_at, versions_on
+from silthouse.operators.numbering import MAX_STRETCHES
+from silthouse.sources import key_ranges
 from silthouse.sources.folders import Folder
 from silthouse.sources.tables import PLACE, Table
 
@@ -39,6 +42,16 @@ class HistoryTable(Table):
         """The versions that touch a date."""
         return versions_on(self._not_closed_before(day), day)
 
+    def stretches_for(self, versions: DataFrame, count: int, loads: int = 1) -> int:
+        """In how many stretches to number ``count`` new versions, which gathers them as well.
+
+        Zero if they are few, if their ranges go by hash, or if the stretches would be too many.
+        The write then gathers them by a shuffle of its own.
+        """
+        stretches = min(ceil(2 * count / key_ranges.ROWS_PER_RANGE), key_ranges.MAX_RANGES)
+        in_order = key_ranges.follow_key_order(versions.schema, self.range_by)
+        return stretches if in_order and stretches > 1 and stretches * loads <= MAX_STRETCHES else 0
+
     def _not_closed_before(self, day: date) -> DataFrame:
         return self.read(only=lambda partition: not _CLOSED < partition < f"{_CLOSED}{day}")
 

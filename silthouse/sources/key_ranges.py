@@ -25,6 +25,12 @@ def key_range(schema: StructType, columns: Sequence[str], bits: int) -> Column:
     return F.expr(f"concat('{KEY_RANGE}', {_range_number(schema, columns, bits)})")
 
 
+def follow_key_order(schema: StructType, columns: Sequence[str]) -> bool:
+    """Whether neighbouring keys share a range, rather than being spread by their hash."""
+    types = {field.name.lower(): field.dataType for field in schema}
+    return len(set(columns)) == 1 and isinstance(types[columns[0].lower()], IntegralType)
+
+
 def are_outgrown(rows: int, ranges: int, rows_when_cut: int) -> bool:
     """Whether a table should be cut anew. Between two such times it grows at least fourfold."""
     return rows > 4 * max(ROWS_PER_RANGE * ranges, rows_when_cut)
@@ -42,7 +48,7 @@ def _range_number(schema: StructType, columns: Sequence[str], bits: int) -> str:
     """SQL in which numbers take their widest type, so that widening a key moves no row."""
     types = {field.name.lower(): field.dataType for field in schema}
     keys = {quoted(name): types[name.lower()] for name in columns}
-    if len(keys) == 1 and isinstance(*keys.values(), IntegralType):
+    if follow_key_order(schema, columns):
         position = f"nvl(bigint({quoted(columns[0])}), 0)"
     else:
         widest = [f"double({key})" if isinstance(keys[key], NumericType) else key for key in keys]

@@ -244,6 +244,7 @@ class Table:
         changes: DataFrame,
         more_follow: bool = False,
         sized_by: DataFrame | None = None,
+        gathered: bool = False,
         **notes,
     ) -> Receipt:
         """Publish a change set as the next increment, creating or widening the table as needed.
@@ -255,15 +256,18 @@ class Table:
             more_follow: Leave the carrying over of rows to a later write, or to ``settle``.
             sized_by: The changes' keys, in rows that are cheap to read. An empty table is cut to
                 fit them beforehand, instead of being written twice.
+            gathered: The changes of a partition lie in few tasks already, and need no shuffle.
         """
-        return self._publish(self._fitted(self.head(), sized_by), changes, notes, more_follow)
+        state = self._fitted(self.head(), sized_by)
+        return self._publish(state, changes, notes, more_follow, state.is_cut and not gathered)
 
     def overwrite(self, rows: DataFrame, sized_by: DataFrame | None = None, **notes) -> Receipt:
         """Put other rows and notes in the place of all, in one step. The table gets a new id."""
         head = self.head()
         blank = Receipt(number=head.number, ever_inserted=head.ever_inserted)
         emptied = replace(blank, range_bits=head.range_bits, rows_when_cut=head.rows_when_cut)
-        return self._publish(self._fitted(emptied, sized_by), marked(rows, INSERT), notes)
+        state = self._fitted(emptied, sized_by)
+        return self._publish(state, marked(rows, INSERT), notes, gather=state.is_cut)
 
     def settle(self) -> None:
         """Rewrite any partitions that still hold superseded rows, so that reads are plain scans."""
@@ -376,7 +380,7 @@ class Table:
         home, given = self._key_range(state), changes.columns
         places = {n: F.coalesce(n, home) if n in given else home for n in (PLACE, OLD_PLACE)}
         rows = changes.withColumns(places)
-        if gather or state.is_cut:
+        if gather:
             rows = _gathered(rows, state)
         # Counted after any shuffle, since the tasks before one may have to run twice.
         rows = rows.observe(tally, *_measures()).where(f"{CHANGE} != '{UNCHANGED}'")

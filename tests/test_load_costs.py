@@ -11,6 +11,7 @@ from silthouse.config import TableSpec
 from silthouse.functions.hashing import joined_hash, sparing_hash
 from silthouse.functions.times import instant
 from silthouse.operators.key_filter import split_by_keys
+from silthouse.operators.numbering import number_load
 from silthouse.plans.audit import audit_history
 from silthouse.plans.warehouse import Warehouse
 from silthouse.sources import key_ranges, tables
@@ -167,3 +168,23 @@ def test_a_rebuild_writes_each_row_once(spark, folder, as_if_large, monkeypatch)
         assert len(table.head().key_ranges) > 1 and times_carried_over(table) == 0
     assert_rows(letters(warehouse.gold("items").read()), ("a", 100), ("b", 10))
     assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
+
+
+def test_a_large_load_is_shuffled_once_on_its_way_into_gold(spark, folder, shuffled, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", ROWS // 4)
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    land_items(warehouse, 1, range(ROWS), "a")
+    warehouse.refresh(with_gold=False)
+    shuffled.clear()
+    warehouse.catch_up_gold()
+    assert sum(shuffled) < 1.3
+    gold = warehouse.gold("items")
+    assert 1 < len(gold.head().key_ranges) <= len(data_files(gold.folder)) <= 12
+    assert_rows(letters(gold.read()), ("a", ROWS))
+
+
+@pytest.mark.parametrize("stretches", [2, 7])
+def test_numbering_in_stretches_gives_the_same_surrogate_keys(spark, stretches):
+    rows = spark.range(-9000, 9000).selectExpr("nullif(id * id * id, 8) AS key", "id AS `a.b`")
+    in_stretches = number_load(rows, ["key"], "sk", 5, stretches)
+    assert bag(in_stretches) == bag(number_load(rows, ["key"], "sk", 5))
