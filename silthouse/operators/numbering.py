@@ -36,11 +36,16 @@ def number_load(
 
 
 def number_loads(
-    rows: DataFrame, load: str, keys: Sequence[str], name: str, rows_before: int = 0
+    rows: DataFrame,
+    load: str,
+    keys: Sequence[str],
+    name: str,
+    rows_before: int = 0,
+    stretches: int = 0,
 ) -> DataFrame:
     """Give the rows of many loads at once the keys that ``number_load`` gives them one by one."""
     one_row_per_load = F.broadcast(_offsets(rows, [], [load]))
-    dealt, number = _taking_turns(rows, keys, F.col("_offset") + rows_before, 0, load)
+    dealt, number = _taking_turns(rows, keys, F.col("_offset") + rows_before, stretches, load)
     return dealt.join(one_row_per_load, load).select(number.alias(name), *map(quoted, rows.columns))
 
 

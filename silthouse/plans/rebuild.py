@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from silthouse.config import HASH_DIFF, INGESTED_AT, LOADED_AT, TableSpec, WriteMode
+from silthouse.config import HASH_DIFF, INGESTED_AT, LOADED_AT, TableSpec, Versioning, WriteMode
 from silthouse.functions.hashing import sparing_hash
 from silthouse.functions.times import instant
 from silthouse.operators import conform, history
@@ -141,13 +141,24 @@ class Replay:
     def _continue_gold(self, gold: HistoryTable, last: str | None) -> None:
         keys, versions = self.spec.keys, _gold_versions(self.spec, self._versions)
         newer = versions.where(F.col(INGESTED_AT) > instant(newest_load(gold)))
-        changes = marked(self._numbered(newer, gold), INSERT)
+        stretches = 0
+        if self.spec.versioning == Versioning():
+            count, loads = newer.agg(F.count("*"), F.count_distinct(INGESTED_AT)).first()
+            stretches = gold.stretches_for(newer, count, loads)
+        changes = marked(self._numbered(newer, gold, stretches), INSERT)
         if (stored := gold.read_matching(newer, keys)) is not None:
             known, _ = gold.split_by_range(newer)
             firsts = known.groupBy(*keys).agg(F.min(history.START).alias(history.START))
             expired = marked(history.expire_superseded(stored, firsts, keys), UPDATE)
+            expired = expired.hint("rebalance", history.END) if stretches else expired
             changes = changes.unionByName(expired, allowMissingColumns=True)
-        gold.apply(changes, sized_by=newer, loaded_at=last, fingerprinted=self._hashed)
+        gold.apply(
+            changes,
+            sized_by=newer,
+            gathered=stretches > 0,
+            loaded_at=last,
+            fingerprinted=self._hashed,
+        )
 
     def _restate_gold(self, gold: HistoryTable, last: str) -> None:
         if not gold.exists():
@@ -160,10 +171,10 @@ class Replay:
         restated = staying.unionByName(added)
         gold.overwrite(restated, sized_by=versions, loaded_at=last, fingerprinted=self._hashed)
 
-    def _numbered(self, versions: DataFrame, gold: HistoryTable) -> DataFrame:
+    def _numbered(self, versions: DataFrame, gold: HistoryTable, stretches: int = 0) -> DataFrame:
         def number(rows: DataFrame) -> DataFrame:
-            before = gold.head().ever_inserted
-            return number_loads(rows, INGESTED_AT, gold.business_keys, gold.surrogate_key, before)
+            keys, before = gold.business_keys, gold.head().ever_inserted
+            return number_loads(rows, INGESTED_AT, keys, gold.surrogate_key, before, stretches)
 
         return sparing_hash(versions, HASH_DIFF, self._hashed, number)
 

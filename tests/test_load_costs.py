@@ -188,3 +188,20 @@ def test_numbering_in_stretches_gives_the_same_surrogate_keys(spark, stretches):
     rows = spark.range(-9000, 9000).selectExpr("nullif(id * id * id, 8) AS key", "id AS `a.b`")
     in_stretches = number_load(rows, ["key"], "sk", 5, stretches)
     assert bag(in_stretches) == bag(number_load(rows, ["key"], "sk", 5))
+
+
+def test_gold_goes_on_after_a_loss_with_one_shuffle(spark, folder, shuffled, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", ROWS // 4)
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    land_items(warehouse, 1, range(600), "a")
+    warehouse.refresh()
+    (warehouse.root / "silver").publish_as(warehouse.root / "lost_silver")
+    land_items(warehouse, 2, range(1024, 1024 + ROWS), "b")
+    land_items(warehouse, 3, range(0, 3000, 500), "c")
+    shuffled.clear()
+    warehouse.rebuild()
+    assert sum(shuffled) * ROWS < 1.15 * (warehouse.silver("items").head().live_rows + ROWS)
+    gold = warehouse.gold("items")
+    assert_rows(letters(gold.read()), ("a", 600), ("b", ROWS), ("c", 6))
+    assert_rows(letters(gold.current()), ("a", 598), ("b", ROWS - 3), ("c", 6))
+    assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
