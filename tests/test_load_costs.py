@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from silthouse.config import TableSpec
 from silthouse.functions.hashing import joined_hash, sparing_hash
 from silthouse.functions.times import instant
-from silthouse.operators.key_filter import split_by_keys
+from silthouse.operators.key_filter import latest_of_repeated, split_by_keys
 from silthouse.operators.numbering import number_load
 from silthouse.plans.audit import audit_history
 from silthouse.plans.warehouse import Warehouse
@@ -205,3 +205,12 @@ def test_gold_goes_on_after_a_loss_with_one_shuffle(spark, folder, shuffled, mon
     assert_rows(letters(gold.read()), ("a", 600), ("b", ROWS), ("c", 6))
     assert_rows(letters(gold.current()), ("a", 598), ("b", ROWS - 3), ("c", 6))
     assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
+
+
+def test_the_last_state_of_an_archive_shuffles_only_repeated_keys(spark, folder, as_if_large):
+    for keys, letter in ((range(ROWS), "a"), *[(range(0, ROWS, 200), "b")] * 2):
+        items(spark, keys, letter).write.parquet((folder / "archive").path, mode="append")
+    archive = spark.read.parquet((folder / "archive").path)
+    latest = latest_of_repeated(archive, ["id"], ["name"], folder / "scratch")
+    assert shuffled_bytes(latest) < 0.1 * ROWS * ROW_BYTES
+    assert_rows(letters(latest), ("a", ROWS - 10), ("b", 10))
