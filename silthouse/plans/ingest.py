@@ -15,6 +15,7 @@ from silthouse.config import LOADED_AT, TableSpec
 from silthouse.functions.times import WATERMARK_FLOOR, instant
 from silthouse.operators.conform import with_missing_columns
 from silthouse.operators.extract import in_window, not_landed
+from silthouse.session import COMPRESSION
 from silthouse.sources.bronze import (
     batch_folder,
     batch_watermark,
@@ -109,7 +110,8 @@ def _publish(rows: DataFrame, bronze: Folder, batch: Folder) -> bool:
     """Write rows as a batch unless there are none."""
     written = Observation()
     with bronze.draft() as draft:
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(draft.path)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(draft.path, compression=COMPRESSION)
         if not written.get["rows"]:
             return False
         draft.publish_as(batch)

@@ -214,3 +214,16 @@ def test_the_last_state_of_an_archive_shuffles_only_repeated_keys(spark, folder,
     latest = latest_of_repeated(archive, ["id"], ["name"], folder / "scratch")
     assert shuffled_bytes(latest) < 0.1 * ROWS * ROW_BYTES
     assert_rows(letters(latest), ("a", ROWS - 10), ("b", 10))
+
+
+def test_bronze_is_smaller_than_a_plain_copy_of_the_source(spark, folder):
+    rows = items(spark, range(ROWS), "a").withColumn("name", F.md5(F.col("id").cast("string")))
+    rows.write.parquet((folder / "copy").path)
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    warehouse.set_up()
+    warehouse.ingest({"items": FrameSource(rows)}, day(2))
+    landed, copied = (
+        sum(file.stat().st_size for file in data_files(place))
+        for place in (warehouse.bronze("items"), folder / "copy")
+    )
+    assert landed < 0.75 * copied
