@@ -35,6 +35,13 @@ def split_by_keys(
     return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 
 
+def join_sparse(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join on columns that both sides have. Rows without a partner are seldom shuffled."""
+    other, counted = materialize_measured(other, keys=F.count("*"))
+    wanted, unmatched = split_by_keys(rows, other, keys, counted["keys"])
+    return wanted.join(other, list(keys), "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def split_repeated(
     rows: DataFrame, keys: Sequence[str], scratch: Folder
 ) -> tuple[DataFrame, DataFrame]:

@@ -49,6 +49,20 @@ def number_loads(
     return dealt.join(one_row_per_load, load).select(number.alias(name), *map(quoted, rows.columns))
 
 
+def hand_out_numbers(
+    rows: DataFrame, numbers: DataFrame, keys: Sequence[str], name: str, stretches: int
+) -> DataFrame:
+    """Put the greatest of its key's ``numbers`` before each row.
+
+    Unlike a join, this leaves the rows dealt out to ``stretches`` tasks by their first key column.
+    """
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(numbers, allowMissingColumns=True)
+    cut = with_ordered_block(both, keys[:1], "_stretch", stretches, unjoined=rows)
+    number = F.max(name).over(Window.partitionBy(*keys, "_stretch"))
+    numbered = cut.repartitionById(stretches, "_stretch").withColumn(name, number)
+    return numbered.where("_is_row").select(name, *map(quoted, rows.columns))
+
+
 def number_in_key_order(rows: DataFrame, load: str, key: str, name: str) -> DataFrame:
     """Number rows from 1 without gaps, load by load, and within a load by rising key."""
     blocked = with_ordered_block(rows, [load, key], "_block")

@@ -23,7 +23,7 @@ from silthouse.operators.extract import as_time
 from silthouse.operators.key_filter import split_repeated
 from silthouse.operators.latest import latest_per_key, top_per_group
 from silthouse.operators.merge import INSERT, UPDATE, join_on_keys, marked, without_keys_of
-from silthouse.operators.numbering import number_loads
+from silthouse.operators.numbering import hand_out_numbers, number_loads
 from silthouse.operators.star import join_as_of
 from silthouse.plans.gold import newest_load
 from silthouse.plans.silver import clean, fingerprinted, load_time, stamp, unmatched
@@ -165,11 +165,26 @@ class Replay:
             return self._continue_gold(gold, last)
         versions, number = _gold_versions(self.spec, self._versions), gold.surrogate_key
         identity = [*self.spec.keys, INGESTED_AT]
-        known = latest_per_key(gold.read().select(number, *identity), identity)
-        staying = join_on_keys(known, versions, identity, "inner").select(number, "new.*")
-        added = self._numbered(without_keys_of(versions, known, identity), gold)
-        restated = staying.unionByName(added)
-        gold.overwrite(restated, sized_by=versions, loaded_at=last, fingerprinted=self._hashed)
+        known, wanted = gold.read().select(number, *identity), versions.select(*identity)
+        added = self._numbered(without_keys_of(wanted, known, identity), gold)
+        keeps_types = known.drop(number).dtypes == wanted.dtypes
+        stretches = gold.stretches_for(versions, versions.count()) if keeps_types else 0
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            if not stretches:
+                numbers = latest_per_key(known, identity).union(added)
+                return join_on_keys(numbers, rows, identity, "inner").select(number, "new.*")
+            rows = hand_out_numbers(rows, known.union(added), identity, number, stretches)
+            closed = rows.where(~F.col(history.IS_CURRENT)).hint("rebalance", history.END)
+            return history.current_versions(rows).union(closed)
+
+        gold.overwrite(
+            sparing_hash(versions, HASH_DIFF, self._hashed, numbered),
+            sized_by=versions,
+            gathered=stretches > 0,
+            loaded_at=last,
+            fingerprinted=self._hashed,
+        )
 
     def _numbered(self, versions: DataFrame, gold: HistoryTable, stretches: int = 0) -> DataFrame:
         def number(rows: DataFrame) -> DataFrame:

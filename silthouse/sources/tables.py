@@ -261,13 +261,15 @@ class Table:
         state = self._fitted(self.head(), sized_by)
         return self._publish(state, changes, notes, more_follow, state.is_cut and not gathered)
 
-    def overwrite(self, rows: DataFrame, sized_by: DataFrame | None = None, **notes) -> Receipt:
+    def overwrite(
+        self, rows: DataFrame, sized_by: DataFrame | None = None, gathered: bool = False, **notes
+    ) -> Receipt:
         """Put other rows and notes in the place of all, in one step. The table gets a new id."""
         head = self.head()
         blank = Receipt(number=head.number, ever_inserted=head.ever_inserted)
         emptied = replace(blank, range_bits=head.range_bits, rows_when_cut=head.rows_when_cut)
         state = self._fitted(emptied, sized_by)
-        return self._publish(state, marked(rows, INSERT), notes, gather=state.is_cut)
+        return self._publish(state, marked(rows, INSERT), notes, gather=state.is_cut and not gathered)
 
     def settle(self) -> None:
         """Rewrite any partitions that still hold superseded rows, so that reads are plain scans."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from silthouse.config import TableSpec
 from silthouse.functions.hashing import joined_hash, sparing_hash
 from silthouse.functions.times import instant
-from silthouse.operators.key_filter import latest_of_repeated, split_by_keys
+from silthouse.operators.key_filter import join_sparse, latest_of_repeated, split_by_keys
 from silthouse.operators.numbering import number_load
 from silthouse.plans.audit import audit_history
 from silthouse.plans.warehouse import Warehouse
@@ -227,3 +227,31 @@ def test_bronze_is_smaller_than_a_plain_copy_of_the_source(spark, folder):
         for place in (warehouse.bronze("items"), folder / "copy")
     )
     assert landed < 0.75 * copied
+
+
+def test_marking_a_few_rows_does_not_shuffle_the_others(spark, folder, as_if_large):
+    items(spark, range(ROWS), "a").withColumn("id", F.nullif("id", F.lit(0))).write.parquet(
+        (folder / "rows").path
+    )
+    rows = spark.read.parquet((folder / "rows").path)
+    marks = spark.range(0, 2 * ROWS, 200).selectExpr("nullif(id, 0) AS id", "'added' AS mark")
+    marks = marks.union(marks)
+    marked = join_sparse(rows, marks, ["id"])
+    assert shuffled_bytes(marked) < 0.1 * ROWS * ROW_BYTES
+    assert bag(marked) == bag(rows.join(marks, "id", "left"))
+
+
+def test_a_recovery_shuffles_each_table_once_and_keeps_keys(spark, folder, shuffled, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", ROWS // 4)
+    warehouse = Warehouse(spark, folder.path, [ITEMS])
+    land_items(warehouse, 2, range(ROWS), "b")
+    warehouse.refresh()
+    gold = warehouse.gold("items")
+    before = bag(gold.read())
+    land_items(warehouse, 1, range(0, ROWS, 200), "a")
+    shuffled.clear()
+    assert warehouse.recover() == ["items"]
+    assert max(shuffled) < 1.3
+    assert bag(gold.current()) == before
+    assert_rows(letters(gold.read()), ("a", 10), ("b", ROWS))
+    assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
