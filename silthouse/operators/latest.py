@@ -28,8 +28,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     Null keys group like any other. The remaining columns settle ties, so a task that is run again
     picks the same row.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    descending = [F.expr(comparable(rows.schema[name])).desc() for name in (*order, *rest)]
+    descending = latest_first(rows, keys, order)
     if not descending:
         return rows.distinct()
     return top_per_group(rows, keys, descending, 1, _RANK).drop(_RANK)
+
+
+def latest_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """The sort order of a key's rows in which the one that ``latest_per_key`` keeps comes first."""
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    return [F.expr(comparable(rows.schema[name])).desc() for name in (*order, *rest)]

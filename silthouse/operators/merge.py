@@ -6,13 +6,13 @@ In keys and in values alike, null equals null and nothing else.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from silthouse.functions.comparison import names_where, quoted, same_values
 from silthouse.operators.conform import with_missing_columns
-from silthouse.operators.latest import latest_per_key
+from silthouse.operators.latest import latest_first, latest_per_key, top_per_group
 
 CHANGE = "_change"
 INSERT, UPDATE, DELETE, UNCHANGED, ABSENT = "insert", "update", "delete", "unchanged", "absent"
@@ -46,7 +46,34 @@ def upsert_changes(
     With ``only_newer``, a row that is less than the stored one in ``order`` changes nothing, which
     makes the table independent of the order in which batches come.
     """
-    return classify(stored, latest_per_key(batch, keys, order), keys, order if only_newer else ())
+    return classify_latest(stored, batch, keys, order, order if only_newer else ())
+
+
+def classify_latest(
+    stored: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    not_below: Sequence[str] = (),
+) -> DataFrame:
+    """``classify`` the ``latest_per_key`` of a batch, with one shuffle for both steps.
+
+    A key's stored row, of which there is at most one, lines up ahead of the batch's rows in the
+    window that finds the latest. A hot key sends at most two rows from each task.
+    """
+    if stored is None:
+        return classify(None, latest_per_key(batch, keys, order), keys)
+    values = [field for field in batch.schema if field.name not in keys]
+    packed = F.struct(F.lit(True).alias("_stored"), *[quoted(field.name) for field in values])
+    known = with_missing_columns(stored, batch.schema).select(*keys, packed.alias("_old"))
+    both = batch.unionByName(known, allowMissingColumns=True).withColumn("_new", F.isnull("_old"))
+    line = [F.asc("_new"), *latest_first(batch, keys, order)]
+    ahead = F.lag("_old").over(Window.partitionBy(*keys).orderBy(*line))
+    pairs = top_per_group(both, keys, line, 2, "_turn").withColumn("_old", ahead)
+    latest = pairs.where("_new AND (_turn = 1 OR _old IS NOT NULL)").alias("new")
+    # The union may have widened the keys to their stored types.
+    own = [F.col(quoted(field.name)).cast(field.dataType) for field in batch.schema.toNullable()]
+    return latest.select(*own, _change("_old", "new", values, not_below).alias(CHANGE))
 
 
 def classify(
@@ -70,12 +97,7 @@ def classify(
         blank = {previous: F.lit(None).cast(StructType(values))} if previous else {}
         return marked(rows.withColumns(blank), INSERT)
     stored = with_missing_columns(stored, rows.schema).withColumn("_stored", F.lit(True))
-    kept = same_values("old", "new", values)
-    if not_below:
-        old, new = (F.struct(*[f"{side}.{name}" for name in not_below]) for side in ("old", "new"))
-        kept |= new < old
-    change = F.when(F.col("old._stored").isNull(), INSERT).when(kept, UNCHANGED).otherwise(UPDATE)
-    added = [change.alias(CHANGE)]
+    added = [_change("old", "new", values, not_below).alias(CHANGE)]
     if previous:
         replaced = F.struct(*[f"old.{quoted(field.name)}" for field in values])
         added.append(F.when(F.col("old._stored"), replaced).alias(previous))
@@ -110,3 +132,12 @@ def compare_states(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
         change.alias("change_type"),
         F.when(change == UPDATE, differing).alias("changed_columns"),
     )
+
+
+def _change(old: str, new: str, values: Sequence[StructField], not_below: Sequence[str]) -> Column:
+    """What the side ``new`` does to the side ``old``, whose ``_stored`` is null if it is absent."""
+    kept = same_values(old, new, values)
+    if not_below:
+        was, now = (F.struct(*[f"{side}.{name}" for name in not_below]) for side in (old, new))
+        kept |= now < was
+    return F.when(F.isnull(f"{old}._stored"), INSERT).when(kept, UNCHANGED).otherwise(UPDATE)

@@ -19,6 +19,7 @@ from silthouse.operators.merge import (
     DELETE,
     INSERT,
     classify,
+    classify_latest,
     join_on_keys,
     marked,
     new_keys_only,
@@ -29,6 +30,7 @@ from silthouse.operators.star import join_dimension
 from silthouse.session import materialize, materialize_measured, shared_folder
 from silthouse.sources.bronze import has_files
 from silthouse.sources.folders import Folder
+from silthouse.sources.key_ranges import follow_key_order
 from silthouse.sources.tables import Receipt, Table
 from silthouse.streaming.loads import Load, drain_loads, drain_plain_extracts
 
@@ -164,7 +166,9 @@ def _merge_load(
 ) -> None:
     landed = _conformed(spec, load, silver)
     rows = cleaned = clean(spec, landed)
-    if spec.mode is not WriteMode.APPEND:
+    is_keyed = spec.mode is not WriteMode.APPEND
+    by_hash = is_keyed and not follow_key_order(cleaned.schema, silver.range_by)
+    if is_keyed and not by_hash:
         rows = latest_of_repeated(rows, spec.keys, spec.order, scratch)
     for lookup in spec.lookups:
         dimension = dimensions[lookup.table]
@@ -177,11 +181,12 @@ def _merge_load(
             rows = join_dimension(rows, values, lookup.on, unjoined=cleaned)
         else:
             rows = unmatched(rows, lookup)
-    changes = _changes(spec, silver, rows, cleaned)
+    changes = (_hashed_changes if by_hash else _changes)(spec, silver, rows, cleaned)
     silver.apply(
         stamp(spec, changes, instant(load.loaded_at)),
         more_follow=load.more_follow,
-        sized_by=cleaned,
+        # Later loads fall into the same hash ranges, so those are cut once, after the backlog.
+        sized_by=None if by_hash and load.more_follow else cleaned,
         position=load.position,
         loaded_at=load.loaded_at.isoformat(),
         rows_read=load.row_count,
@@ -203,6 +208,20 @@ def _changes(spec: TableSpec, silver: Table, rows: DataFrame, unjoined: DataFram
     return changes.union(marked(new, INSERT))
 
 
+def _hashed_changes(
+    spec: TableSpec, silver: Table, rows: DataFrame, unjoined: DataFrame
+) -> DataFrame:
+    """Like ``_changes``, for a table that is ranged by hash and rows whose keys may repeat.
+
+    No range tells that a key is new, so all rows have to meet the stored ones. The shuffle that
+    brings them there picks each key's latest as well.
+    """
+    stored = silver.read_matching(unjoined, spec.keys)
+    not_below = [spec.watermark] if spec.refuse_older else []
+    changes = classify_latest(stored, rows, spec.keys, spec.order, not_below)
+    return changes if spec.mode is WriteMode.UPSERT else changes.where(F.col(CHANGE) == INSERT)
+
+
 def _conformed(spec: TableSpec, load: Load, silver: Table) -> DataFrame:
     """A load in the schema kept from earlier loads, followed by any columns that are new."""
     rows, noted = load.rows, silver.head().notes.get("bronze_schema")

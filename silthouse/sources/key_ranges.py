@@ -5,6 +5,7 @@ partitions and recent corrections meet in few. Any other key is cut into ranges
 """
 
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,12 @@ def are_outgrown(rows: int, ranges: int, rows_when_cut: int) -> bool:
 
 def fitting_bits(rows: DataFrame, columns: Sequence[str], count: int) -> int:
     """The widest ranges that cut ``count`` rows into partitions of the intended size."""
+    wanted = min(count / ROWS_PER_RANGE, MAX_RANGES / 2)
+    if not follow_key_order(rows.schema, columns):
+        # Hashes spread evenly, so each bit less doubles the ranges that they fill.
+        return WHOLE_RANGE_BITS - ceil(log2(max(wanted, 1)))
     numbers = [_range_number(rows.schema, columns, bits) for bits in range(WHOLE_RANGE_BITS + 1)]
     filled = rows.selectExpr(*[f"approx_count_distinct({number})" for number in numbers]).first()
-    wanted = min(count / ROWS_PER_RANGE, MAX_RANGES / 2)
     return max((bits for bits, ranges in enumerate(filled) if ranges >= wanted), default=0)
 
 

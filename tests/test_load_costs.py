@@ -255,3 +255,18 @@ def test_a_recovery_shuffles_each_table_once_and_keeps_keys(spark, folder, shuff
     assert bag(gold.current()) == before
     assert_rows(letters(gold.read()), ("a", 10), ("b", ROWS))
     assert_rows(audit_history(warehouse).select("violations"), *[(0,)] * 4)
+
+
+def test_a_backlog_on_a_composite_key_is_shuffled_once_and_cut_once(
+    spark, folder, shuffled, monkeypatch
+):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", ROWS // 20)
+    warehouse = Warehouse(spark, folder.path, [replace(ITEMS, keys=["id", "changed"])])
+    land_items(warehouse, 1, range(300), "a")
+    land_items(warehouse, 2, range(290, ROWS), "b")
+    warehouse.refresh(with_gold=False)
+    assert sum(shuffled) < 2.1
+    silver = warehouse.silver("items")
+    assert len(silver.head().key_ranges) == 32 and times_carried_over(silver) == 1
+    assert not re.search("Exchange|Join|Sort", executed_plan(silver.read()))
+    assert_rows(letters(silver.read()), ("a", 290), ("b", ROWS - 290))

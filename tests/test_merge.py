@@ -1,10 +1,20 @@
 from itertools import permutations
 
+import pytest
+
+from silthouse.config import TableSpec, WriteMode
 from silthouse.operators.latest import latest_per_key
-from silthouse.operators.merge import compare_states, new_keys_only, upsert_changes
+from silthouse.operators.merge import (
+    classify,
+    classify_latest,
+    compare_states,
+    new_keys_only,
+    upsert_changes,
+)
+from silthouse.plans.silver import load_silver
 from silthouse.session import concurrently
 from silthouse.sources.tables import Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bag, day, frame, settings, shuffled_bytes
 
 PAIR = "id BIGINT, value STRING"
 
@@ -72,3 +82,55 @@ def test_comparing_states_names_the_columns_that_differ(spark):
         (2, "absent", None),
         (3, "insert", None),
     )
+
+
+@pytest.mark.parametrize("not_below", [(), ("at",)])
+def test_picking_and_classifying_at_once_equals_doing_so_in_turn(spark, not_below):
+    values = "nullif(pmod(hash(id), 3), 0) AS at", "nullif(pmod(hash(id, 1), 2), 0) AS value"
+    kind = "element_at(array(NULL, '', 'a'), int(id % 3) + 1) AS kind"
+    stored = spark.range(300).selectExpr("nullif(id div 3, 7) AS key", kind, *values)
+    key = "nullif(pmod(hash(id, 2), 150), 7) AS key"
+    batch, keys = spark.range(1200).selectExpr(key, kind, *values), ["key", "kind"]
+    at_once = classify_latest(stored, batch, keys, ["at"], not_below)
+    in_turn = classify(stored, latest_per_key(batch, keys, ["at"]), keys, not_below)
+    assert at_once.dtypes == in_turn.dtypes and bag(at_once) == bag(in_turn)
+    assert_rows(at_once.select("_change").distinct(), ("insert",), ("update",), ("unchanged",))
+
+
+def test_an_upsert_shuffles_its_batch_once_and_little_of_a_hot_key(spark):
+    def rows(count, key):
+        return spark.range(0, count, 1, 2).selectExpr(f"{key} AS key", "repeat(id, 200) AS value")
+
+    stored, batch, hot = (
+        rows(count, f"nullif(id % {keys}, 0)") for count, keys in ((9, 9), (900, 900), (900, 2))
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        whole = shuffled_bytes(batch.repartition(2))
+        assert shuffled_bytes(upsert_changes(stored, batch, ["key"])) < 1.1 * whole
+        assert shuffled_bytes(upsert_changes(stored, hot, ["key"])) < 0.05 * whole
+
+
+@pytest.mark.parametrize(
+    ("options", "if_older", "if_newer"),
+    [
+        ({}, "older", "newer"),
+        ({"refuse_older": True}, "first", "newer"),
+        ({"mode": WriteMode.INSERT_IF_ABSENT}, "first", "first"),
+    ],
+)
+def test_a_composite_key_is_loaded_as_its_options_say(spark, folder, options, if_older, if_newer):
+    frame(
+        spark,
+        "id INT, kind STRING, value STRING, at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ",
+        (None, None, "first", day(2), day(5)),
+        (1, None, "first", day(2), day(5)),
+        (None, None, "older", day(1), day(6)),
+        (1, None, "older", day(1), day(6)),
+        (1, None, "newer", day(3), day(6)),
+        *[(1, "", "added", day(1), day(6))] * 2,
+    ).write.parquet((folder / "bronze").path)
+    spec = TableSpec("items", "id, kind", "at", **options)
+    silver = Table(folder / "silver", spec.keys)
+    load_silver(spec, folder / "bronze", silver)
+    loaded = silver.read().select(*spec.keys, "value")
+    assert_rows(loaded, (None, None, if_older), (1, None, if_newer), (1, "", "added"))
